@@ -1,8 +1,13 @@
 """Lists of named entries, such as an arrival's pass-through fields.
 
 A name can repeat within one list. Its last entry is the one that counts.
+
+Spark interprets functions that take a lambda, at several times the cost of the array functions
+that it compiles. So lambdas are kept for the few lists that need them.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,29 +17,37 @@ def entry(name: Column, text: Column) -> Column:
     return F.struct(name.alias("field_name"), text.alias("field_text"))
 
 
-def named(entries: Column, name_field: str = "field_name") -> Column:
-    """The entries that have a name; none for a null list."""
-    return F.filter(F.coalesce(entries, F.array()), lambda item: item[name_field].isNotNull())
-
-
-def last_entry(entries: Column, name: str, name_field: str = "field_name") -> Column:
-    """The last entry with exactly this name, or null if there is none."""
-    return F.try_element_at(F.filter(entries, lambda item: item[name_field] == name), F.lit(-1))
+def last_named(items: Column, names: Column, name: str) -> Column:
+    """The item in the place where ``names`` last has exactly ``name``; null if it has none."""
+    return F.get(items, F.size(names) - F.array_position(F.reverse(names), name).cast("int"))
 
 
 def field_text(entries: Column, name: str) -> Column:
     """The text of the field with exactly this name, or null if there is none."""
-    return last_entry(entries, name)["field_text"]
+    return last_named(entries, entries["field_name"], name)["field_text"]
+
+
+def is_overridden(names: Column, index: Column) -> Column:
+    """Whether the name at ``index``, counted from 0, is null or occurs again after it."""
+    later = F.slice(names, index + 2, F.size(names))
+    return names[index].isNull() | (F.array_position(later, names[index]) > 0)
+
+
+def are_plain(names: Column, reserved: Iterable[str] = ()) -> Column:
+    """Whether no name is null, repeated or among the ``reserved``."""
+    unwanted = F.lit([None, *reserved]).cast("array<string>")
+    return F.size(F.array_except(names, unwanted)) == F.size(names)
 
 
-def repeats_later(names: Column, index: Column) -> Column:
-    """Whether the name at ``index``, counted from 0, occurs again after it."""
-    return F.array_contains(F.slice(names, index + 2, F.size(names)), names[index])
+def in_effect(entries: Column, name_field: str = "field_name", without: Iterable[str] = ()) -> Column:
+    """The last entry of each name that is not null nor in ``without``; none for a null list."""
+    names, without = entries[name_field], list(without)
 
+    def counts(item: Column, index: Column) -> Column:
+        return ~item[name_field].isin(without) & ~is_overridden(names, index)
 
-def last_of_each_name(entries: Column, name_field: str = "field_name") -> Column:
-    """Named entries without those that a later one of the same name overrides."""
-    names = entries[name_field]
-    return F.when(F.size(F.array_distinct(names)) == F.size(entries), entries).otherwise(
-        F.filter(entries, lambda _, index: ~repeats_later(names, index))
+    return (
+        F.when(entries.isNull(), F.array())
+        .when(are_plain(names, without), entries)
+        .otherwise(F.filter(entries, counts))
     )

@@ -1,6 +1,7 @@
 """Numbers read from dirty text, and numbers shown as text. No input makes these fail."""
 
 import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,17 +14,27 @@ def number(text: Column) -> Column:
 
 def finite_number(text: Column) -> Column:
     """Like ``number``, but null for NaN and infinity as well."""
-    return F.when(F.abs(number(text)) < math.inf, number(text))
+    return finite(number(text))
 
 
 def number_between(text: Column, low: float, high: float) -> Column:
     """Like ``number``, but null outside ``low`` to ``high``, both included."""
-    return F.when(number(text).between(low, high), number(text))
+    return _within(number(text), low, high)
 
 
 def whole_number(text: Column) -> Column:
     """A number truncated toward zero; null if it is unparsable, not finite or beyond 64 bits."""
-    return number_between(text, -(2.0**63), math.nextafter(2.0**63, 0)).cast("long")
+    return truncated(number(text))
+
+
+def finite(value: Column) -> Column:
+    """A double, or null if it is NaN or infinite."""
+    return _within(value, -sys.float_info.max, sys.float_info.max)
+
+
+def truncated(value: Column) -> Column:
+    """A double truncated toward zero; null if it is not finite or beyond 64 bits."""
+    return _within(value, -(2.0**63), math.nextafter(2.0**63, 0)).cast("long")
 
 
 def mean_or_zero(total: Column, count: Column) -> Column:
@@ -48,3 +59,7 @@ def two_decimals(value: Column) -> Column:
 def floor_divide(value: Column, divisor: int) -> Column:
     """Exact integer division that goes down for negative values too."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+
+
+def _within(value: Column, low: float, high: float) -> Column:
+    return F.when(value.between(low, high), value)

@@ -16,6 +16,17 @@ def strip(text: Column) -> Column:
     return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(_WHITE_SPACE)))
 
 
+def may_be_padded(texts: Column) -> Column:
+    """False only if ``strip`` would change none of the texts in a list. Far cheaper than it."""
+    joined = F.concat_ws("|", F.lit(""), texts, F.lit(""))
+    return joined.rlike("[^ -~]") | joined.contains("| ") | joined.contains(" |")
+
+
+def strip_each(texts: Column) -> Column:
+    """A list with each of its texts stripped."""
+    return F.when(may_be_padded(texts), F.transform(texts, strip)).otherwise(texts)
+
+
 def none_if_empty(text: Column) -> Column:
     """The text, or null where it is empty."""
     return F.nullif(text, F.lit(""))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from wardtally.operators.dashboard import dashboard_panels, totals_of_metrics, totals_of_stores
 from wardtally.operators.running import named_counters, running_metrics
 from wardtally.schemas import TARGET_DEPARTMENTS
+from wardtally.session import materialize
 from wardtally.sources.metrics import metrics_table
 from wardtally.sources.tables import publish
 
@@ -31,9 +32,7 @@ def rebuild_counters(archive: DataFrame, path: str, metrics_path: str | None = N
 
     With ``metrics_path``, a stopped consumer's metrics are replaced too, and it goes on from them.
     """
-    metrics = running_metrics(archive)
+    metrics = materialize(running_metrics(archive))
     if metrics_path:
-        table = metrics_table(archive.sparkSession, metrics_path)
-        table.replace(metrics)
-        metrics = table.read()
+        metrics_table(archive.sparkSession, metrics_path).replace(metrics)
     return publish(named_counters(metrics), path)

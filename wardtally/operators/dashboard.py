@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardtally.functions.entries import last_entry
+from wardtally.functions.entries import last_named
 from wardtally.functions.numbers import two_decimals, whole_number
 from wardtally.operators.kpis import means
 from wardtally.operators.readings import latest_readings, typed_readings
@@ -80,11 +80,10 @@ def totals_of_metrics(metrics: DataFrame, targets: Sequence[str]) -> DataFrame:
 
 def totals_of_stores(readings: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Each store's newest totals, with ``referrals`` in target order."""
-    counts = [
-        whole_number(last_entry(F.col("department_counts"), name, "department")["patients"])
-        for name in targets
-    ]
-    return typed_readings(latest_readings(readings)).withColumn("referrals", F.array(*counts))
+    counts = F.col("department_counts")
+    texts = [last_named(counts["patients"], counts["department"], name) for name in targets]
+    referrals = F.transform(F.array(*texts), whole_number)
+    return typed_readings(latest_readings(readings)).withColumn("referrals", referrals)
 
 
 def dashboard_panels(totals: DataFrame, targets: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.functions import csv_text
-from wardtally.functions.entries import entry, repeats_later
-from wardtally.functions.text import strip
+from wardtally.functions.entries import is_overridden
+from wardtally.functions.text import strip_each
 from wardtally.functions.times import clock_text
 from wardtally.operators.messages import encode_messages
 
@@ -22,34 +22,44 @@ MISSING_CELL = "None"
 def split_exports(exports: DataFrame) -> DataFrame:
     """Cut each ``file_text`` into chunks of ``header``, ``records_before`` and ``records``.
 
-    A file without records gives one chunk that has none.
+    A file without records gives one chunk that has none. The chunks are spread over tasks.
     """
     lines = F.col("lines")
     header = F.coalesce(csv_text.cells(F.get(lines, 0)), F.array())
     starts = F.sequence(F.lit(0), F.greatest(F.size(lines) - 2, F.lit(0)), F.lit(CHUNK_RECORDS))
 
     def chunk(start: Column) -> Column:
-        records = F.slice(lines, start + 2, CHUNK_RECORDS)
-        return F.struct(start.cast("long").alias("records_before"), records.alias("records"))
+        return F.struct(
+            header.alias("header"),
+            start.cast("long").alias("records_before"),
+            F.slice(lines, start + 2, CHUNK_RECORDS).alias("records"),
+        )
 
-    others = exports.drop("file_text").columns
-    return exports.withColumn("lines", csv_text.records(F.col("file_text"))).select(
-        *others, header.alias("header"), F.inline(F.transform(starts, chunk))
+    return (
+        exports.withColumn("lines", csv_text.records(F.col("file_text")))
+        .select(*exports.drop("file_text").columns, F.inline(F.transform(starts, chunk)))
+        .hint("rebalance", "file_id", "records_before")
     )
 
 
 def clean_headers(chunks: DataFrame) -> DataFrame:
-    """Strip the names in ``header``, and blank out with null all but the last of equal ones."""
-    names = F.col("header")
-    last_only = F.transform(names, lambda name, index: F.when(~repeats_later(names, index), name))
-    return chunks.withColumn("header", F.transform(names, strip)).withColumn("header", last_only)
+    """Strip the names in ``header``, and blank out with null all but the last of equal ones.
+
+    ``names`` lists those that remain.
+    """
+    header = F.col("header")
+    last_only = F.transform(header, lambda name, index: F.when(~is_overridden(header, index), name))
+    return (
+        chunks.withColumn("header", strip_each(header))
+        .withColumn("header", last_only)
+        .withColumn("names", F.array_compact(header))
+    )
 
 
 def chunk_records(chunks: DataFrame) -> DataFrame:
     """One row per record, with its ``record_no`` from 1 within the file and its raw ``cells``."""
     return (
-        chunks.hint("rebalance")
-        .select("*", F.posexplode("records").alias("index", "record"))
+        chunks.select("*", F.posexplode("records").alias("index", "record"))
         .withColumn("record_no", F.col("records_before") + F.col("index") + 1)
         .withColumn("cells", csv_text.cells(F.col("record")))
         .drop("records", "records_before", "index", "record")
@@ -57,26 +67,26 @@ def chunk_records(chunks: DataFrame) -> DataFrame:
 
 
 def clean_values(records: DataFrame) -> DataFrame:
-    """Replace ``header`` and ``cells`` by ``fields``: each name with its stripped value.
+    """Make ``cells`` one stripped value for each of ``names``.
 
     An empty cell stays empty, a missing one reads ``None`` and a surplus one is dropped.
     """
-
-    def field(name: Column, cell: Column) -> Column:
-        return F.when(name.isNotNull(), entry(name, F.coalesce(strip(cell), F.lit(MISSING_CELL))))
-
-    fields = F.array_compact(F.zip_with("header", "cells", field))
-    return records.withColumn("fields", fields).drop("header", "cells")
+    header, cells, width = F.col("header"), F.col("cells"), F.size("header")
+    padding = F.array_repeat(F.lit(MISSING_CELL), width - F.size(cells))
+    named = F.filter(cells, lambda _, index: header[index].isNotNull())
+    return (
+        records.withColumn("cells", F.slice(F.concat(strip_each(cells), padding), 1, width))
+        .withColumn("cells", F.when(F.size("names") == width, cells).otherwise(named))
+        .drop("header")
+    )
 
 
 def restamp_column(records: DataFrame, name: str, at: Column) -> DataFrame:
-    """Overwrite the field ``name`` with the time ``at`` as UTC text, in records that have it."""
-
-    def restamp(field: Column) -> Column:
-        stamped = entry(field["field_name"], clock_text(at))
-        return F.when(field["field_name"] == name, stamped).otherwise(field)
-
-    return records.withColumn("fields", F.transform("fields", restamp))
+    """Overwrite the cell of ``name`` with the time ``at`` as UTC text, in records that have it."""
+    cells, place = F.col("cells"), F.array_position("names", name).cast("int")
+    before, after = F.slice(cells, 1, place - 1), F.slice(cells, place + 1, F.size(cells))
+    restamped = F.concat(before, F.array(clock_text(at)), after)
+    return records.withColumn("cells", F.when(place > 0, restamped).otherwise(cells))
 
 
 def chunks_to_messages(chunks: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardtally.functions import arrival, csv_text, json_text
+from wardtally.functions.entries import in_effect
 from wardtally.functions.text import fingerprint, strip
 from wardtally.functions.times import instant, utc_date
 from wardtally.operators.exports import split_exports
 from wardtally.operators.joins import lookup
-from wardtally.operators.messages import arrivals_in, with_entries
+from wardtally.operators.messages import arrivals_in, parse_payloads
 from wardtally.operators.ordered import last_before, number_rows
-from wardtally.schemas import ARRIVAL_FIELDS
+from wardtally.schemas import ARRIVAL_FIELDS, FIELD_LIST
 from wardtally.session import materialize
 
 
@@ -27,8 +28,7 @@ def csv_file_audit(exports: DataFrame) -> DataFrame:
     widths = F.transform("records", lambda record: F.size(csv_text.cells(record)))
     header_cells = F.size("header")
     files = materialize(
-        chunks.hint("rebalance")
-        .withColumn("widths", widths)
+        chunks.withColumn("widths", widths)
         .groupBy("file_id", "loaded_at", "digest", "has_bom", "header")
         .agg(
             F.sum(F.size("widths")).alias("records"),
@@ -66,9 +66,11 @@ def message_schema_drift(messages: DataFrame) -> DataFrame:
         json_text.tag_strings(F.col("payload")).alias("payload"),
     )
     # One nameless entry per arrival counts the day's arrivals in the same pass.
-    fields = F.inline(F.array_append("content", F.lit(None)))
+    fields = F.inline(F.array_append(in_effect(F.col("fields")), F.lit(None)))
     counts = materialize(
-        with_entries(tagged)
+        parse_payloads(tagged, json_text.ALL_FIELDS)
+        .where("is_arrival")
+        .withColumn("fields", F.map_entries("content").cast(FIELD_LIST))
         .select("received_date", fields)
         .groupBy(
             "received_date",

@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from wardtally.functions import json_text
-from wardtally.functions.entries import entry, last_of_each_name, named
-from wardtally.schemas import ARRIVAL_FIELDS
-
-_ENTRIES = "array<struct<field_name: string, field_text: string>>"
+from wardtally.functions.entries import entry, in_effect
+from wardtally.schemas import ARRIVAL_FIELDS, FIELD_LIST
 
 
 def parse_payloads(messages: DataFrame, shape: DataType) -> DataFrame:
@@ -43,32 +41,34 @@ def arrivals_in(messages: DataFrame, fields: Mapping[str, str] = ARRIVAL_FIELDS)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``is_arrival``, the six arrival columns and ``extra``, which keeps all other fields."""
-    names, texts = F.col("content.field_name"), F.col("content.field_text")
+    """Add ``is_arrival``, the six arrival columns and ``extra``, which keeps all other fields.
+
+    These take the place of an arrival's ``payload``, which only the other messages keep. A
+    sender's own ``stored_at`` is discarded, as that name belongs to the archive.
+    """
+    is_arrival, known = F.col("is_arrival"), list(ARRIVAL_FIELDS)
+    names, texts = F.map_keys("content"), F.map_values("content")
     columns = {
-        column: F.get(texts, F.array_position(names, name).cast("int") - 1)
+        column: F.get(texts, F.size(names) - F.array_position("backwards", name).cast("int"))
         for name, column in ARRIVAL_FIELDS.items()
     }
-    extra = F.filter("content", lambda field: ~field["field_name"].isin(*ARRIVAL_FIELDS))
-    return with_entries(messages).withColumns({**columns, "extra": extra}).drop("content")
-
-
-def with_entries(messages: DataFrame) -> DataFrame:
-    """Add ``is_arrival`` and ``content``: an arrival's fields in order, each name once."""
+    # Most senders put the six fields first, and the others are then found without a search.
+    skipped = F.when(F.slice(names, 1, len(known)) == F.lit(known), len(known)).otherwise(0)
+    rest = (F.slice(items, F.col("skipped") + 1, F.size(names)) for items in (names, texts))
+    extra = in_effect(F.col("extra"), without=[*known, "stored_at"])
     return (
         parse_payloads(messages, json_text.ALL_FIELDS)
-        .withColumn("content", F.map_entries("content").cast(_ENTRIES))
-        .withColumn("content", last_of_each_name(F.col("content")))
+        .withColumns({"backwards": F.reverse(names), "skipped": skipped})
+        .withColumns({**columns, "extra": F.arrays_zip(*rest).cast(FIELD_LIST)})
+        .withColumn("payload", F.when(~is_arrival, F.col("payload")))
+        .withColumn("extra", F.when(is_arrival, extra))
+        .drop("content", "backwards", "skipped")
     )
 
 
 def stamp_ingest_time(arrivals: DataFrame, at: Column | None = None) -> DataFrame:
-    """Set ``stored_at`` to ``at`` or else the wall clock, discarding one that the sender set."""
-    stamped = arrivals.withColumn("stored_at", F.current_timestamp() if at is None else at)
-    if "extra" not in arrivals.columns:
-        return stamped
-    others = F.filter("extra", lambda field: field["field_name"] != "stored_at")
-    return stamped.withColumn("extra", others)
+    """Set ``stored_at`` to ``at``, or else to the wall clock at the start of the query or batch."""
+    return arrivals.withColumn("stored_at", F.current_timestamp() if at is None else at)
 
 
 def rejected_messages(decoded: DataFrame) -> DataFrame:
@@ -85,14 +85,19 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
 
 
 def archived_fields(archive: DataFrame) -> DataFrame:
-    """Add ``fields``: the six columns under their field names, then ``extra``, each name once."""
+    """Add ``names`` and ``cells``: the six fields and then those of ``extra``, each name once."""
     six = F.array(*(entry(F.lit(name), F.col(column)) for name, column in ARRIVAL_FIELDS.items()))
-    listed = archive.withColumn("fields", F.concat(six, named(F.col("extra"))))
-    return listed.withColumn("fields", last_of_each_name(F.col("fields")))
+    fields = F.col("fields")
+    return (
+        archive.withColumn("fields", F.concat(six, F.coalesce("extra", F.array())))
+        .withColumn("fields", in_effect(fields))
+        .withColumns({"names": fields["field_name"], "cells": fields["field_text"]})
+        .drop("fields")
+    )
 
 
 def encode_messages(records: DataFrame) -> DataFrame:
-    """Replace ``fields``, whose names are distinct, by ``field_count`` and a one-line ``payload``."""
-    return records.withColumns(
-        {"field_count": F.size("fields"), "payload": F.to_json(F.map_from_entries("fields"))}
-    ).drop("fields")
+    """Replace distinct ``names`` and their ``cells`` by ``field_count`` and a one-line ``payload``."""
+    payload = F.to_json(F.map_from_arrays("names", "cells"))
+    encoded = records.withColumns({"field_count": F.size("names"), "payload": payload})
+    return encoded.drop("names", "cells")

@@ -125,7 +125,9 @@ def slice_busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # Spark sorts fastest by a key's first eight bytes, in which ids tend to be all alike.
+    groups = Window.partitionBy(F.xxhash64(*keys), *keys)
+    return groups.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _sums(amount: Column, keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:

@@ -2,14 +2,19 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardtally.functions.entries import last_of_each_name, named
-from wardtally.functions.numbers import finite_number, mean_or_zero, whole_number
+from wardtally.functions.entries import in_effect
+from wardtally.functions.numbers import (
+    finite,
+    finite_number,
+    mean_or_zero,
+    number,
+    truncated,
+    whole_number,
+)
 from wardtally.functions.times import HOUR, hour_start, micros
 from wardtally.operators.ordered import as_of_join, last_before
 from wardtally.operators.running import COUNTER_NAMES
@@ -124,14 +129,19 @@ def counter_problems(readings: DataFrame) -> DataFrame:
     ``unreadable`` counters rule out the other checks. ``status_over_total`` has more admitted
     and discharged than arrivals, and ``department_mismatch`` has departments that miss the total.
     """
-    per_department = F.col("department_counts.patients")
-    checked = _with_departments(readings).withColumn(
-        "unreadable", _unreadable(COUNTS + TOTALS) + F.size(F.filter(per_department, _is_unreadable))
+    counts = F.transform(
+        "department_counts.patients", lambda text: number(F.coalesce(text, F.lit("0")))
+    )
+    garbled = F.size(F.filter("counts", lambda count: finite(count).isNull()))
+    checked = (
+        _with_departments(readings)
+        .withColumn("counts", counts)
+        .withColumn("unreadable", _unreadable(COUNTS + TOTALS) + garbled)
     )
     in_departments = F.aggregate(
-        per_department,
+        "counts",
         F.lit(0).cast("long"),
-        lambda total, count: F.try_add(total, F.coalesce(whole_number(count), F.lit(0))),
+        lambda total, count: F.try_add(total, F.zeroifnull(truncated(count))),
     )
     with_status = F.try_add("admitted_count", "discharged_count")
     excesses = coerce_counts(checked, COUNTS).withColumns(
@@ -158,17 +168,14 @@ def counter_problems(readings: DataFrame) -> DataFrame:
 
 def _with_departments(readings: DataFrame) -> DataFrame:
     """Readings whose ``department_counts`` name each department once."""
-    counts = F.col("department_counts")
-    listed = readings.withColumn("department_counts", named(counts, "department"))
-    return listed.withColumn("department_counts", last_of_each_name(counts, "department"))
-
-
-def _is_unreadable(counter: Column) -> Column:
-    return counter.isNotNull() & finite_number(counter).isNull()
+    counts = in_effect(F.col("department_counts"), "department")
+    return readings.withColumn("department_counts", counts)
 
 
 def _unreadable(counters: Sequence[str]) -> Column:
-    return reduce(add, (_is_unreadable(F.col(name)).cast("long") for name in counters))
+    """How many of these counters are neither null nor a finite number."""
+    texts = map(F.col, counters)
+    return sum((text.isNotNull() & finite_number(text).isNull()).cast("long") for text in texts)
 
 
 def _was_reset() -> Column:

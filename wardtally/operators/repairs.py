@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.functions import arrival
-from wardtally.functions.entries import entry, last_entry, last_of_each_name, named
-from wardtally.functions.text import fingerprint, strip
+from wardtally.functions.entries import in_effect, last_named
+from wardtally.functions.text import fingerprint, strip_each
 from wardtally.operators.joins import lookup
-from wardtally.schemas import ARRIVAL_COLUMNS, ARRIVAL_FIELDS
+from wardtally.schemas import ARRIVAL_COLUMNS, ARRIVAL_FIELDS, FIELD_LIST
 from wardtally.session import materialize
 
 
@@ -17,30 +17,21 @@ def repair_field_names(archive: DataFrame) -> DataFrame:
     Of equal names the last wins, even with a null value, and ``extra`` comes after the columns.
     ``renamed`` counts the names that stripping changed.
     """
-
-    def is_padded(field: Column) -> Column:
-        return strip(field["field_name"]) != field["field_name"]
-
-    def stripped(field: Column) -> Column:
-        return entry(strip(field["field_name"]), field["field_text"])
-
-    def is_arrival_field(field: Column) -> Column:
-        return field["field_name"].isin(*ARRIVAL_FIELDS)
+    extra, names = F.col("extra"), F.col("names")
+    sent_names = extra["field_name"]
+    changed = F.filter(names, lambda name, index: name != sent_names[index])
 
     def repaired(name: str, column: str) -> Column:
-        moved = last_entry(F.col("misplaced"), name)
-        return F.when(moved.isNull(), F.col(column)).otherwise(moved["field_text"])
+        moved = last_named(extra, names, name)["field_text"]
+        return F.when(F.array_contains(names, name), moved).otherwise(F.col(column))
 
-    extra = F.col("extra")
     return (
-        archive.withColumn("extra", named(extra))
-        .withColumn("renamed", F.size(F.filter(extra, is_padded)))
-        .withColumn("extra", F.when(F.col("renamed") > 0, F.transform(extra, stripped)).otherwise(extra))
-        .withColumn("extra", last_of_each_name(extra))
-        .withColumn("misplaced", F.filter(extra, is_arrival_field))
+        archive.withColumn("names", strip_each(sent_names))
+        .withColumn("renamed", F.when(names != sent_names, F.size(changed)).otherwise(0))
         .withColumns({column: repaired(name, column) for name, column in ARRIVAL_FIELDS.items()})
-        .withColumn("extra", F.filter(extra, lambda field: ~is_arrival_field(field)))
-        .drop("misplaced")
+        .withColumn("extra", F.arrays_zip(names, extra["field_text"]).cast(FIELD_LIST))
+        .withColumn("extra", in_effect(extra, without=ARRIVAL_FIELDS))
+        .drop("names")
     )
 
 

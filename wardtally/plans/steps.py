@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions import arrival
-from wardtally.functions.entries import field_text
+from wardtally.functions.entries import last_named
 from wardtally.jobs.loader import publish_exports
 from wardtally.operators import cleaning, dashboard, exports, kpis, messages, readings, running
 from wardtally.operators.cleaning import Rules
@@ -38,18 +38,19 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stripped names that each export is loaded under, and the cell that each one takes."""
     headers = exports.clean_headers(_chunks(spark, data_dir).where("records_before = 0"))
-    names = headers.select("file_id", F.posexplode("header").alias("index", "name")).dropna()
+    names = headers.select("file_id", F.posexplode_outer("header").alias("index", "name")).dropna()
     return names.select("file_id", (F.col("index") + 1).alias("cell_no"), "name")
 
 
 def clean_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every CSV record after stripping, and after filling out short records."""
-    return _clean_records(spark, data_dir).select("file_id", "record_no", F.inline("fields"))
+    fields = F.inline(F.arrays_zip("names", "cells")).alias("field_name", "field_text")
+    return _clean_records(spark, data_dir).select("file_id", "record_no", fields)
 
 
 def restamp_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV record's date as it was exported, and as the loader restamps it."""
-    date = field_text(F.col("fields"), exports.DATE_FIELD)
+    date = last_named(F.col("cells"), F.col("names"), exports.DATE_FIELD)
     records = _clean_records(spark, data_dir).withColumn("exported", date)
     restamped = exports.restamp_column(records, exports.DATE_FIELD, F.col("loaded_at"))
     return restamped.select("file_id", "record_no", "exported", date.alias("restamped"))
@@ -89,9 +90,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_ingest_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrival's ingest time, beside any that the sender claimed and that is discarded."""
-    decoded = messages.decode_messages(Dataset(spark, data_dir).messages()).where("is_arrival")
-    claimed = decoded.withColumn("claimed", field_text(F.col("extra"), "stored_at"))
-    stamped = messages.stamp_ingest_time(claimed, F.col("received_at"))
+    stamped = messages.arrivals_in(Dataset(spark, data_dir).messages(), {"stored_at": "claimed"})
     return stamped.select("message_id", "claimed", "stored_at")
 
 

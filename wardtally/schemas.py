@@ -17,10 +17,11 @@ ARRIVAL_COLUMNS = tuple(ARRIVAL_FIELDS.values())
 # The departments that reports show unless told otherwise, in report order.
 TARGET_DEPARTMENTS = ("Orthopedics", "Cardiology", "Neurology", "Psychiatry")
 
-ARCHIVE = """
+FIELD_LIST = "array<struct<field_name: string, field_text: string>>"
+ARCHIVE = f"""
     archive_id bigint, patient_id string, patient_admin_date string, patient_age string,
     patient_waittime string, patient_admission_flag string, department_referral string,
-    extra array<struct<field_name: string, field_text: string>>, stored_at timestamp
+    extra {FIELD_LIST}, stored_at timestamp
 """
 MESSAGES = """
     message_id bigint, log_partition bigint, log_offset bigint, received_at timestamp,
