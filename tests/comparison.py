@@ -63,8 +63,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def _comparable(table: pa.Table) -> pa.Table:
     """The table in a fixed row order, with times as UTC without a zone."""
     plain = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
-        for field in table.schema
+        pa.field(name, pa.timestamp("us") if pa.types.is_timestamp(kind) else kind)
+        for name, kind in zip(table.schema.names, table.schema.types)
     ]
     doubles_last = sorted(plain, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in doubles_last]

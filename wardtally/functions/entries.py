@@ -39,7 +39,9 @@ def are_plain(names: Column, reserved: Iterable[str] = ()) -> Column:
     return F.size(F.array_except(names, unwanted)) == F.size(names)
 
 
-def in_effect(entries: Column, name_field: str = "field_name", without: Iterable[str] = ()) -> Column:
+def in_effect(
+    entries: Column, name_field: str = "field_name", without: Iterable[str] = ()
+) -> Column:
     """The last entry of each name that is not null nor in ``without``; none for a null list."""
     names, without = entries[name_field], list(without)
 

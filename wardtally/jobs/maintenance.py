@@ -1,5 +1,7 @@
 """The jobs that load, repair and complete the archive. None of them changes its input."""
 
+import dataclasses
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +35,15 @@ def partition_archive(export: DataFrame, path: str) -> DataFrame:
 
 
 def repair_headers(archive: DataFrame, path: str) -> DataFrame:
-    """Write the archive with its padded field names repaired, and return what each row became."""
-    repaired = repairs.repair_field_names(archive)
-    archive_table(archive.sparkSession, path).replace(rows_from_export(repaired))
-    return repaired.select(
-        "archive_id", *schemas.ARRIVAL_COLUMNS, "renamed", F.size("extra").alias("extra_fields")
-    )
+    """Write the archive with its padded field names repaired, and return what each row became.
+
+    The files also record how many names were ``renamed``, which readers of the archive skip.
+    """
+    table = archive_table(archive.sparkSession, path)
+    table = dataclasses.replace(table, schema=f"{table.schema}, renamed int")
+    table.replace(rows_from_export(repairs.repair_field_names(archive)))
+    extra_fields = F.size("extra.field_name").alias("extra_fields")
+    return table.read().select("archive_id", *schemas.ARRIVAL_COLUMNS, "renamed", extra_fields)
 
 
 def remove_replays(archive: DataFrame, path: str, removed_path: str) -> DataFrame:

@@ -28,7 +28,8 @@ def write_window_report(
     archive = scan_archive(spark, archive_path, first_day=day_of(as_of - length))
     report = materialize(kpis.window_report(archive, as_of, length, targets))
     name = f"report-{in_utc(as_of):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}.txt"
-    storage.create_file(spark, f"{output_folder}/{name}", report_text(report, as_of - length, targets))
+    text = report_text(report, as_of - length, targets)
+    storage.create_file(spark, f"{output_folder}/{name}", text)
     return report
 
 

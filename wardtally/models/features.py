@@ -18,7 +18,7 @@ from wardtally.session import materialize
 
 
 def traits(*names: str) -> Column:
-    """The named traits, of ``triage``, ``mode``, ``age``, ``department``, ``hour`` and ``weekday``."""
+    """Any of ``triage``, ``mode``, ``age``, ``department``, ``hour`` and ``weekday``."""
     values = {
         "triage": lambda: strip(arrival.passed_through("Triage Level")),
         "mode": lambda: F.lower(strip(arrival.passed_through("Arrival Mode"))),

@@ -26,7 +26,8 @@ def forecast_hourly_arrivals(
     if remainder or horizon < HOUR:
         raise ValueError("a forecast starts on the hour and covers at least one")
     known = archive.where(F.col("stored_at") < instant(start + horizon))
-    counts = materialize(_series_counts(known, targets).withColumn("ahead", F.col("step") - first_hour))
+    counts = materialize(_series_counts(known, targets))
+    counts = counts.withColumn("ahead", F.col("step") - first_hour)
     ahead, series = F.col("ahead"), ["position", "department"]
     day, hour = floor_divide(ahead, 24), F.pmod(ahead, F.lit(24)).alias("hour")
 
@@ -37,7 +38,9 @@ def forecast_hourly_arrivals(
     levels = days.groupBy(F.pmod("step", F.lit(7)).alias("weekday")).agg(
         F.median("arrivals").alias("level")
     )
-    overall = days.agg(F.struct(F.median("arrivals").alias("level"), F.sum("arrivals").alias("total")))
+    overall = days.agg(
+        F.struct(F.median("arrivals").alias("level"), F.sum("arrivals").alias("total"))
+    )
     by_hour = past.groupBy(*series, hour).agg(F.sum("arrivals").alias("in_hour"))
 
     everyone = archive.sparkSession.sql("SELECT 0 AS position, 'All' AS department")
@@ -62,14 +65,16 @@ def forecast_hourly_arrivals(
 
 def _series_counts(archive: DataFrame, targets: DataFrame) -> DataFrame:
     """Hourly counts in which each row counts for ``All`` and, if it has one, for its target."""
-    total = F.struct(F.lit(0), F.lit("All"), F.lit(True))
-    target = F.when(F.col("list_position").isNotNull(), F.struct("list_position", "department", F.lit(False)))
     shape = "struct<position: int, department: string, is_total: boolean>"
+    total = F.struct(F.lit(0), F.lit("All"), F.lit(True)).cast(shape)
+    target = F.struct("list_position", "department", F.lit(False)).cast(shape)
+    is_target = F.col("list_position").isNotNull()
+    series = F.when(is_target, F.array(total, target)).otherwise(F.array(total))
     referrals = archive.withColumn("department", arrival.stated_department())
     return (
         count_per_step(referrals, HOUR, ["department"])
         .join(broadcast_if_small(targets), "department", "left")
-        .select("step", "arrivals", F.inline(F.array_compact(F.array(total.cast(shape), target.cast(shape)))))
+        .select("step", "arrivals", F.inline(series))
         .groupBy("position", "department", "is_total", "step")
         .agg(F.sum("arrivals").alias("arrivals"))
     )

@@ -72,7 +72,8 @@ def _surprises(profiles: DataFrame) -> DataFrame:
         halvings = F.log2((commonest + 1) / (F.col("seen") + 1))
         profiles = profiles.withColumn("seen", seen.over(Window.partitionBy(*circumstances, value)))
         part = F.when(F.col(value) == _UNKNOWN, 0).otherwise(halvings).alias("part")
-        profiles = profiles.withColumn(f"by_{reason}", F.struct(part, F.lit(reason).alias("reason")))
+        explained = F.struct(part, F.lit(reason).alias("reason"))
+        profiles = profiles.withColumn(f"by_{reason}", explained)
     parts = [F.col(f"by_{reason}") for reason in _CHECKS]
     return profiles.select(
         *_PROFILE,
@@ -87,4 +88,5 @@ def _ranked(profiles: DataFrame) -> DataFrame:
     scores = profiles.groupBy("surprise").agg(F.sum("count").alias("records"))
     in_line = scores.withColumns({"line": F.lit(0), "place": -F.col("surprise")})
     ranks = sum_before(in_line, ["line"], ["place"], F.col("records"))
-    return profiles.join(ranks.select("surprise", (F.col("sum_before") + 1).alias("odd_rank")), "surprise")
+    odd_rank = (F.col("sum_before") + 1).alias("odd_rank")
+    return profiles.join(ranks.select("surprise", odd_rank), "surprise")

@@ -26,7 +26,7 @@ def labelled(archive: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def train(rows: DataFrame, targets: DataFrame, path: str) -> None:
-    """Learn from the ``labelled`` rows that have a referral, and save the model with its classes."""
+    """Learn from the ``labelled`` rows that have a referral, and save the model."""
     spark = rows.sparkSession
     other = spark.range(1, numPartitions=1).select(F.lit(OTHER_DEPARTMENTS).alias("referral"))
     number = F.row_number().over(Window.orderBy(F.col("referral") != OTHER_DEPARTMENTS, "referral"))
@@ -47,12 +47,13 @@ def train(rows: DataFrame, targets: DataFrame, path: str) -> None:
 def score(rows: DataFrame, path: str) -> DataFrame:
     """The ``suggested`` referral of each ``labelled`` row by the saved model, and its chance."""
     scored = PipelineModel.load(f"{path}/regression").transform(_described(rows))
-    names = _classes(rows, path).toDF("suggested", "prediction")
-    return scored.join(broadcast_if_small(names), "prediction", "left").select(
-        "archive_id",
-        F.col("referral").alias("label"),
-        "suggested",
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    names = _classes(rows, path).toDF("suggested", "likeliest")
+    return (
+        scored.withColumn("chances", vector_to_array(F.col("probability")))
+        .withColumn("confidence", F.array_max("chances"))
+        .withColumn("likeliest", F.array_position("chances", F.col("confidence")) - 1.0)
+        .join(broadcast_if_small(names), "likeliest", "left")
+        .select("archive_id", F.col("referral").alias("label"), "suggested", "confidence")
     )
 
 

@@ -29,6 +29,7 @@ def cluster_site_profiles(archive: DataFrame, groups: int = 3, starts: int = 3)
     centres = assigned.groupBy("cluster_no").agg(centre.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    # There is one centre per group.
     return assigned.join(F.broadcast(centres), "cluster_no").select(
         "site", "arrivals", "peak_hour", "cluster_no", distance.alias("distance")
     )
@@ -51,9 +52,9 @@ def _profiles(archive: DataFrame) -> DataFrame:
 
 def _best_fit(points: DataFrame, groups: int, starts: int) -> KMeansModel:
     """The cheapest of ``starts`` converged runs, not counting runs that leave a group empty."""
-    fits = []
+    k_means, fits = KMeans(k=groups, tol=0, maxIter=300, predictionCol="cluster_no"), []
     for seed in range(max(starts, _MOST_STARTS)):
-        fit = KMeans(k=groups, seed=seed, tol=0, maxIter=300, predictionCol="cluster_no").fit(points)
+        fit = k_means.setSeed(seed).fit(points)
         if sum(size > 0 for size in fit.summary.clusterSizes) == groups:
             fits.append(fit)
         if len(fits) == starts:

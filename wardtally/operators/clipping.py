@@ -16,7 +16,7 @@ from wardtally.operators.waits import valid_waits
 from wardtally.session import materialize
 
 _BINS_PER_DOUBLING = 2048
-_ROUNDS_PER_PASS = 64
+_DROPS_PER_PASS = 64
 # Keeps a wait that lies exactly on a limit from being dropped by a rounding error.
 _SLACK = 1 + 1e-12
 
@@ -35,8 +35,8 @@ def clipped_wait_means(archive: DataFrame, deviations: float = 3) -> DataFrame:
     while not clipped.where(F.col("state.status") != "done").isEmpty():
         limits = clipped.select("department", "state", "values")
         joined = lookup(histogram, limits, ["department"], matches="values", spread_by="wait_time")
-        remaining = joined.where(F.col("wait_time").between(F.col("state.low"), F.col("state.high")))
-        clipped = _one_pass(remaining, deviations)
+        remains = F.col("wait_time").between(F.col("state.low"), F.col("state.high"))
+        clipped = _one_pass(joined.where(remains), deviations)
     raw = histogram.groupBy("department").agg(
         F.sum("count").alias("waits"),
         (F.sum(F.col("count") * F.col("wait_time")) / F.sum("count")).alias("raw_mean"),
@@ -68,11 +68,12 @@ def _one_pass(histogram: DataFrame, deviations: float) -> DataFrame:
         F.min(wait).alias("shortest"),
         F.max(wait).alias("longest"),
     )
-    advanced = F.aggregate(
-        F.sequence(F.lit(1), F.lit(_ROUNDS_PER_PASS)),
-        F.col("state").withField("status", F.lit("going")),
-        lambda state, _: F.when(state["status"] == "going", _drop_once(state, deviations)).otherwise(state),
-    )
+
+    def advance(state: Column, _: Column) -> Column:
+        return F.when(state["status"] == "going", _drop_once(state, deviations)).otherwise(state)
+
+    drops = F.sequence(F.lit(1), F.lit(_DROPS_PER_PASS))
+    advanced = F.aggregate(drops, F.col("state").withField("status", F.lit("going")), advance)
     return materialize(
         histogram.withColumn("edge", edge)
         .groupBy("department", "state", "edge")

@@ -40,7 +40,10 @@ def running_means(totals: DataFrame) -> DataFrame:
 
 
 def format_kpis(kpis: DataFrame, wait_unit: str = "min", age_unit: str = "yrs") -> DataFrame:
-    """Add the means to two decimals: ``wait_text``, ``age_text``, ``rounded_wait``, ``rounded_age``."""
+    """Add the means to two decimals.
+
+    ``wait_text`` and ``age_text`` carry the unit; ``rounded_wait`` and ``rounded_age`` are numbers.
+    """
     for measure, unit in (("wait", wait_unit), ("age", age_unit)):
         digits = two_decimals(F.col(f"avg_{measure}"))
         kpis = kpis.withColumns(
@@ -55,7 +58,9 @@ def format_kpis(kpis: DataFrame, wait_unit: str = "min", age_unit: str = "yrs")
 def status_breakdown(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Admitted and discharged ``patients``, each with its ``share`` of those two."""
     decided = F.col("admitted").cast("double") + F.col("discharged")
-    labelled = [F.struct(F.lit(label), F.col(name).alias("count")) for label, name in STATUS.items()]
+    labelled = [
+        F.struct(F.lit(label), F.col(name).alias("count")) for label, name in STATUS.items()
+    ]
     return totals.select("*", F.inline(F.array(*labelled)).alias("status", "patients")).select(
         *by, "status", "patients", F.try_divide("patients", decided).alias("share")
     )
@@ -86,7 +91,9 @@ def totals_of_stores(readings: DataFrame, targets: Sequence[str]) -> DataFrame:
     return typed_readings(latest_readings(readings)).withColumn("referrals", referrals)
 
 
-def dashboard_panels(totals: DataFrame, targets: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def dashboard_panels(
+    totals: DataFrame, targets: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """The rows of the four panels: ``tiles``, ``departments``, ``status`` and ``summary``.
 
     Only tiles have text in ``shown``.

@@ -66,7 +66,8 @@ def _openings_by_band(banded: DataFrame, span: int) -> DataFrame:
         opens_next = (at > closes) & (floor_divide(at, span) == floor_divide(closes, span))
         return F.when(opens_next, F.concat(run, F.array(at))).otherwise(run)
 
-    runs = F.transform(F.filter(times, is_entry), lambda at: F.aggregate(times, F.array(at), extend))
+    entries = F.filter(times, is_entry)
+    runs = F.transform(entries, lambda at: F.aggregate(times, F.array(at), extend))
     all_runs = F.sort_array(F.flatten(F.collect_list("runs")))
     return (
         banded.groupBy("patient_id", "slice")

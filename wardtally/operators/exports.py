@@ -7,11 +7,12 @@ share one long file.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardtally.functions import csv_text
+from wardtally.functions import csv_text, json_text
 from wardtally.functions.entries import is_overridden
 from wardtally.functions.text import strip_each
 from wardtally.functions.times import clock_text
 from wardtally.operators.messages import encode_messages
+from wardtally.schemas import ARRIVAL_FIELDS
 
 CHUNK_RECORDS = 500
 DATE_FIELD = "Patient Admin Date"
@@ -103,3 +104,15 @@ def chunks_to_messages(chunks: DataFrame) -> DataFrame:
         F.col("loaded_at").alias("received_at"),
         "payload",
     )
+
+
+def published_records(messages: DataFrame) -> DataFrame:
+    """The loader's own messages by file and record, each with the arrival fields that it holds."""
+    fields = F.col("fields")
+    return messages.withColumn("fields", F.from_json("payload", json_text.ALL_FIELDS)).select(
+        F.col("log_partition").alias("file_id"),
+        F.col("log_offset").alias("record_no"),
+        *(fields[name].alias(column) for name, column in ARRIVAL_FIELDS.items()),
+        F.size(fields).alias("field_count"),
+        "payload",
+    )

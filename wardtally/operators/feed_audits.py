@@ -84,6 +84,7 @@ def message_schema_drift(messages: DataFrame) -> DataFrame:
     first_seen = F.min("received_date").over(Window.partitionBy(name))
     return (
         counts.where(name.isNotNull())
+        # There is one row per calendar day, however many messages there are.
         .join(F.broadcast(days), "received_date")
         .withColumn("share", F.col("messages") / F.col("arrivals"))
         .withColumn("is_known", name.isin(*ARRIVAL_FIELDS))
@@ -168,8 +169,8 @@ def unmatched_records(
         matches="records",
         spread_by="source_id",
     )
-    paired = F.col("paired")
-    ranked = number_rows(suspects.where(paired > 0), ["identity"], ["seen_at", "source_id"], "place")
+    paired, order = F.col("paired"), ["seen_at", "source_id"]
+    ranked = number_rows(suspects.where(paired > 0), ["identity"], order, "place")
     left_over = ranked.where(F.col("place") > paired).drop("place")
     return (
         suspects.where(paired == 0)

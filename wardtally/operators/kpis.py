@@ -110,7 +110,9 @@ def referral_totals(
     counts = (
         spellings.select(F.inline(under_both_rules))
         .groupBy("department")
-        .agg(F.sum("recent").alias("last_hour_patients"), F.sum("overall").alias("all_time_patients"))
+        .agg(
+            F.sum("recent").alias("last_hour_patients"), F.sum("overall").alias("all_time_patients")
+        )
     )
     return fill_departments(counts, targets)
 

@@ -97,7 +97,7 @@ def archived_fields(archive: DataFrame) -> DataFrame:
 
 
 def encode_messages(records: DataFrame) -> DataFrame:
-    """Replace distinct ``names`` and their ``cells`` by ``field_count`` and a one-line ``payload``."""
+    """Turn distinct ``names`` and their ``cells`` into ``field_count`` and a JSON ``payload``."""
     payload = F.to_json(F.map_from_arrays("names", "cells"))
     encoded = records.withColumns({"field_count": F.size("names"), "payload": payload})
     return encoded.drop("names", "cells")

@@ -82,8 +82,8 @@ def as_of_join(probes: DataFrame, candidates: DataFrame, key: str, name: str) ->
     """
 
     def side(rows: DataFrame, column: str, is_probe: bool) -> DataFrame:
-        content = F.struct(*rows.drop(key, "at", "id").columns)
-        return rows.select(key, "at", "id", content.alias(column), F.lit(is_probe).alias("is_probe"))
+        content = F.struct(*rows.drop(key, "at", "id").columns).alias(column)
+        return rows.select(key, "at", "id", content, F.lit(is_probe).alias("is_probe"))
 
     merged = side(probes, "probe", True).unionByName(
         side(candidates, "candidate", False), allowMissingColumns=True

@@ -30,8 +30,9 @@ def return_visits(
     # Time and ids run backwards here, so that the last candidate is the earliest return.
     backwards_id = F.bitwise_not("archive_id").alias("id")
     shared = ["patient_id", "archive_id", "stored_at", backwards_id]
+    soonest_return = time + micros(after) + 1
     matched = as_of_join(
-        visits.where(arrival.is_discharged()).select(*shared, (-time - micros(after) - 1).alias("at")),
+        visits.where(arrival.is_discharged()).select(*shared, (-soonest_return).alias("at")),
         visits.select(*shared, (-time).alias("at"), arrival.is_admitted().alias("admitted")),
         "patient_id",
         "next",

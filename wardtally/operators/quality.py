@@ -85,8 +85,9 @@ def department_spellings(archive: DataFrame, targets: DataFrame, max_edits: int
     lengths = F.sequence(F.greatest(length - max_edits, F.lit(1)), length + max_edits)
     distance = F.levenshtein(F.lower("spelling"), F.lower("department"))
     nearest = F.min_by("department", F.struct("distance", "list_position", "department"))
+    by_length = broadcast_if_small(targets.withColumn("length", F.explode(lengths)))
     return (
-        spellings.join(broadcast_if_small(targets.withColumn("length", F.explode(lengths))), "length")
+        spellings.join(by_length, "length")
         .withColumn("distance", distance)
         .where(F.col("distance") <= max_edits)
         .groupBy("spelling", "arrivals", "last_seen")
@@ -126,9 +127,12 @@ def feed_gaps(archive: DataFrame, longer_than: timedelta = 10 * MINUTE) -> DataF
     No such silence fits inside a time bucket of that length, so only the first and last time of
     each bucket are compared. The backlog lies in the bucket that ends the gap and the next.
     """
-    times = archive.select("archive_id", "stored_at", step_number("stored_at", longer_than).alias("step"))
+    step = step_number("stored_at", longer_than).alias("step")
+    times = archive.select("archive_id", "stored_at", step)
     buckets = times.groupBy("step").agg(
-        F.min("stored_at").alias("gap_end"), F.max("stored_at").alias("last"), F.count("*").alias("rows")
+        F.min("stored_at").alias("gap_end"),
+        F.max("stored_at").alias("last"),
+        F.count("*").alias("rows"),
     )
     silence = F.unix_micros("gap_end") - F.unix_micros("gap_start")
     gaps = (
@@ -158,7 +162,8 @@ def audit_sample(archive: DataFrame, targets: DataFrame, size: int = 5, seed: in
         ),
         targets,
     )
-    shuffled = Window.partitionBy(*group).orderBy(F.xxhash64(F.lit(seed), "archive_id"), "archive_id")
+    lot = F.xxhash64(F.lit(seed), "archive_id")
+    shuffled = Window.partitionBy(*group).orderBy(lot, "archive_id")
     sizes = referrals.groupBy(*group).agg(F.count("*").alias("group_size"))
     return (
         referrals.select(*group, F.row_number().over(shuffled).alias("pick_no"), "archive_id")

@@ -143,10 +143,10 @@ def counter_problems(readings: DataFrame) -> DataFrame:
         F.lit(0).cast("long"),
         lambda total, count: F.try_add(total, F.zeroifnull(truncated(count))),
     )
-    with_status = F.try_add("admitted_count", "discharged_count")
+    over_total = F.try_subtract(F.try_add("admitted_count", "discharged_count"), "total_patients")
     excesses = coerce_counts(checked, COUNTS).withColumns(
         {
-            "status_over_total": F.greatest(F.try_subtract(with_status, "total_patients"), F.lit(0)),
+            "status_over_total": F.greatest(over_total, F.lit(0)),
             "department_mismatch": F.try_subtract(in_departments, "total_patients"),
         }
     )

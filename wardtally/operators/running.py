@@ -49,9 +49,8 @@ def added_to(increment: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Da
     """Each row of ``increment`` with the stored amounts of its key added to its own."""
     amounts = increment.drop(*keys).columns
     before = stored.select(*keys, F.struct(*amounts).alias("stored"))
-    return increment.join(before, list(keys), "left").select(
-        *keys, *((F.col(name) + F.zeroifnull(F.col("stored")[name])).alias(name) for name in amounts)
-    )
+    sums = [(F.col(name) + F.zeroifnull(F.col("stored")[name])).alias(name) for name in amounts]
+    return increment.join(before, list(keys), "left").select(*keys, *sums)
 
 
 def named_counters(metrics: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ def hourly_arrivals(arrivals: DataFrame) -> DataFrame:
 
 def arrival_trend(archive: DataFrame) -> DataFrame:
     """Arrivals for every hour from the first to the last, with the change from the hour before."""
-    change = F.col("arrivals") - F.lag("arrivals").over(along_steps())
-    return _every_hour(archive).select(_hour().alias("hour_start"), "arrivals", change.alias("change"))
+    change = (F.col("arrivals") - F.lag("arrivals").over(along_steps())).alias("change")
+    return _every_hour(archive).select(_hour().alias("hour_start"), "arrivals", change)
 
 
 def weekday_hour_profile(archive: DataFrame) -> DataFrame:
@@ -124,7 +124,8 @@ def daily_peak_hour(archive: DataFrame) -> DataFrame:
         minute.alias("minute"),
         (F.unix_micros("stored_at") - minute * micros(MINUTE)).alias("offset"),
     )
-    edges = lookup(times, _peak_minutes(archive), ["minute"], matches="rows", spread_by="archive_id")
+    contenders = _peak_minutes(archive)
+    edges = lookup(times, contenders, ["minute"], matches="rows", spread_by="archive_id")
     enters = F.col("minute") == F.col("step")
     moments = edges.groupBy("stored_date", "day_arrivals", "step", "load_before", "offset").agg(
         F.count_if(enters).alias("entering"), F.count_if(~enters).alias("leaving")
@@ -146,7 +147,7 @@ def daily_peak_hour(archive: DataFrame) -> DataFrame:
 
 
 def _peak_minutes(archive: DataFrame) -> DataFrame:
-    """Two rows for each ``step`` that can hold its day's peak: it, and the minute an hour before."""
+    """For each ``step`` that can hold its day's peak, its minute and that an hour before."""
     step = F.col("step")
     own_day, day_reached = (utc_date(step_start(start, MINUTE)) for start in (step, step + 60))
     # A day's last hour is repeated under the next day, so that each day can be worked on alone.

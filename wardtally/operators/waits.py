@@ -100,7 +100,8 @@ def waiting_census(archive: DataFrame, every: timedelta = 15 * MINUTE) -> DataFr
     """
     start = F.unix_micros("stored_at")
     length = F.greatest(F.rint(F.col("wait_time") * micros(MINUTE)).cast("long"), F.lit(1))
-    first, last = -floor_divide(-start, micros(every)), floor_divide(start + length - 1, micros(every))
+    first = -floor_divide(-start, micros(every))
+    last = floor_divide(start + length - 1, micros(every))
     census_times = F.when((F.col("wait_time") > 0) & (first <= last), F.sequence(first, last))
     return (
         archive.withColumns({"site": arrival.site(), "wait_time": arrival.plausible_wait()})
@@ -121,8 +122,10 @@ def wait_by_load(archive: DataFrame) -> DataFrame:
         F.count("*").alias("arrivals"), F.count(wait).alias("waits"), F.sum(wait).alias("waited")
     )
     hour = step_number("stored_at", HOUR)
-    laid_over = moments.withColumn("offset", F.unix_micros("stored_at") - hour * micros(HOUR)).select(
-        "*", F.posexplode(F.array(hour, hour + 1)).alias("hours_old", "hour")
+    laid_over = moments.select(
+        "*",
+        (F.unix_micros("stored_at") - hour * micros(HOUR)).alias("offset"),
+        F.posexplode(F.array(hour, hour + 1)).alias("hours_old", "hour"),
     )
     is_copy, arrivals = F.col("hours_old") == 1, F.col("arrivals")
     in_order = Window.partitionBy("site", "hour").orderBy("offset")

@@ -25,7 +25,19 @@ from wardtally.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (intake, reports, counters, archive, audits, trends, waits, patients, streams, models, steps)
+_MODULES = (
+    intake,
+    reports,
+    counters,
+    archive,
+    audits,
+    trends,
+    waits,
+    patients,
+    streams,
+    models,
+    steps,
+)
 
 
 def catalog() -> dict[str, Query]:

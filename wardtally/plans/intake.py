@@ -10,7 +10,8 @@ from wardtally.functions.times import EPOCH
 from wardtally.jobs.loader import publish_exports
 from wardtally.jobs.maintenance import quarantine_rejects
 from wardtally.operators import cleaning
-from wardtally.operators.messages import arrivals_in, decode_messages
+from wardtally.operators.exports import published_records
+from wardtally.operators.messages import arrivals_in
 from wardtally.session import work_folder
 from wardtally.sources.dataset import Dataset
 from wardtally.sources.topics import ParquetTopic
@@ -23,15 +24,7 @@ def publish_csv_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each CSV record as a cleaned JSON message, and list the messages in the sink."""
     topic = ParquetTopic(work_folder(spark, "topic"))
     publish_exports(Dataset(spark, data_dir).exports(), topic)
-    published = decode_messages(spark.read.schema(schemas.MESSAGES).parquet(topic.folder))
-    present = sum(F.col(column).isNotNull().cast("int") for column in schemas.ARRIVAL_COLUMNS)
-    return published.select(
-        F.col("log_partition").alias("file_id"),
-        F.col("log_offset").alias("record_no"),
-        *schemas.ARRIVAL_COLUMNS,
-        (present + F.size("extra")).alias("field_count"),
-        "payload",
-    )
+    return published_records(spark.read.schema(schemas.MESSAGES).parquet(topic.folder))
 
 
 def consume_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +65,7 @@ def files_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broker_to_live_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live service until the topic is drained, and list the cache and the document count."""
+    """Run the live service until the topic is drained; list the cache and the document count."""
     folder = work_folder(spark, "live")
     documents = document_table(spark, f"{folder}/documents")
     cache = cache_table(spark, f"{folder}/cache")

@@ -57,5 +57,5 @@ def cluster_site_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_odd_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All records, ranked by how implausible their age, wait, department and status are together."""
+    """All records, ranked by how implausible their mix of age, wait, department and status is."""
     return odd_records.rank_odd_records(Dataset(spark, data_dir).archive())

@@ -1,4 +1,4 @@
-"""The moments that the queries use unless given others, for an archive that ends in January 2024."""
+"""The queries' default moments, which suit an archive that ends in January 2024."""
 
 from datetime import datetime, timezone
 

@@ -137,7 +137,8 @@ def normalize_department_running(spark: SparkSession, data_dir: str) -> DataFram
 
 def filter_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive rows that the window rules take for a referral to a target department."""
-    referrals = kpis.filter_departments(_cleaned(spark, data_dir), Dataset(spark, data_dir).targets())
+    targets = Dataset(spark, data_dir).targets()
+    referrals = kpis.filter_departments(_cleaned(spark, data_dir), targets)
     return referrals.select("archive_id", "department", "stored_at")
 
 

@@ -24,7 +24,9 @@ def stream_running_totals(
     return job.catch_up(dataset.message_stream())
 
 
-def upsert_hourly_kpis(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
+def upsert_hourly_kpis(
+    spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER
+) -> DataFrame:
     """A table of hourly KPIs per department, built from the archive and merged with each week."""
     dataset = Dataset(spark, data_dir)
     job = HourlyKpis(spark, work_folder(spark, "kpis"), dataset.archive(), cutover)
@@ -71,7 +73,7 @@ def stream_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_surge_alerts(
     spark: SparkSession, data_dir: str, norm_until: datetime = TOPIC_START
 ) -> DataFrame:
-    """An alert for each hour with over twice the arrivals of its hour of the week in the archive."""
+    """An alert for each hour with over twice the archive's norm for that hour of the week."""
     dataset = Dataset(spark, data_dir)
     job = SurgeAlerts(spark, work_folder(spark, "surges"), dataset.archive(), norm_until)
     return job.catch_up(dataset.message_stream())

@@ -79,7 +79,9 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, label: str | None = None, keep: Column | None = None) -> None:
         """Set the row of each key in ``rows``, or withdraw the key where ``keep`` is false."""
-        self._write(rows if keep is None else rows.withColumn("withdrawn", ~keep), _ADDS_ROWS, label)
+        if keep is not None:
+            rows = rows.withColumn("withdrawn", ~keep)
+        self._write(rows, _ADDS_ROWS, label)
         if self.compact_after and len(_in_effect(self._commits())) >= self.compact_after:
             self.compact()
 

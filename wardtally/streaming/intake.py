@@ -54,9 +54,13 @@ def exports_to_dashboard(
 
 
 def watch_drop_folder(
-    spark: SparkSession, drop_folder: str, folder: str, every: timedelta, clock: Column | None = None
+    spark: SparkSession,
+    drop_folder: str,
+    folder: str,
+    every: timedelta,
+    clock: Column | None = None,
 ) -> list[StreamingQuery]:
-    """Keep loading, archiving and counting CSV files as they appear, until the queries are stopped."""
+    """Load, archive and count CSV files as they appear, until the queries are stopped."""
     topic = _topic(folder)
     exports = watch_exports(spark, drop_folder, clock)
     loader = start_loader(exports, topic, _loader_checkpoint(folder), every)

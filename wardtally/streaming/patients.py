@@ -77,7 +77,10 @@ class ReturnAlerts(StreamJob):
         self.archive, self.after, self.within = archive, after, within
         self.visits = self.table("visits", f"{_VISIT}, discharged boolean, day date", day="day")
         self.alerts = self.table(
-            "alerts", f"{_VISIT}, discharged_at timestamp, day date", keys=("message_id",), day="day"
+            "alerts",
+            f"{_VISIT}, discharged_at timestamp, day date",
+            keys=("message_id",),
+            day="day",
         )
 
     def plan(self, messages: DataFrame) -> DataFrame:
@@ -90,7 +93,8 @@ class ReturnAlerts(StreamJob):
         first, last = time_span(batch, "received_at")
         start, end = first - self.within, last + self.within
         received = F.col("received_at")
-        near = self.visits.read(day_of(start), day_of(end), received.between(instant(start), instant(end)))
+        is_near = received.between(instant(start), instant(end))
+        near = self.visits.read(day_of(start), day_of(end), is_near)
         archived = trailing_window(self.archive, first, self.within).where(
             (F.col("stored_at") <= instant(end)) & arrival.has_patient() & arrival.is_discharged()
         )

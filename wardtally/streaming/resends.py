@@ -61,7 +61,7 @@ class ResendFilter(StreamJob):
         )
 
     def _merge(self, bursts: DataFrame) -> DataFrame:
-        """Give each burst the extent of the chain of bursts that it lies in, which one ``opens``."""
+        """Give each burst the extent of its chain of bursts, and mark the one that ``opens`` it."""
         # Payloads all start alike, so leading with their hash makes them much cheaper to sort.
         in_order = Window.partitionBy("hash", "payload").orderBy("received_at", "message_id")
         reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

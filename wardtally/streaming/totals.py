@@ -17,7 +17,10 @@ from wardtally.sources.metrics import metrics_table
 from wardtally.sources.tables import publish, read_published
 from wardtally.streaming.job import StreamJob
 
-_AMOUNTS = "patients bigint, admitted bigint, discharged bigint, total_age double, total_wait double"
+_HOURLY_KPIS = """
+    hour_start timestamp, department string, patients bigint, admitted bigint, discharged bigint,
+    total_age double, total_wait double
+"""
 
 
 class RunningAggregate(StreamJob):
@@ -25,7 +28,9 @@ class RunningAggregate(StreamJob):
 
     output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, folder: str, aggregate: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, folder: str, aggregate: Callable[[DataFrame], DataFrame]
+    ):
         super().__init__(spark, folder)
         self.aggregate = aggregate
         self.path = f"{folder}/aggregate"
@@ -104,8 +109,8 @@ class HourlyKpis(_AfterHistory):
 
     def __init__(self, spark: SparkSession, folder: str, archive: DataFrame, cutover: datetime):
         super().__init__(spark, folder, archive, cutover)
-        schema = f"hour_start timestamp, department string, {_AMOUNTS}"
-        self.kpis = self.table("kpis", schema, keys=("hour_start", "department"), compact_after=32)
+        keys = ("hour_start", "department")
+        self.kpis = self.table("kpis", _HOURLY_KPIS, keys=keys, compact_after=32)
 
     def store(self, batch: DataFrame, label: str) -> None:
         self._merge(running_metrics(batch, [_hour()]), label)
@@ -120,7 +125,8 @@ class HourlyKpis(_AfterHistory):
         number = step_number("stored_at", span).alias("increment")
         sums = materialize(running_metrics(self.plan(messages), [number, _hour()]))
         for (increment,) in sorted(sums.select("increment").distinct().collect()):
-            self._merge(sums.where(F.col("increment") == increment), f"span-{micros(span)}-{increment}")
+            label = f"span-{micros(span)}-{increment}"
+            self._merge(sums.where(F.col("increment") == increment), label)
         return self.result()
 
     def result(self) -> DataFrame:

@@ -38,7 +38,9 @@ class SlidingReport(StreamJob):
             *(f"`{name}` bigint" for name in counts),
             *(f"{name} double" for name in ("total_age", "total_wait", "avg_wait", "avg_age")),
         ]
-        self.reports = self.table("reports", ", ".join(columns), keys=("window_end",), compact_after=32)
+        self.reports = self.table(
+            "reports", ", ".join(columns), keys=("window_end",), compact_after=32
+        )
 
     def plan(self, messages: DataFrame) -> DataFrame:
         return arrivals_in(messages).drop("payload")
@@ -63,11 +65,14 @@ class HourlyArrivals(StreamJob):
             keys=("hour_start",),
             compact_after=32,
         )
-        self.seen = self.table("seen", "hour_start timestamp, patient_id string, day date", day="day")
+        self.seen = self.table(
+            "seen", "hour_start timestamp, patient_id string, day date", day="day"
+        )
 
     def plan(self, messages: DataFrame) -> DataFrame:
         decoded = decode_fields(messages, {"Patient Id": "patient_id"})
-        return decoded.select(hour_start("received_at").alias("hour_start"), "patient_id", "is_arrival")
+        hour = hour_start("received_at").alias("hour_start")
+        return decoded.select(hour, "patient_id", "is_arrival")
 
     def store(self, batch: DataFrame, label: str) -> None:
         first, last = time_span(batch, "hour_start")
@@ -85,8 +90,9 @@ class HourlyArrivals(StreamJob):
         )
         patients = unseen.groupBy("hour_start").agg(F.count("*").alias("patients"))
         increment = messages.join(patients, "hour_start", "left").fillna(0)
+        counted = added_to(increment, self.hours.read(where=in_span), self.hours.keys)
         # In this order, a batch that is repeated between the two writes finds the same patients.
-        self.hours.upsert(added_to(increment, self.hours.read(where=in_span), self.hours.keys), label)
+        self.hours.upsert(counted, label)
         self.seen.append(unseen.withColumn("day", utc_date("hour_start")), label)
 
     def result(self) -> DataFrame:
@@ -110,7 +116,8 @@ class SendTimeHours(StreamJob):
         )
         self.set_aside = self.table(
             "set_aside",
-            "message_id bigint, received_at timestamp, sent_at timestamp, reason string, payload string",
+            "message_id bigint, received_at timestamp, sent_at timestamp, reason string, "
+            "payload string",
         )
 
     def plan(self, messages: DataFrame) -> DataFrame:
