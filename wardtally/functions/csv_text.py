@@ -34,5 +34,11 @@ def _quoted_cells(record: Column) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
-    inside = F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+    """The text between a cell's quotes, and then any stray text that follows them, as it is."""
+    inside = F.regexp_extract(cell, rf'\A"({_QUOTED_TEXT})', 1)
+    stray = F.regexp_replace(cell, rf'\A"{_QUOTED_TEXT}"?', "")
+    return (
+        F.when(~cell.startswith('"'), cell)
+        .when(F.locate('"', cell, 2) == F.length(cell), F.replace(cell, F.lit('"')))
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), stray))
+    )

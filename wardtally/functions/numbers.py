@@ -6,6 +6,10 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# From this size on, Spark's formatter shows zeros in place of a double's last digits.
+_FORMATTED_EXACTLY = 2.0**45
+_MOST_DIGITS = sys.float_info.max_10_exp + 1
+
 
 def number(text: Column) -> Column:
     """Decimal text as a double, NaN and infinity included; null if it is unparsable."""
@@ -46,13 +50,14 @@ def two_decimals(value: Column) -> Column:
     """A double as text with two decimals, by its exact binary value with ties to even.
 
     2.675 lies just below its decimal spelling and gives ``2.67``, where ``round``, ``bround``
-    and ``format_string`` give 2.68. Digits beyond a double's precision show as zeros.
+    and ``format_string`` give 2.68.
     """
+    size, sign = F.abs(value), F.when(value < 0, "-").otherwise("")
     return (
-        F.when(F.isnan(value), "nan")
-        .when(value == math.inf, "inf")
-        .when(value == -math.inf, "-inf")
-        .otherwise(F.call_function("format_number", value, F.lit("0.00")))
+        F.when(size < _FORMATTED_EXACTLY, _formatted(value, "0.00"))
+        .when(F.isnan(value), "nan")
+        .when(size == math.inf, F.concat(sign, F.lit("inf")))
+        .otherwise(F.concat(sign, _whole_digits(size), _formatted(size % 1, ".00")))
     )
 
 
@@ -63,3 +68,23 @@ def floor_divide(value: Column, divisor: int) -> Column:
 
 def _within(value: Column, low: float, high: float) -> Column:
     return F.when(value.between(low, high), value)
+
+
+def _formatted(value: Column, pattern: str) -> Column:
+    return F.call_function("format_number", value, F.lit(pattern))
+
+
+def _whole_digits(size: Column) -> Column:
+    """All digits before the point: the leading bits, doubled again and again in decimal."""
+    doublings = F.greatest(F.floor(F.log2(size)) - 56, F.lit(0)).cast("int")
+    leading = (size / F.pow(2, doublings)).cast("long").cast("string")
+    digits = F.split(F.lpad(leading, _MOST_DIGITS, "0"), "").cast("array<int>")
+
+    def doubled(digits: Column, _: Column) -> Column:
+        following = F.slice(digits, 2, _MOST_DIGITS)
+        return F.zip_with(
+            digits, following, lambda own, after: own * 2 % 10 + F.when(after >= 5, 1).otherwise(0)
+        )
+
+    exact = F.aggregate(F.array_repeat(F.lit(0), doublings), digits, doubled)
+    return F.ltrim(F.array_join(exact.cast("array<string>"), ""), F.lit("0"))

@@ -26,10 +26,21 @@ def write_window_report(
 ) -> DataFrame:
     """Write the trailing-window report as a new text file, and return its row if it has one."""
     archive = scan_archive(spark, archive_path, first_day=day_of(as_of - length))
+    return save_window_report(archive, output_folder, as_of, length, targets)
+
+
+def save_window_report(
+    archive: DataFrame,
+    output_folder: str,
+    as_of: datetime,
+    length: timedelta = HOUR,
+    targets: Sequence[str] = TARGET_DEPARTMENTS,
+) -> DataFrame:
+    """``write_window_report`` for an archive that has been opened already."""
     report = materialize(kpis.window_report(archive, as_of, length, targets))
     name = f"report-{in_utc(as_of):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}.txt"
     text = report_text(report, as_of - length, targets)
-    storage.create_file(spark, f"{output_folder}/{name}", text)
+    storage.create_file(archive.sparkSession, f"{output_folder}/{name}", text)
     return report
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardtally.functions.times import HOUR
-from wardtally.jobs.reports import write_window_report
+from wardtally.jobs.reports import save_window_report
 from wardtally.operators.dashboard import metrics_summary
 from wardtally.operators.exports import chunks_to_messages, split_exports
 from wardtally.schemas import TARGET_DEPARTMENTS
@@ -38,11 +38,8 @@ def exports_to_report(
     targets: Sequence[str] = TARGET_DEPARTMENTS,
 ) -> DataFrame:
     """Load and archive the new files in a stream of exports, then report from the archive."""
-    spark = exports.sparkSession
-    archiver = Archiver(spark, folder)
-    _load_and_consume(exports, archiver)
-    reports = f"{folder}/reports"
-    return write_window_report(spark, archiver.archive.path, reports, as_of, length, targets)
+    archive = _load_and_consume(exports, Archiver(exports.sparkSession, folder))
+    return save_window_report(archive, f"{folder}/reports", as_of, length, targets)
 
 
 def exports_to_dashboard(
