@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from wardtally.schemas import require_schema
 from wardtally.sources import storage
 
+BATCH_LABEL = "batch-"
+
 _ADDS_ROWS, _REPLACES_DAYS, _REPLACES_ALL = "rows", "days", "all"
 
 
@@ -34,6 +36,10 @@ class _Commit(NamedTuple):
     def number(self) -> int:
         return int(self.name.partition("-")[0])
 
+    @property
+    def marker(self) -> str:
+        return f"_commits/{'.'.join(self)}"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -120,7 +126,7 @@ class StoredTable:
             rows.write.parquet(self._folder(name))
         days = self._days(name) or ["none"]
         commit = _Commit(name, effect, days[0], days[-1], label or name)
-        storage.create_file(self.spark, f"{self.path}/_commits/{'.'.join(commit)}")
+        storage.create_file(self.spark, f"{self.path}/{commit.marker}")
 
     def _read(self, commits: list[_Commit], folders: list[str], where: Column | None) -> DataFrame:
         reader = self.spark.read.schema(f"{self._file_schema}, commit string")
@@ -181,10 +187,18 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/commit={commits[0].name}")
 
 
-def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """A table's folders that new readers no longer open, for a retention policy to expire."""
+def expired_paths(spark: SparkSession, path: str) -> list[str]:
+    """The folders and markers that a table no longer needs, for a retention policy to remove.
+
+    A marker stays needed while its label can come again: always if a job chose the label, and
+    for a stream's batch until the next one has been written.
+    """
     commits = _finished(spark, path)
-    return [f"{path}/commit={commit.name}" for commit in commits[: -len(_in_effect(commits))]]
+    batches = [commit for commit in commits if commit.label.startswith(BATCH_LABEL)]
+    spent = {*batches[:-1], *(commit for commit in commits if commit.label == commit.name)}
+    superseded = commits[: -len(_in_effect(commits))]
+    folders = [f"{path}/commit={commit.name}" for commit in superseded]
+    return folders + [f"{path}/{commit.marker}" for commit in superseded if commit in spent]
 
 
 def _finished(spark: SparkSession, path: str) -> list[_Commit]:

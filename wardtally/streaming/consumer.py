@@ -1,5 +1,7 @@
 """The consumer: every arrival goes to the archive and into the all-time counters."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from wardtally.functions import arrival
 from wardtally.operators.cleaning import invalid_measures
 from wardtally.operators.messages import decode_messages, rejected_messages, stamp_ingest_time
 from wardtally.operators.running import added_to, running_metrics
+from wardtally.session import run_together
 from wardtally.sources.archive import archive_table, quarantine_table, rows_from_topic
 from wardtally.sources.metrics import metrics_table
 from wardtally.streaming.job import StreamJob
@@ -41,8 +44,11 @@ class Archiver(StreamJob):
         return stamp_ingest_time(decode_messages(messages), clock)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.store_arrivals(batch.where("is_arrival"), label)
-        self.quarantine.upsert(rejected_messages(batch), label)
+        run_together(
+            self.spark,
+            lambda: self.store_arrivals(batch.where("is_arrival"), label),
+            lambda: self.quarantine.upsert(rejected_messages(batch), label),
+        )
 
     def store_arrivals(self, arrivals: DataFrame, label: str) -> None:
         """Keep one batch's arrivals for good."""
@@ -71,9 +77,12 @@ class Consumer(Archiver):
         self.warnings = self.table("warnings", _WARNINGS)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        super().store(batch, label)
         arrivals = batch.where("is_arrival")
-        self.warnings.append(invalid_measures(arrivals), label)
+        run_together(
+            self.spark,
+            partial(super().store, batch, label),
+            lambda: self.warnings.append(invalid_measures(arrivals), label),
+        )
         counted = added_to(running_metrics(arrivals), self.metrics.read(), self.metrics.keys)
         self.metrics.upsert(counted, label)
 

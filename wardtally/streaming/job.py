@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardtally.functions.times import EPOCH, micros
-from wardtally.sources.tables import StoredTable
+from wardtally.sources.tables import BATCH_LABEL, StoredTable
 
 
 class StreamJob(ABC):
@@ -57,7 +57,7 @@ class StreamJob(ABC):
         try:
             # Counting also advances the query's state when the tables already hold this batch.
             if batch.count():
-                self.store(batch, f"{query_id}-{batch_id}")
+                self.store(batch, f"{BATCH_LABEL}{query_id}-{batch_id}")
         finally:
             batch.unpersist()
 
