@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.failures import FAILURE, failing_commits
-from tests.rows import archived, frame, records, tuples, utc
+from tests.rows import archived, frame, records, sent, tuples, utc
 from wardtally.jobs import maintenance
 from wardtally.jobs.dashboard import rebuild_counters
 from wardtally.operators import repairs
@@ -63,7 +63,20 @@ def test_kept_and_removed_rows_make_up_the_archive(spark, odd, tmp_path):
     assert tuples(kept) == [row for number, row in original.items() if number not in removed]
     assert removed and not removed.keys() & removed.values()
     assert all(original[copy][1:-1] == original[first][1:-1] for copy, first in removed.items())
-    assert repairs.replayed_rows(kept).isEmpty()
+    assert repairs.replayed_rows(scan_archive(spark, kept_path)).isEmpty()
+
+
+def test_a_message_is_not_removed_for_sharing_the_id_of_a_copy(spark, tmp_path):
+    at, merged = utc("2024-01-01"), str(tmp_path / "merged")
+    copies = [archived(number, at, patient_admin_date="2024-01-01 00:00:00") for number in (1, 2)]
+    archive = maintenance.merge_topic(
+        frame(spark, "arrival_messages", [sent(archived(2, at, "another"))]),
+        merged,
+        f"{merged}-quarantine",
+        start_from=frame(spark, "arrival_archive", copies),
+    )
+    kept = maintenance.remove_replays(archive, f"{merged}-kept", f"{merged}-removed")
+    assert tuples(kept) == [(1, "p", at, 2, at), (2, "another", at, 1, at)]
 
 
 def test_an_interrupted_or_repeated_merge_gives_the_same_table(spark, odd, tmp_path):

@@ -11,12 +11,19 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardtally.schemas import FIELD_LIST
+
 
 def entry(name: Column, text: Column) -> Column:
     """One field of a record."""
     return F.struct(name.alias("field_name"), text.alias("field_text"))
 
 
+def field_list(names: Column, texts: Column) -> Column:
+    """The fields of a record, from equally long lists of their names and texts."""
+    return F.arrays_zip(names, texts).cast(FIELD_LIST)
+
+
 def last_named(items: Column, names: Column, name: str) -> Column:
     """The item in the place where ``names`` last has exactly ``name``; null if it has none."""
     return F.get(items, F.size(names) - F.array_position(F.reverse(names), name).cast("int"))
@@ -39,17 +46,16 @@ def are_plain(names: Column, reserved: Iterable[str] = ()) -> Column:
     return F.size(F.array_except(names, unwanted)) == F.size(names)
 
 
-def in_effect(
-    entries: Column, name_field: str = "field_name", without: Iterable[str] = ()
-) -> Column:
-    """The last entry of each name that is not null nor in ``without``; none for a null list."""
-    names, without = entries[name_field], list(without)
-
-    def counts(item: Column, index: Column) -> Column:
-        return ~item[name_field].isin(without) & ~is_overridden(names, index)
-
+def in_effect(entries: Column, name_field: str = "field_name") -> Column:
+    """The last entry of each name that is not null; none for a null list."""
+    names = entries[name_field]
     return (
         F.when(entries.isNull(), F.array())
-        .when(are_plain(names, without), entries)
-        .otherwise(F.filter(entries, counts))
+        .when(are_plain(names), entries)
+        .otherwise(last_of_each(entries, names))
     )
+
+
+def last_of_each(items: Column, names: Column, without: Iterable[str] = ()) -> Column:
+    """The items in the places where ``names`` last has each name that is not in ``without``."""
+    return F.filter(items, lambda _, at: ~names[at].isin(*without) & ~is_overridden(names, at))

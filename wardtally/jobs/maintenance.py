@@ -48,9 +48,10 @@ def repair_headers(archive: DataFrame, path: str) -> DataFrame:
 
 def remove_replays(archive: DataFrame, path: str, removed_path: str) -> DataFrame:
     """Write the archive without its copies, and each removed id with the id kept in its place."""
-    removed = publish(repairs.replayed_rows(archive), removed_path)
+    rows = rows_from_export(archive)
+    removed = publish(repairs.replayed_rows(rows), removed_path)
     table = archive_table(archive.sparkSession, path)
-    table.replace(rows_from_export(archive.join(removed, "archive_id", "left_anti")))
+    table.replace(rows.join(removed, repairs.ROW_KEY, "left_anti"))
     return repairs.copies_per_row(table.read(), removed)
 
 

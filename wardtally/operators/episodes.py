@@ -1,16 +1,19 @@
 """Episodes of care: an arrival opens one, and it takes all arrivals for a fixed time after it.
 
 Each opening depends on the one before, so a patient's arrivals must be walked in order. For
-nearly all patients that is a short list. A placeholder id with a large share of the archive is
-instead divided by *phase*, the time modulo the episode length. An opening is followed by one of
-slightly later phase, so successive openings tend to stay in one band of phases, and a band is
-only ever entered at its first arrival of some period. Each band can thus work out alone the run
-of openings that follows every such entry, and only those runs are walked in order.
+nearly all patients that is a short list.
+
+A placeholder id can have too many arrivals for that. Time is then cut into *periods* as long as
+an episode, and an arrival's *phase* is its place within its period. On such an id, the next
+opening comes just after an episode closes: in the next period, at a slightly later phase. So the
+arrivals are divided into *bands* of phases, and successive openings tend to stay in one band. A
+band can only be entered at its first arrival of a period. Each band works out by itself the *run*
+of openings that would follow each such entry, and only those runs are walked in order.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardtally.functions import arrival
@@ -18,79 +21,114 @@ from wardtally.functions.numbers import floor_divide
 from wardtally.functions.times import HOUR, micros
 from wardtally.operators.joins import lookup
 from wardtally.operators.ordered import slice_busy_keys
+from wardtally.session import materialize
 
 EPISODE_LENGTH = 72 * HOUR
 
 
 def patient_episodes(archive: DataFrame, length: timedelta = EPISODE_LENGTH) -> DataFrame:
     """One row per episode, numbered per patient. Later arrivals never extend an episode."""
-    span = micros(length)
+    span, at = micros(length), F.unix_micros("stored_at")
     visits = archive.where(arrival.has_patient()).select(
         "archive_id",
         "patient_id",
-        F.unix_micros("stored_at").alias("at"),
-        F.pmod(F.unix_micros("stored_at"), F.lit(span)).alias("phase"),
+        at.alias("at"),
+        floor_divide(at, span).alias("period"),
+        F.pmod(at, F.lit(span)).alias("phase"),
         arrival.is_admitted().alias("admitted"),
     )
     banded = slice_busy_keys(visits, ["patient_id"], ["phase"])
     if banded is None:
-        return _summarize(_with_openings(visits, span))
-    ordinary = _with_openings(banded.where(~F.col("is_busy")), span)
-    openings = _openings_by_band(banded.where("is_busy"), span)
-    busy = lookup(visits, openings, ["patient_id"], matches="visits", spread_by="archive_id")
+        return _summarize(_number_short_lists(visits, span))
+    ordinary = _number_short_lists(banded.where(~F.col("is_busy")), span)
+    busy = _number_from_runs(visits, _runs_by_band(banded.where("is_busy"), span), span)
     return _summarize(ordinary).unionByName(_summarize(busy))
 
 
-def _with_openings(visits: DataFrame, span: int) -> DataFrame:
-    """The visits of patients who have no more than a slice of them, each with all ``openings``."""
-    in_order = F.sort_array(F.collect_list(F.struct("at", "admitted")))
-    single_runs = F.transform("visits", lambda visit: F.array(visit["at"]))
+def _number_short_lists(visits: DataFrame, span: int) -> DataFrame:
+    """The visits of patients who have no more than a slice of them, with ``episode_no``."""
+    episode_no = F.size(F.filter("openings", lambda opening: opening <= F.col("at")))
     return (
         visits.repartition("patient_id")
-        .groupBy("patient_id")
-        .agg(in_order.alias("visits"))
-        .withColumn("openings", _walk(single_runs, span))
+        # Ids all start alike, so leading with their hash makes them much cheaper to sort.
+        .groupBy(F.xxhash64("patient_id"), "patient_id")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "admitted"))).alias("visits"))
+        .withColumn("openings", _walk(F.col("visits"), "at", span))
         .select("patient_id", "openings", F.inline("visits"))
+        .withColumn("episode_no", episode_no)
     )
 
 
-def _openings_by_band(banded: DataFrame, span: int) -> DataFrame:
-    """One row per busy patient, with all ``openings`` and the number of ``visits``."""
+def _runs_by_band(banded: DataFrame, span: int) -> DataFrame:
+    """For each band and period, the ``run`` of openings from its first arrival ``at`` on."""
     times = F.col("times")
 
-    def is_entry(at: Column, index: Column) -> Column:
-        return (index == 0) | (floor_divide(at, span) > floor_divide(F.get(times, index - 1), span))
-
-    def extend(run: Column, at: Column) -> Column:
+    def extend(run: Column, _: Column) -> Column:
         closes = F.element_at(run, -1) + span
-        opens_next = (at > closes) & (floor_divide(at, span) == floor_divide(closes, span))
-        return F.when(opens_next, F.concat(run, F.array(at))).otherwise(run)
+        following = _first_after(times, closes)
+        stays_in_band = floor_divide(following, span) == floor_divide(closes, span)
+        return F.when(stays_in_band, F.concat(run, F.array(following))).otherwise(run)
 
-    entries = F.filter(times, is_entry)
-    runs = F.transform(entries, lambda at: F.aggregate(times, F.array(at), extend))
-    all_runs = F.sort_array(F.flatten(F.collect_list("runs")))
-    return (
+    def run_from(period: Column) -> Column:
+        return F.aggregate("periods", F.array(_first_after(times, period * span - 1)), extend)
+
+    return materialize(
         banded.groupBy("patient_id", "slice")
-        .agg(F.sort_array(F.collect_set("at")).alias("times"), F.count("*").alias("visits"))
-        .withColumn("runs", runs)
-        .groupBy("patient_id")
-        .agg(_walk(all_runs, span).alias("openings"), F.sum("visits").alias("visits"))
+        .agg(
+            F.sort_array(F.collect_set("at")).alias("times"),
+            F.collect_set("period").alias("periods"),
+            F.count("*").alias("visits"),
+        )
+        .withColumn("visits", F.col("visits") / F.size("periods"))
+        .select("patient_id", "visits", F.explode(F.transform("periods", run_from)).alias("run"))
+        .withColumn("at", F.col("run")[0])
     )
 
 
-def _walk(runs: Column, span: int) -> Column:
-    """Chain sorted runs of openings, taking each that starts after the last episode closed."""
+def _number_from_runs(visits: DataFrame, runs: DataFrame, span: int) -> DataFrame:
+    """The visits of the patients who have runs, with ``episode_no``."""
+    extents = F.sort_array(F.collect_list(F.struct("at", F.element_at("run", -1).alias("last"))))
+    taken = (
+        runs.groupBy("patient_id")
+        .agg(extents.alias("extents"), F.sum("visits").alias("all_visits"))
+        .withColumn("at", F.explode(_walk(F.col("extents"), "last", span)))
+    )
+    opening, in_order = F.col("opening"), Window.partitionBy("patient_id").orderBy("opening")
+    period = floor_divide(opening, span)
+    episodes = (
+        runs.join(taken, ["patient_id", "at"])
+        .select("patient_id", "all_visits", F.explode("run").alias("opening"))
+        .withColumn("episode_no", F.row_number().over(in_order))
+        .withColumn("period", F.explode(F.array(period, period + 1)))
+    )
+    keys = ["patient_id", "period"]
+    paired = lookup(visits, episodes, keys, matches="all_visits", spread_by="archive_id")
+    return paired.where(F.col("at").between(opening, opening + span))
+
 
-    def take_if_free(openings: Column, run: Column) -> Column:
-        is_covered = run[0] <= F.try_element_at(openings, F.lit(-1)) + span
-        return F.when(is_covered, openings).otherwise(F.concat(openings, run))
+def _walk(runs: Column, last_opening: str, span: int) -> Column:
+    """The ``at`` of each of the sorted runs that starts after the last one taken has closed."""
 
-    return F.aggregate(runs, F.array().cast("array<bigint>"), take_if_free)
+    def take_if_free(taken: Column, run: Column) -> Column:
+        is_free = run["at"] > F.element_at(taken, -1)[last_opening] + span
+        return F.when(is_free, F.concat(taken, F.array(run))).otherwise(taken)
+
+    return F.aggregate(runs, F.slice(runs, 1, 1), take_if_free)["at"]
+
+
+def _first_after(times: Column, moment: Column) -> Column:
+    """The first of the sorted times that is later than ``moment``, by binary search; or null."""
+
+    def advance(passed: Column, bit: Column) -> Column:
+        further = passed + F.pow(2, bit).cast("int")
+        return F.when(F.try_element_at(times, further) <= moment, further).otherwise(passed)
+
+    bits = F.sequence(F.ceil(F.log2(F.size(times))), F.lit(0))
+    return F.get(times, F.aggregate(bits, F.lit(0), advance))
 
 
 def _summarize(visits: DataFrame) -> DataFrame:
-    episode_no = F.size(F.filter("openings", lambda opening: opening <= F.col("at")))
-    return visits.groupBy("patient_id", episode_no.alias("episode_no")).agg(
+    return visits.groupBy("patient_id", "episode_no").agg(
         F.timestamp_micros(F.min("at")).alias("opened_at"),
         F.timestamp_micros(F.max("at")).alias("last_at"),
         F.count("*").alias("arrivals"),

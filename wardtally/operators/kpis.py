@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardtally.functions import arrival
 from wardtally.functions.numbers import mean_or_zero
-from wardtally.functions.times import HOUR, MINUTE, day_of, instant, micros
+from wardtally.functions.times import HOUR, MINUTE, day_of, instant, micros, step_number, step_start
 from wardtally.operators.cleaning import Rules, clean
 from wardtally.operators.joins import broadcast_if_small
 from wardtally.operators.ordered import number_rows
@@ -173,10 +173,16 @@ def sliding_sums(
         .agg(*_report_sums(targets))
     )
     amounts = periods.drop("window").columns
+    sums = [F.sum(amount).alias(amount) for amount in amounts]
+    if arrivals.isStreaming:
+        # This is slower, but only a window of Spark's own can be closed by the watermark.
+        windows = periods.groupBy(F.window("window", span, period)).agg(*sums)
+        return windows.select(F.col("window.end").alias("window_end"), *amounts)
+    first = step_number("window.end", every)
     return (
-        periods.groupBy(F.window("window", span, period))
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .select(F.col("window.end").alias("window_end"), *amounts)
+        periods.withColumn("step", F.explode(F.sequence(first, first + length // every - 1)))
+        .groupBy(step_start(F.col("step"), every).alias("window_end"))
+        .agg(*sums)
     )
 
 

@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from wardtally.functions import json_text
-from wardtally.functions.entries import entry, in_effect
-from wardtally.schemas import ARRIVAL_FIELDS, FIELD_LIST
+from wardtally.functions.entries import (
+    are_plain,
+    entry,
+    field_list,
+    in_effect,
+    last_named,
+    last_of_each,
+)
+from wardtally.schemas import ARRIVAL_FIELDS
 
 
 def parse_payloads(messages: DataFrame, shape: DataType) -> DataFrame:
@@ -46,23 +53,25 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     These take the place of an arrival's ``payload``, which only the other messages keep. A
     sender's own ``stored_at`` is discarded, as that name belongs to the archive.
     """
-    is_arrival, known = F.col("is_arrival"), list(ARRIVAL_FIELDS)
-    names, texts = F.map_keys("content"), F.map_values("content")
+    names, texts, is_usual = F.col("names"), F.col("texts"), F.col("is_usual")
+    known = list(ARRIVAL_FIELDS)
+    reserved = [*known, "stored_at"]
+    rest = [F.slice(items, len(known) + 1, F.size(names)) for items in (names, texts)]
+    # Most senders put the six fields first and repeat no name, so nothing has to be searched for.
+    usual_layout = (F.slice(names, 1, len(known)) == F.lit(known)) & are_plain(rest[0], reserved)
     columns = {
-        column: F.get(texts, F.size(names) - F.array_position("backwards", name).cast("int"))
-        for name, column in ARRIVAL_FIELDS.items()
+        column: F.when(is_usual, texts[place]).otherwise(last_named(texts, names, name))
+        for place, (name, column) in enumerate(ARRIVAL_FIELDS.items())
     }
-    # Most senders put the six fields first, and the others are then found without a search.
-    skipped = F.when(F.slice(names, 1, len(known)) == F.lit(known), len(known)).otherwise(0)
-    rest = (F.slice(items, F.col("skipped") + 1, F.size(names)) for items in (names, texts))
-    extra = in_effect(F.col("extra"), without=[*known, "stored_at"])
+    others = last_of_each(field_list(names, texts), names, reserved)
+    extra = F.when(is_usual, field_list(*rest)).otherwise(others)
     return (
         parse_payloads(messages, json_text.ALL_FIELDS)
-        .withColumns({"backwards": F.reverse(names), "skipped": skipped})
-        .withColumns({**columns, "extra": F.arrays_zip(*rest).cast(FIELD_LIST)})
-        .withColumn("payload", F.when(~is_arrival, F.col("payload")))
-        .withColumn("extra", F.when(is_arrival, extra))
-        .drop("content", "backwards", "skipped")
+        .withColumn("payload", F.when(~F.col("is_arrival"), F.col("payload")))
+        .withColumns({"names": F.map_keys("content"), "texts": F.map_values("content")})
+        .withColumn("is_usual", usual_layout)
+        .withColumns({**columns, "extra": extra})
+        .drop("content", "names", "texts", "is_usual")
     )
 
 

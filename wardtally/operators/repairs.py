@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.functions import arrival
-from wardtally.functions.entries import in_effect, last_named
-from wardtally.functions.text import fingerprint, strip_each
+from wardtally.functions.entries import are_plain, field_list, last_named, last_of_each
+from wardtally.functions.text import fingerprint, may_be_padded, strip
 from wardtally.operators.joins import lookup
-from wardtally.schemas import ARRIVAL_COLUMNS, ARRIVAL_FIELDS, FIELD_LIST
+from wardtally.schemas import ARRIVAL_COLUMNS, ARRIVAL_FIELDS
 from wardtally.session import materialize
 
+# Exports and topics number their rows independently, so an id alone does not name a row.
+ROW_KEY = ["archive_id", "origin"]
+
 
 def repair_field_names(archive: DataFrame) -> DataFrame:
     """Strip the names in ``extra`` and move the arrival fields among them to their columns.
@@ -17,26 +20,31 @@ def repair_field_names(archive: DataFrame) -> DataFrame:
     Of equal names the last wins, even with a null value, and ``extra`` comes after the columns.
     ``renamed`` counts the names that stripping changed.
     """
-    extra, names = F.col("extra"), F.col("names")
-    sent_names = extra["field_name"]
-    changed = F.filter(names, lambda name, index: name != sent_names[index])
+    sent, names, texts = F.col("sent"), F.col("names"), F.col("extra.field_text")
+    # Few rows need a repair, and only those get stripped ``names``.
+    needs_repair = may_be_padded(sent) | ~are_plain(sent, ARRIVAL_FIELDS)
+    changed = F.size(F.filter(names, lambda name, index: name != sent[index]))
+    remaining = last_of_each(field_list(names, texts), names, ARRIVAL_FIELDS)
 
     def repaired(name: str, column: str) -> Column:
-        moved = last_named(extra, names, name)["field_text"]
+        moved = last_named(texts, names, name)
         return F.when(F.array_contains(names, name), moved).otherwise(F.col(column))
 
+    columns = {
+        **{column: repaired(name, column) for name, column in ARRIVAL_FIELDS.items()},
+        "extra": F.when(names.isNull(), F.coalesce("extra", F.array())).otherwise(remaining),
+        "renamed": F.when(names.isNull(), 0).otherwise(changed),
+    }
     return (
-        archive.withColumn("names", strip_each(sent_names))
-        .withColumn("renamed", F.when(names != sent_names, F.size(changed)).otherwise(0))
-        .withColumns({column: repaired(name, column) for name, column in ARRIVAL_FIELDS.items()})
-        .withColumn("extra", F.arrays_zip(names, extra["field_text"]).cast(FIELD_LIST))
-        .withColumn("extra", in_effect(extra, without=ARRIVAL_FIELDS))
-        .drop("names")
+        archive.withColumn("sent", F.col("extra.field_name"))
+        .withColumn("names", F.when(needs_repair, F.transform(sent, strip)))
+        .withColumns(columns)
+        .drop("sent", "names")
     )
 
 
 def replayed_rows(archive: DataFrame) -> DataFrame:
-    """The rows that copy an earlier one: ``archive_id``, ``stored_at`` and that one's ``kept_id``.
+    """The rows that copy an earlier one, each with that one's ``kept_id`` and ``kept_origin``.
 
     Copies agree exactly in the six fields and in ``extra``. A row without a sender's date is
     never a copy, as it may be a true second visit. Rows are compared by digest, so their notes
@@ -45,28 +53,31 @@ def replayed_rows(archive: DataFrame) -> DataFrame:
     content = F.to_json(F.struct(F.array(*ARRIVAL_COLUMNS), "extra"))
     dated = materialize(
         archive.where(F.col("patient_admin_date") != "").select(
-            "archive_id", "stored_at", fingerprint(content).alias("digest")
+            *ROW_KEY, "stored_at", fingerprint(content).alias("digest")
         )
     )
-    earliest = F.min_by("archive_id", F.struct("stored_at", "archive_id"))
+    seniority = F.struct("stored_at", *ROW_KEY)
     repeated = (
         dated.groupBy("digest")
-        .agg(earliest.alias("kept_id"), F.count("*").alias("copies"))
+        .agg(F.min(seniority).alias("kept"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     return (
         lookup(dated, repeated, ["digest"], matches="copies", spread_by="archive_id")
-        .where(F.col("archive_id") != F.col("kept_id"))
-        .select("archive_id", "stored_at", "kept_id")
+        .where(seniority != F.col("kept"))
+        .withColumns({"kept_id": F.col("kept.archive_id"), "kept_origin": F.col("kept.origin")})
+        .select(*ROW_KEY, "stored_at", "kept_id", "kept_origin")
     )
 
 
 def copies_per_row(kept: DataFrame, replayed: DataFrame) -> DataFrame:
     """Each kept row with the size of its group of copies and the time of the last of them."""
-    groups = replayed.groupBy(F.col("kept_id").alias("archive_id")).agg(
-        F.count("*").alias("removed"), F.max("stored_at").alias("last_removed")
+    groups = (
+        replayed.groupBy("kept_id", "kept_origin")
+        .agg(F.count("*"), F.max("stored_at"))
+        .toDF(*ROW_KEY, "removed", "last_removed")
     )
-    return kept.join(groups, "archive_id", "left").select(
+    return kept.join(groups, ROW_KEY, "left").select(
         "archive_id",
         "patient_id",
         "stored_at",

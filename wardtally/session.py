@@ -11,17 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 SLICE_ROWS = "spark.wardtally.sliceRows"
 BROADCAST_BYTES = "spark.wardtally.broadcastBytes"
 
+# Settings that make these jobs faster. Results are the same without them.
+TUNING = {
+    # Unlike the default type, this one has statistics that let time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Noting the Python line behind each column takes longer than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "wardtally") -> SparkSession:
-    """A session tuned for these jobs. Results are the same under any other session."""
+    """A session for running these jobs in production."""
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        # Unlike the default type, this one has statistics that let time filters skip row groups.
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .config(map=TUNING)
         # State with a row per patient does not fit on the heap.
         .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
         .getOrCreate()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardtally import schemas
 from wardtally.functions import arrival
+from wardtally.sources import storage
 from wardtally.sources.tables import StoredTable
 
 
@@ -35,7 +36,7 @@ def scan_archive(spark: SparkSession, path: str, first_day: date = date.min) ->
     ``first_day`` spares listing an archive table's earlier days; an export is read whole.
     """
     table = archive_table(spark, path)
-    if table.exists():
+    if storage.file_size(spark, path) is None and table.exists():
         return table.read(first_day)
     return spark.read.schema(schemas.ARCHIVE).parquet(path)
 

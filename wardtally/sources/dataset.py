@@ -9,6 +9,9 @@ from wardtally import schemas
 from wardtally.sources import storage
 from wardtally.sources.archive import scan_archive
 
+# Spark gives a task no less than the first of these, though the second takes a while to decode.
+_SMALLEST_SPLIT, _WORTH_A_TASK = 4 * 2**20, 256 * 2**10
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -31,7 +34,7 @@ class Dataset:
 
     def messages(self) -> DataFrame:
         """One row per message of the retained topic."""
-        return self._read("arrival_messages", schemas.MESSAGES)
+        return self._spread(self._read("arrival_messages", schemas.MESSAGES))
 
     def exports(self) -> DataFrame:
         """One row per delivered CSV file."""
@@ -47,12 +50,20 @@ class Dataset:
 
     def message_stream(self) -> DataFrame:
         """The retained topic as a stream, from its earliest message."""
-        return self._stream("arrival_messages", schemas.MESSAGES)
+        return self._spread(self._stream("arrival_messages", schemas.MESSAGES))
 
     def export_stream(self) -> DataFrame:
         """The delivered CSV files as a stream."""
         return self._stream("arrival_files", schemas.EXPORTS)
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Share out a topic so small that it would leave most cores idle. No other is shuffled."""
+        size = storage.file_size(self.spark, self.path("arrival_messages")) or 0
+        cores = self.spark.sparkContext.defaultParallelism
+        if not 2 * _WORTH_A_TASK <= size < cores * _SMALLEST_SPLIT / 2:
+            return messages
+        return messages.repartition(min(cores, size // _WORTH_A_TASK), "message_id")
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
 

@@ -9,6 +9,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size in bytes of the file at ``path``; ``None`` if that is a folder or nothing."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     file_system, location = _resolve(spark, folder)
