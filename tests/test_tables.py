@@ -87,6 +87,20 @@ def test_compaction_expires_all_but_the_labels_that_can_come_again(spark, table,
     assert not any(path.name in only_file for path in expired)
 
 
+def test_compacting_a_day_rewrites_no_other(spark, table, rows):
+    daily = table(day="day")
+    for batch in ([MONDAY], [MONDAY, TUESDAY], [TUESDAY]):
+        daily.append(rows(*(("a", len(batch), day) for day in batch)))
+    before, tuesday_files = tuples(daily.read()), set(daily.read(TUESDAY).inputFiles())
+    daily.compact_days(MONDAY, MONDAY)
+    assert tuples(daily.read()) == before
+    assert len(set(daily.read().inputFiles()) ^ tuesday_files) == 1
+    daily.compact_days(TUESDAY, TUESDAY)
+    daily.append(rows(("late", 1, MONDAY)))
+    assert tuples(daily.read()) == [*before, ("late", 1, MONDAY)]
+    assert sum(Path(path).is_dir() for path in expired_paths(spark, daily.path)) == 3
+
+
 def test_rows_of_another_schema_are_refused(table, rows):
     with pytest.raises(ValueError, match="amount should be bigint but is missing"):
         table().append(rows(("a", 1, MONDAY)).drop("amount"))

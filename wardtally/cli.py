@@ -4,7 +4,7 @@ import argparse
 import inspect
 import re
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 
@@ -138,7 +138,9 @@ def _add_maintenance(add: Callable) -> None:
     rebuild = add(commands.rebuild_counters, "archive", "output")
     rebuild.add_argument("--metrics", help="a stopped consumer's counters, to replace as well")
     add(commands.republish, "archive", "topic")
-    add(commands.compact_archive, "table")
+    compact = add(commands.compact_archive, "table")
+    compact.add_argument("--first-day", type=date.fromisoformat, default=date.min)
+    compact.add_argument("--last-day", type=date.fromisoformat, default=date.max)
     add(commands.expired, "table")
 
 

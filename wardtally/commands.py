@@ -2,7 +2,7 @@
 
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
@@ -220,9 +220,9 @@ def republish(spark: SparkSession, archive: str, topic: Topic) -> None:
     loader.republish_archive(scan_archive(spark, archive), topic)
 
 
-def compact_archive(spark: SparkSession, table: str) -> None:
-    """Rewrite the many small batches of an archive table as a few large files."""
-    archive_table(spark, table).compact()
+def compact_archive(spark: SparkSession, table: str, first_day: date, last_day: date) -> None:
+    """Rewrite the many small batches of an archive table's days as a few large files."""
+    archive_table(spark, table).compact_days(first_day, last_day)
 
 
 def expired(spark: SparkSession, table: str) -> None:

@@ -29,26 +29,19 @@ def some_fields(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in (*names, _MARK)])
 
 
-def parse(text: Column, shape: DataType) -> Column:
-    """Parse ``text`` as ``ALL_FIELDS`` or ``some_fields``; see ``parsed_value`` for the result."""
-    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{_END_ITEM}]}}"))
-    frame = StructType().add(_MARK, ArrayType(shape)).add("damage", StringType())
-    return F.from_json(framed, frame, _STRICT)
-
-
-def parsed_value(parsed: Column) -> Column:
-    """The object that ``parse`` found. It means something only where ``is_object`` holds."""
-    return F.get(parsed[_MARK], 0)
+def parse_object(text: Column, shape: DataType) -> Column:
+    """The text as ``ALL_FIELDS`` or ``some_fields``; null unless it is exactly one JSON object."""
 
+    def if_whole(parsed: Column) -> Column:
+        return F.when(_end_item(parsed)[_MARK].isNotNull(), parsed[_MARK][0])
 
-def is_object(parsed: Column) -> Column:
-    """Whether the text given to ``parse`` was exactly one valid JSON object; never null."""
-    return _end_item(parsed)[_MARK].isNotNull() & parsed_value(parsed).isNotNull()
+    # As a lambda's argument the text is parsed once, however often the result is looked at.
+    return F.transform(F.array(_parse_framed(text, shape)), if_whole)[0]
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one valid JSON value of any type; never null."""
-    return _end_item(parse(text, StringType())).eqNullSafe(_END_ITEM)
+    return _end_item(_parse_framed(text, StringType())).eqNullSafe(_END_ITEM)
 
 
 def tag_strings(text: Column) -> Column:
@@ -69,6 +62,12 @@ def tagged_type(value: Column) -> Column:
     return json_type.otherwise("number")
 
 
+def _parse_framed(text: Column, shape: DataType) -> Column:
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{_END_ITEM}]}}"))
+    frame = StructType().add(_MARK, ArrayType(shape)).add("damage", StringType())
+    return F.from_json(framed, frame, _STRICT)
+
+
 def _end_item(parsed: Column) -> Column:
     is_whole = parsed["damage"].isNull() & (F.size(parsed[_MARK]) == 2)
     return F.when(is_whole, F.get(parsed[_MARK], 1))

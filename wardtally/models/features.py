@@ -20,8 +20,8 @@ from wardtally.session import materialize
 def traits(*names: str) -> Column:
     """Any of ``triage``, ``mode``, ``age``, ``department``, ``hour`` and ``weekday``."""
     values = {
-        "triage": lambda: strip(arrival.passed_through("Triage Level")),
-        "mode": lambda: F.lower(strip(arrival.passed_through("Arrival Mode"))),
+        "triage": lambda: strip(field_text(F.col("extra"), "Triage Level")),
+        "mode": lambda: F.lower(strip(field_text(F.col("extra"), "Arrival Mode"))),
         "age": lambda: F.floor(arrival.plausible_age() / 5) * 5,
         "department": arrival.department,
         "hour": lambda: hour_of_day("stored_at"),

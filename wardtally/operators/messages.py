@@ -25,13 +25,9 @@ from wardtally.schemas import ARRIVAL_FIELDS
 def parse_payloads(messages: DataFrame, shape: DataType) -> DataFrame:
     """Add ``is_arrival`` and ``content``: the payload read in the given shape, if it is one."""
     # Behind a generator the payload is parsed once; as a plain column, each filter would redo it.
-    parsed = F.inline(F.array(F.struct(json_text.parse(F.col("payload"), shape).alias("parsed"))))
-    return (
-        messages.select("*", parsed)
-        .withColumn("is_arrival", json_text.is_object(F.col("parsed")))
-        .withColumn("content", F.when(F.col("is_arrival"), json_text.parsed_value(F.col("parsed"))))
-        .drop("parsed")
-    )
+    content = F.explode(F.array(json_text.parse_object(F.col("payload"), shape)))
+    parsed = messages.withColumn("content", content)
+    return parsed.withColumn("is_arrival", F.col("content").isNotNull())
 
 
 def decode_fields(messages: DataFrame, fields: Mapping[str, str] = ARRIVAL_FIELDS) -> DataFrame:

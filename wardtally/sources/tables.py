@@ -20,7 +20,9 @@ from wardtally.sources import storage
 
 BATCH_LABEL = "batch-"
 
-_ADDS_ROWS, _REPLACES_DAYS, _REPLACES_ALL = "rows", "days", "all"
+# What a write does to the rows before it. Writes that share a number apply in this order.
+_EFFECTS = _ADDS_ROWS, _REPLACES_DAYS, _REPLACES_ALL, _COMPACTS_DAYS = "rows", "days", "all", "span"
+_NO_DAY = "none"
 
 
 class _Commit(NamedTuple):
@@ -36,6 +38,14 @@ class _Commit(NamedTuple):
     def number(self) -> int:
         return int(self.name.partition("-")[0])
 
+    @property
+    def span(self) -> set[date]:
+        """Every day from its first to its last."""
+        if self.first_day == _NO_DAY:
+            return set()
+        first, last = date.fromisoformat(self.first_day), date.fromisoformat(self.last_day)
+        return set(map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1)))
+
     @property
     def marker(self) -> str:
         return f"_commits/{'.'.join(self)}"
@@ -101,11 +111,20 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that readers open fewer files."""
+        self._compact(date.min, date.max, _REPLACES_ALL)
+
+    def compact_days(self, first_day: date, last_day: date) -> None:
+        """Like ``compact``, for only some days of a table without keys."""
+        if self.keys or not self.day:
+            raise ValueError("only a table with days and without keys is compacted by day")
+        self._compact(first_day, last_day, _COMPACTS_DAYS)
+
+    def _compact(self, first_day: date, last_day: date, effect: str) -> None:
         commits = _in_effect(self._commits())
-        if len(commits) > 1:
+        folders = self._folders(commits, first_day, last_day)
+        if len(folders) > 1:
             # It takes the number of the last write it covers, so later writes stay in effect.
-            rows = self._read(commits, self._folders(commits, date.min, date.max), None)
-            self._commit(rows, commits[-1].number, _REPLACES_ALL, None)
+            self._commit(self._read(commits, folders, None), commits[-1].number, effect, None)
 
     def _write(self, rows: DataFrame, effect: str, label: str | None) -> None:
         if label is not None and not re.fullmatch(r"[\w-]+", label, re.ASCII):
@@ -124,7 +143,7 @@ class StoredTable:
             rows.hint("rebalance", self.day).write.parquet(self._folder(name), partitionBy=self.day)
         else:
             rows.write.parquet(self._folder(name))
-        days = self._days(name) or ["none"]
+        days = sorted(map(str, self._days(name))) or [_NO_DAY]
         commit = _Commit(name, effect, days[0], days[-1], label or name)
         storage.create_file(self.spark, f"{self.path}/{commit.marker}")
 
@@ -143,17 +162,19 @@ class StoredTable:
         return require_schema(rows, self.schema)
 
     def _folders(self, commits: list[_Commit], first_day: date, last_day: date) -> list[str]:
-        reads_all = (first_day, last_day) == (date.min, date.max)
-        if reads_all and all(commit.effect != _REPLACES_DAYS for commit in commits[1:]):
+        if not self.day:
             return [self._folder(commit.name) for commit in commits]
-        first, last = first_day.isoformat(), last_day.isoformat()
         folders, replaced = [], set()
         for commit in reversed(commits):
-            if commit.first_day <= last and commit.last_day >= first:
-                days = {day for day in self._days(commit.name) if first <= day <= last} - replaced
-                folders += [f"{self._folder(commit.name)}/{self.day}={day}" for day in sorted(days)]
-                if commit.effect == _REPLACES_DAYS:
-                    replaced |= days
+            folder = self._folder(commit.name)
+            wanted = {day for day in commit.span if first_day <= day <= last_day} - replaced
+            if wanted and wanted == commit.span:
+                folders.append(folder)
+            elif wanted:
+                days = sorted(wanted & self._days(commit.name))
+                folders += [f"{folder}/{self.day}={day}" for day in days]
+            if wanted and commit.effect in (_REPLACES_DAYS, _COMPACTS_DAYS):
+                replaced |= self._days(commit.name)
         return folders
 
     @property
@@ -163,9 +184,9 @@ class StoredTable:
     def _folder(self, commit_name: str) -> str:
         return f"{self.path}/commit={commit_name}"
 
-    def _days(self, commit_name: str) -> list[str]:
+    def _days(self, commit_name: str) -> set[date]:
         names = storage.list_names(self.spark, self._folder(commit_name)) if self.day else []
-        return [name.partition("=")[2] for name in names if name.startswith(f"{self.day}=")]
+        return {date.fromisoformat(name.partition("=")[2]) for name in names if "=" in name}
 
     def _commits(self) -> list[_Commit]:
         return _finished(self.spark, self.path)
@@ -196,7 +217,7 @@ def expired_paths(spark: SparkSession, path: str) -> list[str]:
     commits = _finished(spark, path)
     batches = [commit for commit in commits if commit.label.startswith(BATCH_LABEL)]
     spent = {*batches[:-1], *(commit for commit in commits if commit.label == commit.name)}
-    superseded = commits[: -len(_in_effect(commits))]
+    superseded = sorted(set(commits) - set(_in_effect(commits)))
     folders = [f"{path}/commit={commit.name}" for commit in superseded]
     return folders + [f"{path}/{commit.marker}" for commit in superseded if commit in spent]
 
@@ -205,10 +226,17 @@ def _finished(spark: SparkSession, path: str) -> list[_Commit]:
     """All finished writes, oldest first. A compaction follows the write whose number it shares."""
     markers = storage.list_names(spark, f"{path}/_commits")
     commits = [_Commit(*marker.split(".")) for marker in markers if marker[0].isdigit()]
-    return sorted(commits, key=lambda commit: (commit.number, commit.effect == _REPLACES_ALL))
+    return sorted(commits, key=lambda commit: (commit.number, _EFFECTS.index(commit.effect)))
 
 
 def _in_effect(commits: list[_Commit]) -> list[_Commit]:
-    """The last write that replaced the whole table, and all after it."""
-    starts = [place for place, commit in enumerate(commits) if commit.effect == _REPLACES_ALL]
-    return commits[max(starts, default=0) :]
+    """The writes that no later one has wholly replaced, oldest first."""
+    in_effect, compacted = [], set()
+    for commit in reversed(commits):
+        if commit.effect == _REPLACES_ALL:
+            return [commit, *reversed(in_effect)]
+        if not (compacted and commit.span <= compacted):
+            in_effect.append(commit)
+        if commit.effect == _COMPACTS_DAYS:
+            compacted |= commit.span
+    return in_effect[::-1]

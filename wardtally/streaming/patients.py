@@ -29,7 +29,7 @@ class PatientUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.patients = self.table("patients", _PATIENTS, keys=("patient_id",))
+        self.patients = self.table("patients", _PATIENTS, keys=("patient_id",), compact_after=256)
 
     def plan(self, messages: DataFrame) -> DataFrame:
         visit = F.struct(
