@@ -1,6 +1,9 @@
 """From CSV folders and the archive to topics, and back. All records are made up."""
 
+import csv
+import io
 import json
+import random
 
 import pytest
 
@@ -8,6 +11,9 @@ from tests.odd_data import odd_tables
 from tests.rows import fields_of, frame, message, records, tuples, utc
 from wardtally.functions.times import instant
 from wardtally.jobs.loader import load_csv_folder, republish_archive
+from wardtally.operators.exports import chunk_records
+from wardtally.operators.long_exports import split_long_exports
+from wardtally.sources.csv_files import read_long_exports
 from wardtally.sources.topics import JsonLinesTopic, KafkaTopic, ParquetTopic, topic_at
 from wardtally.streaming.consumer import Archiver
 
@@ -25,13 +31,14 @@ def lines_in(folder):
     return [json.loads(line) for line in text.split("\n") if line]
 
 
-def test_each_file_is_read_under_its_own_header(spark, tmp_path):
+@pytest.mark.parametrize("longest", [10_000, 50])
+def test_each_file_is_read_under_its_own_header(spark, tmp_path, longest):
     (tmp_path / "dirty.csv").write_bytes(DIRTY_EXPORT.encode())
     (tmp_path / "undated.CSV").write_text("Site,Patient Id\nZürich,c4\n", "utf-8")
     (tmp_path / "empty.csv").touch()
     (tmp_path / "notes.txt").write_text("not,an\nexport,at all\n")
     topic = JsonLinesTopic(str(tmp_path / "topic"))
-    load_csv_folder(spark, str(tmp_path), topic, instant(utc("2024-02-01 09:30:15.9")))
+    load_csv_folder(spark, str(tmp_path), topic, instant(utc("2024-02-01 09:30:15.9")), longest)
 
     def dirty(patient, age, note):
         stamped = {"Patient Id": patient, "Patient Admin Date": "2024-02-01 09:30:15"}
@@ -45,6 +52,26 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("piece_lines", [1, 4])
+def test_a_file_read_by_many_tasks_gives_the_same_records(spark, tmp_path, piece_lines):
+    # Random text with line ends inside quotes, and with deliberately broken quoting.
+    chance = random.Random(0)
+    signs = ["a", "é", " ", ",", ",", '"', '""', "\n", "\n", "\r\n", "\ufeff"]
+    expected = {}
+    for number in range(20):
+        text = f"\n{number}" + "".join(chance.choices(signs, k=800)) + "\n"
+        (tmp_path / f"{number}.csv").write_bytes(text.encode("utf-8-sig"))
+        header, *rest = filter(None, csv.reader(io.StringIO(text, newline="")))
+        expected |= {(tuple(header), place): cells for place, cells in enumerate(rest, 1)}
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    lines = read_long_exports(session, str(tmp_path), longest=0)
+    assert lines.select("file_id", "block").distinct().count() >= 60
+    found = records(chunk_records(split_long_exports(lines, piece_lines)))
+    assert len(found) == len(expected)
+    assert {(tuple(row["header"]), row["record_no"]): row["cells"] for row in found} == expected
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no CSV input"):
         load_csv_folder(spark, str(tmp_path / "absent"), ParquetTopic(str(tmp_path / "topic")))

@@ -11,7 +11,8 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # All repeats are possessive, so matching takes linear time and no stack, however long a cell is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_CELL = rf'(?:"{_QUOTED_TEXT}"?)?+{_BARE_TEXT}'
 _RECORD = rf"\G(?:\A{BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
 
 
@@ -29,6 +30,17 @@ def cells(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
+def ends_in_cell(text: Column) -> Column:
+    """Whether text that begins with a record ends inside the quotes of a cell."""
+    whole_cell = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
+    return text.rlike(rf'\A(?:{whole_cell}[,\n])*+"{_QUOTED_TEXT}\z')
+
+
+def rest_of_record(text: Column) -> Column:
+    """The start of a text that begins inside the quotes of a cell, up to its record's end."""
+    return F.regexp_extract(text, rf'\A{_QUOTED_TEXT}"?{_BARE_TEXT}(?:,{_CELL})*+', 0)
+
+
 def _quoted_cells(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"))
 

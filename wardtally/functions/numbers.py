@@ -87,4 +87,4 @@ def _whole_digits(size: Column) -> Column:
         )
 
     exact = F.aggregate(F.array_repeat(F.lit(0), doublings), digits, doubled)
-    return F.ltrim(F.array_join(exact.cast("array<string>"), ""), F.lit("0"))
+    return F.regexp_replace(F.array_join(exact.cast("array<string>"), ""), "^0+", "")

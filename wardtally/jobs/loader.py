@@ -5,20 +5,29 @@ from pyspark.sql import functions as F
 
 from wardtally.functions import arrival
 from wardtally.operators.exports import chunks_to_messages, split_exports
+from wardtally.operators.long_exports import split_long_exports
 from wardtally.operators.messages import archived_fields, encode_messages
-from wardtally.sources.csv_files import read_exports
+from wardtally.sources.csv_files import LONG_FILE_BYTES, read_exports, read_long_exports
 from wardtally.sources.topics import Topic, publish_messages
 
 
 def load_csv_folder(
-    spark: SparkSession, folder: str, topic: Topic, clock: Column | None = None
+    spark: SparkSession,
+    folder: str,
+    topic: Topic,
+    clock: Column | None = None,
+    longest: int = LONG_FILE_BYTES,
 ) -> None:
     """Publish one JSON message for each record of each UTF-8 CSV file in ``folder``.
 
-    ``clock`` gives the load time and defaults to the wall clock. A missing folder raises
-    ``FileNotFoundError``.
+    ``clock`` gives the load time and defaults to the wall clock. A file of more than ``longest``
+    bytes is read by many tasks. A missing folder raises ``FileNotFoundError``.
     """
-    publish_exports(read_exports(spark, folder, clock), topic)
+    chunks = split_exports(read_exports(spark, folder, clock, longest))
+    lines = read_long_exports(spark, folder, clock, longest)
+    if not lines.isEmpty():
+        chunks = chunks.drop("file_name").unionByName(split_long_exports(lines))
+    publish_messages(chunks_to_messages(chunks), topic)
 
 
 def publish_exports(exports: DataFrame, topic: Topic) -> None:

@@ -13,7 +13,7 @@ from wardtally.operators.messages import (
     rejected_messages,
     stamp_ingest_time,
 )
-from wardtally.session import materialize
+from wardtally.session import write_out
 from wardtally.sources.archive import (
     archive_table,
     quarantine_table,
@@ -74,7 +74,7 @@ def merge_topic(
     table = archive_table(spark, path)
     if start_from is not None:
         table.append(rows_from_export(start_from), label="initial-copy")
-    decoded = materialize(decode_messages(messages))
+    decoded = write_out(decode_messages(messages))
     quarantine_table(spark, quarantine_path).upsert(rejected_messages(decoded))
     arrivals = stamp_ingest_time(decoded.where("is_arrival"), F.col("received_at"))
     table.append(rows_from_topic(repairs.missing_arrivals(arrivals, table.read())))

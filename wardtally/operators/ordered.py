@@ -73,23 +73,23 @@ def last_before(
     )
 
 
-def as_of_join(probes: DataFrame, candidates: DataFrame, key: str, name: str) -> DataFrame:
-    """Give each probe the last candidate of its key whose ``at`` is not above its own.
+def look_back(rows: DataFrame, key: str, distance: int, value: Column, name: str) -> DataFrame:
+    """An as-of join of ``rows`` with themselves, which never pairs up the rows of a key.
 
-    Both sides have the bigint columns ``at`` and ``id``. Of candidates with equal ``at``, the
-    highest ``id`` is last. The match comes as the struct ``name``, null where there is none.
-    The sides are merged in order, so a key's probes and candidates are never paired up.
+    Rows have the bigints ``at`` and ``id``, and the boolean ``asks``. Those that ask are returned
+    with the column ``name``: the last non-null ``value`` among their key's rows whose ``at`` is at
+    least ``distance`` lower. Of rows with equal ``at``, that with the highest ``id`` is last.
     """
-
-    def side(rows: DataFrame, column: str, is_probe: bool) -> DataFrame:
-        content = F.struct(*rows.drop(key, "at", "id").columns).alias(column)
-        return rows.select(key, "at", "id", content, F.lit(is_probe).alias("is_probe"))
-
-    merged = side(probes, "probe", True).unionByName(
-        side(candidates, "candidate", False), allowMissingColumns=True
+    is_question = F.col("is_question")
+    copies = F.when(F.col("asks"), F.lit([False, True])).otherwise(F.lit([False]))
+    merged = (
+        rows.withColumn("is_question", F.explode(copies))
+        .where(is_question | value.isNotNull())
+        .withColumn("at", F.col("at") - F.when(is_question, distance).otherwise(0))
     )
-    matched = last_before(merged, [key], ["at", "is_probe", "id"], F.col("candidate"), name)
-    return matched.where("is_probe").select(key, "probe.*", name)
+    order = ["at", "is_question", "id"]
+    answered = last_before(merged, [key], order, F.when(~is_question, value), name)
+    return answered.where(is_question).drop("asks", *order)
 
 
 def slice_busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardtally.functions import arrival
 from wardtally.functions.times import HOUR, micros
-from wardtally.operators.ordered import as_of_join
+from wardtally.operators.ordered import look_back
 from wardtally.operators.series import along_steps
 
 # An arrival this soon after a discharge belongs to the same visit.
@@ -26,17 +26,19 @@ def return_visits(
     archive: DataFrame, after: timedelta = SAME_VISIT, within: timedelta = RETURN_PERIOD
 ) -> DataFrame:
     """Every discharge, with the patient's first arrival more than ``after`` later, if in time."""
-    visits, time = archive.where(arrival.has_patient()), F.unix_micros("stored_at")
-    # Time and ids run backwards here, so that the last candidate is the earliest return.
-    backwards_id = F.bitwise_not("archive_id").alias("id")
-    shared = ["patient_id", "archive_id", "stored_at", backwards_id]
-    soonest_return = time + micros(after) + 1
-    matched = as_of_join(
-        visits.where(arrival.is_discharged()).select(*shared, (-soonest_return).alias("at")),
-        visits.select(*shared, (-time).alias("at"), arrival.is_admitted().alias("admitted")),
+    time = F.unix_micros("stored_at")
+    visits = archive.where(arrival.has_patient()).select(
+        "archive_id",
         "patient_id",
-        "next",
+        "stored_at",
+        arrival.is_admitted().alias("admitted"),
+        arrival.is_discharged().alias("asks"),
+        # Time and ids run backwards here, so that looking back finds the earliest return.
+        (-time).alias("at"),
+        F.bitwise_not("archive_id").alias("id"),
     )
+    visit = F.struct("archive_id", "stored_at", "admitted")
+    matched = look_back(visits, "patient_id", micros(after) + 1, visit, "next")
     elapsed = F.unix_micros("next.stored_at") - time
     return matched.withColumn("next", F.when(elapsed <= micros(within), F.col("next"))).select(
         "archive_id",
@@ -49,23 +51,20 @@ def return_visits(
 
 
 def recent_discharges(
-    arrivals: DataFrame,
-    discharges: DataFrame,
-    after: timedelta = SAME_VISIT,
-    within: timedelta = RETURN_PERIOD,
+    visits: DataFrame, after: timedelta = SAME_VISIT, within: timedelta = RETURN_PERIOD
 ) -> DataFrame:
     """The messages that are a return, each with the patient's latest ``discharged_at`` for it.
 
-    ``discharges`` has ``patient_id``, ``id`` and ``discharged_at``.
+    ``visits`` have ``message_id``, ``patient_id``, ``received_at`` and ``discharged``. All count
+    as history, and those marked by ``asks`` are checked.
     """
-    received, discharged = F.unix_micros("received_at"), F.unix_micros("discharged_at")
-    probes = arrivals.select("message_id", "patient_id", "received_at").withColumns(
-        {"id": F.col("message_id"), "at": received - micros(after) - 1}
-    )
+    received = F.unix_micros("received_at")
+    timed = visits.withColumns({"id": F.col("message_id"), "at": received})
+    discharge = F.when(F.col("discharged"), F.col("received_at"))
     return (
-        as_of_join(probes, discharges.withColumn("at", discharged), "patient_id", "last")
-        .select("message_id", "patient_id", "received_at", "last.discharged_at")
-        .where(received - discharged <= micros(within))
+        look_back(timed, "patient_id", micros(after) + 1, discharge, "discharged_at")
+        .where(received - F.unix_micros("discharged_at") <= micros(within))
+        .select("message_id", "patient_id", "received_at", "discharged_at")
     )
 
 

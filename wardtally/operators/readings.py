@@ -16,7 +16,7 @@ from wardtally.functions.numbers import (
     whole_number,
 )
 from wardtally.functions.times import HOUR, hour_start, micros
-from wardtally.operators.ordered import as_of_join, last_before
+from wardtally.operators.ordered import last_before, look_back
 from wardtally.operators.running import COUNTER_NAMES
 from wardtally.session import materialize
 
@@ -101,16 +101,12 @@ def counter_window(readings: DataFrame, length: timedelta = HOUR) -> DataFrame:
     """
     counters = ["total_patients", *TOTALS]
     readable = readings.where(_unreadable(counters) == 0)
-    counted = coerce_totals(coerce_counts(readable, ["total_patients"]), TOTALS).select(
-        "store_id", "reading_id", F.col("reading_id").alias("id"), "read_at", *counters
-    )
     read_at = F.unix_micros("read_at")
-    compared = as_of_join(
-        counted.withColumn("at", read_at - micros(length)),
-        counted.withColumn("at", read_at),
-        "store_id",
-        "baseline",
+    counted = coerce_totals(coerce_counts(readable, ["total_patients"]), TOTALS).withColumns(
+        {"at": read_at, "id": F.col("reading_id"), "asks": F.lit(True)}
     )
+    reading = F.struct("reading_id", "read_at", *counters)
+    compared = look_back(counted, "store_id", micros(length), reading, "baseline")
     return compared.where(F.col("baseline").isNotNull()).select(
         "reading_id",
         "store_id",

@@ -1,5 +1,8 @@
 WITH readable AS (
     SELECT * FROM typed_counters WHERE NOT (unreadable[1] OR unreadable[4] OR unreadable[5])
+), last_of_each_moment AS (
+    SELECT * FROM readable
+    QUALIFY reading_id = max(reading_id) OVER (PARTITION BY store_id, read_at)
 )
 SELECT this.reading_id, this.store_id, base.reading_id AS baseline_id,
     (epoch_us(this.read_at) - epoch_us(base.read_at)) / 1e6 AS span_seconds,
@@ -9,8 +12,5 @@ SELECT this.reading_id, this.store_id, base.reading_id AS baseline_id,
         AS avg_wait,
     if(arrivals > 0, (this.total_age - if(was_reset, 0, base.total_age)) / arrivals, 0) AS avg_age
 FROM readable AS this
-JOIN readable AS base
-    ON base.store_id = this.store_id AND base.read_at <= this.read_at - INTERVAL 1 HOUR
-QUALIFY row_number() OVER (
-    PARTITION BY this.reading_id ORDER BY base.read_at DESC, base.reading_id DESC
-) = 1
+ASOF JOIN last_of_each_moment AS base
+    ON base.store_id = this.store_id AND this.read_at - INTERVAL 1 HOUR >= base.read_at

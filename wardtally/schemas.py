@@ -1,6 +1,7 @@
 """The names and declared schemas of the data that the library reads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # The six fields of an arrival as senders name them, each with the column that holds it.
@@ -36,6 +37,11 @@ READINGS = """
 TARGETS = "department string, list_position int"
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
+
+
 def require_schema(rows: DataFrame, schema: str) -> DataFrame:
     """The declared columns of ``rows``; raises ``ValueError`` if any is absent or mistyped."""
     found = dict(rows.dtypes)

@@ -28,6 +28,8 @@ def build_session(app_name: str = "wardtally") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config(map=TUNING)
+        # A stream would otherwise leave the checkpoints of all its batches behind.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # State with a row per patient does not fit on the heap.
         .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
         .getOrCreate()
@@ -71,6 +73,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: slower to set up, and far smaller for wide rows."""
+    spark = rows.sparkSession
+    path = work_folder(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent actions side by side, so that the small ones do not idle the cluster.
 

@@ -5,20 +5,43 @@ from pyspark.sql import functions as F
 
 from wardtally.sources import storage
 
+LONG_FILE_BYTES = 64 * 2**20
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _CSV_NAMES = "*.[cC][sS][vV]"
 
 
-def read_exports(spark: SparkSession, folder: str, clock: Column | None = None) -> DataFrame:
-    """One row per UTF-8 CSV file in ``folder``, stamped by ``clock`` or else the wall clock."""
+def read_exports(
+    spark: SparkSession, folder: str, clock: Column | None = None, longest: int = LONG_FILE_BYTES
+) -> DataFrame:
+    """One row per UTF-8 CSV file of at most ``longest`` bytes in ``folder``.
+
+    ``clock`` gives ``loaded_at`` and defaults to the wall clock.
+    """
     _require(spark, folder)
-    return _as_exports(spark.read.load(folder, "binaryFile", pathGlobFilter=_CSV_NAMES), clock)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=_CSV_NAMES)
+    return _as_exports(files.where(F.col("length") <= longest), clock)
+
+
+def read_long_exports(
+    spark: SparkSession, folder: str, clock: Column | None = None, longest: int = LONG_FILE_BYTES
+) -> DataFrame:
+    """One row per line of the files that ``read_exports`` leaves out, read by many tasks."""
+    _require(spark, folder)
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=_CSV_NAMES)
+    return lines.where(F.col("_metadata.file_size") > longest).select(
+        *_delivery(clock),
+        F.col("_metadata.file_block_start").alias("block"),
+        # A task that is run again reads the same lines in the same order, and numbers them alike.
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+    )
 
 
 def watch_exports(
     spark: SparkSession, folder: str, clock: Column | None = None, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """``read_exports`` as a stream that picks up each file once, when it appears."""
+    """``read_exports`` as a stream that picks up each file of up to 2 GB once, when it appears."""
     _require(spark, folder)
     files = spark.readStream.load(
         folder,
@@ -38,9 +61,12 @@ def _require(spark: SparkSession, path: str) -> None:
 
 
 def _as_exports(files: DataFrame, clock: Column | None) -> DataFrame:
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+    return files.select(*_delivery(clock), F.col("content").cast("string").alias("file_text"))
+
+
+def _delivery(clock: Column | None) -> list[Column]:
+    return [
+        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
+        F.col("_metadata.file_name"),
         (F.current_timestamp() if clock is None else clock).alias("loaded_at"),
-        F.col("content").cast("string").alias("file_text"),
-    )
+    ]

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardtally.schemas import require_schema
+from wardtally.schemas import no_rows, require_schema
 from wardtally.sources import storage
 
 BATCH_LABEL = "batch-"
@@ -148,10 +148,10 @@ class StoredTable:
         storage.create_file(self.spark, f"{self.path}/{commit.marker}")
 
     def _read(self, commits: list[_Commit], folders: list[str], where: Column | None) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(f"{self._file_schema}, commit string")
-        if folders:
-            reader = reader.option("basePath", self.path)
-        rows = reader.parquet(*folders)
+        rows = reader.option("basePath", self.path).parquet(*folders)
         if where is not None:
             rows = rows.where(where)
         if self.keys and len(commits) > 1:

@@ -98,15 +98,11 @@ class ReturnAlerts(StreamJob):
         archived = trailing_window(self.archive, first, self.within).where(
             (F.col("stored_at") <= instant(end)) & arrival.has_patient() & arrival.is_discharged()
         )
-        discharges = (
-            near.where("discharged")
-            .select("patient_id", "message_id", "received_at")
-            .union(archived.select("patient_id", "archive_id", "stored_at"))
-            .toDF("patient_id", "id", "discharged_at")
-        )
-        found = recent_discharges(
-            near.where(received >= instant(first)), discharges, self.after, self.within
+        visits = near.drop("day").withColumn("asks", received >= instant(first))
+        history = archived.select("archive_id", "patient_id", "stored_at").withColumns(
+            {"discharged": F.lit(True), "asks": F.lit(False)}
         )
+        found = recent_discharges(visits.union(history), self.after, self.within)
         raised = self.alerts.read(day_of(first), day_of(end))
         news = found.join(raised, ["message_id", "discharged_at"], "left_anti")
         self.alerts.upsert(news.withColumn("day", utc_date("received_at")), label)

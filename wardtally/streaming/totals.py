@@ -11,7 +11,7 @@ from wardtally.functions.times import hour_start, instant, micros, step_number
 from wardtally.operators.dashboard import running_means
 from wardtally.operators.messages import arrivals_in
 from wardtally.operators.running import added_to, metric_totals, running_metrics
-from wardtally.schemas import MESSAGES
+from wardtally.schemas import MESSAGES, no_rows
 from wardtally.session import materialize
 from wardtally.sources.metrics import metrics_table
 from wardtally.sources.tables import publish, read_published
@@ -45,7 +45,7 @@ class RunningAggregate(StreamJob):
         try:
             return read_published(self.spark, self.path)
         except FileNotFoundError:
-            return self.plan(self.spark.read.schema(MESSAGES).parquet())
+            return self.plan(no_rows(self.spark, MESSAGES))
 
 
 class MetricsPublisher(StreamJob):

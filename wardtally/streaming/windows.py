@@ -6,6 +6,7 @@ message is ever too late, and the newest window shows at once.
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,23 +78,22 @@ class HourlyArrivals(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         first, last = time_span(batch, "hour_start")
         in_span = F.col("hour_start").between(instant(first), instant(last))
+        seen_in_span = partial(self.seen.read, day_of(first), day_of(last), in_span)
         pair = ["hour_start", "patient_id"]
         unseen = (
             batch.where(arrival.has_patient())
             .select(*pair)
             .distinct()
-            .join(self.seen.read(day_of(first), day_of(last), in_span), pair, "left_anti")
+            .join(seen_in_span(), pair, "left_anti")
         )
+        self.seen.append(unseen.withColumn("day", utc_date("hour_start")), label)
+        patients = seen_in_span().groupBy("hour_start").agg(F.count("*").alias("patients"))
         messages = batch.groupBy("hour_start").agg(
             F.count_if("is_arrival").alias("arrivals"),
             F.count_if(~F.col("is_arrival")).alias("rejected"),
         )
-        patients = unseen.groupBy("hour_start").agg(F.count("*").alias("patients"))
-        increment = messages.join(patients, "hour_start", "left").fillna(0)
-        counted = added_to(increment, self.hours.read(where=in_span), self.hours.keys)
-        # In this order, a batch that is repeated between the two writes finds the same patients.
-        self.hours.upsert(counted, label)
-        self.seen.append(unseen.withColumn("day", utc_date("hour_start")), label)
+        counted = added_to(messages, self.hours.read(where=in_span), self.hours.keys)
+        self.hours.upsert(counted.join(patients, "hour_start", "left").fillna(0), label)
 
     def result(self) -> DataFrame:
         return self.hours.read()
