@@ -34,6 +34,7 @@ QUERIES = [
     "return_visits",
     "stream_return_alerts",
     "topic_offset_audit",
+    "wait_by_load",
     "wait_percentiles",
 ]
 

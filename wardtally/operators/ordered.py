@@ -61,7 +61,7 @@ def last_before(
     from_earlier_slices = F.last("in_slice", ignorenulls=True).over(_earlier(keys, ["slice"]))
     carried = (
         sliced.where("is_busy")
-        .groupBy(*keys, "slice")
+        .groupBy("slice", *keys)
         .agg(F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias("in_slice"))
         .select(*keys, "slice", from_earlier_slices.alias("carried"))
     )

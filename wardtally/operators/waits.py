@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from wardtally.functions import arrival
 from wardtally.functions.numbers import floor_divide
-from wardtally.functions.times import HOUR, MINUTE, micros, monday_of, step_number, step_start
+from wardtally.functions.times import HOUR, MINUTE, micros, monday_of, step_start
 from wardtally.operators.joins import broadcast_if_small
 from wardtally.operators.kpis import filter_departments
+from wardtally.operators.ordered import sum_before
 from wardtally.operators.percentiles import count_where, percentile, ranked_values
+from wardtally.session import write_out
 
 OTHER_DEPARTMENTS = "Other"
 
@@ -114,30 +116,25 @@ def waiting_census(archive: DataFrame, every: timedelta = 15 * MINUTE) -> DataFr
 def wait_by_load(archive: DataFrame) -> DataFrame:
     """Mean valid wait per site and band of load: the site's arrivals in the hour before.
 
-    A band is 0 or a power of two. Arrivals at the same time do not count for each other. Each
-    clock hour of a site is worked on alone, together with a copy of the hour before it.
+    A band is 0 or a power of two. Arrivals at the same time do not count for each other. The load
+    is a running sum, which each moment's arrivals enter and then leave an hour later.
     """
-    wait = arrival.valid_wait()
-    moments = archive.groupBy(arrival.site().alias("site"), "stored_at").agg(
-        F.count("*").alias("arrivals"), F.count(wait).alias("waits"), F.sum(wait).alias("waited")
-    )
-    hour = step_number("stored_at", HOUR)
-    laid_over = moments.select(
-        "*",
-        (F.unix_micros("stored_at") - hour * micros(HOUR)).alias("offset"),
-        F.posexplode(F.array(hour, hour + 1)).alias("hours_old", "hour"),
+    wait, arrivals = arrival.valid_wait(), F.col("arrivals")
+    moments = write_out(
+        archive.groupBy(arrival.site().alias("site"), F.unix_micros("stored_at").alias("at")).agg(
+            F.count("*").alias("arrivals"),
+            F.count(wait).alias("waits"),
+            F.sum(wait).alias("waited"),
+        )
     )
-    is_copy, arrivals = F.col("hours_old") == 1, F.col("arrivals")
-    in_order = Window.partitionBy("site", "hour").orderBy("offset")
-    whole_hour = in_order.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
-    at_hour_start = F.sum(F.when(is_copy, arrivals).otherwise(0)).over(whole_hour)
-    gain = F.sum(F.when(is_copy, -arrivals).otherwise(arrivals)).over(earlier)
-    load = F.col("load")
+    changes = moments.select(
+        "*", F.posexplode(F.array(arrivals, -arrivals)).alias("hours_later", "change")
+    ).withColumn("at", F.col("at") + F.col("hours_later") * micros(HOUR))
+    load = F.col("sum_before")
     band = F.when(load == 0, 0).otherwise(F.pow(2, F.length(F.bin(load)) - 1)).cast("long")
     return (
-        laid_over.withColumn("load", at_hour_start + F.zeroifnull(gain))
-        .where(~is_copy)
+        sum_before(changes, ["site"], ["at", "hours_later"], F.col("change"))
+        .where(F.col("hours_later") == 0)
         .groupBy("site", band.alias("load_band"))
         .agg(
             F.sum("arrivals").alias("arrivals"),
