@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,7 @@ from wardtally.streaming.alerts import WaitAlerts
 from wardtally.streaming.consumer import Consumer
 from wardtally.streaming.intake import watch_drop_folder
 from wardtally.streaming.live import ConnectorStore, LiveService, cache_table
-from wardtally.streaming.patients import ReturnAlerts
+from wardtally.streaming.patients import PatientUpsert, ReturnAlerts
 from wardtally.streaming.resends import ResendFilter
 from wardtally.streaming.windows import SendTimeHours
 
@@ -62,6 +63,13 @@ def test_live_service_stamps_documents_by_the_wall_clock(spark, feed, folder):
     assert dict(tuples(cache.read()))["department_counts:None"] == 1
 
 
+def test_patient_state_is_on_disk_and_the_session_stays_as_it_was(spark, feed, folder):
+    before = spark.conf.getAll
+    feed(PatientUpsert(spark, folder), sent(archived(1, NOON)))
+    assert "RocksDBStateStoreProvider" in Path(folder, "checkpoint/offsets/0").read_text()
+    assert spark.conf.getAll == before
+
+
 def test_a_wait_alert_is_withdrawn_when_the_mean_falls(spark, feed, folder):
     job = WaitAlerts(spark, folder)
     assert feed(job, sent(archived(1, NOON, wait="100"))) == [("Unknown", NOON, 1, 100.0, 100.0)]

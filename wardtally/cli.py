@@ -95,7 +95,7 @@ def _add_intake(add: Callable) -> None:
     _repeat_option(live)
 
     stream = add(commands.stream, "topic", "folder")
-    stream.add_argument("job", choices=[*commands.STREAM_JOBS, *commands.STREAM_JOBS_ON_HISTORY])
+    stream.add_argument("job", choices=commands.STREAM_JOBS)
     stream.add_argument("--archive", help="the history, for the jobs that build on it")
     stream.add_argument("--cutover", type=moment, help="where the history ends, for the same jobs")
     _repeat_option(stream)

@@ -27,21 +27,20 @@ from wardtally.streaming.live import (
     document_table,
 )
 
+# Each job of the ``stream`` command, with the options that it needs.
 STREAM_JOBS = {
-    "archive": Archiver,
-    "metrics": totals.MetricsPublisher,
-    "sliding-report": windows.SlidingReport,
-    "hourly-arrivals": windows.HourlyArrivals,
-    "send-time-hours": windows.SendTimeHours,
-    "drop-resends": resends.ResendFilter,
-    "patients": patients.PatientUpsert,
-    "wait-alerts": alerts.WaitAlerts,
-}
-STREAM_JOBS_ON_HISTORY = {
-    "running-totals": totals.RunningTotals,
-    "hourly-kpis": totals.HourlyKpis,
-    "surge-alerts": alerts.SurgeAlerts,
-    "return-alerts": patients.ReturnAlerts,
+    "archive": (Archiver, []),
+    "metrics": (totals.MetricsPublisher, []),
+    "running-totals": (totals.RunningTotals, ["archive", "cutover"]),
+    "hourly-kpis": (totals.HourlyKpis, ["archive", "cutover"]),
+    "sliding-report": (windows.SlidingReport, []),
+    "hourly-arrivals": (windows.HourlyArrivals, []),
+    "send-time-hours": (windows.SendTimeHours, []),
+    "drop-resends": (resends.ResendFilter, []),
+    "patients": (patients.PatientUpsert, []),
+    "return-alerts": (patients.ReturnAlerts, ["archive"]),
+    "surge-alerts": (alerts.SurgeAlerts, ["archive", "cutover"]),
+    "wait-alerts": (alerts.WaitAlerts, []),
 }
 
 
@@ -88,14 +87,12 @@ def stream(
     every: timedelta | None,
 ) -> None:
     """Keep one of the live tables of figures or alerts current from a topic."""
-    if job in STREAM_JOBS:
-        runner = STREAM_JOBS[job](spark, folder)
-    elif job == "return-alerts" and archive:
-        runner = patients.ReturnAlerts(spark, folder, scan_archive(spark, archive))
-    elif archive and cutover:
-        runner = STREAM_JOBS_ON_HISTORY[job](spark, folder, scan_archive(spark, archive), cutover)
-    else:
-        raise ValueError(f"{job} needs {'--cutover' if archive else '--archive'}")
+    build, needed = STREAM_JOBS[job]
+    options = {"archive": archive and scan_archive(spark, archive), "cutover": cutover}
+    missing = [f"--{name}" for name in needed if options[name] is None]
+    if missing:
+        raise ValueError(f"{job} needs {' and '.join(missing)}")
+    runner = build(spark, folder, *(options[name] for name in needed))
     runner.start(topic.stream(spark), every).awaitTermination()
     _preview(runner.result())
 

@@ -93,14 +93,9 @@ def stored_date() -> Column:
     return utc_date("stored_at")
 
 
-def passed_through(name: str) -> Column:
-    """A pass-through field, unchanged; ``Unknown`` where it is missing, null or empty."""
-    return or_unknown(field_text(F.col("extra"), name))
-
-
 def site() -> Column:
-    """The site at which the patient arrived."""
-    return passed_through("Site")
+    """The pass-through field ``Site``, unchanged; ``Unknown`` where it is missing or empty."""
+    return or_unknown(field_text(F.col("extra"), "Site"))
 
 
 def identity() -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardtally.functions.times import HOUR, MINUTE, day_of, in_utc
 from wardtally.operators import kpis, running
-from wardtally.operators.dashboard import format_kpis
 from wardtally.schemas import TARGET_DEPARTMENTS
 from wardtally.session import materialize
 from wardtally.sources import storage
@@ -47,15 +46,15 @@ def save_window_report(
 def report_text(report: DataFrame, since: datetime, targets: Sequence[str]) -> str:
     """A report for people to read. An empty window gives a notice instead of zeros."""
     title = f"Emergency department arrivals since {in_utc(since):%Y-%m-%d %H:%M:%S} UTC"
-    row = format_kpis(report, "minutes", "years").first()
+    row = report.first()
     if row is None:
         return f"{title}\nThere are no records in this window.\n"
     figures = [
         ("Arrivals", row["total_arrivals"]),
         ("Admitted", row["admitted"]),
         ("Discharged", row["discharged"]),
-        ("Mean wait", row["wait_text"]),
-        ("Mean age", row["age_text"]),
+        ("Mean wait", f"{row['avg_wait']:.2f} minutes"),
+        ("Mean age", f"{row['avg_age']:.2f} years"),
     ]
     for target, column in zip(targets, kpis.target_columns(targets)):
         figures.append((f"Referred to {target}", row[column]))

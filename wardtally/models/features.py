@@ -5,7 +5,7 @@ a single pass, and the solvers iterate over those. A dirty or missing value is a
 other. The admission flag and the wait are never among them.
 """
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ def note_words() -> Column:
 
 def fit_and_save(
     examples: DataFrame, priors: DataFrame, estimator: Estimator, path: str, vocabulary: int = 1000
-) -> None:
+) -> PipelineModel:
     """Fit ``estimator`` to ``traits``, ``label`` and ``weight``, and save it at a new ``path``.
 
     Each ``label`` in ``priors`` is added as one example of its own kind, so that a fit exists
@@ -50,4 +50,6 @@ def fit_and_save(
     total = examples.agg(F.sum("weight")).first()[0]
     vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=vocabulary)
     estimator.setParams(weightCol="weight", regParam=1 / total)
-    Pipeline(stages=[vectorizer, estimator]).fit(examples).save(path)
+    model = Pipeline(stages=[vectorizer, estimator]).fit(examples)
+    model.save(path)
+    return model

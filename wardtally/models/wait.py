@@ -25,10 +25,11 @@ def train(archive: DataFrame, path: str) -> None:
         F.avg(F.log1p("wait_time")).alias("label"), F.count("*").alias("weight")
     )
     short_and_long = archive.sparkSession.sql("SELECT explode(array(ln(10D), ln(100D))) AS label")
-    fit_and_save(examples, short_and_long, GeneralizedLinearRegression(), f"{path}/regression")
+    regression = GeneralizedLinearRegression()
+    model = fit_and_save(examples, short_and_long, regression, f"{path}/regression")
     residual = F.log1p("wait_time") - F.col("prediction")
     sites = (
-        _predicted(known, path)
+        model.transform(known)
         .groupBy("site")
         .agg(
             (F.sum(residual) / (F.count("*") + _SITE_PRIOR)).alias("log_factor"),
@@ -41,7 +42,7 @@ def train(archive: DataFrame, path: str) -> None:
 def score(archive: DataFrame, path: str) -> DataFrame:
     """Each row's ``predicted_wait`` in minutes by the saved model, beside its actual wait."""
     sites = archive.sparkSession.read.parquet(f"{path}/sites")
-    predicted = _predicted(_described(archive), path)
+    predicted = PipelineModel.load(f"{path}/regression").transform(_described(archive))
     scored = lookup(predicted, sites, ["site"], matches="waits", spread_by="archive_id", how="left")
     minutes = F.expm1(F.col("prediction") + F.zeroifnull("log_factor"))
     plausible = F.least(F.greatest(minutes, F.lit(0)), F.lit(arrival.LONGEST_WAIT))
@@ -55,7 +56,3 @@ def _described(archive: DataFrame) -> DataFrame:
         arrival.plausible_wait().alias("wait_time"),
         traits("triage", "department", "hour", "weekday").alias("traits"),
     )
-
-
-def _predicted(described: DataFrame, path: str) -> DataFrame:
-    return PipelineModel.load(f"{path}/regression").transform(described)

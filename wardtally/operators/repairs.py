@@ -91,9 +91,11 @@ def missing_arrivals(arrivals: DataFrame, archive: DataFrame) -> DataFrame:
     earliest = F.min_by(
         F.struct("message_id", "stored_at", "extra"), F.struct("stored_at", "message_id")
     )
-    offered = arrivals.groupBy(arrival.identity().alias("identity")).agg(earliest.alias("earliest"))
-    held = archive.select(arrival.identity().alias("identity")).distinct()
-    return offered.join(held, "identity", "left_anti").select("identity.*", "earliest.*")
+    # Leading with a hash makes identities much cheaper to sort. They still compare in full.
+    keys = [F.xxhash64(*ARRIVAL_COLUMNS).alias("hash"), arrival.identity().alias("identity")]
+    offered = arrivals.groupBy(*keys).agg(earliest.alias("earliest"))
+    held = archive.select(*keys).distinct()
+    return offered.join(held, held.columns, "left_anti").select("identity.*", "earliest.*")
 
 
 def day_manifest(archive: DataFrame) -> DataFrame:

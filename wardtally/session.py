@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,6 @@ TUNING = {
     # Noting the Python line behind each column takes longer than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "wardtally") -> SparkSession:
@@ -30,12 +30,23 @@ def build_session(app_name: str = "wardtally") -> SparkSession:
         .config(map=TUNING)
         # A stream would otherwise leave the checkpoints of all its batches behind.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # State with a row per patient does not fit on the heap.
-        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
         .getOrCreate()
     )
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a while those of the settings that the session has no choice of its own for."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def slice_rows(spark: SparkSession) -> int:
     """The number of rows above which one key's rows are spread over several tasks."""
     return int(spark.conf.get(SLICE_ROWS, "25000"))

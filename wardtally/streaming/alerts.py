@@ -17,7 +17,7 @@ from wardtally.operators.kpis import trailing_window
 from wardtally.operators.messages import arrivals_in
 from wardtally.operators.trends import is_surge
 from wardtally.session import materialize
-from wardtally.streaming.job import StreamJob
+from wardtally.streaming.job import STATE_ON_DISK, StreamJob
 
 
 class SurgeAlerts(StreamJob):
@@ -78,6 +78,7 @@ class WaitAlerts(StreamJob):
     """
 
     output_mode = "update"
+    settings = STATE_ON_DISK
 
     def __init__(
         self, spark: SparkSession, folder: str, limit: float = 60, lateness: timedelta | None = None

@@ -1,6 +1,7 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardtally.functions.times import EPOCH, micros
+from wardtally.session import default_settings
 from wardtally.sources.tables import BATCH_LABEL, StoredTable
 
+# For state that grows with the data, and so does not fit on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A query over a stream of messages that keeps tables under ``folder`` current.
@@ -19,6 +29,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -39,7 +50,8 @@ class StreamJob(ABC):
     def start(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job. Without ``every``, it ends when it has caught up."""
         writer = self.plan(messages).writeStream.outputMode(self.output_mode)
-        return launch(writer.foreachBatch(self._on_batch), f"{self.folder}/checkpoint", every)
+        with default_settings(messages.sparkSession, self.settings):
+            return launch(writer.foreachBatch(self._on_batch), f"{self.folder}/checkpoint", every)
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
         """Process all messages that have come in since the last run, and return the result."""

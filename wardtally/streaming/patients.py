@@ -10,7 +10,7 @@ from wardtally.functions.times import day_of, instant, utc_date
 from wardtally.operators.kpis import trailing_window
 from wardtally.operators.messages import arrivals_in
 from wardtally.operators.patients import RETURN_PERIOD, SAME_VISIT, recent_discharges
-from wardtally.streaming.job import StreamJob, time_span
+from wardtally.streaming.job import STATE_ON_DISK, StreamJob, time_span
 
 _PATIENTS = """
     patient_id string, arrivals bigint, first_seen timestamp, last_seen timestamp,
@@ -26,6 +26,7 @@ class PatientUpsert(StreamJob):
     """
 
     output_mode = "update"
+    settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
