@@ -1,10 +1,14 @@
 """The paths that large data takes: busy keys are cut into slices and nothing is broadcast."""
 
+import random
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql
-from tests.rows import tuples
+from tests.rows import archived, frame, tuples, utc
+from wardtally.operators.episodes import patient_episodes
 from wardtally.operators.joins import lookup
 from wardtally.operators.ordered import last_before, number_rows, slice_busy_keys
 from wardtally.plans import catalog
@@ -83,6 +87,23 @@ def test_a_value_is_carried_over_slices_that_have_none(skewed):
     assert tuples(carried.select("id", "last")) == expected
 
 
+def test_episodes_of_a_busy_id_equal_a_plain_walk(spark):
+    chance, start = random.Random(0), utc("1969-12-31")
+    dense, sparse = chance.choices(range(100_000), k=3000), chance.choices(range(900_000), k=200)
+    seconds = sorted(dense + sparse)
+    episodes = []
+    for second in seconds:
+        if not episodes or second > episodes[-1][0] + 3600:
+            episodes.append([])
+        episodes[-1].append(second)
+    rows = [archived(n, start + timedelta(seconds=second)) for n, second in enumerate(seconds)]
+    found = patient_episodes(frame(spark, "arrival_archive", rows), timedelta(hours=1))
+    assert tuples(found.select("episode_no", "opened_at", "arrivals")) == [
+        (number, start + timedelta(seconds=episode[0]), len(episode))
+        for number, episode in enumerate(episodes, 1)
+    ]
+
+
 def test_lookup_spreads_a_busy_key_over_all_tasks(skewed):
     joined = lookup(skewed, skewed.groupBy("key").count(), ["key"], matches="count", spread_by="id")
     placed = joined.select("key", "count", F.spark_partition_id().alias("task")).collect()

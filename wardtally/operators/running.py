@@ -94,38 +94,47 @@ def department_distribution(archive: DataFrame) -> DataFrame:
 def kpi_rollup(archive: DataFrame) -> DataFrame:
     """KPIs per day and department, with subtotals per day, week and department and overall.
 
-    Distinct patients cannot be added up across groups. So rows are first reduced to one per
-    patient, day and department, and each patient's rows then stay in one task while they are
-    copied to the five grains: the copies never cross a shuffle.
+    Distinct patients cannot be added up across groups, but first visits can. So rows are reduced
+    to one per patient, day and department, and of a patient's rows in each larger group only the
+    first counts. All subtotals then come from the small table of days and departments.
     """
-
-    def grain(name: str, period: Column, department: Column) -> Column:
-        return F.struct(
+    day, department, patient = F.col("day"), F.col("department"), F.col("patient")
+    always, anywhere = F.lit("all"), F.lit("")
+    own = Window.partitionBy(F.xxhash64(patient), patient)
+
+    def is_new(value: Column, order: Column) -> Column:
+        return ~F.lag(value).over(own.orderBy(order)).eqNullSafe(value)
+
+    # Each grain's period and department, and whether a row is its patient's first in that group.
+    grains = {
+        "day_department": (day, department, F.lit(True)),
+        "day": (day, anywhere, is_new(day, day)),
+        "week": (monday_of(day), anywhere, is_new(monday_of(day), day)),
+        "department": (always, department, is_new(department, department)),
+        "total": (always, anywhere, is_new(patient, day)),
+    }
+    firsts = {f"first_in_{name}": is_first for name, (_, _, is_first) in grains.items()}
+    groups = [
+        F.struct(
             F.lit(name).alias("grain"),
             period.cast("string").alias("period"),
-            department.alias("department"),
+            place.alias("department"),
+            F.col(f"first_in_{name}").alias("patients"),
         )
-
-    day, department, always, anywhere = F.col("day"), F.col("department"), F.lit("all"), F.lit("")
-    grains = F.array(
-        grain("day_department", day, department),
-        grain("day", day, anywhere),
-        grain("week", monday_of(day), anywhere),
-        grain("department", always, department),
-        grain("total", always, anywhere),
-    )
-    group = ["grain", "period", "department"]
+        for name, (period, place, _) in grains.items()
+    ]
+    key = ["grain", "period", "department"]
     amounts = ["arrivals", "admitted", "discharged", "total_age", "total_wait"]
     sums = [F.sum(amount).alias(amount) for amount in amounts]
     return (
         clean(archive, Rules.RUNNING)
         .groupBy(arrival.patient().alias("patient"), arrival.stored_date().alias("day"), department)
         .agg(F.count("*").alias("arrivals"), *status_sums(), *measure_sums())
-        .repartition("patient")
-        .select("patient", F.inline(grains), *amounts)
-        .groupBy("patient", *group)
-        .agg(*sums)
-        .groupBy(*group)
-        .agg(F.count("patient").alias("patients"), *sums)
-        .select(*group, "arrivals", "patients", "admitted", "discharged", *means("arrivals"))
+        .withColumns(firsts)
+        .groupBy(day, department)
+        .agg(*sums, *(F.count(F.when(F.col(first), patient)).alias(first) for first in firsts))
+        .select(F.inline(F.array(*groups)), *amounts)
+        .groupBy(*key)
+        .agg(F.sum("patients").alias("patients"), *sums)
+        .select(*key, "arrivals", "patients", "admitted", "discharged", *means("arrivals"))
     )
