@@ -8,6 +8,7 @@ from tests.rows import archived, deliver, message, utc
 from wardtally import cli
 from wardtally.sources.archive import scan_archive
 from wardtally.sources.tables import read_published
+from wardtally.streaming.live import cache_table
 
 EXPORT = (
     "Patient Id,Patient Age,Patient Waittime,Patient Admission Flag,Department Referral\n"
@@ -37,11 +38,19 @@ def test_from_csv_to_report_and_dashboard(spark, run, tmp_path):
     assert "Mean wait 62.50 minutes Mean age 35.50 years Referred to None 1" in report
     assert "no records" in run("report @job/archive @reports")
     assert "62.50 min" in run("dashboard @panels --metrics @job/metrics")
+    assert "35.50 yrs" in run("show @panels")
     assert "2 62.5 100.0" in run("stream @topic @alerts wait-alerts")
     run("sliding-report @job/archive @sliding --period 15m")
     assert read_published(spark, f"{tmp_path}/sliding").count() == 4
 
 
+def test_live_service_writes_through_a_connector_or_to_a_table(spark, run, tmp_path):
+    run("load @drop jsonl:@topic")
+    run("live jsonl:@topic @job --documents connector:json?path=@documents --cache @cache")
+    assert spark.read.json(f"{tmp_path}/documents").count() == 2
+    assert ("total_wait", 125.0) in cache_table(spark, f"{tmp_path}/cache").read().collect()
+
+
 def test_end_to_end_commands_take_each_file_once(run):
     assert "Arrivals 2 Admitted 1" in run("files-to-report @drop @one")
     for _ in range(2):
@@ -76,6 +85,7 @@ def test_a_query_takes_parameters_and_writes_its_result(spark, run, datasets, tm
     ("line", "complaint"),
     [
         ("load @absent @topic", "no CSV input"),
+        ("show @drop", "nothing has been published"),
         ("report @absent @reports", "PATH_NOT_FOUND"),
         ("report @drop @reports --length soon", "expected a length"),
         ("stream @topic @job surge-alerts", "needs --archive"),

@@ -66,6 +66,7 @@ def test_approximate_quantiles_are_own_waits_near_their_place(spark):
 def test_clipping_equals_a_plain_loop(spark):
     chance = random.Random(0)
     groups = {
+        "absurd": [5.0, 6.0] * 10 + [1e300],
         "dense": [chance.gauss(1000, 0.5) for _ in range(3000)],
         "equal": [0.1] * 30,
         "long tail": [chance.lognormvariate(3, 1) for _ in range(500)],

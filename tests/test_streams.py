@@ -8,6 +8,7 @@ import pytest
 
 from tests.rows import archived, deliver, frame, message, records, sent, tuples, utc
 from wardtally.sources.metrics import scan_metrics
+from wardtally.sources.tables import read_published
 from wardtally.sources.topics import ParquetTopic
 from wardtally.streaming.alerts import WaitAlerts
 from wardtally.streaming.consumer import Consumer
@@ -116,6 +117,8 @@ def test_a_watched_folder_is_counted_as_files_appear(spark, tmp_path, folder):
                 query.processAllAvailable()
             counters = scan_metrics(spark, f"{folder}/metrics").select("department", "patients")
             assert tuples(counters) == [("Cardiology", count)]
+            panels = tuples(read_published(spark, f"{folder}/panels"))
+            assert ("departments", 2, "Cardiology", count, None) in panels
     finally:
         for query in queries:
             query.stop()

@@ -120,13 +120,17 @@ def _add_reporting(add: Callable) -> None:
     counters.add_argument("--readings", help="a Parquet table of readings from counter stores")
     _targets_option(dashboard)
 
+    add(commands.show, "table")
+
     query = add(commands.query)
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}: {inspect.getdoc(run)}" for name, run in catalog().items())
     query.add_argument("name", choices=catalog(), metavar="name", help="one of those listed below")
     query.add_argument("dataset", help="the folder with the input tables")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
-    query.add_argument("--set", dest="settings", type=setting, action="append", default=[])
+    query.add_argument(
+        "--set", dest="settings", metavar="NAME=VALUE", type=setting, action="append", default=[]
+    )
 
 
 def _add_maintenance(add: Callable) -> None:

@@ -15,7 +15,7 @@ from wardtally.plans import catalog
 from wardtally.sources.archive import archive_table, scan_archive
 from wardtally.sources.csv_files import watch_exports
 from wardtally.sources.metrics import scan_metrics
-from wardtally.sources.tables import expired_paths
+from wardtally.sources.tables import expired_paths, published_folder
 from wardtally.sources.topics import Topic
 from wardtally.streaming import alerts, intake, patients, resends, totals, windows
 from wardtally.streaming.consumer import Archiver, Consumer
@@ -118,9 +118,12 @@ def files_to_dashboard(
     targets: Sequence[str],
     every: timedelta | None,
 ) -> None:
-    """Load, archive and count the new CSV files, or keep doing so as they appear."""
+    """Load, archive and count the new CSV files, and show the summary.
+
+    With --every, go on as files appear and keep the dashboard in FOLDER/panels current.
+    """
     if every:
-        intake.watch_drop_folder(spark, csv_folder, folder, every)
+        intake.watch_drop_folder(spark, csv_folder, folder, every, targets=targets)
         spark.streams.awaitAnyTermination()
     else:
         _preview(intake.exports_to_dashboard(watch_exports(spark, csv_folder), folder, targets))
@@ -167,6 +170,13 @@ def dashboard(
         _preview(dashboard_jobs.refresh_dashboards(fetched, output, targets))
 
 
+def show(spark: SparkSession, table: str) -> None:
+    """Show a published report or dashboard, and the Parquet folder of its newest version."""
+    folder = published_folder(spark, table)
+    print(folder)
+    _preview(spark.read.parquet(folder))
+
+
 def query(
     spark: SparkSession, name: str, dataset: str, output: str | None, settings: list[tuple]
 ) -> None:

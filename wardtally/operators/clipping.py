@@ -57,14 +57,15 @@ def _one_pass(histogram: DataFrame, deviations: float) -> DataFrame:
     """Bin the waits and advance each department's ``state`` as far as its bins allow."""
     wait, count = F.col("wait_time"), F.col("count")
     number = F.floor(F.log2(wait + 1) * _BINS_PER_DOUBLING)
-    # Squares are taken around the bin's own edge, where they lose no precision.
     edge = F.pow(2, number / _BINS_PER_DOUBLING) - 1
+    # Relative to the bin's own edge, squares neither lose precision nor overflow.
+    offset = (wait - F.col("edge")) / (F.col("edge") + 1)
     one_bin = F.struct(
         "edge",
         F.sum(count).alias("waits"),
         F.sum(count * wait).alias("waited"),
-        F.sum(count * (wait - F.col("edge"))).alias("offsets"),
-        F.sum(count * (wait - F.col("edge")) ** 2).alias("squares"),
+        F.sum(count * offset).alias("offsets"),
+        F.sum(count * offset**2).alias("squares"),
         F.min(wait).alias("shortest"),
         F.max(wait).alias("longest"),
     )
@@ -124,13 +125,16 @@ def _mean(bins: Column) -> Column:
 
 
 def _deviation(bins: Column, mean: Column) -> Column:
+    unit = mean + 1
+
     def squares(one: Column) -> Column:
-        shift = one["edge"] - mean
-        mixed = one["squares"] + 2 * shift * one["offsets"] + one["waits"] * shift**2
-        single = one["waits"] * (one["longest"] - mean) ** 2
+        shift, scale = (one["edge"] - mean) / unit, (one["edge"] + 1) / unit
+        spread = scale * (scale * one["squares"] + 2 * shift * one["offsets"])
+        mixed = spread + one["waits"] * shift**2
+        single = one["waits"] * ((one["longest"] - mean) / unit) ** 2
         return F.when(one["shortest"] == one["longest"], single).otherwise(mixed)
 
-    return F.sqrt(_total(bins, squares) / _total(bins, lambda one: one["waits"]))
+    return unit * F.sqrt(_total(bins, squares) / _total(bins, lambda one: one["waits"]))
 
 
 def _total(bins: Column, amount) -> Column:

@@ -114,14 +114,15 @@ def slice_busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     most_cuts = cuts.agg(F.max(F.size("cuts"))).first()[0]
     if not most_cuts:
         return None
-    sliced = rows.join(F.broadcast(cuts), list(keys), "left")
-    sliced = sliced.withColumns({"is_busy": F.col("cuts").isNotNull(), "slice": F.lit(0)})
+    sliced = rows.join(F.broadcast(cuts), list(keys), "left").withColumns(
+        {"is_busy": F.col("cuts").isNotNull(), "slice": F.lit(0), "sought": position}
+    )
     # A binary search for the number of cuts that a row has passed, one bit at a time.
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("slice") + 2**bit
-        has_passed = F.try_element_at("cuts", further) <= position
+        has_passed = F.try_element_at("cuts", further) <= F.col("sought")
         sliced = sliced.withColumn("slice", F.when(has_passed, further).otherwise(F.col("slice")))
-    return sliced.drop("cuts")
+    return sliced.drop("cuts", "sought")
 
 
 def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -74,10 +74,6 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(self._commits())
 
-    def holds(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self._commits())
-
     def read(
         self, first_day: date = date.min, last_day: date = date.max, where: Column | None = None
     ) -> DataFrame:
@@ -105,9 +101,9 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._write(rows, _REPLACES_ALL, label)
 
-    def replace_days(self, rows: DataFrame, label: str | None = None) -> None:
+    def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows`` and leave the other days alone."""
-        self._write(rows, _REPLACES_DAYS, label)
+        self._write(rows, _REPLACES_DAYS, None)
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that readers open fewer files."""
@@ -202,10 +198,15 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The rows last given to ``publish`` for this path."""
+    return spark.read.parquet(published_folder(spark, path))
+
+
+def published_folder(spark: SparkSession, path: str) -> str:
+    """The plain Parquet folder that holds those rows, for readers without this library."""
     commits = _in_effect(_finished(spark, path))
     if [commit.effect for commit in commits] != [_REPLACES_ALL]:
         raise FileNotFoundError(f"nothing has been published at {path}")
-    return spark.read.parquet(f"{path}/commit={commits[0].name}")
+    return f"{path}/commit={commits[0].name}"
 
 
 def expired_paths(spark: SparkSession, path: str) -> list[str]:

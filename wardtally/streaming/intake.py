@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardtally.functions.times import HOUR
+from wardtally.jobs.dashboard import refresh_consumer_dashboard
 from wardtally.jobs.reports import save_window_report
 from wardtally.operators.dashboard import metrics_summary
 from wardtally.operators.exports import chunks_to_messages, split_exports
@@ -56,12 +57,26 @@ def watch_drop_folder(
     folder: str,
     every: timedelta,
     clock: Column | None = None,
+    targets: Sequence[str] = TARGET_DEPARTMENTS,
 ) -> list[StreamingQuery]:
-    """Load, archive and count CSV files as they appear, until the queries are stopped."""
+    """Load, archive and count CSV files as they appear, until the queries are stopped.
+
+    The dashboard's panels are published under ``panels`` in the folder after every batch.
+    """
     topic = _topic(folder)
     exports = watch_exports(spark, drop_folder, clock)
     loader = start_loader(exports, topic, _loader_checkpoint(folder), every)
-    return [loader, Consumer(spark, folder).start(topic.stream(spark), every)]
+    return [loader, _DashboardConsumer(spark, folder, targets).start(topic.stream(spark), every)]
+
+
+class _DashboardConsumer(Consumer):
+    def __init__(self, spark: SparkSession, folder: str, targets: Sequence[str]):
+        super().__init__(spark, folder)
+        self.targets = targets
+
+    def store(self, batch: DataFrame, label: str) -> None:
+        super().store(batch, label)
+        refresh_consumer_dashboard(self.metrics.read(), f"{self.folder}/panels", self.targets)
 
 
 def _load_and_consume(exports: DataFrame, consumer: StreamJob) -> DataFrame:
