@@ -105,6 +105,15 @@ def test_job_loses_nothing_and_repeats_nothing(outcomes, case):
     outcomes[case].result()
 
 
+def test_return_alerts_are_the_same_in_short_batches(spark, datasets, tmp_path):
+    job = patients.ReturnAlerts(spark, f"{tmp_path}/job", Dataset(spark, datasets["odd"]).archive())
+    in_order = sorted(TABLES["arrival_messages"], key=lambda message: message["received_at"])
+    for start in (200, 600, 0, 400):
+        deliver(tmp_path, "arrival_messages", in_order[start : start + 200])
+    one_file_at_a_time = Dataset(spark, str(tmp_path), batch_bytes=1).message_stream()
+    assert_matches_sql(job.catch_up(one_file_at_a_time), "stream_return_alerts", datasets["odd"])
+
+
 def test_a_backfill_that_runs_again_changes_nothing(spark, datasets, tmp_path):
     odd = Dataset(spark, datasets["odd"])
     for _ in range(2):

@@ -7,7 +7,8 @@ WITH RECURSIVE clipping AS (
     UNION ALL
     SELECT department, waits, rounds + 1, raw_mean, list(wait) FILTER (stays)
     FROM (
-        SELECT *, abs(wait - avg(wait) OVER own) <= 3 * stddev_pop(wait) OVER own * (1 + 1e-12) AS stays
+        SELECT *,
+            abs(wait - avg(wait) OVER own) <= 3 * stddev_pop(wait) OVER own * (1 + 1e-12) AS stays
         FROM (SELECT * EXCLUDE (remaining), unnest(remaining) AS wait FROM clipping)
         WINDOW own AS (PARTITION BY department)
     )

@@ -6,7 +6,8 @@ WITH spellings AS (
         AND stated_department NOT IN (SELECT department FROM target_departments)
     GROUP BY ALL
 ), pairs AS (
-    SELECT *, string_split(lower(spelling), '') AS found, string_split(lower(department), '') AS wanted
+    SELECT *, string_split(lower(spelling), '') AS found,
+        string_split(lower(department), '') AS wanted
     FROM spellings JOIN target_departments ON abs(length(spelling) - length(department)) <= 2
 )
 SELECT spelling, department AS target_department,

@@ -20,5 +20,6 @@ WITH parsed AS (
 SELECT *,
     CASE WHEN total_arrivals > 0 THEN total_wait / total_arrivals ELSE 0 END AS avg_wait,
     CASE WHEN total_arrivals > 0 THEN total_age / total_arrivals ELSE 0 END AS avg_age,
-    row_number() OVER (PARTITION BY store_id ORDER BY read_at DESC, reading_id DESC) = 1 AS is_latest
+    row_number() OVER (PARTITION BY store_id ORDER BY read_at DESC, reading_id DESC) = 1
+        AS is_latest
 FROM typed

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardtally.functions import arrival
 from wardtally.functions.times import day_of, instant, utc_date
+from wardtally.operators.joins import lookup
 from wardtally.operators.kpis import trailing_window
 from wardtally.operators.messages import arrivals_in
 from wardtally.operators.patients import RETURN_PERIOD, SAME_VISIT, recent_discharges
@@ -99,11 +100,17 @@ class ReturnAlerts(StreamJob):
         archived = trailing_window(self.archive, first, self.within).where(
             (F.col("stored_at") <= instant(end)) & arrival.has_patient() & arrival.is_discharged()
         )
-        visits = near.drop("day").withColumn("asks", received >= instant(first))
         history = archived.select("archive_id", "patient_id", "stored_at").withColumns(
             {"discharged": F.lit(True), "asks": F.lit(False)}
         )
-        found = recent_discharges(visits.union(history), self.after, self.within)
+        visits = near.drop("day").withColumn("asks", received >= instant(first)).union(history)
+        if last - first < self.within:
+            # A short batch concerns only few of the patients in the history around it.
+            concerned = batch.groupBy("patient_id").count()
+            visits = lookup(
+                visits, concerned, ["patient_id"], matches="count", spread_by="message_id"
+            )
+        found = recent_discharges(visits, self.after, self.within)
         raised = self.alerts.read(day_of(first), day_of(end))
         news = found.join(raised, ["message_id", "discharged_at"], "left_anti")
         self.alerts.upsert(news.withColumn("day", utc_date("received_at")), label)
