@@ -5,6 +5,7 @@ is parsed as the first item of a list whose second item is an end mark: it is ex
 value only if that list comes out whole, with two items and the mark in second place.
 """
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -13,7 +14,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 ALL_FIELDS = MapType(StringType(), StringType())
 
-_MARK = "end_5f0c9a7e"
+# Random, so that no sender can put the mark in a payload.
+_MARK = f"end_{secrets.token_hex(8)}"
 _END_ITEM = f'{{"{_MARK}":""}}'
 _STRICT = {
     "allowSingleQuotes": "false",

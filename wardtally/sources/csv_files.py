@@ -49,8 +49,7 @@ def watch_exports(
         _BINARY_FILE,
         pathGlobFilter=_CSV_NAMES,
         maxFilesPerTrigger=files_per_batch,
-        # By default Spark ignores a late delivery that is a week older than the newest file.
-        maxFileAge="36500d",
+        **storage.ANY_FILE_AGE,
     )
     return _as_exports(files, clock)
 

@@ -9,8 +9,10 @@ from wardtally import schemas
 from wardtally.sources import storage
 from wardtally.sources.archive import scan_archive
 
-# Spark gives a task no less than the first of these, though the second takes a while to decode.
-_SMALLEST_SPLIT, _WORTH_A_TASK = 4 * 2**20, 256 * 2**10
+# Spark does not cut a file into splits of fewer bytes than this.
+_SMALLEST_SPLIT = 4 * 2**20
+# This many bytes of compressed messages already take long enough to decode to be worth a task.
+_WORTH_A_TASK = 256 * 2**10
 
 
 @dataclass(frozen=True)
@@ -72,5 +74,5 @@ class Dataset:
             raise FileNotFoundError(f"there is no table at {self.path(table)}")
         # A stream refuses the path of a single file, but takes a pattern that matches only it.
         pattern = re.sub(r"parquet$", "{parquet}", self.path(table))
-        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", self.batch_bytes)
-        return reader.parquet(pattern)
+        reader = self.spark.readStream.schema(schema).options(**storage.ANY_FILE_AGE)
+        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(pattern)

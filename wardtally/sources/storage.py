@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores a late delivery that is a week older than the newest file.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""

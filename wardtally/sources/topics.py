@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally import schemas
+from wardtally.sources import storage
 
 
 class Topic(ABC):
@@ -138,4 +139,4 @@ def publish_messages(messages: DataFrame, topic: Topic) -> None:
 
 
 def _every_file(files_per_batch: int) -> dict[str, str]:
-    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
+    return {"maxFilesPerTrigger": str(files_per_batch), **storage.ANY_FILE_AGE}
