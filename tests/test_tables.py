@@ -1,6 +1,7 @@
 """Stored tables show only finished writes, and take each label once."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.rows import tuples
+from wardtally.session import run_together
 from wardtally.sources.tables import StoredTable, expired_paths, publish, read_published
 
 SCHEMA = "name string, amount bigint, day date"
@@ -36,6 +38,12 @@ def test_a_label_is_written_once(table, rows):
     assert tuples(table().read()) == [("first", 1, MONDAY), ("second", 1, MONDAY)]
 
 
+def test_overlapping_attempts_at_one_label_count_once(spark, table, rows):
+    attempt = partial(table().append, rows(("a", 1, MONDAY)), "first")
+    run_together(spark, attempt, attempt)
+    assert tuples(table().read()) == [("a", 1, MONDAY)]
+
+
 def test_a_failed_write_changes_nothing_and_can_be_repeated(table, rows):
     table().replace(rows(("old", 1, MONDAY)))
     failing = rows(("new", 2, MONDAY)).withColumn("name", F.raise_error("lost").cast("string"))

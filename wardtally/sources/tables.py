@@ -227,6 +227,8 @@ def _finished(spark: SparkSession, path: str) -> list[_Commit]:
     """All finished writes, oldest first. A compaction follows the write whose number it shares."""
     markers = storage.list_names(spark, f"{path}/_commits")
     commits = [_Commit(*marker.split(".")) for marker in markers if marker[0].isdigit()]
+    # Of overlapping attempts at the same write, such as by a job that was thought dead, one counts.
+    commits = {commit.label: commit for commit in reversed(commits)}.values()
     return sorted(commits, key=lambda commit: (commit.number, _EFFECTS.index(commit.effect)))
 
 
