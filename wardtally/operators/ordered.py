@@ -114,17 +114,26 @@ def slice_busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     most_cuts = cuts.agg(F.max(F.size("cuts"))).first()[0]
     if not most_cuts:
         return None
-    sliced = rows.join(F.broadcast(cuts), list(keys), "left").withColumns(
-        {"is_busy": F.col("cuts").isNotNull(), "slice": F.lit(0), "sought": position}
+    beside_cuts = rows.join(F.broadcast(cuts), list(keys), "left").withColumns(
+        {"is_busy": F.col("cuts").isNotNull(), "sought": position}
     )
-    # A binary search for the number of cuts that a row has passed, one bit at a time.
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col("slice") + 2**bit
-        has_passed = F.try_element_at("cuts", further) <= F.col("sought")
-        sliced = sliced.withColumn("slice", F.when(has_passed, further).otherwise(F.col("slice")))
+    sliced = count_passed(beside_cuts, F.col("cuts"), most_cuts, F.col("sought"), "slice")
     return sliced.drop("cuts", "sought")
 
 
+def count_passed(rows: DataFrame, cuts: Column, most: int, value: Column, name: str) -> DataFrame:
+    """Add the column ``name``: how many of up to ``most`` sorted ``cuts`` are at most ``value``."""
+    rows = rows.withColumn(name, F.lit(0))
+    # A binary search, one bit at a time.
+    for bit in reversed(range(most.bit_length())):
+        further = F.col(name) + 2**bit
+        has_passed = F.try_element_at(cuts, further) <= value
+        rows = rows.withColumn(name, F.when(has_passed, further).otherwise(F.col(name)))
+    # Each step names the one before three times. For a join on the result, the optimizer would
+    # inline them all into an expression of exponential size, but it cannot see past a generator.
+    return rows.withColumn(name, F.explode(F.array(name)))
+
+
 def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     # Spark sorts fastest by a key's first eight bytes, in which ids tend to be all alike.
     groups = Window.partitionBy(F.xxhash64(*keys), *keys)
