@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.llm.arrays import list_array, offsets_of, starts_run
-from wardtally.llm.frames import limit_arrow_batches
+from wardtally.llm.workers import prepare_workers
 
 # The split pattern that the public 50,000-token byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -76,7 +76,7 @@ def encode(
     A null or empty text has no tokens, and there are no special tokens. A task replays the merges
     once per ``replay_bytes`` of text; more is faster but takes more memory.
     """
-    limit_arrow_batches(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
@@ -97,7 +97,7 @@ def encode(
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``: the bytes of ``token_ids``. Null if those are, or one is null or unknown."""
-    limit_arrow_batches(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
 
     @F.arrow_udf("binary")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.llm.arrays import starts_run
-from wardtally.llm.frames import Scratch, broadcast_if_few, limit_arrow_batches
+from wardtally.llm.frames import Scratch, broadcast_if_few
+from wardtally.llm.workers import prepare_workers
 
 TILE = ["group", "ask_block", "answer_block"]
 
@@ -48,7 +49,7 @@ def map_tiles(
     schema: str,
 ) -> DataFrame:
     """The columns that ``compare(askers, answerers)`` gives for each tile that has both."""
-    limit_arrow_batches(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def compare_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in _whole_tiles(batches):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.llm.arrays import offsets_of
-from wardtally.llm.frames import limit_arrow_batches
+from wardtally.llm.workers import prepare_workers
 
 # The symbol that stands for anything but a letter. Three of them are the context of a new word.
 BOUNDARY = 0
@@ -64,7 +64,7 @@ class CharacterModel:
 
 def train_character_model(documents: DataFrame) -> CharacterModel:
     """Count the plain words of all texts: those with only letters, and none three times running."""
-    limit_arrow_batches(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     totals = (
         documents.select(F.make_valid_utf8("text").alias("text"))
         .mapInArrow(_count_slots, "slot long, count double")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardtally.llm.arrays import list_array, offsets_of, ranges, starts_run
 from wardtally.llm.characters import BOUNDARY, CharacterModel, advance, code_points, letter_table
-from wardtally.llm.frames import limit_arrow_batches
+from wardtally.llm.workers import prepare_workers
 
 # The letters that a digit or a symbol is used for.
 LOOKALIKES = {
@@ -57,7 +57,7 @@ def restore_text(documents: DataFrame, model: CharacterModel) -> DataFrame:
 
     Words are parted by single spaces. A null or blank text is restored as an empty one.
     """
-    limit_arrow_batches(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")

@@ -23,11 +23,11 @@ from wardtally.llm.frames import (
     Scratch,
     attach,
     broadcast_if_few,
-    limit_arrow_batches,
     scratch_space,
     store,
     unused_name,
 )
+from wardtally.llm.workers import prepare_workers
 
 # A projection is quantised in steps of this many times the largest distance that links.
 _WIDTH_IN_RADII = 8
@@ -77,7 +77,7 @@ def find_near_vectors(
     if not 0.5 <= threshold <= 1:
         raise ValueError("threshold must be between 0.5 and 1")
     spark = embeddings.sparkSession
-    limit_arrow_batches(spark)
+    prepare_workers(spark)
     with scratch_space(spark) as scratch:
         nodes = scratch.store(
             embeddings.select("vec_id", "embedding", "label", _digest().alias("digest"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.llm.arrays import words_at
-from wardtally.llm.frames import limit_arrow_batches
+from wardtally.llm.workers import prepare_workers
 
 # The Base64 alphabet: one character per six bits of a chunk's hash.
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
@@ -30,7 +30,7 @@ def add_fingerprint(
 
     Equal texts have equal fingerprints. A null text is empty, and has the fingerprint ``3::``.
     """
-    limit_arrow_batches(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("string")
     def fingerprints(texts: pa.Array) -> pa.Array:

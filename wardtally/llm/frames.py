@@ -110,13 +110,3 @@ def parts_of(total: int | None, part: int) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Send Python 2 MB at a time, unless the session has a limit of its own.
-
-    Spark's default suits short rows. Texts swell manyfold while they are worked on.
-    """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, str(2 * 2**20))

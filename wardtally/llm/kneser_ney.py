@@ -21,14 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.llm.arrays import distinct, offsets_of, portions, words_at
-from wardtally.llm.frames import (
-    broadcast_if_few,
-    limit_arrow_batches,
-    scratch_space,
-    store,
-    text_bytes,
-    text_digest,
-)
+from wardtally.llm.frames import broadcast_if_few, scratch_space, store, text_bytes, text_digest
+from wardtally.llm.workers import prepare_workers
 
 MAX_ORDER = 7
 
@@ -71,7 +65,7 @@ def train_language_model(trusted: DataFrame, order: int = 5) -> LanguageModel:
     """Count all n-grams of all rows of ``lang`` and ``text``. Null and blank texts have none."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 1 and {MAX_ORDER}")
-    limit_arrow_batches(trusted.sparkSession)
+    prepare_workers(trusted.sparkSession)
     with scratch_space(trusted.sparkSession) as scratch:
         longest = scratch.store(
             trusted.select(language_key().alias("language"), text_bytes().alias("text"))
@@ -111,7 +105,7 @@ def perplexities(
 
     It is null for a null or blank text, and in a language that the model has never seen.
     """
-    limit_arrow_batches(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = documents.select(language_key().alias("language"), "doc_id", "text")
     # Each row counts as a few bytes more, so that a block's rows are bounded too.
     blocks = F.ceil(F.sum(F.length(text_bytes()) + 64) / block_bytes)

@@ -27,13 +27,13 @@ from wardtally.llm.frames import (
     Scratch,
     attach,
     broadcast_if_few,
-    limit_arrow_batches,
     scratch_space,
     store,
     text_bytes,
     text_digest,
     unused_name,
 )
+from wardtally.llm.workers import prepare_workers
 
 _SYMBOL = np.dtype("<u2")
 # A block of a tile holds about this much text at most.
@@ -156,7 +156,7 @@ def _as_fraction(threshold: float) -> Fraction:
 def _outcomes(documents: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     """For each distinct text, its component, and whether it is the text that the component keeps."""
     spark = documents.sparkSession
-    limit_arrow_batches(spark)
+    prepare_workers(spark)
     texts = documents.select("doc_id", text_digest().alias("digest"), text_bytes().alias("text"))
     with scratch_space(spark) as scratch:
         nodes = scratch.store(_distinct_texts(texts, similarity))

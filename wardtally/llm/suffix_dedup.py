@@ -21,7 +21,6 @@ from wardtally.llm.arrays import list_array, offsets_of, ranges, scramble, start
 from wardtally.llm.frames import (
     attach,
     broadcast_if_few,
-    limit_arrow_batches,
     parts_of,
     scratch_space,
     seniority,
@@ -33,6 +32,7 @@ from wardtally.llm.frames import (
 )
 from wardtally.llm.passages import Passages, cut_passages, mean_windows
 from wardtally.llm.suffix_array import SuffixSorter
+from wardtally.llm.workers import prepare_workers
 
 # At most this many of the commonest anchors are broadcast. They only decide where suffixes go.
 MAX_BUSY_ANCHORS = 4_000_000
@@ -57,7 +57,7 @@ def remove_repeated_passages(
     if min_length < 8:
         raise ValueError("min_length must be at least 8")
     spark = documents.sparkSession
-    limit_arrow_batches(spark)
+    prepare_workers(spark)
     texts = documents.select(
         seniority().alias("rank"), text_digest().alias("digest"), text_bytes().alias("text")
     )
