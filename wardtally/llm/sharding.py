@@ -136,6 +136,7 @@ def _refine(keys: DataFrame, cells: list[_Cell], coarse: set[_Cell]) -> list[_Ce
     probes = keys.sparkSession.createDataFrame(stems, "stem string, low string, high string")
     finer = (
         keys.withColumn("depth", F.explode(F.lit(depths)))
+        .where(F.length("key") >= F.col("depth"))
         .withColumn("stem", F.left("key", "depth"))
         .join(F.broadcast(probes), "stem")
         .where(F.col("key").between(F.col("low"), F.col("high")))
