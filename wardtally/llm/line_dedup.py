@@ -57,7 +57,6 @@ def remove_repeated_lines(
     numbers = F.coalesce(F.col(name)["numbers"], F.array().cast("array<int>"))
     blank_numbers = F.transform(parts, lambda line, number: F.when(_trim(line) == "", number))
     staying = F.transform(F.sort_array(F.concat(numbers, blanks)), lambda at: F.col(parts)[at])
-    survivors = broadcast_if_few(survivors, 96 + 4 * F.size("numbers"))
     return (
         attach(documents, survivors, name, **identity)
         # Unlike a plain column, a generator's is never inlined into the lambda that indexes it.

@@ -95,7 +95,7 @@ def find_near_copies(
     linked by their own texts, and all that have a component's id are kept. A null ``doc_id`` ranks
     last, so it names a component only if all its ids are null.
     """
-    outcomes = broadcast_if_few(_outcomes(documents, similarity, block_rows), 160)
+    outcomes = _outcomes(documents, similarity, block_rows)
     name = unused_name(documents, "outcome")
     outcome = F.col(name)
     component = F.when(outcome["n_shingles"] > 0, outcome["component_id"])

@@ -58,13 +58,9 @@ def judge_quality(
     keys = {"language": language_key(), "digest": text_digest()}
     figures = {x: F.col(name)[x] for x in ("perplexity", "min_perplexity", "max_perplexity")}
     is_usual = figures["perplexity"].between(figures["min_perplexity"], figures["max_perplexity"])
+    has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
     return (
-        attach(
-            documents.withColumn("kept", F.coalesce(F.col("text").rlike(WORD), F.lit(False))),
-            broadcast_if_few(verdicts, 160),
-            name,
-            **keys,
-        )
+        attach(documents.withColumn("kept", has_words), verdicts, name, **keys)
         .withColumns(figures | {"kept": F.coalesce(is_usual, "kept")})
         .drop(name)
     )
