@@ -1,11 +1,8 @@
 """How a dataset's topic is read. All messages are made up."""
 
 import os
-import random
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
 from tests.rows import deliver, message, tuples, utc
 from wardtally.operators.kpis import arrival_count
 from wardtally.sources.dataset import Dataset
@@ -14,17 +11,6 @@ from wardtally.streaming.totals import RunningAggregate
 NOON = utc("2024-02-01 12:00")
 
 
-def test_a_topic_in_one_small_file_is_shared_among_tasks(spark, tmp_path):
-    chance = random.Random(0)
-    sent = [message(number, NOON, chance.randbytes(500).hex()) for number in range(1000)]
-    (only_file,) = Path(deliver(tmp_path / "staging", "arrival_messages", sent)).iterdir()
-    (tmp_path / "arrival_messages.parquet").write_bytes(only_file.read_bytes())
-    per_task = Dataset(spark, str(tmp_path)).messages().groupBy(F.spark_partition_id()).count()
-    counts = [row["count"] for row in per_task.collect()]
-    assert sum(counts) == 1000
-    assert len(counts) >= min(2, spark.sparkContext.defaultParallelism)
-
-
 def test_a_delivery_with_an_old_file_time_is_not_skipped(spark, tmp_path):
     dataset = Dataset(spark, str(tmp_path))
     job = RunningAggregate(spark, str(tmp_path / "job"), arrival_count)

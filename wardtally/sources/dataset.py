@@ -9,22 +9,18 @@ from wardtally import schemas
 from wardtally.sources import storage
 from wardtally.sources.archive import scan_archive
 
-# Spark does not cut a file into splits of fewer bytes than this.
-_SMALLEST_SPLIT = 4 * 2**20
-# This many bytes of compressed messages already take long enough to decode to be worth a task.
-_WORTH_A_TASK = 256 * 2**10
-
 
 @dataclass(frozen=True)
 class Dataset:
     """Reads each table with its declared schema, so no query waits for schema inference.
 
-    A table read as a stream comes in micro-batches of at most ``batch_bytes`` of files.
+    A table read as a stream comes in micro-batches of at most ``batch_bytes`` of files. A job
+    caches each batch, decoded, so raise this only with the cluster's memory.
     """
 
     spark: SparkSession
     folder: str
-    batch_bytes: int = 256 * 2**30
+    batch_bytes: int = 2 * 2**30
 
     def path(self, table: str) -> str:
         """Where a table lies."""
@@ -36,7 +32,7 @@ class Dataset:
 
     def messages(self) -> DataFrame:
         """One row per message of the retained topic."""
-        return self._spread(self._read("arrival_messages", schemas.MESSAGES))
+        return self._read("arrival_messages", schemas.MESSAGES)
 
     def exports(self) -> DataFrame:
         """One row per delivered CSV file."""
@@ -52,20 +48,12 @@ class Dataset:
 
     def message_stream(self) -> DataFrame:
         """The retained topic as a stream, from its earliest message."""
-        return self._spread(self._stream("arrival_messages", schemas.MESSAGES))
+        return self._stream("arrival_messages", schemas.MESSAGES)
 
     def export_stream(self) -> DataFrame:
         """The delivered CSV files as a stream."""
         return self._stream("arrival_files", schemas.EXPORTS)
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Share out a topic so small that it would leave most cores idle. No other is shuffled."""
-        size = storage.file_size(self.spark, self.path("arrival_messages")) or 0
-        cores = self.spark.sparkContext.defaultParallelism
-        if not 2 * _WORTH_A_TASK <= size < cores * _SMALLEST_SPLIT / 2:
-            return messages
-        return messages.repartition(min(cores, size // _WORTH_A_TASK), "message_id")
-
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
 
