@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.rows import TARGETS, archived, frame, records, tuples, utc, write_dataset
-from wardtally.models import forecast, odd_records, site_groups
+from wardtally.models import admission, forecast, odd_records, site_groups, wait
 from wardtally.plans import catalog
 from wardtally.plans.moments import FORECAST_START, TRAINING_END
 from wardtally.schemas import TARGET_DEPARTMENTS
@@ -21,7 +21,7 @@ ESTIMATES = {
     "suggest_missing_referral": ("confidence", 0, 1),
     "forecast_hourly_arrivals": ("forecast", 0, 10_000),
     "cluster_site_profiles": ("distance", 0, 2),
-    "flag_odd_records": ("surprise", 0, 100),
+    "flag_odd_records": ("surprise", 0, 160),
 }
 CASES = [f"{name}-{data}" for name in ESTIMATES for data in ("odd", "empty")]
 
@@ -174,3 +174,35 @@ def test_implausible_records_rank_first(spark):
     ranked = odd_records.rank_odd_records(frame(spark, "arrival_archive", rows))
     flagged = ranked.where("flagged").select("odd_rank", "archive_id", "reason")
     assert tuples(flagged) == [(1, -2, "wait"), (2, -1, "age")]
+
+
+def test_planted_errors_rank_first_and_no_impossible_value_passes(spark, datasets):
+    # Deliberately corrupted records, in departments that are misspelt or never seen.
+    at = utc("2024-01-01")
+    planted = [
+        archived(-1, at, age="999", wait="-500", department="Cardiolgy"),
+        archived(-2, at, age="-4", wait="1e9", department="Made-up ward"),
+        archived(-3, at, age="inf", wait="99999", department="Nuerology"),
+    ]
+    rows = frame(spark, "arrival_archive", read_archive(datasets["medium"]).to_pylist() + planted)
+    ranked = odd_records.rank_odd_records(rows).toArrow().to_pandas()
+    measures = ranked[["age", "wait_time"]]
+    errors = ((measures < 0) | (measures > [120, 1440])).sum(axis=1)
+    assert ranked.flagged[errors > 0].all() and ranked.flagged[errors == 0].mean() < 0.03
+    assert ranked.odd_rank[errors > 0].max() < ranked.odd_rank[errors == 0].min()
+    assert ranked.odd_rank[ranked.archive_id < 0].max() < ranked.odd_rank[errors < 2].min()
+
+
+def test_a_trait_rarer_than_a_thousand_others_moves_the_predictions(spark, tmp_path):
+    at = utc("2024-01-01")
+    rows = [
+        archived(n, at, age=str(n % 7 * 10), flag=str(n % 2 == 0), department=f"Ward {n // 4}")
+        for n in range(4400)
+    ]
+    rare = [archived(-1 - n, at, wait="600", department="Rare") for n in range(3)]
+    history = frame(spark, "arrival_archive", rows + rare)
+    asked = frame(spark, "arrival_archive", [rare[0], archived(0, at, department="Never seen")])
+    for model, least_gain in ((admission, 0.2), (wait, 100)):
+        model.train(history, str(tmp_path / model.__name__))
+        known, unknown = tuples(model.score(asked, str(tmp_path / model.__name__)))
+        assert known[-1] > unknown[-1] + least_gain

@@ -1,7 +1,8 @@
 """The chance that an arriving patient is admitted, for planning beds: a logistic regression."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +15,18 @@ def train(archive: DataFrame, path: str) -> None:
     examples = (
         _described(archive)
         .where(F.col("admitted").isNotNull())
-        .groupBy("traits")
-        .agg(F.avg(F.col("admitted").cast("int")).alias("label"), F.count("*").alias("weight"))
+        .groupBy("traits", F.col("admitted").cast("double").alias("label"))
+        .agg(F.count("*").alias("weight"))
     )
-    even_odds = archive.sparkSession.sql("SELECT 0.5D AS label")
-    fit_and_save(examples, even_odds, GeneralizedLinearRegression(family="binomial"), path)
+    even_odds = archive.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label")
+    fit_and_save(examples, even_odds, LogisticRegression(maxIter=40, tol=1e-5), path)
 
 
 def score(archive: DataFrame, path: str) -> DataFrame:
     """Each row's ``probability`` by the saved model, beside what its flag says."""
     scored = PipelineModel.load(path).transform(_described(archive))
-    return scored.select("archive_id", "admitted", F.col("prediction").alias("probability"))
+    probability = vector_to_array(F.col("probability"))[1]
+    return scored.select("archive_id", "admitted", probability.alias("probability"))
 
 
 def _described(archive: DataFrame) -> DataFrame:

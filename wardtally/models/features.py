@@ -6,7 +6,7 @@ other. The admission flag and the wait are never among them.
 """
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +16,10 @@ from wardtally.functions.text import strip
 from wardtally.functions.times import hour_of_day, weekday
 from wardtally.session import materialize
 
+# Few traits share a coefficient until there are so many that the solver's memory sets the bound.
+_SLOTS_PER_TRAIT = 64
+_MAX_SLOTS = 2**20
+
 
 def traits(*names: str) -> Column:
     """Any of ``triage``, ``mode``, ``age``, ``department``, ``hour`` and ``weekday``."""
@@ -37,19 +41,22 @@ def note_words() -> Column:
 
 
 def fit_and_save(
-    examples: DataFrame, priors: DataFrame, estimator: Estimator, path: str, vocabulary: int = 1000
+    examples: DataFrame, priors: DataFrame, estimator: Estimator, path: str
 ) -> PipelineModel:
     """Fit ``estimator`` to ``traits``, ``label`` and ``weight``, and save it at a new ``path``.
 
     Each ``label`` in ``priors`` is added as one example of its own kind, so that a fit exists
     however little there is to learn from. The penalty equals that of one example too, and so
-    fades as the archive grows. Only the ``vocabulary`` most widespread traits get a coefficient.
+    fades as the archive grows. Every trait, however rare, is hashed to a coefficient.
     """
     priors = priors.withColumns({"traits": F.array(F.lit("=prior")), "weight": F.lit(1)})
     examples = materialize(examples.unionByName(priors).hint("rebalance"))
     total = examples.agg(F.sum("weight")).first()[0]
-    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=vocabulary)
+    each_trait = examples.select(F.explode("traits").alias("trait"))
+    distinct = each_trait.agg(F.approx_count_distinct("trait")).first()[0]
+    slots = min(2 ** (distinct * _SLOTS_PER_TRAIT).bit_length(), _MAX_SLOTS)
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=slots)
     estimator.setParams(weightCol="weight", regParam=1 / total)
-    model = Pipeline(stages=[vectorizer, estimator]).fit(examples)
+    model = Pipeline(stages=[hashing, estimator]).fit(examples)
     model.save(path)
     return model

@@ -2,9 +2,9 @@
 
 The model is a table of counts per department, age band, wait band and status. A value's
 *surprise* is the number of times that one must halve the count of the commonest value in the same
-circumstances to get down to its own count. An ordinary record thus scores near 0, and so does one
-from a department too rare to know anything about. A missing value is no surprise, while an
-impossible one counts as never seen, however often it occurs.
+circumstances to get down to its own count. An ordinary record thus scores near 0. Circumstances too
+rare to know much about are judged by the whole archive, and a rare department is a surprise of its
+own. A missing value is none, while an impossible one outweighs all that are merely rare.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,13 +24,19 @@ _CHECKS = {
     "wait": ("wait_band", ["department", "status"]),
     "status": ("status", ["department", "age_band"]),
 }
+# Circumstances with fewer records are filled up to this many, spread like the whole archive's.
+_ENOUGH_RECORDS = 200
+# A department is a surprise only below this share of the records.
+_RARE_SHARE = 0.01
+# The surprise of a value seen once in a trillion records.
+_IMPOSSIBLE_SURPRISE = 40.0
 
 
 def rank_odd_records(archive: DataFrame, flag_from: float = 7) -> DataFrame:
     """Every row with its total ``surprise`` and its ``odd_rank``, from 1 for the oddest.
 
     Equal surprises share a rank. From ``flag_from`` on a row is ``flagged``, and ``reason`` names
-    the value that contributes most.
+    the value that contributes most. A row with an impossible age or wait is always flagged.
     """
     age, wait = number(F.col("patient_age")), number(F.col("patient_waittime"))
     records = archive.select(
@@ -44,7 +50,7 @@ def rank_odd_records(archive: DataFrame, flag_from: float = 7) -> DataFrame:
         _band(wait, F.floor(F.log2(arrival.plausible_wait() + 1))).alias("wait_band"),
     )
     model = _ranked(_surprises(records.groupBy(*_PROFILE).count()))
-    flagged = F.col("surprise") >= flag_from
+    flagged = F.col("surprise") >= min(flag_from, _IMPOSSIBLE_SURPRISE)
     return lookup(records, model, _PROFILE, matches="count", spread_by="archive_id").select(
         "archive_id",
         "patient_id",
@@ -65,21 +71,33 @@ def _band(value: Column, plausible_band: Column) -> Column:
 
 
 def _surprises(profiles: DataFrame) -> DataFrame:
+    scored = profiles = materialize(profiles)
+    total = profiles.agg(F.sum("count")).first()[0] or 1
     for reason, (value, circumstances) in _CHECKS.items():
+        # A value has at most some twenty bands.
+        overall = profiles.groupBy(value).agg((F.sum("count") / total).alias("share"))
+        here = F.sum("count").over(Window.partitionBy(*circumstances, value))
+        lacking = _ENOUGH_RECORDS - F.sum("count").over(Window.partitionBy(*circumstances))
+        borrowed = F.greatest(lacking, F.lit(0)) * F.col("share")
         is_possible = ~F.col(value).isin(_UNKNOWN, _IMPOSSIBLE)
-        seen = F.sum(F.when(is_possible, F.col("count")).otherwise(0))
-        commonest = F.max("seen").over(Window.partitionBy(*circumstances))
-        halvings = F.log2((commonest + 1) / (F.col("seen") + 1))
-        profiles = profiles.withColumn("seen", seen.over(Window.partitionBy(*circumstances, value)))
-        part = F.when(F.col(value) == _UNKNOWN, 0).otherwise(halvings).alias("part")
-        explained = F.struct(part, F.lit(reason).alias("reason"))
-        profiles = profiles.withColumn(f"by_{reason}", explained)
-    parts = [F.col(f"by_{reason}") for reason in _CHECKS]
-    return profiles.select(
+        halvings = F.log2(F.max("seen").over(Window.partitionBy(*circumstances)) / F.col("seen"))
+        part = F.when(F.col(value) == _IMPOSSIBLE, _IMPOSSIBLE_SURPRISE).otherwise(halvings)
+        scored = (
+            scored.join(F.broadcast(overall), value)
+            .withColumn("seen", F.when(is_possible, here + borrowed))
+            .withColumn(f"by_{reason}", F.zeroifnull(part))
+            .drop("share")
+        )
+    share = F.sum("count").over(Window.partitionBy("department")) / total
+    rarity = F.when(F.col("department") != "Unknown", F.log2(_RARE_SHARE / share))
+    scored = scored.withColumn("by_department", F.greatest(rarity, F.lit(0)))
+    parts = {reason: F.col(f"by_{reason}") for reason in (*_CHECKS, "department")}
+    explained = (F.struct(x.alias("part"), F.lit(why).alias("why")) for why, x in parts.items())
+    return scored.select(
         *_PROFILE,
         "count",
-        sum(part["part"] for part in parts).alias("surprise"),
-        F.greatest(*parts)["reason"].alias("reason"),
+        sum(parts.values()).alias("surprise"),
+        F.greatest(*explained)["why"].alias("reason"),
     )
 
 

@@ -41,7 +41,7 @@ def train(rows: DataFrame, targets: DataFrame, path: str) -> None:
         .drop("referral")
     )
     regression = LogisticRegression(family="multinomial", maxIter=25, tol=1e-4)
-    fit_and_save(examples, classes.select("label"), regression, f"{path}/regression", 20_000)
+    fit_and_save(examples, classes.select("label"), regression, f"{path}/regression")
 
 
 def score(rows: DataFrame, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ those factors are a table beside the model and not coefficients in it.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ def train(archive: DataFrame, path: str) -> None:
         F.avg(F.log1p("wait_time")).alias("label"), F.count("*").alias("weight")
     )
     short_and_long = archive.sparkSession.sql("SELECT explode(array(ln(10D), ln(100D))) AS label")
-    regression = GeneralizedLinearRegression()
+    regression = LinearRegression(solver="l-bfgs", maxIter=40, tol=1e-5)
     model = fit_and_save(examples, short_and_long, regression, f"{path}/regression")
     residual = F.log1p("wait_time") - F.col("prediction")
     sites = (
