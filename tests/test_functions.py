@@ -5,6 +5,7 @@ import io
 import json
 import math
 import random
+import re
 import sys
 from datetime import timedelta
 
@@ -128,3 +129,22 @@ def test_payloads_are_judged_as_the_json_module_judges_them(spark):
     for decode in (decode_fields, decode_messages):
         rejected = rejected_messages(decode(frame(spark, "arrival_messages", sent)))
         assert tuples(rejected.select("payload", "reason")) == expected
+
+
+def test_numbers_keep_the_spelling_that_they_were_sent_in(spark):
+    spellings = ["40.50", "1e2", "-0", "1e999", "12345678.0", "1.10", "-0.0E+00", "7"]
+    template = '{"Patient Age": N ,"Note":"at 1:2.50, \\"x\\":1.0,","Bed":N,"Deep":[N,{"a":N}]}'
+    sent = [message(0, utc("2024-01-01"), re.sub(r"\bN\b", x, template)) for x in spellings]
+    messages = frame(spark, "arrival_messages", sent)
+    assert [row["patient_age"] for row in records(decode_fields(messages))] == spellings
+    for row, number in zip(records(decode_messages(messages)), spellings):
+        assert row["patient_age"] == number
+        others = [field["field_text"] for field in row["extra"]]
+        assert others == ['at 1:2.50, "x":1.0,', number, f'[{number},{{"a":{number}}}]']
+
+
+def test_keeping_numbers_as_sent_lets_no_broken_payload_pass(spark):
+    # Deliberately malformed values, each beside one that has to be kept as sent.
+    broken = ["01.5", "1.", ".5", "+1.5", "1.5.2", "1e", "--1.5", "1.5 2.5", "1.5,2.5:3", "x1.5"]
+    sent = [message(0, utc("2024-01-01"), f'{{"a":1.50,"b":{value}}}') for value in broken]
+    assert decode_messages(frame(spark, "arrival_messages", sent)).where("is_arrival").isEmpty()

@@ -3,6 +3,9 @@
 ``from_json`` stops at the end of the first value and would accept any text after it. So the text
 is parsed as the first item of a list whose second item is an end mark: it is exactly one JSON
 value only if that list comes out whole, with two items and the mark in second place.
+
+It also respells numbers, so that ``40.50`` would read ``40.5``. Those that it could change pass
+through it as marked strings, and get their own spelling back afterwards.
 """
 
 import secrets
@@ -23,6 +26,12 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+# A quick test for a fraction, an exponent or a negative zero. Other numbers are never respelled.
+_MAY_BE_RESPELLED = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+# A valid number in the place of a value; quoting one makes no text more or less valid.
+_NUMBER = r"(?<=[:,\[\s])-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+(?=\s*+[,\]}])"
+_UP_TO_NUMBER = rf'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_NUMBER})[\d-]++)*+)({_NUMBER})'
+_MARKED_NUMBER = rf'"?{_MARK}([^"]*)"?'
 _TYPE_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
@@ -37,8 +46,13 @@ def parse_object(text: Column, shape: DataType) -> Column:
     def if_whole(parsed: Column) -> Column:
         return F.when(_end_item(parsed)[_MARK].isNotNull(), parsed[_MARK][0])
 
-    # As a lambda's argument the text is parsed once, however often the result is looked at.
-    return F.transform(F.array(_parse_framed(text, shape)), if_whole)[0]
+    def parse(source: Column) -> Column:
+        # As a lambda's argument the text is parsed once, however often the result is looked at.
+        return F.transform(F.array(_parse_framed(source, shape)), if_whole)
+
+    marked = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARK}$2"')
+    as_sent = F.transform(parse(marked), lambda fields: _without_marks(fields, shape))
+    return F.when(text.rlike(_MAY_BE_RESPELLED), as_sent[0]).otherwise(parse(text)[0])
 
 
 def is_json(text: Column) -> Column:
@@ -64,6 +78,16 @@ def tagged_type(value: Column) -> Column:
     return json_type.otherwise("number")
 
 
+def _without_marks(fields: Column, shape: DataType) -> Column:
+    def unmarked(value: Column) -> Column:
+        return F.regexp_replace(value, _MARKED_NUMBER, "$1")
+
+    if isinstance(shape, MapType):
+        return F.transform_values(fields, lambda _, value: unmarked(value))
+    values = (unmarked(fields[name]).alias(name) for name in shape.names)
+    return F.when(fields.isNotNull(), F.struct(*values))
+
+
 def _parse_framed(text: Column, shape: DataType) -> Column:
     framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{_END_ITEM}]}}"))
     frame = StructType().add(_MARK, ArrayType(shape)).add("damage", StringType())
