@@ -1,6 +1,7 @@
 """The paths that large data takes: busy keys are cut into slices and nothing is broadcast."""
 
 import random
+import time
 from datetime import timedelta
 
 import pytest
@@ -10,7 +11,7 @@ from tests.comparison import assert_matches_sql
 from tests.rows import archived, frame, tuples, utc
 from wardtally.operators.episodes import patient_episodes
 from wardtally.operators.joins import lookup
-from wardtally.operators.ordered import last_before, number_rows, slice_busy_keys
+from wardtally.operators.ordered import last_before, number_rows, slice_busy_keys, sum_before
 from wardtally.plans import catalog
 from wardtally.session import BROADCAST_BYTES, SLICE_ROWS
 
@@ -87,6 +88,21 @@ def test_a_value_is_carried_over_slices_that_have_none(skewed):
     assert tuples(carried.select("id", "last")) == expected
 
 
+def test_a_key_with_thirty_thousand_cuts_is_planned_quickly(spark):
+    number = F.col("id")
+    rows = spark.range(640_000).withColumn("key", number % 1)
+    assert slice_busy_keys(rows, ["key"], ["id"]).agg(F.max("slice")).first()[0] >= 30_000
+    results = {
+        "last <=> nullif(id - 1, -1)": last_before(rows, ["key"], ["id"], number, "last"),
+        "2 * sum_before = id * (id - 1)": sum_before(rows, ["key"], ["id"], number),
+    }
+    for is_right, result in results.items():
+        started = time.monotonic()
+        result._jdf.queryExecution().executedPlan()
+        assert time.monotonic() - started < 5
+        assert result.agg(F.count_if(F.expr(is_right))).first()[0] == 640_000
+
+
 def test_episodes_of_a_busy_id_equal_a_plain_walk(spark):
     chance, start = random.Random(0), utc("1969-12-31")
     dense, sparse = chance.choices(range(100_000), k=3000), chance.choices(range(900_000), k=200)
