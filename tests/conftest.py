@@ -32,16 +32,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class _Datasets(dict):
+    def __missing__(self, name):
+        pytest.skip(f"the {name} sample needs TEST_DATA_DIR")
+
+
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
-    """Dataset folders by name: two supplied samples, one of odd rows and one without rows."""
-    supplied = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(supplied / "sf0.001"),
-        "medium": str(supplied / "sf0.01"),
-        "odd": write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables()),
-        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
-    }
+    """Dataset folders by name: one of odd rows, one without rows and two supplied samples.
+
+    Without ``TEST_DATA_DIR``, a test that asks for a sample is skipped.
+    """
+    folders = _Datasets(
+        odd=write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        empty=write_dataset(tmp_path_factory.mktemp("empty")),
+    )
+    if "TEST_DATA_DIR" in os.environ:
+        supplied = Path(os.environ["TEST_DATA_DIR"])
+        folders.update(small=str(supplied / "sf0.001"), medium=str(supplied / "sf0.01"))
+    return folders
 
 
 @pytest.fixture(scope="module")

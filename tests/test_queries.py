@@ -1,6 +1,7 @@
 """Every ready-made query against its plain SQL statement, on ordinary, odd and empty tables."""
 
 import re
+from unittest import mock
 
 import pytest
 
@@ -24,16 +25,27 @@ WITHOUT_SQL = {
 CASES = [f"{name}-{data}" for name in queries_with_sql() for data in ("small", "odd", "empty")]
 
 
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan), plan
+
+
 @pytest.fixture(scope="module")
 def outcomes(spark, datasets, run_cases):
     def compare(case):
         name, data = case.split("-")
         result = catalog()[name](spark, datasets[data])
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+        assert_scalable(result)
         assert_matches_sql(result, name, datasets[data])
 
-    return run_cases(compare)
+    def checked(store):
+        return lambda rows: assert_scalable(rows) or store(rows)
+
+    # A job's result is only a read, so the plans of all that it stores on the way are checked too.
+    frame = type(spark.range(0))
+    stores = {"write": property(checked(frame.write.fget)), "checkpoint": checked(frame.checkpoint)}
+    with mock.patch.multiple(frame, **stores):
+        return run_cases(compare)
 
 
 @pytest.mark.parametrize("case", CASES)
