@@ -13,7 +13,7 @@ from wardtally.functions.times import instant
 from wardtally.jobs.loader import load_csv_folder, republish_archive
 from wardtally.operators.exports import chunk_records
 from wardtally.operators.long_exports import split_long_exports
-from wardtally.sources.csv_files import read_long_exports
+from wardtally.sources.csv_files import CsvFolder
 from wardtally.sources.topics import JsonLinesTopic, KafkaTopic, ParquetTopic, topic_at
 from wardtally.streaming.consumer import Archiver
 
@@ -65,13 +65,27 @@ def test_a_file_read_by_many_tasks_gives_the_same_records(spark, tmp_path, piece
         expected |= {(tuple(header), place): cells for place, cells in enumerate(rest, 1)}
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "400")
-    lines = read_long_exports(session, str(tmp_path), longest=0)
+    lines = CsvFolder(session, str(tmp_path), longest=0).read()
     assert lines.select("file_id", "block").distinct().count() >= 60
     found = records(chunk_records(split_long_exports(lines, piece_lines)))
     assert len(found) == len(expected)
     assert {(tuple(row["header"]), row["record_no"]): row["cells"] for row in found} == expected
 
 
+@pytest.mark.parametrize(
+    ("pattern", "left_out"), [("*.csv", ["_b.csv", "c.txt"]), ("*.{csv,txt}", ["_b.csv"])]
+)
+def test_each_file_is_loaded_or_reported(spark, tmp_path, caplog, pattern, left_out):
+    names, drop = {"a.csv", "_b.csv", "c.txt"}, tmp_path / "drop"
+    drop.mkdir()
+    for name in names:
+        (drop / name).write_text(f"File\n{name}\n")
+    topic = JsonLinesTopic(str(tmp_path / "topic"))
+    assert load_csv_folder(spark, str(drop), topic, pattern=pattern) == left_out
+    assert {fields["File"] for fields in lines_in(tmp_path / "topic")} == names - set(left_out)
+    assert caplog.text.count(", ".join(left_out)) == 1
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no CSV input"):
         load_csv_folder(spark, str(tmp_path / "absent"), ParquetTopic(str(tmp_path / "topic")))

@@ -1,15 +1,17 @@
 """The archive's maintenance jobs can be run again, and keep every column of every row."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.failures import FAILURE, failing_commits
-from tests.rows import archived, frame, records, sent, tuples, utc
+from tests.rows import archived, deliver, frame, records, sent, tuples, utc
 from wardtally.jobs import maintenance
-from wardtally.jobs.dashboard import rebuild_counters
+from wardtally.jobs.dashboard import restore_consumer_counters
+from wardtally.jobs.reports import write_window_report
 from wardtally.operators import repairs
 from wardtally.schemas import ARRIVAL_FIELDS
-from wardtally.sources.archive import quarantine_table, scan_archive
+from wardtally.sources.archive import quarantine_table, rows_from_export, scan_archive
 from wardtally.sources.dataset import Dataset
 from wardtally.sources.metrics import scan_metrics
 from wardtally.sources.tables import read_published
@@ -94,6 +96,40 @@ def test_an_interrupted_or_repeated_merge_gives_the_same_table(spark, odd, tmp_p
 def test_counters_rebuilt_from_a_consumers_archive_equal_its_own(spark, odd, tmp_path):
     consumer = Consumer(spark, str(tmp_path / "consumer"))
     counted = tuples(consumer.catch_up(odd.message_stream()))
-    rebuild_counters(consumer.archive.read(), str(tmp_path / "named"), str(tmp_path / "metrics"))
+    restore_consumer_counters(consumer.archive, f"{tmp_path}/named", f"{tmp_path}/metrics")
     rebuilt = tuples(scan_metrics(spark, str(tmp_path / "metrics")))
     assert rebuilt == [pytest.approx(row) for row in counted]
+
+
+def stopped_consumer(spark, folder, failing_table):
+    """A consumer of three arrivals that failed while writing one of its tables, and its stream."""
+    deliver(folder, "arrival_messages", [sent(archived(n, utc("2024-02-01"))) for n in range(3)])
+    consumer, stream = Consumer(spark, str(folder)), Dataset(spark, str(folder)).message_stream()
+    with failing_commits() as doomed, pytest.raises(StreamingQueryException, match=FAILURE):
+        doomed.add(f"{folder}/{failing_table}")
+        consumer.catch_up(stream)
+    return consumer, stream
+
+
+def test_a_failed_first_batch_leaves_nothing_to_report(spark, tmp_path):
+    consumer, _ = stopped_consumer(spark, tmp_path, "archive")
+    assert scan_archive(spark, consumer.archive.path).isEmpty()
+    write_window_report(spark, consumer.archive.path, f"{tmp_path}/reports", utc("2024-02-01"))
+    (written,) = (tmp_path / "reports").rglob("*.txt")
+    assert "no records" in written.read_text()
+
+
+def test_a_batch_in_rebuilt_counters_is_not_counted_again(spark, tmp_path):
+    consumer, stream = stopped_consumer(spark, tmp_path, "metrics")
+    for _ in range(2):
+        restore_consumer_counters(consumer.archive, f"{tmp_path}/named", consumer.metrics.path)
+    deliver(tmp_path, "arrival_messages", [sent(archived(3, utc("2024-02-01")))])
+    consumer.catch_up(stream)
+    assert tuples(consumer.audited_result().select("patients", "archived")) == [(4, 4)]
+
+
+def test_removing_rows_shuffles_them_once(odd):
+    rows = rows_from_export(odd.archive())
+    rest = repairs.without_rows(rows, rows.where("archive_id % 2 = 0"))
+    assert rest._jdf.queryExecution().executedPlan().toString().count("- Exchange") == 1
+    assert tuples(rest) == tuples(rows.where("archive_id % 2 != 0"))

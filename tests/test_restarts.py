@@ -5,18 +5,23 @@ started anew for each. It fails in the middle of the second, while writing the t
 names, and must still end with what SQL gives for all rows at once.
 """
 
+import re
+from unittest import mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tests.comparison import assert_matches_sql
 from tests.failures import FAILURE, failing_commits
 from tests.odd_data import odd_tables
-from tests.rows import deliver
+from tests.rows import archived, deliver, frame, sent
 from wardtally.functions.times import DAY
 from wardtally.plans.moments import CUTOVER, TOPIC_START
 from wardtally.sources.dataset import Dataset
 from wardtally.streaming import alerts, intake, live, patients, resends, totals, windows
 from wardtally.streaming.consumer import Consumer
+from wardtally.streaming.job import StreamJob
 
 TABLES = odd_tables()
 LAST_LOAD = max(export["loaded_at"] for export in TABLES["arrival_files"])
@@ -39,6 +44,7 @@ CASES = [
     "stream_wait_alerts-alerts",
     "files_to_window_report-archive",
     "files_to_dashboard-metrics",
+    "files_to_dashboard-topic",
 ]
 
 
@@ -114,9 +120,34 @@ def test_return_alerts_are_the_same_in_short_batches(spark, datasets, tmp_path):
     assert_matches_sql(job.catch_up(one_file_at_a_time), "stream_return_alerts", datasets["odd"])
 
 
-def test_a_backfill_that_runs_again_changes_nothing(spark, datasets, tmp_path):
-    odd = Dataset(spark, datasets["odd"])
-    for _ in range(2):
-        job = totals.HourlyKpis(spark, str(tmp_path), odd.archive(), CUTOVER)
-        table = job.backfill(odd.messages(), 2 * DAY)
-    assert_matches_sql(table, "upsert_hourly_kpis", odd.folder)
+@pytest.mark.parametrize("name", ["return_alerts", "drop_resends", "hourly_arrivals"])
+def test_a_batch_opens_few_folders_however_many_came_before(spark, datasets, tmp_path, name):
+    in_order = sorted(TABLES["arrival_messages"], key=lambda message: message["received_at"])
+    for start in (0, 100, 300, 200, 500, 600, 400, 700):
+        deliver(tmp_path, "arrival_messages", in_order[start : start + 100])
+    file_by_file = Dataset(spark, str(tmp_path), batch_bytes=1).message_stream()
+    archive, opened, read = Dataset(spark, datasets["odd"]).archive(), [], DataFrameReader.parquet
+
+    def count_and_read(reader, *folders):
+        opened.append(len({re.search(r"commit=[^/]*", folder)[0] for folder in folders}))
+        return read(reader, *folders)
+
+    with mock.patch.object(StreamJob, "compact_after", 2):
+        with mock.patch.object(DataFrameReader, "parquet", count_and_read):
+            found = run_once(f"stream_{name}", spark, f"{tmp_path}/job", file_by_file, archive)
+    # The last read is that of the whole result.
+    assert max(opened[:-1]) <= 4
+    assert_matches_sql(found, f"stream_{name}", datasets["odd"])
+
+
+def test_hourly_kpis_take_two_deliveries_within_one_hour_once(spark, tmp_path):
+    at, archive = CUTOVER + DAY, frame(spark, "arrival_archive", [])
+
+    def patients_counted(**cut):
+        job = totals.HourlyKpis(spark, f"{tmp_path}/job", archive, CUTOVER)
+        return job.catch_up(Dataset(spark, str(tmp_path), **cut).message_stream()).first().patients
+
+    for numbers in ([1, 2], [3, 4]):
+        deliver(tmp_path, "arrival_messages", [sent(archived(n, at)) for n in numbers])
+        assert patients_counted() == numbers[-1]
+    assert patients_counted(batch_bytes=1) == 4

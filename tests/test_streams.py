@@ -7,13 +7,14 @@ from pathlib import Path
 import pytest
 
 from tests.rows import archived, deliver, frame, message, records, sent, tuples, utc
+from wardtally.sources.csv_files import CsvFolder
 from wardtally.sources.metrics import scan_metrics
 from wardtally.sources.tables import read_published
 from wardtally.sources.topics import ParquetTopic
 from wardtally.streaming.alerts import WaitAlerts
 from wardtally.streaming.consumer import Consumer
 from wardtally.streaming.intake import watch_drop_folder
-from wardtally.streaming.live import ConnectorStore, LiveService, cache_table
+from wardtally.streaming.live import ConnectorStore, LiveService, cache_table, document_table
 from wardtally.streaming.patients import PatientUpsert, ReturnAlerts
 from wardtally.streaming.resends import ResendFilter
 from wardtally.streaming.windows import SendTimeHours
@@ -59,7 +60,7 @@ def test_live_service_stamps_documents_by_the_wall_clock(spark, feed, folder):
     arrival = archived(1, NOON, extra=[("Site", "S1"), ("stored_at", "long ago")])
     feed(LiveService(spark, folder, documents, cache), sent(arrival))
     (document,) = records(spark.read.parquet(f"{folder}/documents"))
-    assert (document["_id"], document["extra"]) == (1, [("Site", "S1")])
+    assert (document["_id"], document["extra"]) == ("0:1", [("Site", "S1")])
     assert started <= document["stored_at"] <= datetime.now(timezone.utc)
     assert dict(tuples(cache.read()))["department_counts:None"] == 1
 
@@ -95,6 +96,23 @@ def test_a_late_discharge_raises_an_alert_for_an_earlier_message(spark, feed, fo
     assert feed(job, sent(archived(2, NOON, flag="False"))) == [(1, "p", after(hours=72), NOON)]
 
 
+def test_messages_whose_ids_collide_all_survive(spark, tmp_path):
+    payloads = ["no JSON", "none either", *(sent(archived(0, NOON, x))["payload"] for x in "pq")]
+    alike = [message(7, NOON, payload, partition) for partition, payload in enumerate(payloads)]
+    stream = ParquetTopic(deliver(tmp_path, "arrival_messages", alike)).stream(spark)
+    documents = document_table(spark, f"{tmp_path}/documents")
+    live = LiveService(spark, f"{tmp_path}/live", documents, cache_table(spark, f"{tmp_path}/cache"))
+    discharges = [archived(0, after(hours=-5), patient, flag="False") for patient in "pq"]
+    returns = ReturnAlerts(spark, f"{tmp_path}/returns", frame(spark, "arrival_archive", discharges))
+    jobs = live, returns, ResendFilter(spark, f"{tmp_path}/resends")
+    for later in ([], [message(8, NOON, payloads[2])]):
+        deliver(tmp_path, "arrival_messages", later)
+        for job in jobs:
+            job.catch_up(stream)
+    tables = live.quarantine.read(), documents.read(), jobs[1].result(), jobs[2].result()
+    assert [table.count() for table in tables] == [2, 3, 3, 2]
+
+
 def test_unpunctual_arrivals_are_set_aside_with_the_reason(spark, feed, folder):
     clocks = ["11:00:00", "10:59:59", "12:00:01", "noon"]
     payloads = [json.dumps({"Patient Admin Date": f"2024-02-01 {clock}"}) for clock in clocks]
@@ -104,21 +122,21 @@ def test_unpunctual_arrivals_are_set_aside_with_the_reason(spark, feed, folder):
     assert reasons == [(1, "late"), (2, "ahead"), (3, "undated")]
 
 
-def test_a_watched_folder_is_counted_as_files_appear(spark, tmp_path, folder):
+@pytest.mark.parametrize("longest", [10_000, 5])
+def test_a_watched_folder_is_counted_as_files_appear(spark, tmp_path, folder, longest):
     drop = tmp_path / "drop"
     drop.mkdir()
-    queries = watch_drop_folder(spark, str(drop), folder, timedelta(milliseconds=200))
+    files = CsvFolder(spark, str(drop), longest=longest)
+    query = watch_drop_folder(files, folder, timedelta(milliseconds=200))
     try:
         for count in (1, 2):
             upload = tmp_path / "upload"
             upload.write_text("Department Referral\nCardiology\n")
             upload.rename(drop / f"{count}.csv")
-            for query in queries:
-                query.processAllAvailable()
+            query.processAllAvailable()
             counters = scan_metrics(spark, f"{folder}/metrics").select("department", "patients")
             assert tuples(counters) == [("Cardiology", count)]
             panels = tuples(read_published(spark, f"{folder}/panels"))
             assert ("departments", 2, "Cardiology", count, None) in panels
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

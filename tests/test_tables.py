@@ -109,6 +109,16 @@ def test_compacting_a_day_rewrites_no_other(spark, table, rows):
     assert sum(Path(path).is_dir() for path in expired_paths(spark, daily.path)) == 3
 
 
+def test_compacting_recent_days_keeps_an_older_row_withdrawn(table, rows):
+    keyed = table(keys=("name",), day="day")
+    keyed.upsert(rows(("a", 1, MONDAY), ("b", 1, MONDAY)))
+    keyed.upsert(rows(("a", 0, TUESDAY), ("b", 2, TUESDAY)), keep=F.col("amount") > 0)
+    keyed.upsert(rows(("b", 3, TUESDAY)))
+    keyed.compact_days(TUESDAY)
+    assert tuples(keyed.read()) == [("b", 3, TUESDAY)]
+    assert len(keyed.read(TUESDAY).inputFiles()) == 1
+
+
 def test_rows_of_another_schema_are_refused(table, rows):
     with pytest.raises(ValueError, match="amount should be bigint but is missing"):
         table().append(rows(("a", 1, MONDAY)).drop("amount"))

@@ -13,6 +13,7 @@ from wardtally.functions.times import HOUR, MINUTE, in_utc
 from wardtally.plans import catalog
 from wardtally.schemas import TARGET_DEPARTMENTS
 from wardtally.session import build_session
+from wardtally.sources.csv_files import CSV_NAMES
 from wardtally.sources.topics import topic_at
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -51,6 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
         for location in locations:
             read = topic_at if location == "topic" else str
             command.add_argument(location, type=read, help=_LOCATIONS[location])
+        if "csv_folder" in locations:
+            command.add_argument("--pattern", default=CSV_NAMES, help="of names (default: *.csv)")
         return command
 
     _add_intake(add)

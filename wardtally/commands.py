@@ -13,7 +13,7 @@ from wardtally.jobs import dashboard as dashboard_jobs
 from wardtally.jobs import loader, maintenance, reports
 from wardtally.plans import catalog
 from wardtally.sources.archive import archive_table, scan_archive
-from wardtally.sources.csv_files import watch_exports
+from wardtally.sources.csv_files import CsvFolder
 from wardtally.sources.metrics import scan_metrics
 from wardtally.sources.tables import expired_paths, published_folder
 from wardtally.sources.topics import Topic
@@ -44,9 +44,11 @@ STREAM_JOBS = {
 }
 
 
-def load(spark: SparkSession, csv_folder: str, topic: Topic, at: datetime | None) -> None:
+def load(
+    spark: SparkSession, csv_folder: str, pattern: str, topic: Topic, at: datetime | None
+) -> None:
     """Publish one cleaned JSON message for each record of each CSV file."""
-    loader.load_csv_folder(spark, csv_folder, topic, instant(at) if at else None)
+    loader.load_csv_folder(spark, csv_folder, topic, instant(at) if at else None, pattern=pattern)
 
 
 def consume(
@@ -100,13 +102,14 @@ def stream(
 def files_to_report(
     spark: SparkSession,
     csv_folder: str,
+    pattern: str,
     folder: str,
     as_of: datetime,
     length: timedelta,
     targets: Sequence[str],
 ) -> None:
     """Load and archive the new CSV files, then report on the trailing window."""
-    exports = watch_exports(spark, csv_folder)
+    exports = CsvFolder(spark, csv_folder, pattern=pattern).watch()
     figures = intake.exports_to_report(exports, folder, as_of, length, targets)
     print(reports.report_text(figures, as_of - length, targets), end="")
 
@@ -114,6 +117,7 @@ def files_to_report(
 def files_to_dashboard(
     spark: SparkSession,
     csv_folder: str,
+    pattern: str,
     folder: str,
     targets: Sequence[str],
     every: timedelta | None,
@@ -122,11 +126,11 @@ def files_to_dashboard(
 
     With --every, go on as files appear and keep the dashboard in FOLDER/panels current.
     """
+    files = CsvFolder(spark, csv_folder, pattern=pattern)
     if every:
-        intake.watch_drop_folder(spark, csv_folder, folder, every, targets=targets)
-        spark.streams.awaitAnyTermination()
+        intake.watch_drop_folder(files, folder, every, targets).awaitTermination()
     else:
-        _preview(intake.exports_to_dashboard(watch_exports(spark, csv_folder), folder, targets))
+        _preview(intake.exports_to_dashboard(files.watch(), folder, targets))
 
 
 def report(
@@ -219,7 +223,11 @@ def merge_topic(spark: SparkSession, messages: str, table: str, quarantine: str)
 
 def rebuild_counters(spark: SparkSession, archive: str, output: str, metrics: str | None) -> None:
     """Restore lost counters from the archive."""
-    _preview(dashboard_jobs.rebuild_counters(scan_archive(spark, archive), output, metrics))
+    if metrics:
+        table = archive_table(spark, archive)
+        _preview(dashboard_jobs.restore_consumer_counters(table, output, metrics))
+    else:
+        _preview(dashboard_jobs.rebuild_counters(scan_archive(spark, archive), output))
 
 
 def republish(spark: SparkSession, archive: str, topic: Topic) -> None:

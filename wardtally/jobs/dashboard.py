@@ -9,7 +9,7 @@ from wardtally.operators.running import named_counters, running_metrics
 from wardtally.schemas import TARGET_DEPARTMENTS
 from wardtally.session import materialize
 from wardtally.sources.metrics import metrics_table
-from wardtally.sources.tables import publish
+from wardtally.sources.tables import BATCH_LABEL, StoredTable, publish
 
 
 def refresh_dashboards(
@@ -27,12 +27,21 @@ def refresh_consumer_dashboard(
     return publish(dashboard_panels(totals_of_metrics(metrics, targets), targets), path)
 
 
-def rebuild_counters(archive: DataFrame, path: str, metrics_path: str | None = None) -> DataFrame:
-    """Count the whole archive anew and publish it at ``path`` under the dashboard's counter names.
+def rebuild_counters(archive: DataFrame, path: str) -> DataFrame:
+    """Count the whole archive anew and publish it at ``path`` under the dashboard's names."""
+    return publish(named_counters(materialize(running_metrics(archive))), path)
 
-    With ``metrics_path``, a stopped consumer's metrics are replaced too, and it goes on from them.
+
+def restore_consumer_counters(archive: StoredTable, path: str, metrics_path: str) -> DataFrame:
+    """Like ``rebuild_counters``, and replace a stopped consumer's metrics for it to go on from.
+
+    The consumer may have archived its last batch without counting it. The new metrics hold that
+    batch, so they take its label and the consumer does not count it again.
     """
-    metrics = materialize(running_metrics(archive))
-    if metrics_path:
-        metrics_table(archive.sparkSession, metrics_path).replace(metrics)
-    return publish(named_counters(metrics), path)
+    if not archive.exists():
+        raise ValueError(f"a consumer's counters need its archive table, and not {archive.path}")
+    metrics = metrics_table(archive.spark, metrics_path)
+    batches = [label for label in archive.labels() if label.startswith(BATCH_LABEL)]
+    uncounted = batches[-1] if batches and batches[-1] not in metrics.labels() else None
+    metrics.replace(running_metrics(archive.read()), uncounted)
+    return publish(named_counters(metrics.read()), path)

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions import arrival
-from wardtally.operators.exports import chunks_to_messages, split_exports
-from wardtally.operators.long_exports import split_long_exports
+from wardtally.operators.long_exports import exports_to_messages
 from wardtally.operators.messages import archived_fields, encode_messages
-from wardtally.sources.csv_files import LONG_FILE_BYTES, read_exports, read_long_exports
+from wardtally.sources.csv_files import CSV_NAMES, LONG_FILE_BYTES, CsvFolder
 from wardtally.sources.topics import Topic, publish_messages
 
 
@@ -17,22 +16,21 @@ def load_csv_folder(
     topic: Topic,
     clock: Column | None = None,
     longest: int = LONG_FILE_BYTES,
-) -> None:
-    """Publish one JSON message for each record of each UTF-8 CSV file in ``folder``.
+    pattern: str = CSV_NAMES,
+) -> list[str]:
+    """Publish one JSON message for each record of each file of a ``CsvFolder``.
 
-    ``clock`` gives the load time and defaults to the wall clock. A file of more than ``longest``
-    bytes is read by many tasks. A missing folder raises ``FileNotFoundError``.
+    Returns the names in the folder that were left out, which are also logged.
     """
-    chunks = split_exports(read_exports(spark, folder, clock, longest))
-    lines = read_long_exports(spark, folder, clock, longest)
-    if not lines.isEmpty():
-        chunks = chunks.drop("file_name").unionByName(split_long_exports(lines))
-    publish_messages(chunks_to_messages(chunks), topic)
+    files = CsvFolder(spark, folder, clock, longest, pattern)
+    left_out = files.left_out()
+    publish_exports(files.read(), topic)
+    return left_out
 
 
 def publish_exports(exports: DataFrame, topic: Topic) -> None:
     """Publish one JSON message for each record of each export in a table of them."""
-    publish_messages(chunks_to_messages(split_exports(exports)), topic)
+    publish_messages(exports_to_messages(exports), topic)
 
 
 def republish_archive(archive: DataFrame, topic: Topic) -> DataFrame:

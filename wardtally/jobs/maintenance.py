@@ -51,7 +51,7 @@ def remove_replays(archive: DataFrame, path: str, removed_path: str) -> DataFram
     rows = rows_from_export(archive)
     removed = publish(repairs.replayed_rows(rows), removed_path)
     table = archive_table(archive.sparkSession, path)
-    table.replace(rows.join(removed, repairs.ROW_KEY, "left_anti"))
+    dataclasses.replace(table, rebalances=False).replace(repairs.without_rows(rows, removed))
     return repairs.copies_per_row(table.read(), removed)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardtally.functions import csv_text
 from wardtally.functions.numbers import floor_divide
+from wardtally.operators.exports import chunks_to_messages, split_exports
 from wardtally.operators.joins import lookup
 from wardtally.operators.ordered import last_before, sum_before
 from wardtally.session import materialize, write_out
@@ -20,14 +21,27 @@ PIECE_LINES = 5000
 _FILE, _PIECE = ["file_id"], ["piece"]
 
 
+def exports_to_messages(exports: DataFrame) -> DataFrame:
+    """One message per record of a table of exports, or of what a ``CsvFolder`` has read."""
+    if "block" not in exports.columns:
+        return chunks_to_messages(split_exports(exports))
+    chunks = split_exports(exports.where("block IS NULL").drop("block", "file_name"))
+    lines = exports.where("block IS NOT NULL")
+    if not lines.isEmpty():
+        chunks = chunks.unionByName(split_long_exports(lines))
+    return chunks_to_messages(chunks)
+
+
 def split_long_exports(lines: DataFrame, piece_lines: int = PIECE_LINES) -> DataFrame:
     """Chunks like those of ``split_exports``, from each file's lines.
 
-    Lines have ``file_id``, ``loaded_at`` and ``text``, and are ordered by ``block`` and ``line``.
+    A row's ``file_text`` is one line. Those of each ``block`` must still be in the order read.
     """
     piece = F.struct("block", floor_divide(F.col("line"), piece_lines).alias("part"))
     pieces = write_out(
-        lines.withColumn("text", F.concat("text", F.lit("\n")))
+        # A task that is run again reads the same lines in the same order, and numbers them alike.
+        lines.withColumn("line", F.monotonically_increasing_id())
+        .withColumn("text", F.concat("file_text", F.lit("\n")))
         .groupBy("file_id", "loaded_at", piece.alias("piece"))
         .agg(_joined_by("line").alias("text"))
     )

@@ -64,7 +64,7 @@ def recent_discharges(
     return (
         look_back(timed, "patient_id", micros(after) + 1, discharge, "discharged_at")
         .where(received - F.unix_micros("discharged_at") <= micros(within))
-        .select("message_id", "patient_id", "received_at", "discharged_at")
+        .select(*visits.drop("discharged", "asks").columns, "discharged_at")
     )
 
 

@@ -1,18 +1,20 @@
 """Repairs of the archive: padded field names, replayed records and records that never came in."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardtally.functions import arrival
 from wardtally.functions.entries import are_plain, field_list, last_named, last_of_each
 from wardtally.functions.text import fingerprint, may_be_padded, strip
-from wardtally.operators.joins import lookup
+from wardtally.operators.joins import broadcast_if_small, lookup
 from wardtally.schemas import ARRIVAL_COLUMNS, ARRIVAL_FIELDS
 from wardtally.session import materialize
 
 # Exports and topics number their rows independently, so an id alone does not name a row.
 ROW_KEY = ["archive_id", "origin"]
 
+_FILE_ROWS = 500_000
+
 
 def repair_field_names(archive: DataFrame) -> DataFrame:
     """Strip the names in ``extra`` and move the arrival fields among them to their columns.
@@ -70,6 +72,28 @@ def replayed_rows(archive: DataFrame) -> DataFrame:
     )
 
 
+def without_rows(archive: DataFrame, removed: DataFrame) -> DataFrame:
+    """The archive without the ``removed`` rows, in partitions that each make a file of one day.
+
+    The removals travel with the rows into that layout, so whole rows are shuffled only once.
+    """
+    files = F.ceil(F.count("*") / _FILE_ROWS).alias("files")
+    days = archive.groupBy("stored_date").agg(files)
+    removals = removed.select(
+        *ROW_KEY, arrival.stored_date().alias("stored_date"), F.lit(True).alias("removes")
+    )
+    is_removed = F.max("removes").over(Window.partitionBy("stored_date", "file", *ROW_KEY))
+    return (
+        archive.unionByName(removals, allowMissingColumns=True)
+        .join(broadcast_if_small(materialize(days)), "stored_date")
+        .withColumn("file", F.pmod(F.xxhash64(*ROW_KEY), F.col("files")))
+        .repartition("stored_date", "file")
+        .withColumn("removes", is_removed)
+        .where(F.col("removes").isNull())
+        .select(*archive.columns)
+    )
+
+
 def copies_per_row(kept: DataFrame, replayed: DataFrame) -> DataFrame:
     """Each kept row with the size of its group of copies and the time of the last of them."""
     groups = (

@@ -4,7 +4,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardtally.functions.times import WEEK
 from wardtally.plans.moments import CUTOVER, TOPIC_START
 from wardtally.session import work_folder
 from wardtally.sources.dataset import Dataset
@@ -27,10 +26,10 @@ def stream_running_totals(
 def upsert_hourly_kpis(
     spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER
 ) -> DataFrame:
-    """A table of hourly KPIs per department, built from the archive and merged with each week."""
+    """A table of hourly KPIs per department, built from the archive and merged with each batch."""
     dataset = Dataset(spark, data_dir)
     job = HourlyKpis(spark, work_folder(spark, "kpis"), dataset.archive(), cutover)
-    return job.backfill(dataset.messages(), WEEK)
+    return job.catch_up(dataset.message_stream())
 
 
 def stream_sliding_report(spark: SparkSession, data_dir: str) -> DataFrame:

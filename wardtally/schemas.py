@@ -28,6 +28,8 @@ MESSAGES = """
     message_id bigint, log_partition bigint, log_offset bigint, received_at timestamp,
     payload string
 """
+# What tells messages apart for certain. An id may be a hash of these, and so can collide.
+POSITION = ("log_partition", "log_offset")
 EXPORTS = "file_id bigint, file_name string, loaded_at timestamp, file_text string"
 READINGS = """
     reading_id bigint, store_id bigint, read_at timestamp, total_patients string,

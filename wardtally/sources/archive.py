@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from wardtally import schemas
 from wardtally.functions import arrival
-from wardtally.sources import storage
-from wardtally.sources.tables import StoredTable
+from wardtally.sources.tables import StoredTable, is_table
 
 
 def archive_table(spark: SparkSession, path: str) -> StoredTable:
@@ -27,7 +26,7 @@ def quarantine_table(spark: SparkSession, path: str) -> StoredTable:
         message_id bigint, log_partition bigint, log_offset bigint, received_at timestamp,
         reason string, payload string
     """
-    return StoredTable(spark, path, schema, keys=("message_id",))
+    return StoredTable(spark, path, schema, keys=schemas.POSITION)
 
 
 def scan_archive(spark: SparkSession, path: str, first_day: date = date.min) -> DataFrame:
@@ -35,9 +34,8 @@ def scan_archive(spark: SparkSession, path: str, first_day: date = date.min) ->
 
     ``first_day`` spares listing an archive table's earlier days; an export is read whole.
     """
-    table = archive_table(spark, path)
-    if storage.file_size(spark, path) is None and table.exists():
-        return table.read(first_day)
+    if is_table(spark, path):
+        return archive_table(spark, path).read(first_day)
     return spark.read.schema(schemas.ARCHIVE).parquet(path)
 
 

@@ -1,71 +1,84 @@
 """CSV exports in a folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+import re
+from collections.abc import Callable
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wardtally.sources import storage
 
+CSV_NAMES = "*.[cC][sS][vV]"
 LONG_FILE_BYTES = 64 * 2**20
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_CSV_NAMES = "*.[cC][sS][vV]"
+_LOG = logging.getLogger(__name__)
 
 
-def read_exports(
-    spark: SparkSession, folder: str, clock: Column | None = None, longest: int = LONG_FILE_BYTES
-) -> DataFrame:
-    """One row per UTF-8 CSV file of at most ``longest`` bytes in ``folder``.
+@dataclass(frozen=True)
+class CsvFolder:
+    """The UTF-8 files at ``path`` whose names match the glob ``pattern``, of any size.
 
-    ``clock`` gives ``loaded_at`` and defaults to the wall clock.
+    They read as rows of ``file_id``, ``file_name``, ``loaded_at``, ``file_text`` and ``block``. A
+    file of at most ``longest`` bytes is one row, without a block. A longer one is read by many
+    tasks, with one row per line. ``clock`` gives ``loaded_at`` and defaults to the wall clock.
+    A missing folder raises ``FileNotFoundError``.
     """
-    _require(spark, folder)
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=_CSV_NAMES)
-    return _as_exports(files.where(F.col("length") <= longest), clock)
-
-
-def read_long_exports(
-    spark: SparkSession, folder: str, clock: Column | None = None, longest: int = LONG_FILE_BYTES
-) -> DataFrame:
-    """One row per line of the files that ``read_exports`` leaves out, read by many tasks."""
-    _require(spark, folder)
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=_CSV_NAMES)
-    return lines.where(F.col("_metadata.file_size") > longest).select(
-        *_delivery(clock),
-        F.col("_metadata.file_block_start").alias("block"),
-        # A task that is run again reads the same lines in the same order, and numbers them alike.
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-    )
-
-
-def watch_exports(
-    spark: SparkSession, folder: str, clock: Column | None = None, files_per_batch: int = 10_000
-) -> DataFrame:
-    """``read_exports`` as a stream that picks up each file of up to 2 GB once, when it appears."""
-    _require(spark, folder)
-    files = spark.readStream.load(
-        folder,
-        "binaryFile",
-        _BINARY_FILE,
-        pathGlobFilter=_CSV_NAMES,
-        maxFilesPerTrigger=files_per_batch,
-        **storage.ANY_FILE_AGE,
-    )
-    return _as_exports(files, clock)
-
-
-def _require(spark: SparkSession, path: str) -> None:
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(f"there is no CSV input at {path}")
-
-
-def _as_exports(files: DataFrame, clock: Column | None) -> DataFrame:
-    return files.select(*_delivery(clock), F.col("content").cast("string").alias("file_text"))
-
 
-def _delivery(clock: Column | None) -> list[Column]:
-    return [
-        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
-        F.col("_metadata.file_name"),
-        (F.current_timestamp() if clock is None else clock).alias("loaded_at"),
-    ]
+    spark: SparkSession
+    path: str
+    clock: Column | None = None
+    longest: int = LONG_FILE_BYTES
+    pattern: str = CSV_NAMES
+    _reported: set[str] = field(default_factory=set, init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        if not storage.exists(self.spark, self.path):
+            raise FileNotFoundError(f"there is no CSV input at {self.path}")
+
+    def read(self) -> DataFrame:
+        """The files that are there now."""
+        return self._exports(lambda: self.spark.read)
+
+    def watch(self) -> DataFrame:
+        """A stream that picks up each file once, when it appears."""
+        options = {"maxBytesPerTrigger": str(2 * 2**30), **storage.ANY_FILE_AGE}
+        return self._exports(lambda: self.spark.readStream.options(**options))
+
+    def left_out(self) -> list[str]:
+        """The names in the folder that are not read. Each is logged as a warning, once.
+
+        Besides those that do not match, Spark hides files that it takes to be still on their way.
+        """
+        matches = re.compile(storage.glob_as_regex(self.spark, self.pattern), re.DOTALL).fullmatch
+        names = [
+            name
+            for name in storage.list_names(self.spark, self.path)
+            if not matches(name) or name.startswith(("_", ".")) or name.endswith("._COPYING_")
+        ]
+        if news := sorted(set(names) - self._reported):
+            _LOG.warning("not loaded from %s: %s", self.path, ", ".join(news))
+            self._reported.update(news)
+        return names
+
+    def _exports(self, reader: Callable[[], DataFrameReader | DataStreamReader]) -> DataFrame:
+        self.left_out()
+        files = reader().load(self.path, "binaryFile", _BINARY_FILE, pathGlobFilter=self.pattern)
+        lines = reader().text(self.path, lineSep="\n", pathGlobFilter=self.pattern)
+        delivery = [
+            F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
+            F.col("_metadata.file_name"),
+            (F.current_timestamp() if self.clock is None else self.clock).alias("loaded_at"),
+        ]
+        short = files.where(F.col("length") <= self.longest).select(
+            *delivery, F.col("content").cast("string").alias("file_text")
+        )
+        long = lines.where(F.col("_metadata.file_size") > self.longest).select(
+            *delivery,
+            F.col("value").alias("file_text"),
+            F.col("_metadata.file_block_start").alias("block"),
+        )
+        return short.unionByName(long, allowMissingColumns=True)

@@ -12,12 +12,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size in bytes of the file at ``path``; ``None`` if that is a folder or nothing."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     file_system, location = _resolve(spark, folder)
@@ -32,6 +26,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name[:-1] for name in listing.split(f"{paths[0].getParent()}/")[1:])
 
 
+def glob_as_regex(spark: SparkSession, pattern: str) -> str:
+    """The regular expression for the names that Spark matches with a glob pattern."""
+    return _java(spark, "org.apache.hadoop.fs.GlobPattern")(pattern).compiled().pattern()
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a new UTF-8 file. An existing one is an error and stays as it is."""
     file_system, location = _resolve(spark, path)

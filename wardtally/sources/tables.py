@@ -10,6 +10,7 @@ import re
 import uuid
 from dataclasses import dataclass
 from datetime import date
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -56,8 +57,8 @@ class StoredTable:
     """A table at ``path`` with a declared schema.
 
     With ``keys``, the newest row of each key is the one that readers see. ``day`` names a date
-    column to partition by. A small table that changes often can set ``compact_after`` to be
-    rewritten as one folder whenever it has grown to that many.
+    column to partition by. A table that changes often can set ``compact_after``: after that many
+    writes it is rewritten as one folder, or with ``day``, its days from the first that they touched.
 
     Writes take a ``label`` that names their content, such as a stream's batch. A write whose
     label the table already holds does nothing.
@@ -69,11 +70,22 @@ class StoredTable:
     keys: tuple[str, ...] = ()
     day: str | None = None
     compact_after: int | None = None
+    # Gathers small days into one file and splits a huge day over many, at the cost of a shuffle.
+    rebalances: bool = True
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self._commits())
 
+    def labels(self) -> list[str]:
+        """The labels of all finished writes, oldest first."""
+        return [commit.label for commit in self._commits()]
+
+    def written(self, label: str) -> DataFrame:
+        """The rows of the one write with this label, whatever has been written since."""
+        commits = [commit for commit in self._commits() if commit.label == label]
+        return self._read(commits, self._folders(commits, date.min, date.max), None)
+
     def read(
         self, first_day: date = date.min, last_day: date = date.max, where: Column | None = None
     ) -> DataFrame:
@@ -88,14 +100,14 @@ class StoredTable:
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows."""
         self._write(rows, _ADDS_ROWS, label)
+        if self.compact_after:
+            self._compact_if_due()
 
     def upsert(self, rows: DataFrame, label: str | None = None, keep: Column | None = None) -> None:
         """Set the row of each key in ``rows``, or withdraw the key where ``keep`` is false."""
         if keep is not None:
             rows = rows.withColumn("withdrawn", ~keep)
-        self._write(rows, _ADDS_ROWS, label)
-        if self.compact_after and len(_in_effect(self._commits())) >= self.compact_after:
-            self.compact()
+        self.append(rows, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -109,18 +121,32 @@ class StoredTable:
         """Rewrite the table as one folder, so that readers open fewer files."""
         self._compact(date.min, date.max, _REPLACES_ALL)
 
-    def compact_days(self, first_day: date, last_day: date) -> None:
-        """Like ``compact``, for only some days of a table without keys."""
-        if self.keys or not self.day:
-            raise ValueError("only a table with days and without keys is compacted by day")
+    def compact_days(self, first_day: date, last_day: date = date.max) -> None:
+        """Like ``compact``, for only some days.
+
+        A key's newer rows may lie in later days, so a table with keys takes no ``last_day``.
+        """
+        if not self.day or (self.keys and last_day != date.max):
+            raise ValueError("compacting by day needs days, and with keys all from the first on")
         self._compact(first_day, last_day, _COMPACTS_DAYS)
 
+    def _compact_if_due(self) -> None:
+        recent = list(takewhile(lambda x: x.effect == _ADDS_ROWS, reversed(self._commits())))
+        if len(recent) < self.compact_after:
+            return
+        if not self.day:
+            self.compact()
+        elif days := set().union(*(commit.span for commit in recent)):
+            self.compact_days(min(days))
+
     def _compact(self, first_day: date, last_day: date, effect: str) -> None:
         commits = _in_effect(self._commits())
         folders = self._folders(commits, first_day, last_day)
         if len(folders) > 1:
+            # A withdrawal must go on hiding the key's rows in the days that are left alone.
+            read = self._read if effect == _REPLACES_ALL else self._newest
             # It takes the number of the last write it covers, so later writes stay in effect.
-            self._commit(self._read(commits, folders, None), commits[-1].number, effect, None)
+            self._commit(read(commits, folders, None), commits[-1].number, effect, None)
 
     def _write(self, rows: DataFrame, effect: str, label: str | None) -> None:
         if label is not None and not re.fullmatch(r"[\w-]+", label, re.ASCII):
@@ -134,11 +160,9 @@ class StoredTable:
         if self.keys and "withdrawn" not in rows.columns:
             rows = rows.withColumn("withdrawn", F.lit(False))
         rows = require_schema(rows, self._file_schema)
-        if self.day:
-            # Rebalancing gathers small days into one file and splits a huge day over many.
-            rows.hint("rebalance", self.day).write.parquet(self._folder(name), partitionBy=self.day)
-        else:
-            rows.write.parquet(self._folder(name))
+        if self.day and self.rebalances:
+            rows = rows.hint("rebalance", self.day)
+        rows.write.parquet(self._folder(name), partitionBy=self.day)
         days = sorted(map(str, self._days(name))) or [_NO_DAY]
         commit = _Commit(name, effect, days[0], days[-1], label or name)
         storage.create_file(self.spark, f"{self.path}/{commit.marker}")
@@ -146,6 +170,12 @@ class StoredTable:
     def _read(self, commits: list[_Commit], folders: list[str], where: Column | None) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
+        rows = self._newest(commits, folders, where)
+        return require_schema(rows.where(~F.col("withdrawn")) if self.keys else rows, self.schema)
+
+    def _newest(
+        self, commits: list[_Commit], folders: list[str], where: Column | None
+    ) -> DataFrame:
         reader = self.spark.read.schema(f"{self._file_schema}, commit string")
         rows = reader.option("basePath", self.path).parquet(*folders)
         if where is not None:
@@ -153,9 +183,7 @@ class StoredTable:
         if self.keys and len(commits) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
             rows = rows.withColumn("commit", F.row_number().over(newest_first)).where("commit = 1")
-        if self.keys:
-            rows = rows.where(~F.col("withdrawn"))
-        return require_schema(rows, self.schema)
+        return rows
 
     def _folders(self, commits: list[_Commit], first_day: date, last_day: date) -> list[str]:
         if not self.day:
@@ -188,6 +216,12 @@ class StoredTable:
         return _finished(self.spark, self.path)
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been begun at ``path``, even if no write to it has finished."""
+    names = storage.list_names(spark, path)
+    return any(name == "_commits" or name.startswith("commit=") for name in names)
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole table at ``path`` and return them as read back from it."""
     schema = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)

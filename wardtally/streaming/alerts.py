@@ -49,7 +49,6 @@ class SurgeAlerts(StreamJob):
             "alerts",
             "hour_start timestamp, arrivals bigint, baseline double, ratio double",
             keys=("hour_start",),
-            compact_after=32,
         )
 
     def plan(self, messages: DataFrame) -> DataFrame:
@@ -89,7 +88,6 @@ class WaitAlerts(StreamJob):
             "alerts",
             "site string, hour_start timestamp, waits bigint, avg_wait double, max_wait double",
             keys=("site", "hour_start"),
-            compact_after=32,
         )
 
     def plan(self, messages: DataFrame) -> DataFrame:

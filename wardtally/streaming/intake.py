@@ -1,34 +1,43 @@
 """From end to end: CSV exports become messages, then archive rows, then a report or a dashboard.
 
-The loader and the consumer are two checkpointed streams with a topic folder between them, so a
-rerun after a stop at any stage handles no file twice and skips none.
+Each batch of files is published as messages and consumed under one label, so a rerun after a stop
+at any stage handles no file twice and skips none.
 """
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardtally.functions.times import HOUR
 from wardtally.jobs.dashboard import refresh_consumer_dashboard
 from wardtally.jobs.reports import save_window_report
 from wardtally.operators.dashboard import metrics_summary
-from wardtally.operators.exports import chunks_to_messages, split_exports
-from wardtally.schemas import TARGET_DEPARTMENTS
-from wardtally.sources.csv_files import watch_exports
-from wardtally.sources.topics import ParquetTopic, Topic
+from wardtally.operators.long_exports import exports_to_messages
+from wardtally.schemas import MESSAGES, TARGET_DEPARTMENTS
+from wardtally.sources.csv_files import CsvFolder
 from wardtally.streaming.consumer import Archiver, Consumer
-from wardtally.streaming.job import StreamJob, launch
+from wardtally.streaming.job import StreamJob
 
 
-def start_loader(
-    exports: DataFrame, topic: Topic, checkpoint: str, every: timedelta | None = None
-) -> StreamingQuery:
-    """Publish a stream of exports: to a folder exactly once, to a broker at least once."""
-    messages = topic.outgoing(chunks_to_messages(split_exports(exports)))
-    writer = messages.writeStream.format(topic.format).options(**topic.sink_options())
-    return launch(writer, checkpoint, every)
+class Intake(StreamJob):
+    """Publishes a stream of exports to the table ``topic``, and feeds a consumer from there."""
+
+    def __init__(self, consumer: Archiver):
+        super().__init__(consumer.spark, consumer.folder)
+        self.consumer = consumer
+        self.topic = self.table("topic", MESSAGES)
+
+    def plan(self, exports: DataFrame) -> DataFrame:
+        return exports
+
+    def store(self, batch: DataFrame, label: str) -> None:
+        self.topic.append(exports_to_messages(batch), label)
+        self.consumer.take(self.consumer.plan(self.topic.written(label)), label)
+
+    def result(self) -> DataFrame:
+        return self.consumer.result()
 
 
 def exports_to_report(
@@ -39,7 +48,7 @@ def exports_to_report(
     targets: Sequence[str] = TARGET_DEPARTMENTS,
 ) -> DataFrame:
     """Load and archive the new files in a stream of exports, then report from the archive."""
-    archive = _load_and_consume(exports, Archiver(exports.sparkSession, folder))
+    archive = Intake(Archiver(exports.sparkSession, folder)).catch_up(exports)
     return save_window_report(archive, f"{folder}/reports", as_of, length, targets)
 
 
@@ -47,47 +56,26 @@ def exports_to_dashboard(
     exports: DataFrame, folder: str, targets: Sequence[str] = TARGET_DEPARTMENTS
 ) -> DataFrame:
     """Load, archive and count the new files in a stream of exports, then sum up the counters."""
-    metrics = _load_and_consume(exports, Consumer(exports.sparkSession, folder))
+    metrics = Intake(Consumer(exports.sparkSession, folder)).catch_up(exports)
     return metrics_summary(metrics, targets)
 
 
 def watch_drop_folder(
-    spark: SparkSession,
-    drop_folder: str,
-    folder: str,
-    every: timedelta,
-    clock: Column | None = None,
-    targets: Sequence[str] = TARGET_DEPARTMENTS,
-) -> list[StreamingQuery]:
-    """Load, archive and count CSV files as they appear, until the queries are stopped.
+    files: CsvFolder, folder: str, every: timedelta, targets: Sequence[str] = TARGET_DEPARTMENTS
+) -> StreamingQuery:
+    """Load, archive and count CSV files as they appear, until the query is stopped.
 
     The dashboard's panels are published under ``panels`` in the folder after every batch.
     """
-    topic = _topic(folder)
-    exports = watch_exports(spark, drop_folder, clock)
-    loader = start_loader(exports, topic, _loader_checkpoint(folder), every)
-    return [loader, _DashboardConsumer(spark, folder, targets).start(topic.stream(spark), every)]
+    return _DashboardIntake(files, folder, targets).start(files.watch(), every)
 
 
-class _DashboardConsumer(Consumer):
-    def __init__(self, spark: SparkSession, folder: str, targets: Sequence[str]):
-        super().__init__(spark, folder)
-        self.targets = targets
+class _DashboardIntake(Intake):
+    def __init__(self, files: CsvFolder, folder: str, targets: Sequence[str]):
+        super().__init__(Consumer(files.spark, folder))
+        self.files, self.targets = files, targets
 
     def store(self, batch: DataFrame, label: str) -> None:
         super().store(batch, label)
-        refresh_consumer_dashboard(self.metrics.read(), f"{self.folder}/panels", self.targets)
-
-
-def _load_and_consume(exports: DataFrame, consumer: StreamJob) -> DataFrame:
-    topic = _topic(consumer.folder)
-    start_loader(exports, topic, _loader_checkpoint(consumer.folder)).awaitTermination()
-    return consumer.catch_up(topic.stream(consumer.spark))
-
-
-def _topic(folder: str) -> Topic:
-    return ParquetTopic(f"{folder}/topic")
-
-
-def _loader_checkpoint(folder: str) -> str:
-    return f"{folder}/loader_checkpoint"
+        refresh_consumer_dashboard(self.result(), f"{self.folder}/panels", self.targets)
+        self.files.left_out()

@@ -4,11 +4,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardtally.functions.times import EPOCH, micros
+from wardtally.functions.times import EPOCH, instant, micros
 from wardtally.session import default_settings
 from wardtally.sources.tables import BATCH_LABEL, StoredTable
 
@@ -29,6 +29,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # A batch never opens many more folders of a table than this.
+    compact_after = 32
     settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -59,20 +61,26 @@ class StreamJob(ABC):
         return self.result()
 
     def table(self, name: str, schema: str, **layout) -> StoredTable:
-        """One of the job's tables."""
+        """One of the job's tables. One with keys or days is compacted as the job runs."""
+        if layout.keys() & {"keys", "day"}:
+            layout.setdefault("compact_after", self.compact_after)
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, **layout)
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Batch ids start again with a new checkpoint, and the query id tells those runs apart.
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    def take(self, batch: DataFrame, label: str) -> None:
+        """Cache one batch of the query's output, and store it unless it is empty."""
         batch.persist()
         try:
             # Counting also advances the query's state when the tables already hold this batch.
             if batch.count():
-                self.store(batch, f"{BATCH_LABEL}{query_id}-{batch_id}")
+                self.store(batch, label)
         finally:
             batch.unpersist()
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Batch ids start again with a new checkpoint, and the query id tells those runs apart.
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self.take(batch, f"{BATCH_LABEL}{query_id}-{batch_id}")
+
 
 def launch(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
     """Start a query that runs a batch ``every`` so often, or else until it has caught up."""
@@ -83,6 +91,11 @@ def launch(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -
 
 
 def time_span(batch: DataFrame, column: str) -> tuple[datetime, datetime]:
-    """The earliest and the latest time in a non-empty batch, to read only the history near it."""
+    """The earliest and the latest time in a batch, to read only the history near it."""
     first, last = batch.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    return EPOCH + timedelta(microseconds=first), EPOCH + timedelta(microseconds=last)
+    return EPOCH + timedelta(microseconds=first or 0), EPOCH + timedelta(microseconds=last or 0)
+
+
+def is_between(column: str, first: datetime, last: datetime) -> Column:
+    """Whether a column's time is from ``first`` to ``last``, as a filter that reaches the scan."""
+    return F.col(column).between(instant(first), instant(last))

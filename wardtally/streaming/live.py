@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardtally.functions.text import none_if_empty
 from wardtally.operators.running import named_counters
-from wardtally.schemas import ARRIVAL_COLUMNS
+from wardtally.schemas import ARRIVAL_COLUMNS, POSITION
 from wardtally.sources.tables import StoredTable
 from wardtally.streaming.consumer import Consumer
 
@@ -39,7 +39,7 @@ class ConnectorStore:
 def document_table(spark: SparkSession, path: str) -> StoredTable:
     """A table to serve as the document store where there is no server."""
     fields = ", ".join(f"{column} string" for column in ARRIVAL_COLUMNS)
-    schema = f"_id bigint, {fields}, extra map<string, string>, stored_at timestamp"
+    schema = f"_id string, {fields}, extra map<string, string>, stored_at timestamp"
     return StoredTable(spark, path, schema, keys=("_id",))
 
 
@@ -51,9 +51,9 @@ def cache_table(spark: SparkSession, path: str) -> StoredTable:
 class LiveService(Consumer):
     """Stores each arrival as a document, stamped by the wall clock, and caches the counters.
 
-    Outside stores know nothing of batches. So documents are keyed by message and the cache is
-    given totals instead of increments, which makes a repeated batch harmless. A department's
-    count has the key ``department_counts:<name>``.
+    Outside stores know nothing of batches. So documents are keyed by ``<partition>:<offset>`` and
+    the cache is given totals instead of increments, which makes a repeated batch harmless. A
+    department's count has the key ``department_counts:<name>``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, documents: KeyedStore, cache: KeyedStore):
@@ -63,7 +63,7 @@ class LiveService(Consumer):
 
     def store_arrivals(self, arrivals: DataFrame, label: str) -> None:
         documents = arrivals.select(
-            F.col("message_id").alias("_id"),
+            F.concat_ws(":", *POSITION).alias("_id"),
             *ARRIVAL_COLUMNS,
             F.map_from_entries("extra").alias("extra"),
             "stored_at",

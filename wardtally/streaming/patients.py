@@ -11,13 +11,17 @@ from wardtally.operators.joins import lookup
 from wardtally.operators.kpis import trailing_window
 from wardtally.operators.messages import arrivals_in
 from wardtally.operators.patients import RETURN_PERIOD, SAME_VISIT, recent_discharges
-from wardtally.streaming.job import STATE_ON_DISK, StreamJob, time_span
+from wardtally.schemas import POSITION
+from wardtally.streaming.job import STATE_ON_DISK, StreamJob, is_between, time_span
 
 _PATIENTS = """
     patient_id string, arrivals bigint, first_seen timestamp, last_seen timestamp,
     last_message_id bigint, last_department string, last_status string
 """
-_VISIT = "message_id bigint, patient_id string, received_at timestamp"
+_VISIT = """
+    message_id bigint, log_partition bigint, log_offset bigint, patient_id string,
+    received_at timestamp
+"""
 
 
 class PatientUpsert(StreamJob):
@@ -79,41 +83,43 @@ class ReturnAlerts(StreamJob):
         self.archive, self.after, self.within = archive, after, within
         self.visits = self.table("visits", f"{_VISIT}, discharged boolean, day date", day="day")
         self.alerts = self.table(
-            "alerts",
-            f"{_VISIT}, discharged_at timestamp, day date",
-            keys=("message_id",),
-            day="day",
+            "alerts", f"{_VISIT}, discharged_at timestamp, day date", keys=POSITION, day="day"
         )
 
     def plan(self, messages: DataFrame) -> DataFrame:
         visits = arrivals_in(messages).where(arrival.has_patient())
         discharged = arrival.is_discharged().alias("discharged")
-        return visits.select("message_id", "patient_id", "received_at", discharged)
+        return visits.select("message_id", *POSITION, "patient_id", "received_at", discharged)
 
     def store(self, batch: DataFrame, label: str) -> None:
         self.visits.append(batch.withColumn("day", utc_date("received_at")), label)
         first, last = time_span(batch, "received_at")
         start, end = first - self.within, last + self.within
-        received = F.col("received_at")
-        is_near = received.between(instant(start), instant(end))
-        near = self.visits.read(day_of(start), day_of(end), is_near)
+        asks = F.col("received_at") >= instant(first)
+        matters = is_between("received_at", start, end) & (asks | F.col("discharged"))
+        near = self.visits.read(day_of(start), day_of(end), matters).drop("day")
         archived = trailing_window(self.archive, first, self.within).where(
             (F.col("stored_at") <= instant(end)) & arrival.has_patient() & arrival.is_discharged()
         )
-        history = archived.select("archive_id", "patient_id", "stored_at").withColumns(
-            {"discharged": F.lit(True), "asks": F.lit(False)}
+        history = archived.select(
+            F.col("archive_id").alias("message_id"),
+            "patient_id",
+            F.col("stored_at").alias("received_at"),
+            F.lit(True).alias("discharged"),
+            F.lit(False).alias("asks"),
         )
-        visits = near.drop("day").withColumn("asks", received >= instant(first)).union(history)
+        visits = near.withColumn("asks", asks).unionByName(history, allowMissingColumns=True)
         if last - first < self.within:
             # A short batch concerns only few of the patients in the history around it.
-            concerned = batch.groupBy("patient_id").count()
+            patients = batch.select("patient_id").distinct()
+            concerned = visits.groupBy("patient_id").count().join(patients, "patient_id")
             visits = lookup(
                 visits, concerned, ["patient_id"], matches="count", spread_by="message_id"
             )
         found = recent_discharges(visits, self.after, self.within)
         raised = self.alerts.read(day_of(first), day_of(end))
-        news = found.join(raised, ["message_id", "discharged_at"], "left_anti")
+        news = found.join(raised, [*POSITION, "discharged_at"], "left_anti")
         self.alerts.upsert(news.withColumn("day", utc_date("received_at")), label)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("day")
+        return self.alerts.read().drop("day", *POSITION)

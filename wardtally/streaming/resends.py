@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from wardtally.functions.times import MINUTE, day_of, instant, micros, step_number, utc_date
 from wardtally.operators.messages import arrivals_in
+from wardtally.schemas import POSITION
 from wardtally.streaming.job import StreamJob, time_span
 
+_ORDER = ("received_at", "message_id", *POSITION)
 _KEPT = """
-    message_id bigint, received_at timestamp, resends bigint, payload string,
-    last_at timestamp, last_day date
+    message_id bigint, log_partition bigint, log_offset bigint, received_at timestamp,
+    resends bigint, payload string, last_at timestamp, last_day date
 """
 
 
@@ -26,10 +28,10 @@ class ResendFilter(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = 10 * MINUTE):
         super().__init__(spark, folder)
         self.gap = gap
-        self.kept = self.table("kept", _KEPT, keys=("message_id",), day="last_day")
+        self.kept = self.table("kept", _KEPT, keys=POSITION, day="last_day")
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        return arrivals_in(messages, {}).select("message_id", "received_at", "payload")
+        return arrivals_in(messages, {}).select("message_id", *POSITION, "received_at", "payload")
 
     def store(self, batch: DataFrame, label: str) -> None:
         first, last = time_span(batch, "received_at")
@@ -53,7 +55,7 @@ class ResendFilter(StreamJob):
         return (
             arrivals.groupBy(F.xxhash64("payload"), "payload", step_number("received_at", self.gap))
             .agg(
-                F.min(F.struct("received_at", "message_id")).alias("first"),
+                F.min(F.struct(*_ORDER)).alias("first"),
                 F.max("received_at").alias("last_at"),
                 (F.count("*") - 1).alias("resends"),
             )
@@ -63,7 +65,7 @@ class ResendFilter(StreamJob):
     def _merge(self, bursts: DataFrame) -> DataFrame:
         """Give each burst the extent of its chain of bursts, and mark the one that ``opens`` it."""
         # Payloads all start alike, so leading with their hash makes them much cheaper to sort.
-        in_order = Window.partitionBy("hash", "payload").orderBy("received_at", "message_id")
+        in_order = Window.partitionBy("hash", "payload").orderBy(*_ORDER)
         reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.unix_micros("received_at") - F.unix_micros(reached) <= micros(self.gap)
         chain = Window.partitionBy("hash", "payload", "chain")

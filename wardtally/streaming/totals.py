@@ -3,11 +3,11 @@
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardtally.functions.times import hour_start, instant, micros, step_number
+from wardtally.functions.times import hour_start, instant
 from wardtally.operators.dashboard import running_means
 from wardtally.operators.messages import arrivals_in
 from wardtally.operators.running import added_to, metric_totals, running_metrics
@@ -15,7 +15,7 @@ from wardtally.schemas import MESSAGES, no_rows
 from wardtally.session import materialize
 from wardtally.sources.metrics import metrics_table
 from wardtally.sources.tables import publish, read_published
-from wardtally.streaming.job import StreamJob
+from wardtally.streaming.job import StreamJob, is_between, time_span
 
 _HOURLY_KPIS = """
     hour_start timestamp, department string, patients bigint, admitted bigint, discharged bigint,
@@ -109,33 +109,14 @@ class HourlyKpis(_AfterHistory):
 
     def __init__(self, spark: SparkSession, folder: str, archive: DataFrame, cutover: datetime):
         super().__init__(spark, folder, archive, cutover)
-        keys = ("hour_start", "department")
-        self.kpis = self.table("kpis", _HOURLY_KPIS, keys=keys, compact_after=32)
+        self.kpis = self.table("kpis", _HOURLY_KPIS, keys=("hour_start", "department"))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self._merge(running_metrics(batch, [_hour()]), label)
-
-    def backfill(self, messages: DataFrame, span: timedelta) -> DataFrame:
-        """Merge a finished table of messages, in one increment per ``span`` of received time.
-
-        A rerun skips the spans that were merged before. Use a job's folder either for this or for
-        a stream of the same messages, not for both.
-        """
-        self.take_in_history()
-        number = step_number("stored_at", span).alias("increment")
-        sums = materialize(running_metrics(self.plan(messages), [number, _hour()]))
-        for (increment,) in sorted(sums.select("increment").distinct().collect()):
-            label = f"span-{micros(span)}-{increment}"
-            self._merge(sums.where(F.col("increment") == increment), label)
-        return self.result()
+        if label in self.kpis.labels():
+            return
+        sums = materialize(running_metrics(batch, [hour_start("stored_at").alias("hour_start")]))
+        stored = self.kpis.read(where=is_between("hour_start", *time_span(sums, "hour_start")))
+        self.kpis.upsert(added_to(sums.select(*stored.columns), stored, self.kpis.keys), label)
 
     def result(self) -> DataFrame:
         return self.kpis.read()
-
-    def _merge(self, sums: DataFrame, label: str) -> None:
-        stored = self.kpis.read()
-        self.kpis.upsert(added_to(sums.select(*stored.columns), stored, self.kpis.keys), label)
-
-
-def _hour() -> Column:
-    return hour_start("stored_at").alias("hour_start")

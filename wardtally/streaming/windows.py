@@ -6,7 +6,6 @@ message is ever too late, and the newest window shows at once.
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from wardtally.operators import kpis
 from wardtally.operators.messages import arrivals_in, decode_fields
 from wardtally.operators.running import added_to
 from wardtally.schemas import TARGET_DEPARTMENTS
-from wardtally.streaming.job import StreamJob, time_span
+from wardtally.streaming.job import StreamJob, is_between, time_span
 
 
 class SlidingReport(StreamJob):
@@ -39,16 +38,16 @@ class SlidingReport(StreamJob):
             *(f"`{name}` bigint" for name in counts),
             *(f"{name} double" for name in ("total_age", "total_wait", "avg_wait", "avg_age")),
         ]
-        self.reports = self.table(
-            "reports", ", ".join(columns), keys=("window_end",), compact_after=32
-        )
+        self.reports = self.table("reports", ", ".join(columns), keys=("window_end",))
 
     def plan(self, messages: DataFrame) -> DataFrame:
         return arrivals_in(messages).drop("payload")
 
     def store(self, batch: DataFrame, label: str) -> None:
         increment = kpis.sliding_sums(batch, self.length, self.period, self.targets)
-        sums = added_to(increment, self.reports.read(), self.reports.keys)
+        first, last = time_span(batch, "stored_at")
+        stored = self.reports.read(where=is_between("window_end", first, last + self.length))
+        sums = added_to(increment, stored, self.reports.keys)
         self.reports.upsert(sums.select("*", *kpis.means()), label)
 
     def result(self) -> DataFrame:
@@ -64,7 +63,6 @@ class HourlyArrivals(StreamJob):
             "hours",
             "hour_start timestamp, arrivals bigint, patients bigint, rejected bigint",
             keys=("hour_start",),
-            compact_after=32,
         )
         self.seen = self.table(
             "seen", "hour_start timestamp, patient_id string, day date", day="day"
@@ -77,23 +75,24 @@ class HourlyArrivals(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         first, last = time_span(batch, "hour_start")
-        in_span = F.col("hour_start").between(instant(first), instant(last))
-        seen_in_span = partial(self.seen.read, day_of(first), day_of(last), in_span)
+        in_span = is_between("hour_start", first, last)
         pair = ["hour_start", "patient_id"]
         unseen = (
             batch.where(arrival.has_patient())
             .select(*pair)
             .distinct()
-            .join(seen_in_span(), pair, "left_anti")
+            .join(self.seen.read(day_of(first), day_of(last), in_span), pair, "left_anti")
         )
         self.seen.append(unseen.withColumn("day", utc_date("hour_start")), label)
-        patients = seen_in_span().groupBy("hour_start").agg(F.count("*").alias("patients"))
+        newcomers = self.seen.written(label).groupBy("hour_start")
+        patients = newcomers.agg(F.count("*").alias("patients"))
         messages = batch.groupBy("hour_start").agg(
             F.count_if("is_arrival").alias("arrivals"),
             F.count_if(~F.col("is_arrival")).alias("rejected"),
         )
-        counted = added_to(messages, self.hours.read(where=in_span), self.hours.keys)
-        self.hours.upsert(counted.join(patients, "hour_start", "left").fillna(0), label)
+        increment = messages.join(patients, "hour_start", "left").fillna(0)
+        stored = self.hours.read(where=in_span)
+        self.hours.upsert(added_to(increment, stored, self.hours.keys), label)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -112,7 +111,6 @@ class SendTimeHours(StreamJob):
             "hours",
             "hour_start timestamp, on_time bigint, late bigint, ahead bigint",
             keys=("hour_start",),
-            compact_after=32,
         )
         self.set_aside = self.table(
             "set_aside",
@@ -143,7 +141,11 @@ class SendTimeHours(StreamJob):
             .groupBy(hour_start("sent_at").alias("hour_start"))
             .agg(*(F.count_if(reason == name).alias(name) for name in ("on_time", "late", "ahead")))
         )
-        self.hours.upsert(added_to(increment, self.hours.read(), self.hours.keys), label)
+        # A sender's clock may show years that Python's times do not reach.
+        at = F.unix_micros("hour_start")
+        span = increment.agg(F.min(at), F.max(at)).first()
+        hours = F.col("hour_start").between(*(F.timestamp_micros(F.lit(x or 0)) for x in span))
+        self.hours.upsert(added_to(increment, self.hours.read(where=hours), self.hours.keys), label)
 
     def result(self) -> DataFrame:
         return self.hours.read()
