@@ -58,7 +58,8 @@ class TextbookModel:
 
 
 def test_symbols():
-    assert symbols(b" No no\n no no 42 ") == b"No no\xfd\xfd 00\xff"
+    assert symbols(b" No no\n 42 ") == b"No no 00\xff"
+    assert symbols(b"no no")[2:] == symbols(b"yes\tyes")[3:]
 
 
 @pytest.mark.parametrize("order", [2, 7])

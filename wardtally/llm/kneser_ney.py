@@ -26,8 +26,8 @@ from wardtally.llm.workers import prepare_workers
 
 MAX_ORDER = 7
 
-# Three bytes that UTF-8 never has: a word said again, the start of a text, and its end.
-_AGAIN, _START, _END = b"\xfd", b"\xfe", b"\xff"
+# Bytes that UTF-8 never has: a word said again, the start of a text, and its end.
+_AGAIN, _START, _END = bytes(range(0xF5, 0xFE)), b"\xfe", b"\xff"
 _DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
 # The discounts of n-grams seen once, twice and more often, where too few are seen to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -54,11 +54,12 @@ def language_key() -> Column:
 def symbols(text: bytes) -> bytes:
     """What the model reads: words parted by one space, digits as 0, and a mark at the end.
 
-    A word that repeats the one before it is a single symbol, as no byte n-gram could see that.
+    No byte n-gram can see that a word repeats the one before it. All such words are therefore read
+    as one and the same, which makes mechanical repetition as predictable as it is.
     """
     words = text.split()
     said = [_AGAIN if word == last else word for word, last in zip(words, [None, *words])]
-    return b" ".join(said).replace(b" " + _AGAIN, _AGAIN).translate(_DIGITS_AS_ZERO) + _END
+    return b" ".join(said).translate(_DIGITS_AS_ZERO) + _END
 
 
 def train_language_model(trusted: DataFrame, order: int = 5) -> LanguageModel:

@@ -20,6 +20,8 @@ from wardtally.llm.kneser_ney import LanguageModel, language_key, perplexities
 
 # Quantiles are read from a histogram of all documents, whose bins are a thousandth apart.
 _BINS_PER_NAT = 1000
+# The length at which the margin applies twice over.
+_SHORT_BYTES = 25
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -39,8 +41,9 @@ def judge_quality(
     """Add ``perplexity``, the limits ``min_perplexity`` and ``max_perplexity``, and ``kept``.
 
     The limits are two ``quantiles`` of all documents with the same ``lang``, each moved outward by
-    the factor ``margin``, so that a clean corpus loses nothing. With a margin of 1, fixed shares of
-    each language go. A task scores about ``block_bytes`` of text at a time.
+    the factor ``margin``, so that a clean corpus loses nothing. A short text's perplexity varies
+    more by chance, and its margin is wider. With a margin of 1, fixed shares of each language go.
+    A task scores about ``block_bytes`` of text at a time.
 
     A null language is a language of its own. A null or blank text has no perplexity and is not
     kept. Text in a language without any trusted text cannot be judged: it has no perplexity and is
@@ -48,7 +51,7 @@ def judge_quality(
     """
     with scratch_space(documents.sparkSession) as scratch:
         scores = scratch.store(perplexities(documents, model, block_bytes).dropna())
-        limits = scratch.store(_limits(scores, quantiles, margin))
+        limits = scratch.store(_limits(scores, quantiles))
         verdicts = store(
             scores.groupBy("language", "digest")
             .agg(F.min("perplexity").alias("perplexity"))
@@ -56,7 +59,13 @@ def judge_quality(
         )
     name = unused_name(documents, "verdict")
     keys = {"language": language_key(), "digest": text_digest()}
-    figures = {x: F.col(name)[x] for x in ("perplexity", "min_perplexity", "max_perplexity")}
+    verdict = F.col(name)
+    widening = F.pow(F.lit(margin), 1 + F.sqrt(_SHORT_BYTES / (F.octet_length("text") + 1)))
+    figures = {
+        "perplexity": verdict["perplexity"],
+        "min_perplexity": verdict["low"] / widening,
+        "max_perplexity": verdict["high"] * widening,
+    }
     is_usual = figures["perplexity"].between(figures["min_perplexity"], figures["max_perplexity"])
     has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
     return (
@@ -66,7 +75,7 @@ def judge_quality(
     )
 
 
-def _limits(scores: DataFrame, quantiles: tuple[float, float], margin: float) -> DataFrame:
+def _limits(scores: DataFrame, quantiles: tuple[float, float]) -> DataFrame:
     language = Window.partitionBy("language")
     reached = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
 
@@ -80,7 +89,7 @@ def _limits(scores: DataFrame, quantiles: tuple[float, float], margin: float) ->
         .withColumn("reached", reached)
         .groupBy("language")
         .agg(
-            (F.exp(bin_at(low) / _BINS_PER_NAT) / margin).alias("min_perplexity"),
-            (F.exp((bin_at(high) + 1) / _BINS_PER_NAT) * margin).alias("max_perplexity"),
+            F.exp(bin_at(low) / _BINS_PER_NAT).alias("low"),
+            F.exp((bin_at(high) + 1) / _BINS_PER_NAT).alias("high"),
         )
     )
