@@ -23,7 +23,7 @@ from wardtally.llm.characters import (
 from wardtally.llm.deobfuscation import restore_text
 from wardtally.llm.frames import Scratch, broadcast_if_few, scratch_space
 
-_STEM_LETTERS = 5
+_STEM_LETTERS = (3, 5, 7)
 # The G statistic from which a feature counts as telling; chance gives it to one in 10,000.
 _SIGNIFICANCE = 15.0
 # The weight of the L2 penalty, in examples.
@@ -99,7 +99,7 @@ def _features(texts: pa.Array) -> pa.Array:
     placed = ranges(np.zeros_like(lengths), lengths) << 32 | points[is_letter]
     sums = offsets_of(scramble(placed.view(np.uint64)).view(np.int64))
     firsts, rows = offsets_of(lengths)[:-1], offsets.searchsorted(starts, "right") - 1
-    ends = firsts + lengths, firsts + np.minimum(lengths, _STEM_LETTERS)
+    ends = [firsts + lengths, *(firsts + np.minimum(lengths, stem) for stem in _STEM_LETTERS)]
     found = [rows << 32 | (sums[end] - sums[firsts]) & (2**31 - 1) for end in ends]
     pairs = distinct(np.concatenate(found))
     return list_array(pairs.astype(np.int32), pairs.searchsorted(np.arange(len(texts) + 1) << 32))
