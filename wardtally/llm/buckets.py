@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.llm.arrays import starts_run
-from wardtally.llm.frames import Scratch, broadcast_if_few
+from wardtally.llm.frames import Scratch
 from wardtally.llm.workers import prepare_workers
 
 TILE = ["group", "ask_block", "answer_block"]
@@ -26,11 +26,11 @@ def with_leaders(entries: DataFrame, scratch: Scratch) -> DataFrame:
         .where(F.col("leader") < F.col("last"))
         .drop("last")
     )
-    return entries.join(broadcast_if_few(shared, 64).hint("shuffle_hash"), "bucket")
+    return entries.join(shared.hint("shuffle_hash"), "bucket")
 
 
 def tiles_of(node: Column, asks: bool, ask_blocks: Column, answer_blocks: Column) -> Column:
-    """An array of (``ask_block``, ``answer_block``, ``asks``): a row's tiles in one of its roles."""
+    """A row's tiles in one role, as an array of (``ask_block``, ``answer_block``, ``asks``)."""
     own_blocks, other_blocks = (ask_blocks, answer_blocks) if asks else (answer_blocks, ask_blocks)
     own = F.pmod(F.xxhash64(node), own_blocks).cast("int")
 

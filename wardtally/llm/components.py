@@ -19,17 +19,20 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
     )
     while True:
-        lowest = scratch.store(
-            edges.groupBy(F.col("high").alias("node")).agg(
-                F.min("low").alias("root"), (F.min("low") < F.max("low")).alias("forks")
-            )
-        )
+        lowest = scratch.store(_lowest_neighbours(edges))
         lookup = broadcast_if_few(lowest, 64)
         above_roots = lookup.select(F.col("node").alias("root"), F.lit(True).alias("goes_on"))
         if lowest.join(above_roots, "root", "left").where("forks OR goes_on").isEmpty():
             return lowest.drop("forks")
         edges = scratch.store(_small_star(edges, lookup))
-        edges = scratch.store(_large_star(edges))
+        edges = _large_star(edges, scratch.lookup(_lowest_neighbours(edges), 64))
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with lower neighbours: the lowest as ``root``, and whether it has others."""
+    return edges.groupBy(F.col("high").alias("node")).agg(
+        F.min("low").alias("root"), (F.min("low") < F.max("low")).alias("forks")
+    )
 
 
 def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
@@ -39,8 +42,7 @@ def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     return joined.select(moved.alias("high"), F.col("root").alias("low")).distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to its lowest neighbour, if it has a lower one."""
-    lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "root")
-    joined = edges.join(lowest, "low", "left")
+    joined = edges.join(lowest.withColumnRenamed("node", "low"), "low", "left")
     return joined.select("high", F.coalesce("root", "low").alias("low"))

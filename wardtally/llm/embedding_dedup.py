@@ -19,14 +19,7 @@ from pyspark.sql import functions as F
 from wardtally.llm.arrays import scramble, smallest_linked
 from wardtally.llm.buckets import map_tiles, tiles_of, with_leaders
 from wardtally.llm.components import connected_components
-from wardtally.llm.frames import (
-    Scratch,
-    attach,
-    broadcast_if_few,
-    scratch_space,
-    store,
-    unused_name,
-)
+from wardtally.llm.frames import Scratch, attach, scratch_space, store, unused_name
 from wardtally.llm.workers import prepare_workers
 
 # A projection is quantised in steps of this many times the largest distance that links.
@@ -62,7 +55,7 @@ def find_near_vectors(
     block_rows: int = 512,
     seed: int = 0,
 ) -> DataFrame:
-    """Add ``n_links``, ``component_id`` and ``kept`` to rows of ``vec_id``, ``embedding``, ``label``.
+    """Add ``n_links``, ``component_id`` and ``kept`` to ``vec_id``, ``embedding`` and ``label``.
 
     Rows with the same label and dimension are linked if their cosine, in double precision, is at
     least ``threshold``. A pair exactly at the threshold is missed with the chance ``miss_rate``,
@@ -103,7 +96,7 @@ def find_near_vectors(
     name = unused_name(embeddings, "outcome")
     outcome = F.col(name)
     return (
-        attach(embeddings, broadcast_if_few(outcomes, 96), name, digest=_digest())
+        attach(embeddings, outcomes, name, digest=_digest())
         .withColumn("n_links", F.zeroifnull(outcome["n_links"]))
         .withColumn("component_id", F.coalesce(outcome["component_id"], "vec_id"))
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
@@ -170,7 +163,7 @@ def _deal_tiles(
     )
     roles = F.concat(tiles_of(node, True, blocks, blocks), tiles_of(node, False, blocks, blocks))
     return (
-        members.join(sizes.where("blocks > 1"), "group", "left")
+        members.join(scratch.lookup(sizes.where("blocks > 1"), 48), "group", "left")
         .join(nodes, "node")
         .withColumn("leaders", leaders)
         .select("group", "node", "copies", "vector", "leaders", F.inline(roles))
@@ -228,4 +221,4 @@ def _outcomes(nodes: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame
         .where("n_links > 0")
     )
     named = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return linked.join(named, "root").select("digest", "n_links", "component_id")
+    return linked.join(scratch.lookup(named, 48), "root").drop("root", "first_id")

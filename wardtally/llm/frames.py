@@ -44,6 +44,13 @@ class Scratch:
         """Like ``store``, for a table that may be read until the scratch space is closed."""
         return store(rows, f"{self.folder}/{next(self._numbers)}")
 
+    def lookup(self, rows: DataFrame, row_bytes: Column | int) -> DataFrame:
+        """Store an aggregate to be joined back to its rows, by broadcast if it is small enough.
+
+        Spark splits the hot keys of a join with a table, but not of one with an aggregate.
+        """
+        return broadcast_if_few(self.store(rows), row_bytes)
+
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Scratch]:

@@ -173,6 +173,7 @@ def _near_repeats(suspects: DataFrame, edits: int, block_rows: int, scratch: Scr
         return (other["place"] < entry["place"]) & is_alike & is_near
 
     groups = members.groupBy("group").agg(F.count("*").alias("members"), F.min(entry).alias("head"))
+    groups = scratch.lookup(groups, 160 + F.octet_length("head.line"))
     tried = scratch.store(
         members.join(groups, "group").withColumn("repeats", repeats(F.col("head"))).drop("head")
     )
