@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardtally.llm import bpe
 from wardtally.llm.embedding_dedup import find_near_vectors
+from wardtally.llm.fingerprints import add_fingerprint
 from wardtally.llm.frames import text_bytes
 from wardtally.llm.kneser_ney import train_language_model
 from wardtally.llm.line_dedup import remove_repeated_lines
@@ -116,6 +117,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, for comparing it with texts that are not at hand."""
+    return add_fingerprint(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, linked by a Jaccard similarity of 0.85 or more on 5-word shingles."""
     found = find_near_copies(read_table(spark, data_dir, "documents"), Similarity(threshold=0.85))
