@@ -27,8 +27,8 @@ def brute_force(rows):
         and units[a] @ units[b] >= 0.98
     ]
     ids, degrees = [row[0] for row in rows], Counter(n for link in links for n in link)
-    components = corpora.smallest_ids(ids, links)
-    return Counter((ids[n], degrees[n], first, ids[n] == first) for n, first in enumerate(components))
+    firsts = corpora.smallest_ids(ids, links)
+    return Counter((ids[n], degrees[n], first, ids[n] == first) for n, first in enumerate(firsts))
 
 
 def outcomes(found):

@@ -56,7 +56,7 @@ def test_likeness_falls_as_more_is_changed(spark):
         "unrelated": other,
         "tiny": text[:50],
     }
-    pairs = spark.createDataFrame([(*x, text) for x in variants.items()], "name string, b string, text string")
+    pairs = spark.createDataFrame([(*x, text) for x in variants.items()], ["name", "b", "text"])
     both = add_fingerprint(add_fingerprint(pairs), "b", "second")
     scores = dict(both.select("name", likeness(F.col("fingerprint"), F.col("second"))).collect())
     assert scores["same"] == 1 and scores["tiny"] == 0 and scores["unrelated"] < 0.2

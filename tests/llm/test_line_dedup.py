@@ -61,7 +61,8 @@ def varied_lines():
 def test_bit_parallel_distance_agrees_with_the_edit_table(spark, edits):
     rng = random.Random(edits)
     texts = ["".join(rng.choices("aak", k=rng.choice([0, 1, 2, 5, 9, 90]))) for _ in range(1500)]
-    pairs = spark.createDataFrame([(x, edited(rng, x, rng.randint(0, 9))) for x in texts], ["a", "b"])
+    rows = [(text, edited(rng, text, rng.randint(0, 9))) for text in texts]
+    pairs = spark.createDataFrame(rows, ["a", "b"])
     agrees = within_edits(F.col("a"), F.col("b"), edits) == (F.levenshtein("a", "b") <= edits)
     assert pairs.where(~agrees.eqNullSafe(True)).collect() == []
 

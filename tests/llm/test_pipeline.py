@@ -21,12 +21,12 @@ def dataset(spark, folder, documents, trusted):
 def test_each_stage_on_planted_and_odd_rows(spark, tmp_path, tokenizer_dir):
     rng = random.Random(18)
     texts = ["\n".join(prose(rng, 80) for _ in range(3)) for _ in range(120)]
-    own_line = prose(rng, 60)
+    unique = prose(rng, 60)
     planted = {
         # Corrupted on purpose.
         200: " | ".join(prose(rng, 100).upper().split()),
         201: texts[0],
-        202: own_line + "\n" + texts[1].split("\n")[0] + "s",
+        202: unique + "\n" + texts[1].split("\n")[0] + "s",
         203: texts[2].replace("\n", " ") + " ba",
     }
     rows = [(n, text, "en", "ab"[n % 2]) for n, text in [*enumerate(texts), *planted.items()]]
@@ -43,7 +43,7 @@ def test_each_stage_on_planted_and_odd_rows(spark, tmp_path, tokenizer_dir):
         return {row[0] for row in rows} - {row.doc_id for row in kept}
 
     assert [lost(good), lost(shortened), lost(distinct)] == [{200}, {200, 201}, {200, 201, 203}]
-    assert [(x.text, x.n_chars) for x in shortened if x.doc_id == 202] == [(own_line, len(own_line))]
+    assert [(x.text, x.n_chars) for x in shortened if x.doc_id == 202] == [(unique, len(unique))]
     assert set(mixed) <= set(distinct)
     assert {row[name] for row in mixed for name in results} == {"mine"}
     corpora.assert_clashing_columns_kept(mixed)

@@ -160,7 +160,7 @@ def best_paths(
 
 
 def _spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All texts' words, with three or more lone characters in a row as one, and where each starts."""
+    """All words, with three or more lone characters in a row as one, and each text's offset."""
     split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
     words, offsets = split.flatten(), split.offsets.to_numpy()
     is_lone = pc.utf8_length(pc.utf8_trim(words, ".,;:?\"')")).to_numpy() == 1

@@ -61,7 +61,7 @@ def find_near_vectors(
     least ``threshold``. A pair exactly at the threshold is missed with the chance ``miss_rate``,
     closer pairs far less often, and no pair below it is linked. ``n_links`` counts the other rows
     linked directly, ``component_id`` is the smallest ``vec_id`` that links lead to, and a row is
-    ``kept`` if that is its own. A task compares about ``block_rows`` vectors with as many at a time.
+    ``kept`` if that is its own. A task compares about ``block_rows`` vectors with as many at once.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a
     null or non-finite component. Repeated rows link with each other. A null ``vec_id`` ranks last,

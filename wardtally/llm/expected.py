@@ -12,7 +12,8 @@ WITH RECURSIVE usable AS (
 ), links AS (
     SELECT ours.vec_id, theirs.vec_id AS other
     FROM usable AS ours JOIN usable AS theirs USING (label)
-    WHERE ours.vec_id != theirs.vec_id AND list_cosine_similarity(ours.vector, theirs.vector) >= 0.98
+    WHERE ours.vec_id != theirs.vec_id
+        AND list_cosine_similarity(ours.vector, theirs.vector) >= 0.98
 ), reached AS (
     SELECT vec_id, vec_id AS other FROM embeddings
     UNION
@@ -75,7 +76,8 @@ WITH texts AS (
     SELECT doc_id, start FROM windows QUALIFY min(doc_id) OVER (PARTITION BY content) < doc_id
 ), stretches AS (
     -- What stays before each repeat, and before the end of the text.
-    SELECT doc_id, start AS stop, lag(start + 50) OVER (PARTITION BY doc_id ORDER BY start) AS resumes
+    SELECT doc_id, start AS stop,
+        lag(start + 50) OVER (PARTITION BY doc_id ORDER BY start) AS resumes
     FROM (SELECT * FROM repeats UNION ALL SELECT doc_id, n_bytes FROM texts)
 ), pieces AS (
     SELECT doc_id, n_bytes, stop,

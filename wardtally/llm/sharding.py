@@ -144,4 +144,4 @@ def _refine(keys: DataFrame, cells: list[_Cell], coarse: set[_Cell]) -> list[_Ce
         .agg(*_cell_figures())
         .collect()
     )
-    return sorted([*(cell for cell in cells if cell not in coarse), *(_Cell(*x[1:]) for x in finer)])
+    return sorted(set(cells) - coarse | {_Cell(*row[1:]) for row in finer})

@@ -46,7 +46,7 @@ class SuffixSorter:
                 yield order
 
     def differs_from_last(self, order: np.ndarray, length: int) -> np.ndarray:
-        """Whether each suffix differs from the one before within ``length`` bytes, eight or more."""
+        """Whether each suffix differs from the last in its first ``length`` (8 or more) bytes."""
         offsets = [*range(0, length - 8, 8), length - 8]
         return starts_run(*(self._words[order + offset] for offset in offsets))
 
