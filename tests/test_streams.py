@@ -101,9 +101,10 @@ def test_messages_whose_ids_collide_all_survive(spark, tmp_path):
     alike = [message(7, NOON, payload, partition) for partition, payload in enumerate(payloads)]
     stream = ParquetTopic(deliver(tmp_path, "arrival_messages", alike)).stream(spark)
     documents = document_table(spark, f"{tmp_path}/documents")
-    live = LiveService(spark, f"{tmp_path}/live", documents, cache_table(spark, f"{tmp_path}/cache"))
-    discharges = [archived(0, after(hours=-5), patient, flag="False") for patient in "pq"]
-    returns = ReturnAlerts(spark, f"{tmp_path}/returns", frame(spark, "arrival_archive", discharges))
+    cache = cache_table(spark, f"{tmp_path}/cache")
+    live = LiveService(spark, f"{tmp_path}/live", documents, cache)
+    history = [archived(0, after(hours=-5), patient, flag="False") for patient in "pq"]
+    returns = ReturnAlerts(spark, f"{tmp_path}/returns", frame(spark, "arrival_archive", history))
     jobs = live, returns, ResendFilter(spark, f"{tmp_path}/resends")
     for later in ([], [message(8, NOON, payloads[2])]):
         deliver(tmp_path, "arrival_messages", later)

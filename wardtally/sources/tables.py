@@ -58,7 +58,7 @@ class StoredTable:
 
     With ``keys``, the newest row of each key is the one that readers see. ``day`` names a date
     column to partition by. A table that changes often can set ``compact_after``: after that many
-    writes it is rewritten as one folder, or with ``day``, its days from the first that they touched.
+    writes it is rewritten as one folder; with ``day``, only from the first day that they touched.
 
     Writes take a ``label`` that names their content, such as a stream's batch. A write whose
     label the table already holds does nothing.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardtally.functions import arrival
-from wardtally.functions.times import HOUR, MINUTE, day_of, hour_start, instant, micros, utc_date
+from wardtally.functions.times import HOUR, MINUTE, day_of, hour_start, micros, utc_date
 from wardtally.operators import kpis
 from wardtally.operators.messages import arrivals_in, decode_fields
 from wardtally.operators.running import added_to
