@@ -44,6 +44,12 @@ def test_overlapping_pairs_and_a_token_that_no_merge_makes(spark):
     assert_encodes_like_tiktoken(spark, vocabulary, list(enumerate(texts)))
 
 
+def test_verifying_shows_when_the_pattern_loses_text(spark):
+    documents = corpus(spark, [(1, "ab"), (2, "a b"), (3, None)])
+    encoded = bpe.encode(documents, bpe.Vocabulary.from_ranks(BYTES), pattern=r"\w+", verify=True)
+    assert [row.round_trips for row in encoded.collect()] == [True, False, True]
+
+
 def test_unusable_vocabularies_are_refused():
     with pytest.raises(ValueError, match="every byte"):
         bpe.Vocabulary.from_ranks({b"a": 0})

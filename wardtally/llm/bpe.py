@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.llm.arrays import list_array, offsets_of, starts_run
+from wardtally.llm.frames import unused_name
 from wardtally.llm.workers import prepare_workers
 
 # The split pattern that the public 50,000-token byte-level vocabularies were trained with.
@@ -69,30 +70,33 @@ def encode(
     vocabulary: Vocabulary,
     *,
     pattern: str = SPLIT_PATTERN,
+    verify: bool = False,
     replay_bytes: int = 8 * 2**20,
 ) -> DataFrame:
     """Add ``token_ids``: the tokens of the whole text, each match of ``pattern`` encoded apart.
 
-    A null or empty text has no tokens, and there are no special tokens. A task replays the merges
-    once per ``replay_bytes`` of text; more is faster but takes more memory.
+    A null or empty text has no tokens, and there are no special tokens. With ``verify``, the same
+    task decodes the ids again, and ``round_trips`` tells whether that gave the text. A task replays
+    the merges once per ``replay_bytes`` of text; more is faster but takes more memory.
     """
     prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    names = ["token_ids", "round_trips"]
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, waiting, size = regex.compile(pattern).findall, [], 0
-        for texts in batches:
-            words = (split(text or "") for text in texts.to_pylist())
-            waiting.append(pa.array(words, pa.list_(pa.binary())))
-            size += texts.nbytes
-            if size >= replay_bytes:
-                yield from _encode_together(waiting, shared.value)
-                waiting, size = [], 0
-        if waiting:
-            yield from _encode_together(waiting, shared.value)
+    @F.arrow_udf("token_ids array<int>, round_trips boolean")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for together in _gather(batches, replay_bytes):
+            for texts, ids in zip(together, _encode_together(together, pattern, shared.value)):
+                agrees = pa.nulls(len(texts), pa.bool_())
+                if verify:
+                    agrees = pc.equal(_decode(ids, shared.value.tokens), texts.cast(pa.binary()))
+                yield pa.StructArray.from_arrays([ids, agrees], names)
+            pa.default_memory_pool().release_unused()
 
-    return documents.withColumn("token_ids", token_ids(F.make_valid_utf8("text")))
+    name = unused_name(documents, "encoded")
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    results = {field: F.col(name)[field] for field in names[: 1 + verify]}
+    return documents.withColumn(name, encoded(text)).withColumns(results).drop(name)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -102,15 +106,19 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        tokens, ids = shared.value, lists.flatten()
-        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-        offsets = pa.array(offsets_of(lists.value_lengths().fill_null(0)), pa.int32())
-        pieces = tokens.take(pc.if_else(is_known, ids, None))
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
+        return _decode(lists, shared.value)
 
     return encoded.withColumn("decoded", decoded(F.col("token_ids").cast("array<int>")))
 
 
+def _decode(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    ids = lists.flatten()
+    is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    offsets = pa.array(offsets_of(lists.value_lengths().fill_null(0)), pa.int32())
+    pieces = tokens.take(pc.if_else(is_known, ids, None))
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
+
+
 def _last_parts(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     """What a token's bytes have merged into before the last merge, or when none applies."""
     parts = [token[at : at + 1] for at in range(len(token))]
@@ -126,14 +134,30 @@ def _last_parts(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return parts
 
 
-def _encode_together(batches: list[pa.ListArray], vocabulary: Vocabulary) -> Iterator[pa.Array]:
-    """Turn batches of word lists into batches of id lists, encoding each distinct word once."""
-    coded = pa.chunked_array([batch.flatten() for batch in batches]).combine_chunks()
-    coded = coded.dictionary_encode()
-    spellings = _MergeReplay(coded.dictionary, vocabulary).run()
-    start = 0
+def _gather(batches: Iterator[pa.Array], size: int) -> Iterator[list[pa.Array]]:
+    """The batches in lists of about so many bytes."""
+    together = []
     for batch in batches:
-        word_offsets = batch.offsets.to_numpy()
+        together.append(batch)
+        if sum(texts.nbytes for texts in together) >= size:
+            yield together
+            together = []
+    if together:
+        yield together
+
+
+def _encode_together(
+    batches: list[pa.Array], pattern: str, vocabulary: Vocabulary
+) -> Iterator[pa.ListArray]:
+    """Turn batches of texts into batches of id lists, encoding each distinct word once."""
+    split = regex.compile(pattern).findall
+    lists = [pa.array(map(split, texts.to_pylist()), pa.list_(pa.binary())) for texts in batches]
+    offsets = [words.offsets.to_numpy() for words in lists]
+    coded = pa.concat_arrays([words.flatten() for words in lists]).dictionary_encode()
+    del lists
+    pa.default_memory_pool().release_unused()
+    spellings, start = _MergeReplay(coded.dictionary, vocabulary).run(), 0
+    for word_offsets in offsets:
         spelled = spellings.take(coded.indices[start : start + word_offsets[-1]])
         start += word_offsets[-1]
         yield pa.ListArray.from_arrays(spelled.offsets.take(word_offsets), spelled.flatten())
@@ -154,7 +178,8 @@ class _MergeReplay:
 
         lengths = pc.binary_length(words).to_numpy()
         self.gaps = offsets_of(lengths + 1)
-        data = b"\0".join([b"", *words.to_pylist(), b""])
+        data = b"\0%b\0" % pc.binary_join(list_array(words, [0, len(words)]), b"\0")[0].as_py()
+        data = data[: self.gaps[-1] + 1]
         self.tokens = vocabulary.byte_ids[np.frombuffer(data, np.uint8)]
         self.tokens[self.gaps] = _NO_TOKEN
         # A word that is itself a token needs no merging.
