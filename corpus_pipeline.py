@@ -46,16 +46,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text has none."""
-    vocabulary = standard_vocabulary()
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
-        "doc_id",
-        "lang",
-        "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == text).alias("round_trips"),
-    )
+    encoded = bpe.encode(docs, standard_vocabulary(), verify=True)
+    count = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", "token_ids", count, "round_trips")
 
 
 STAGES = [
