@@ -100,8 +100,6 @@ class StoredTable:
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows."""
         self._write(rows, _ADDS_ROWS, label)
-        if self.compact_after:
-            self._compact_if_due()
 
     def upsert(self, rows: DataFrame, label: str | None = None, keep: Column | None = None) -> None:
         """Set the row of each key in ``rows``, or withdraw the key where ``keep`` is false."""
@@ -130,9 +128,9 @@ class StoredTable:
             raise ValueError("compacting by day needs days, and with keys all from the first on")
         self._compact(first_day, last_day, _COMPACTS_DAYS)
 
-    def _compact_if_due(self) -> None:
-        recent = list(takewhile(lambda x: x.effect == _ADDS_ROWS, reversed(self._commits())))
-        if len(recent) < self.compact_after:
+    def _compact_if_due(self, commits: list[_Commit]) -> None:
+        recent = list(takewhile(lambda commit: commit.effect == _ADDS_ROWS, reversed(commits)))
+        if not self.compact_after or len(recent) < self.compact_after:
             return
         if not self.day:
             self.compact()
@@ -153,6 +151,8 @@ class StoredTable:
             raise ValueError(f"a label takes only letters, digits, '_' and '-': {label!r}")
         commits = self._commits()
         if all(commit.label != label for commit in commits):
+            # Before the write, so that a job which stops after it can still read it by itself.
+            self._compact_if_due(commits)
             self._commit(rows, commits[-1].number + 1 if commits else 1, effect, label)
 
     def _commit(self, rows: DataFrame, number: int, effect: str, label: str | None) -> None:
