@@ -79,10 +79,12 @@ def without_rows(archive: DataFrame, removed: DataFrame) -> DataFrame:
     """
     files = F.ceil(F.count("*") / _FILE_ROWS).alias("files")
     days = archive.groupBy("stored_date").agg(files)
+    # An id from a topic may be a hash, so the time must agree too.
+    key = [*ROW_KEY, "stored_at"]
     removals = removed.select(
-        *ROW_KEY, arrival.stored_date().alias("stored_date"), F.lit(True).alias("removes")
+        *key, arrival.stored_date().alias("stored_date"), F.lit(True).alias("removes")
     )
-    is_removed = F.max("removes").over(Window.partitionBy("stored_date", "file", *ROW_KEY))
+    is_removed = F.max("removes").over(Window.partitionBy("stored_date", "file", *key))
     return (
         archive.unionByName(removals, allowMissingColumns=True)
         .join(broadcast_if_small(materialize(days)), "stored_date")
