@@ -34,6 +34,13 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[starts_run(ordered)]
 
 
+def is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the sorted others."""
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    return ascending.take(ascending.searchsorted(values), mode="clip") == values
+
+
 def portions(lengths: Sequence[int] | np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose lengths add up to at most ``limit``, or that hold one item."""
     offsets, start = offsets_of(lengths), 0

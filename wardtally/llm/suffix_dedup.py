@@ -13,11 +13,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardtally.llm.arrays import list_array, offsets_of, ranges, scramble, starts_run
+from wardtally.llm.arrays import is_among, list_array, offsets_of, ranges, scramble, starts_run
 from wardtally.llm.frames import (
     attach,
     broadcast_if_few,
@@ -31,13 +30,11 @@ from wardtally.llm.frames import (
     unused_name,
 )
 from wardtally.llm.passages import Passages, cut_passages, mean_windows
+from wardtally.llm.shared_passages import shared_passages
 from wardtally.llm.suffix_array import SuffixSorter
 from wardtally.llm.workers import prepare_workers
 
-# At most this many of the commonest anchors are broadcast. They only decide where suffixes go.
-MAX_BUSY_ANCHORS = 4_000_000
-_DRAWS_PER_BUSY_ANCHOR = 16
-_REMEMBERED = 200_000
+_REMEMBERED_WINDOWS = 200_000
 _SPANS = "array<struct<start: int, stop: int>>"
 
 
@@ -49,7 +46,7 @@ def remove_repeated_passages(
     A byte of the UTF-8 text is removed if it lies in ``min_length`` bytes that also stand in a
     document with a smaller ``doc_id``, judged on the input. Spans are maximal, ascending, counted
     from 0 and without their ``stop``. They may cut a character, so ``remaining`` is binary. One
-    task sorts about ``task_passages`` passages at a time.
+    task sorts up to about ``task_passages`` passages at a time.
 
     A null text is empty. A null ``doc_id`` ranks last. Rows with the same id, repeated rows among
     them, remove nothing from each other.
@@ -58,6 +55,7 @@ def remove_repeated_passages(
         raise ValueError("min_length must be at least 8")
     spark = documents.sparkSession
     prepare_workers(spark)
+    tasks = shuffle_partitions(spark)
     texts = documents.select(
         seniority().alias("rank"), text_digest().alias("digest"), text_bytes().alias("text")
     )
@@ -68,16 +66,11 @@ def remove_repeated_passages(
             .withColumn("node", F.monotonically_increasing_id())
         )
         passages = (nodes.agg(F.sum("bytes")).first()[0] or 0) // mean_windows(min_length)
-        busy = spark.sparkContext.broadcast(
-            _busy_anchors(texts, min_length, max(task_passages / 4, passages / MAX_BUSY_ANCHORS))
-        )
-        # An anchor takes a small fraction of the memory that its passage does.
-        buckets = max(shuffle_partitions(spark), parts_of(passages, 16 * task_passages))
-        marks = scratch.store(_shared_passages(texts, busy, min_length, buckets))
+        marks = scratch.store(shared_passages(texts, min_length, passages, task_passages / 4))
         marked = marks.agg(F.sum(F.size("starts"))).first()[0]
-        buckets = max(shuffle_partitions(spark), parts_of(marked, task_passages))
+        buckets = tasks * parts_of(marked, tasks * task_passages)
         wanted = nodes.join(marks, "key").select("digest", "node", "rank", "starts")
-        spans = _repeated_spans(texts, wanted, busy, min_length, buckets)
+        spans = _repeated_spans(texts, wanted, min_length, buckets)
         outcomes = store(nodes.join(spans, "node", "left").select("digest", "rank", "spans"))
 
     name = unused_name(documents, "outcome")
@@ -94,107 +87,17 @@ def remove_repeated_passages(
     )
 
 
-def _busy_anchors(texts: DataFrame, window: int, least: float) -> np.ndarray:
-    """The sorted anchors that, judging by a sample, have at least so many passages."""
-
-    def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for passages in cut_passages(batch["text"], window):
-                yield pa.record_batch({"anchor": passages.anchors.view(np.int64)})
-
-    share = min(1.0, _DRAWS_PER_BUSY_ANCHOR / least)
-    counted = texts.select("text").sample(share, seed=0).mapInArrow(anchors, "anchor long")
-    common = counted.groupBy("anchor").count().where(F.col("count") >= share * least)
-    found = common.orderBy(F.desc("count")).limit(MAX_BUSY_ANCHORS).toArrow()
-    return np.sort(found["anchor"].to_numpy().view(np.uint64))
-
-
-def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
-    if not len(ascending):
-        return np.zeros(len(values), bool)
-    return ascending.take(ascending.searchsorted(values), mode="clip") == values
-
-
-def _shared_passages(texts: DataFrame, busy: Broadcast, window: int, buckets: int) -> DataFrame:
-    """By the hash ``key`` of a text, the ``starts`` of its passages whose anchor may be shared."""
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _without_copies(batches):
-            parts = [
-                (x.anchors, batch["key"].to_numpy()[x.rows], x.starts_in_text.astype(np.int32))
-                for x in cut_passages(batch["text"], window)
-            ]
-            anchors, keys, starts = map(np.concatenate, zip(*parts))
-            # A busy anchor is known to be shared. It gets the tag 0, and is dealt by its place.
-            is_busy = _is_among(anchors, busy.value)
-            tags = np.where(is_busy, 0, anchors | 1).astype(np.uint32)
-            anchors[is_busy] = scramble((keys[is_busy] + starts[is_busy]).view(np.uint64))
-            routes = (anchors >> 32).astype(np.uint32) % buckets
-            order = np.argsort(routes.astype(np.min_scalar_type(buckets)), kind="stable")
-            firsts = np.flatnonzero(starts_run(routes[order]))
-            bounds = np.append(firsts, len(order))
-            packed = [_pack(column[order], bounds) for column in (tags, keys, starts)]
-            numbers = routes[order[firsts]].astype(np.int32)
-            yield pa.record_batch([numbers, *packed], ["bucket", "tags", "keys", "starts"])
-
-    def keep_shared(bucket: pa.Table) -> pa.Table:
-        tags, keys, starts = (
-            np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
-            for name, kind in (("tags", np.uint32), ("keys", np.int64), ("starts", np.int32))
-        )
-        order = np.argsort(tags)
-        begins = starts_run(tags[order])
-        runs = np.cumsum(begins)
-        is_mixed = np.zeros(len(order) + 1, bool)
-        is_mixed[runs[starts_run(keys[order]) & ~begins]] = True
-        shared = order[is_mixed[runs] | (tags[order] == 0)]
-        shared = shared[np.lexsort((starts[shared], keys[shared]))]
-        shared = shared[starts_run(keys[shared], starts[shared])]
-        firsts = np.flatnonzero(starts_run(keys[shared]))
-        lists = list_array(starts[shared], np.append(firsts, len(shared)))
-        return pa.table({"key": keys[shared[firsts]], "starts": lists})
-
-    return (
-        texts.select("digest", F.xxhash64("text").alias("key"), "text")
-        .mapInArrow(deal, "bucket int, tags binary, keys binary, starts binary")
-        .groupBy("bucket")
-        .applyInArrow(keep_shared, "key long, starts array<int>")
-        .groupBy("key")
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    )
-
-
-def _without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows whose ``digest`` the task does not remember, so that copies load no bucket."""
-    seen: set[bytes] = set()
-    for batch in batches:
-        if len(seen) > _REMEMBERED:
-            seen.clear()
-        digests = batch["digest"].to_pylist()
-        if new := {digest: row for row, digest in enumerate(digests) if digest not in seen}:
-            seen.update(new)
-            yield batch.take(list(new.values()))
-
-
-def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The numbers between neighbouring bounds as one binary each, which Spark moves unread."""
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def _repeated_spans(
-    texts: DataFrame, wanted: DataFrame, busy: Broadcast, window: int, buckets: int
-) -> DataFrame:
+def _repeated_spans(texts: DataFrame, wanted: DataFrame, window: int, buckets: int) -> DataFrame:
     """The ``spans`` that the earliest document of each ``node`` loses."""
     return (
         texts.groupBy("digest")
         .agg(F.first("text").alias("text"))
         .join(wanted, "digest")
         .mapInArrow(
-            partial(_deal_passages, busy=busy, window=window, buckets=buckets),
+            partial(_deal_passages, window=window, buckets=buckets),
             "bucket int, node long, rank long, start int, windows int, content binary",
         )
+        .repartitionById(shuffle_partitions(texts.sparkSession), "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _sort_bucket(bucket, window), "node long, span long")
         .groupBy("node")
@@ -204,9 +107,9 @@ def _repeated_spans(
 
 
 def _deal_passages(
-    batches: Iterable[pa.RecordBatch], busy: Broadcast, window: int, buckets: int
+    batches: Iterable[pa.RecordBatch], window: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """The marked passages by bucket. Those of a busy anchor are dealt window by window.
+    """The marked passages by bucket. Those of a crowded anchor are dealt window by window.
 
     Of equal such windows, a task sends on only those of the earliest document that it has seen.
     The others are already known to be repeats, and go without their content.
@@ -215,7 +118,9 @@ def _deal_passages(
     for batch in batches:
         nodes, ranks = batch["node"].to_numpy(), batch["rank"].to_numpy()
         owners = batch["starts"].value_parent_indices().to_numpy()
-        marks = np.sort(owners << 32 | batch["starts"].flatten().to_numpy())
+        starts = batch["starts"].flatten().to_numpy()
+        # Each list also has the other kind's starts, as negative numbers that match no place.
+        calm_places, crowded_places = (np.sort(owners << 32 | x) for x in (starts, ~starts))
 
         def rows(passages: Passages, routes: np.ndarray, contents: list) -> pa.RecordBatch:
             return pa.record_batch(
@@ -231,9 +136,9 @@ def _deal_passages(
 
         dealt = []
         for passages in cut_passages(batch["text"], window):
-            passages = passages[_is_among(passages.rows << 32 | passages.starts_in_text, marks)]
-            is_busy = _is_among(passages.anchors, busy.value)
-            calm, singles = passages[~is_busy], passages[is_busy].single_windows()
+            places = passages.rows << 32 | passages.starts_in_text
+            calm = passages[is_among(places, calm_places)]
+            singles = passages[is_among(places, crowded_places)].single_windows()
             dealt.append(rows(calm, calm.anchors, calm.contents(window)))
             is_known = _seen_earlier(singles.contents(window), ranks[singles.rows], earliest)
             known, contents = singles[is_known].joined(), singles[~is_known].contents(window)
@@ -246,7 +151,7 @@ def _deal_passages(
 
 def _seen_earlier(windows: list[bytes], ranks: np.ndarray, earliest: dict) -> np.ndarray:
     """Whether each window is remembered from an earlier document. Remembers the others."""
-    if len(earliest) > _REMEMBERED:
+    if len(earliest) > _REMEMBERED_WINDOWS:
         earliest.clear()
     for content, rank in zip(windows, ranks.tolist()):
         if earliest.setdefault(content, rank) > rank:
@@ -255,7 +160,7 @@ def _seen_earlier(windows: list[bytes], ranks: np.ndarray, earliest: dict) -> np
 
 
 def _sort_bucket(bucket: pa.Table, window: int) -> pa.Table:
-    """The spans of a bucket's passages that an earlier document has too, as start and stop in one."""
+    """The spans of a bucket that an earlier document has too, with start and stop in a bigint."""
     nodes, ranks, starts, windows = (
         bucket[name].to_numpy().astype(np.int64) for name in ("node", "rank", "start", "windows")
     )
