@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,8 @@ from wardtally.llm.frames import Scratch, broadcast_if_few, scratch_space
 _STEM_LETTERS = (3, 5, 7)
 # The G statistic from which a feature counts as telling; chance gives it to one in 10,000.
 _SIGNIFICANCE = 15.0
+# It must also multiply the odds by this, as with many examples the faintest link is significant.
+_ODDS_FACTOR = 3.0
 # The weight of the L2 penalty, in examples.
 _PENALTY = 0.3
 
@@ -62,9 +65,7 @@ def train_toxicity_model(
         labelled = documents.select("doc_id", "text").join(broadcast_if_few(drawn, 32), "doc_id")
         features = F.arrow_udf(_features, "array<int>")("restored")
         examples = scratch.store(
-            restore_text(labelled, characters)
-            .select("label", features.alias("features"))
-            .withColumn("example", F.monotonically_increasing_id())
+            restore_text(labelled, characters).select("label", features.alias("features"))
         )
         return ToxicityModel(characters, *_fit(examples, scratch))
 
@@ -80,11 +81,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.arrow_udf("double")
     def score(restored: pa.Array) -> pa.Array:
         known, weights, intercept = shared.value
-        features = _features(restored)
-        rows, found = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
-        places = known.searchsorted(found)
-        is_known = np.append(known, -1)[places] == found
-        log_odds = intercept + np.bincount(rows[is_known], weights[places[is_known]], len(restored))
+        rows, places = _known_features(_features(restored), known)
+        log_odds = intercept + np.bincount(rows, weights[places], len(restored))
         return pa.array((1 + np.tanh(log_odds / 2)) / 2)
 
     return restore_text(documents, model.characters).withColumn("score", score("restored"))
@@ -105,35 +103,42 @@ def _features(texts: pa.Array) -> pa.Array:
     return list_array(pairs.astype(np.int32), pairs.searchsorted(np.arange(len(texts) + 1) << 32))
 
 
+def _known_features(features: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each feature that is among the sorted known ones, and its place among them."""
+    rows, found = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
+    places = known.searchsorted(found)
+    is_known = np.append(known, -1)[places] == found
+    return rows[is_known], places[is_known]
+
+
 def _fit(examples: DataFrame, scratch: Scratch) -> tuple[np.ndarray, np.ndarray, float]:
     """The sorted telling features, their weights and the intercept."""
     toxic, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    present = examples.select("example", "label", F.explode("features").alias("feature"))
-    telling = scratch.store(
-        present.groupBy("feature")
+    clean = F.col("total") - F.col("toxic")
+    telling = (
+        examples.select("label", F.explode("features").alias("feature"))
+        .groupBy("feature")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
-        .where(F.col("toxic") * total > F.col("total") * toxic)
+        .where(F.col("toxic") * (total - toxic) >= _ODDS_FACTOR * clean * toxic)
         .where(_g_statistic(toxic, total) >= _SIGNIFICANCE)
         .select("feature")
     )
-    if not (count := telling.count()):
-        return np.zeros(0, np.int32), np.zeros(0), float(np.log((toxic + 1) / (total - toxic + 2)))
-
-    told = (
-        present.join(broadcast_if_few(telling, 32), "feature")
-        .groupBy("example")
-        .agg(F.collect_list(F.col("feature").cast("string")).alias("names"))
-    )
-    named = scratch.store(
-        examples.join(told, "example", "left")
-        .select("label", F.coalesce("names", F.array().cast("array<string>")).alias("names"))
-    )
-    columns = CountVectorizer(inputCol="names", outputCol="features", vocabSize=count).fit(named)
+    known = np.sort(telling.toArrow()["feature"].to_numpy())
+    if not len(known):
+        return known, np.zeros(0), float(np.log((toxic + 1) / (total - toxic + 2)))
+
+    @F.arrow_udf("array<string>")
+    def telling_names(features: pa.Array) -> pa.Array:
+        rows, places = _known_features(features, known)
+        offsets = rows.searchsorted(np.arange(len(features) + 1))
+        return list_array(pa.array(known[places]).cast(pa.string()), offsets)
+
+    named = scratch.store(examples.select("label", telling_names("features").alias("names")))
+    columns = CountVectorizer(inputCol="names", outputCol="features", vocabSize=len(known))
     regression = LogisticRegression(regParam=_PENALTY / total, standardization=False, maxIter=40)
-    fitted = regression.fit(columns.transform(named))
-    features = np.array(columns.vocabulary, np.int32)
-    order = np.argsort(features)
-    return features[order], fitted.coefficients.toArray()[order], fitted.intercept
+    vectorizer, fitted = Pipeline(stages=[columns, regression]).fit(named).stages
+    order = np.argsort(np.array(vectorizer.vocabulary, np.int32))
+    return known, fitted.coefficients.toArray()[order], fitted.intercept
 
 
 def _g_statistic(toxic: int, total: int) -> Column:
