@@ -154,7 +154,7 @@ def _as_fraction(threshold: float) -> Fraction:
 
 
 def _outcomes(documents: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
-    """For each distinct text, its component, and whether it is the text that the component keeps."""
+    """Each distinct text's component, and whether it is the text that the component keeps."""
     spark = documents.sparkSession
     prepare_workers(spark)
     texts = documents.select("doc_id", text_digest().alias("digest"), text_bytes().alias("text"))
@@ -168,13 +168,14 @@ def _outcomes(documents: DataFrame, similarity: Similarity, block_rows: int) ->
         compare = partial(_compare, similarity=similarity, radius=similarity.radius)
         found = scratch.store(map_tiles(tiles, compare, "node long, other long"))
         roots = connected_components(found, scratch).withColumnRenamed("node", "side")
-        rooted = (
+        rooted = scratch.store(
             sides.join(roots, "side", "left")
             .join(nodes, "node")
-            .withColumn("root", F.coalesce("root", "side"))
+            .select("node", "first_id", "digest", F.coalesce("root", "side").alias("root"))
         )
         head = F.min(F.struct(F.col("first_id").isNull(), "first_id", "digest")).alias("head")
-        headed = rooted.join(rooted.groupBy("root").agg(head), "root").select("node", "head")
+        heads = scratch.lookup(rooted.groupBy("root").agg(head), 128)
+        headed = rooted.join(heads, "root").select("node", "head")
         return store(
             nodes.join(headed, "node", "left").select(
                 "digest",
@@ -283,7 +284,7 @@ def _deal_tiles(
     answering = tiles_of(node, False, *blocks)
     roles = F.when(asks, F.concat(tiles_of(node, True, *blocks), answering)).otherwise(answering)
     return (
-        grouped.join(mixed, "group")
+        grouped.join(scratch.lookup(mixed, 64), "group")
         .join(members, "node")
         .select("group", "node", "side", "signature", "text", F.inline(roles))
     )
