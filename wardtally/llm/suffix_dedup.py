@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from wardtally.llm.arrays import is_among, list_array, offsets_of, ranges, scramble, starts_run
 from wardtally.llm.frames import (
     attach,
-    broadcast_if_few,
     parts_of,
     scratch_space,
     seniority,
@@ -78,7 +77,6 @@ def remove_repeated_passages(
     is_later_copy = (outcome["rank"] < seniority()) & (size >= min_length)
     everything = F.array(F.struct(F.lit(0).alias("start"), size.alias("stop")))
     removed = F.when(is_later_copy, everything).otherwise(outcome["spans"])
-    outcomes = broadcast_if_few(outcomes, 128 + 32 * F.zeroifnull(F.array_size("spans")))
     return (
         attach(documents, outcomes, name, digest=text_digest())
         .withColumn("removed", F.coalesce(removed, F.array().cast(_SPANS)))
