@@ -75,27 +75,28 @@ def remove_repeated_lines(
 def segment_entries(lines: DataFrame, edits: int) -> DataFrame:
     """Each ``node`` with the ``bucket`` of each of its segments (``is_indexed``) and probes."""
     segments = edits + 1
-    indexed = [(0, segment, 0) for segment in range(segments)]
-    # Some intact segment has at most as many edits before it as segments, and likewise after it.
-    probes = [
-        (shorter, segment, shift)
-        for shorter in range(segments)
+    # Each entry looks for a segment of a line with ``less`` characters fewer, shifted ``by`` so
+    # many. Some intact segment has at most as many edits before it as segments, and so after it.
+    entries = [
+        F.struct(F.lit(less).alias("less"), F.lit(segment).alias("segment"), F.lit(by).alias("by"))
+        for less in range(segments)
         for segment in range(segments)
-        for shift in range(-segment, segment + 1)
-        if abs(shift - shorter) <= edits - segment and (shorter or shift)
+        for by in range(-segment, segment + 1)
+        if abs(by - less) <= edits - segment
     ]
-
-    def bucket(shorter: int, segment: int, shift: int) -> Column:
-        length = F.col("length") - shorter
-        start, stop = (
-            (length.cast("long") * cut / segments).cast("int") for cut in (segment, segment + 1)
+    length, segment = F.col("length") - F.col("less"), F.col("segment")
+    start, stop = ((length.cast("long") * x / segments).cast("int") for x in (segment, segment + 1))
+    # With four bytes to every character, a substring is found without walking up to it.
+    piece = F.substring("wide", 4 * (start + F.col("by")) + 1, 4 * (stop - start))
+    return (
+        lines.select("node", "length", F.encode("line", "UTF-32").alias("wide"))
+        .select("*", F.inline(F.array(*entries)))
+        .select(
+            "node",
+            F.xxhash64(length, segment, piece).alias("bucket"),
+            ((F.col("less") == 0) & (F.col("by") == 0)).alias("is_indexed"),
         )
-        piece = F.substring("line", start + shift + 1, stop - start)
-        return F.xxhash64(length, F.lit(segment), piece)
-
-    buckets = F.array(*(bucket(*entry) for entry in indexed + probes))
-    entries = lines.select("node", F.posexplode(buckets).alias("entry", "bucket"))
-    return entries.select("node", "bucket", (F.col("entry") < segments).alias("is_indexed"))
+    )
 
 
 def _trim(line: Column) -> Column:
