@@ -4,7 +4,7 @@ Garbled text surprises the model, and mechanical repetition surprises it too lit
 differs by language, so each language gets its own limits from its own quantiles.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.llm.frames import (
@@ -76,20 +76,9 @@ def judge_quality(
 
 
 def _limits(scores: DataFrame, quantiles: tuple[float, float]) -> DataFrame:
-    language = Window.partitionBy("language")
-    reached = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
-
-    def bin_at(quantile: float) -> Column:
-        return F.min(F.when(F.col("reached") >= quantile, F.col("bin")))
-
-    low, high = quantiles
-    return (
-        scores.groupBy("language", F.floor(F.log("perplexity") * _BINS_PER_NAT).alias("bin"))
-        .count()
-        .withColumn("reached", reached)
-        .groupBy("language")
-        .agg(
-            F.exp(bin_at(low) / _BINS_PER_NAT).alias("low"),
-            F.exp((bin_at(high) + 1) / _BINS_PER_NAT).alias("high"),
-        )
+    """Each language's quantiles. Spark's exact percentile keeps one count per distinct bin."""
+    bins = F.percentile(F.floor(F.log("perplexity") * _BINS_PER_NAT), list(map(float, quantiles)))
+    return scores.groupBy("language").agg(
+        F.exp(bins[0] / _BINS_PER_NAT).alias("low"),
+        F.exp((bins[1] + 1) / _BINS_PER_NAT).alias("high"),
     )
