@@ -17,12 +17,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardtally.llm.arrays import distinct, offsets_of, portions, words_at
-from wardtally.llm.frames import broadcast_if_few, scratch_space, store, text_bytes, text_digest
+from wardtally.llm.frames import (
+    broadcast_if_few,
+    scratch_space,
+    shuffle_partitions,
+    store,
+    text_bytes,
+    text_digest,
+)
 from wardtally.llm.workers import prepare_workers
+from wardtally.operators.ordered import sum_before
 
 MAX_ORDER = 7
 
@@ -110,24 +118,27 @@ def perplexities(
     texts = documents.select(language_key().alias("language"), "doc_id", "text")
     # Each row counts as a few bytes more, so that a block's rows are bounded too.
     blocks = F.ceil(F.sum(F.length(text_bytes()) + 64) / block_bytes)
-    sizes = store(texts.groupBy("language").agg(blocks.alias("blocks")))
-    blocked = (
-        texts.join(broadcast_if_few(sizes, 32), "language")
-        .select(
+    counted = store(texts.groupBy("language").agg(blocks.alias("blocks"), F.lit(0).alias("all")))
+    sizes = store(sum_before(counted, ["all"], ["language"], F.col("blocks")))
+    # A block has one language. Numbering them all in a row deals them evenly to the tasks.
+    block = F.col("sum_before") + F.pmod(F.xxhash64("doc_id", "text"), F.col("blocks"))
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(shuffle_partitions(rows.sparkSession), "block").groupBy("block")
+
+    blocked = by_block(
+        texts.join(broadcast_if_few(sizes, 48), "language").select(
             "language",
-            F.pmod(F.xxhash64("doc_id", "text"), F.col("blocks")).alias("block"),
+            block.cast("int").alias("block"),
             text_digest().alias("digest"),
             F.arrow_udf(_pack_symbols, "binary")(text_bytes()).alias("packed"),
         )
-        .groupBy("language", "block")
     )
     order = model.order
-    asked = blocked.applyInArrow(
-        lambda block: _ask(block, order), "language long, block long, gram long"
-    )
-    answers = asked.join(model.grams.hint("shuffle_hash"), ["language", "gram"])
-    return blocked.cogroup(answers.groupBy("language", "block")).applyInArrow(
-        lambda block, known: _score(block, known, order),
+    asked = blocked.applyInArrow(lambda x: _ask(x, order), "language long, block int, gram long")
+    answers = asked.join(model.grams.hint("shuffle_hash"), ["language", "gram"]).drop("language")
+    return blocked.cogroup(by_block(answers)).applyInArrow(
+        lambda rows, known: _score(rows, known, order),
         "language long, digest binary, perplexity double",
     )
 
