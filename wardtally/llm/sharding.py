@@ -24,7 +24,7 @@ from wardtally.llm.frames import (
 )
 from wardtally.operators.ordered import count_passed
 
-# The driver holds a few hundred counts per range, so their number is bounded.
+# A few hundred counts are collected per range, so the number of ranges is bounded.
 MAX_RANGES = 20_000
 
 
