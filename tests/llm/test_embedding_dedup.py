@@ -7,6 +7,8 @@ from itertools import combinations
 import numpy as np
 
 from tests.llm import corpora
+from wardtally.llm import embedding_dedup
+from wardtally.llm.buckets import map_tiles
 from wardtally.llm.embedding_dedup import HashTables, find_near_vectors
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
@@ -36,7 +38,7 @@ def outcomes(found):
 
 
 def clustered_rows():
-    """A crowd whose cosines lie around the threshold, a chain, some pairs and some loners."""
+    """A crowd around the threshold with tight knots in it, a chain, some pairs and some loners."""
     rng = np.random.default_rng(7)
     centre = rng.standard_normal(32)
     vectors = [centre + 0.14 * rng.standard_normal(32) for _ in range(150)]
@@ -44,6 +46,8 @@ def clustered_rows():
     for loner in rng.standard_normal((100, 32)):
         vectors += [loner, 3 * loner + 0.5 * rng.standard_normal(32)]
     vectors += [centre] * 40
+    for knot, spread in zip(vectors[:4], (1e-6, 0.01, 0.05, 0.08)):
+        vectors += [knot + spread * rng.standard_normal(32) for _ in range(40)] * 2
     ids = rng.permutation(len(vectors)).tolist()
     rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in zip(ids, vectors)]
     return [*rows, (1000, centre.tolist(), 2)]
@@ -66,6 +70,23 @@ def test_odd_rows_and_a_crowd_cut_into_tiles(spark, as_if_large):
     corpora.assert_clashing_columns_kept(found)
 
 
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    crowd = np.eye(16)[0] + 1e-5 * rng.standard_normal((3000, 16))
+    outsider = np.r_[math.cos(0.15), math.sin(0.15), np.zeros(14)]
+    rows = [(n, vector.tolist(), 1) for n, vector in enumerate([*crowd, outsider])]
+    askers = []
+
+    def count_askers(tiles, *arguments):
+        askers.append(tiles.where("asks").select("node").distinct().count())
+        return map_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "map_tiles", count_askers)
+    found = find_near_vectors(spark.createDataFrame(rows, EMBEDDINGS)).collect()
+    assert {(row.n_links, row.component_id) for row in found} == {(3000, 0)}
+    assert askers == [1]
+
+
 def test_more_vectors_get_longer_keys_and_more_tables():
     small, large = (HashTables.sized_for(count, 0.98, 1e-4) for count in (10**3, 10**9))
     assert small.projections < large.projections and small.tables < large.tables < 200

@@ -43,6 +43,12 @@ def tiles_of(node: Column, asks: bool, ask_blocks: Column, answer_blocks: Column
     return F.transform(F.sequence(F.lit(0), other_blocks.cast("int") - 1), tile)
 
 
+def roles_of(node: Column, asks: Column, ask_blocks: Column, answer_blocks: Column) -> Column:
+    """The tiles in which a row answers, and if it ``asks`` also those in which it does that."""
+    asking, answering = (tiles_of(node, role, ask_blocks, answer_blocks) for role in (True, False))
+    return F.when(asks, F.concat(asking, answering)).otherwise(answering)
+
+
 def map_tiles(
     rows: DataFrame,
     compare: Callable[[pa.RecordBatch, pa.RecordBatch], dict[str, np.ndarray]],

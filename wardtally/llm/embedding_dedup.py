@@ -4,6 +4,10 @@ On the unit sphere a cosine threshold is a distance. Each of several tables puts
 bucket named by its quantised Gaussian projections, and vectors that share a bucket have their exact
 cosine checked. Only ids go into the tables. A vector is then fetched once for each different vector
 that leads one of its buckets, which for a group of near copies is far less than once per table.
+
+Vectors within half the linking angle of one leader form a *clique*: by the triangle inequality all
+of them are linked. Their links are counted without comparing them, so a crowd of copies that differ
+by little more than rounding takes linear time.
 """
 
 import math
@@ -17,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.llm.arrays import scramble, smallest_linked
-from wardtally.llm.buckets import map_tiles, tiles_of, with_leaders
+from wardtally.llm.buckets import map_tiles, roles_of, with_leaders
 from wardtally.llm.components import connected_components
 from wardtally.llm.frames import Scratch, attach, scratch_space, store, unused_name
 from wardtally.llm.workers import prepare_workers
@@ -26,6 +30,8 @@ from wardtally.llm.workers import prepare_workers
 _WIDTH_IN_RADII = 8
 # The number of unrelated vectors that one vector may expect to meet in a table.
 _STRANGERS = 0.01
+# A clique is narrowed by this much of a cosine, which is far more than rounding can add to one.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -88,9 +94,11 @@ def find_near_vectors(
         entries = nodes.select("node", F.xxhash64("label").alias("label"), "vector").mapInArrow(
             partial(_hash_vectors, shape=shape, seed=seed), "node long, table int, bucket long"
         )
-        tiles = _deal_tiles(nodes, with_leaders(entries, scratch), shape, block_rows, scratch)
+        followers = _with_cliques(nodes, with_leaders(entries, scratch), threshold, scratch)
+        tiles = _deal_tiles(nodes, followers, shape, block_rows, scratch)
         compare = partial(_compare, threshold=threshold)
-        found = scratch.store(map_tiles(tiles, compare, "node long, other long, links long"))
+        across_cliques = map_tiles(tiles, compare, "node long, other long, links long")
+        found = scratch.store(across_cliques.unionByName(_clique_links(followers, scratch)))
         outcomes = store(_outcomes(nodes, found, scratch))
 
     name = unused_name(embeddings, "outcome")
@@ -123,6 +131,21 @@ def _scaled(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _units(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of one dimension as a matrix of unit rows."""
+    scaled = _scaled(vectors)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _cosines(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+    """The cosine of each vector with its counterpart, which has the same dimension."""
+    cosines, dimensions = np.zeros(len(ours)), ours.value_lengths().to_numpy()
+    for dimension in np.unique(dimensions):
+        rows = dimensions == dimension
+        cosines[rows] = (_units(ours.filter(rows)) * _units(theirs.filter(rows))).sum(axis=1)
+    return pa.array(cosines)
+
+
 def _hash_vectors(
     batches: Iterable[pa.RecordBatch], shape: HashTables, seed: int
 ) -> Iterator[pa.RecordBatch]:
@@ -131,8 +154,7 @@ def _hash_vectors(
         dimensions = batch["vector"].value_lengths().to_numpy()
         for dimension in np.unique(dimensions).tolist():
             rows = batch.filter(dimensions == dimension)
-            units = _scaled(rows["vector"])
-            units /= np.linalg.norm(units, axis=1, keepdims=True)
+            units = _units(rows["vector"])
             labels = rows["label"].to_numpy().view(np.uint64)
             random = np.random.default_rng([seed, dimension])
             for table in range(shape.tables):
@@ -147,39 +169,87 @@ def _hash_vectors(
                 )
 
 
+def _with_cliques(
+    nodes: DataFrame, led: DataFrame, threshold: float, scratch: Scratch
+) -> DataFrame:
+    """Each ``node`` that shares a bucket, with its leaders ``by_table`` and its ``clique``.
+
+    A clique is named after its centre, the leader that its members follow most often. A vector too
+    far from that leader is a clique by itself, with a negative name.
+    """
+    followers = scratch.store(
+        led.groupBy("node").agg(
+            F.map_from_entries(F.collect_list(F.struct("table", "leader"))).alias("by_table"),
+            F.mode("leader", deterministic=True).alias("centre"),
+        )
+    )
+    centres = nodes.select(F.col("node").alias("centre"), F.col("vector").alias("centre_vector"))
+    cosine = F.arrow_udf(_cosines, "double")("vector", "centre_vector")
+    is_inside = cosine >= math.cos(math.acos(threshold) / 2) + _ROUNDING
+    clique = F.when(is_inside, F.col("centre")).otherwise(F.bitwise_not("node"))
+    return scratch.store(
+        followers.join(nodes, "node")
+        .join(centres, "centre")
+        .select("node", "copies", "by_table", clique.alias("clique"))
+    )
+
+
+def _clique_links(followers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node``'s number of ``links`` in its clique, and the clique's first as ``other``."""
+    cliques = (
+        followers.groupBy("clique")
+        .agg(F.min("node").alias("other"), F.sum("copies").alias("rows"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    return followers.join(scratch.lookup(cliques, 64), "clique").select("node", "other", links)
+
+
 def _deal_tiles(
-    nodes: DataFrame, led: DataFrame, shape: HashTables, block_rows: int, scratch: Scratch
+    nodes: DataFrame, followers: DataFrame, shape: HashTables, block_rows: int, scratch: Scratch
 ) -> DataFrame:
-    """The vectors of each leader's buckets as one group, each with its ``leaders`` by table."""
-    by_table = F.map_from_entries(F.collect_list(F.struct("table", "leader")))
-    followers = scratch.store(led.groupBy("node").agg(by_table.alias("by_table")))
+    """The vectors of each leader's buckets as one group, each with its ``leaders`` by table.
+
+    All of a group answer, but only those outside its largest clique, the ``main`` one, ask.
+    """
     members = followers.withColumn("group", F.explode(F.array_distinct(F.map_values("by_table"))))
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    blocks, node = F.coalesce("blocks", F.lit(1)), F.col("node")
+    mixed = (
+        members.groupBy("group", "clique")
+        .count()
+        .groupBy("group")
+        .agg(
+            F.max_by("clique", "count").alias("main"),
+            F.ceil((F.sum("count") - F.max("count")) / block_rows).alias("ask_blocks"),
+            F.ceil(F.sum("count") / block_rows).alias("answer_blocks"),
+        )
+        .where("ask_blocks > 0")
+    )
+    node, blocks = F.col("node"), (F.col("ask_blocks"), F.col("answer_blocks"))
     # A vector that is alone in a bucket leads it.
     leaders = F.transform(
         F.sequence(F.lit(0), F.lit(shape.tables - 1)),
         lambda table: F.coalesce(F.try_element_at("by_table", table), node),
     )
-    roles = F.concat(tiles_of(node, True, blocks, blocks), tiles_of(node, False, blocks, blocks))
+    roles = roles_of(node, F.col("clique") != F.col("main"), *blocks)
     return (
-        members.join(scratch.lookup(sizes.where("blocks > 1"), 48), "group", "left")
-        .join(nodes, "node")
+        members.join(scratch.lookup(mixed, 64), "group")
+        .join(nodes.select("node", "vector"), "node")
         .withColumn("leaders", leaders)
-        .select("group", "node", "copies", "vector", "leaders", F.inline(roles))
+        .select("group", "node", "clique", "main", "copies", "vector", "leaders", F.inline(roles))
     )
 
 
 def _compare(
     askers: pa.RecordBatch, answerers: pa.RecordBatch, threshold: float
 ) -> dict[str, np.ndarray]:
-    """Each asker's number of links in a tile, and a forest that connects what those links do."""
+    """Each node's links to other cliques in a tile, and a forest that connects what they do."""
     sides = askers, answerers
     ours, theirs = (_scaled(side["vector"]) for side in sides)
     our_nodes, their_nodes = (side["node"].to_numpy() for side in sides)
+    our_cliques, their_cliques = (side["clique"].to_numpy() for side in sides)
     squares = np.outer((ours * ours).sum(axis=1), (theirs * theirs).sum(axis=1))
     is_near = ours @ theirs.T / np.sqrt(squares) >= threshold
-    asker, answerer = np.nonzero(is_near & (our_nodes[:, None] != their_nodes))
+    asker, answerer = np.nonzero(is_near & (our_cliques[:, None] != their_cliques))
 
     # A pair may meet in several groups. It counts in that of the smallest leader that it shares.
     our_leaders, their_leaders = (
@@ -194,7 +264,10 @@ def _compare(
     asker, answerer = asker[counts_here], answerer[counts_here]
 
     nodes = np.concatenate([our_nodes, their_nodes])
-    links = np.bincount(asker, answerers["copies"].to_numpy()[answerer], len(nodes))
+    asked = np.bincount(asker, answerers["copies"].to_numpy()[answerer], len(askers))
+    answered = np.bincount(answerer, askers["copies"].to_numpy()[asker], len(answerers))
+    # Those outside the main clique have counted their links when they asked.
+    links = np.concatenate([asked, answered * (their_cliques == answerers["main"].to_numpy())])
     names, numbers = np.unique(nodes, return_inverse=True)
     linked = smallest_linked(len(names), numbers[asker], numbers[len(askers) + answerer])
     others = names[linked[numbers]]

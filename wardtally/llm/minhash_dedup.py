@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardtally.llm.arrays import distinct, scramble
-from wardtally.llm.buckets import map_tiles, tiles_of, with_leaders
+from wardtally.llm.buckets import map_tiles, roles_of, with_leaders
 from wardtally.llm.components import connected_components
 from wardtally.llm.frames import (
     Scratch,
@@ -281,8 +281,7 @@ def _deal_tiles(
         .where("ask_blocks > 0")
     )
     blocks = F.col("ask_blocks").cast("long"), F.col("answer_blocks").cast("long")
-    answering = tiles_of(node, False, *blocks)
-    roles = F.when(asks, F.concat(tiles_of(node, True, *blocks), answering)).otherwise(answering)
+    roles = roles_of(node, asks, *blocks)
     return (
         grouped.join(scratch.lookup(mixed, 64), "group")
         .join(members, "node")
