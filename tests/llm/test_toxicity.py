@@ -91,6 +91,12 @@ def test_disguised_insults_are_caught_at_the_end_of_long_texts(spark, model):
         assert (row.score >= 0.5) == (row.doc_id >= 0), row.text[-40:]
 
 
+def test_unseen_forms_of_an_insult_count_by_their_stem(spark, model):
+    rows = [(1, "ker idiotic dra stupidest mi losers"), (2, "ker dra mi")]
+    scored = score_toxicity(corpus(spark, rows), model).collect()
+    assert {row.doc_id: row.score >= 0.5 for row in scored} == {1: True, 2: False}
+
+
 def test_odd_rows(spark, model):
     documents = corpora.with_clashing_columns(corpus(spark, odd_rows()), "score", "restored")
     scored = score_toxicity(documents, model).collect()

@@ -24,13 +24,13 @@ from wardtally.llm.characters import (
 from wardtally.llm.deobfuscation import restore_text
 from wardtally.llm.frames import Scratch, broadcast_if_few, scratch_space
 
-_STEM_LETTERS = (3, 5, 7)
+_STEM_LETTERS = range(3, 8)
 # The G statistic from which a feature counts as telling; chance gives it to one in 10,000.
 _SIGNIFICANCE = 15.0
 # It must also multiply the odds by this, as with many examples the faintest link is significant.
 _ODDS_FACTOR = 3.0
 # The weight of the L2 penalty, in examples.
-_PENALTY = 0.3
+_PENALTY = 0.1
 
 
 @dataclass(frozen=True)
@@ -97,9 +97,13 @@ def _features(texts: pa.Array) -> pa.Array:
     placed = ranges(np.zeros_like(lengths), lengths) << 32 | points[is_letter]
     sums = offsets_of(scramble(placed.view(np.uint64)).view(np.int64))
     firsts, rows = offsets_of(lengths)[:-1], offsets.searchsorted(starts, "right") - 1
-    ends = [firsts + lengths, *(firsts + np.minimum(lengths, stem) for stem in _STEM_LETTERS)]
-    found = [rows << 32 | (sums[end] - sums[firsts]) & (2**31 - 1) for end in ends]
-    pairs = distinct(np.concatenate(found))
+
+    def hashed(words: np.ndarray, letters: np.ndarray | int) -> np.ndarray:
+        first = firsts[words]
+        return rows[words] << 32 | (sums[first + letters] - sums[first]) & (2**31 - 1)
+
+    stems = [hashed(np.flatnonzero(lengths > letters), letters) for letters in _STEM_LETTERS]
+    pairs = distinct(np.concatenate([hashed(np.arange(len(lengths)), lengths), *stems]))
     return list_array(pairs.astype(np.int32), pairs.searchsorted(np.arange(len(texts) + 1) << 32))
 
 
