@@ -104,6 +104,17 @@ def test_unseen_prose_stays_and_junk_goes(spark):
     assert Counter(row.lang for row in halves) == pytest.approx({"en": 62, "de": 30}, abs=4)
 
 
+def test_a_flood_of_one_junk_text_does_not_move_the_limits(spark):
+    rng = random.Random(19)
+    clean = [(n, prose(rng, 150)) for n in range(100)]
+    # Text that is corrupted on purpose for this test.
+    junk = " | ".join(prose(rng, 80).upper().split())
+    documents = corpus(spark, clean + [(1000 + n % 3 * n, junk) for n in range(900)])
+    model = train_language_model(corpus(spark, clean[::2]))
+    kept = judge_quality(documents, model, block_bytes=100_000).where("kept").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(100))
+
+
 def test_no_rows(spark):
     documents = corpus(spark, [])
     assert judge_quality(documents, train_language_model(documents)).collect() == []

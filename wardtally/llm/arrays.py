@@ -1,10 +1,12 @@
 """Small NumPy and Arrow helpers for the work inside tasks."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+_REMEMBERED_ROWS = 200_000
+
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where pieces of these lengths start when laid end to end, followed by where they end."""
@@ -71,6 +73,18 @@ def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def without_repeats(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """The rows whose keys the task does not remember. Its memory is bounded, so a few repeat."""
+    seen: set[tuple] = set()
+    for batch in batches:
+        if len(seen) > _REMEMBERED_ROWS:
+            seen.clear()
+        values = zip(*(batch[key].to_pylist() for key in keys))
+        if new := {value: row for row, value in enumerate(values) if value not in seen}:
+            seen.update(new)
+            yield batch.take(list(new.values()))
+
+
 def smallest_linked(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes, the smallest node that these links connect it with."""
     label = np.arange(size)

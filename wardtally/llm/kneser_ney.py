@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wardtally.llm.arrays import distinct, offsets_of, portions, words_at
+from wardtally.llm.arrays import distinct, offsets_of, portions, without_repeats, words_at
 from wardtally.llm.frames import (
     broadcast_if_few,
     scratch_space,
@@ -110,7 +110,7 @@ def train_language_model(trusted: DataFrame, order: int = 5) -> LanguageModel:
 def perplexities(
     documents: DataFrame, model: LanguageModel, block_bytes: int = 16 * 2**20
 ) -> DataFrame:
-    """The ``perplexity`` per symbol of each row, with its ``language`` key and text ``digest``.
+    """The ``perplexity`` per symbol of each distinct ``language`` key and text ``digest``.
 
     It is null for a null or blank text, and in a language that the model has never seen.
     """
@@ -126,21 +126,23 @@ def perplexities(
     def by_block(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(shuffle_partitions(rows.sparkSession), "block").groupBy("block")
 
+    dealt = texts.join(broadcast_if_few(sizes, 48), "language").select(
+        "language",
+        block.cast("int").alias("block"),
+        text_digest().alias("digest"),
+        text_bytes().alias("text"),
+    )
     blocked = by_block(
-        texts.join(broadcast_if_few(sizes, 48), "language").select(
-            "language",
-            block.cast("int").alias("block"),
-            text_digest().alias("digest"),
-            F.arrow_udf(_pack_symbols, "binary")(text_bytes()).alias("packed"),
-        )
+        dealt.mapInArrow(_pack_symbols, "language long, block int, digest binary, packed binary")
     )
     order = model.order
     asked = blocked.applyInArrow(lambda x: _ask(x, order), "language long, block int, gram long")
     answers = asked.join(model.grams.hint("shuffle_hash"), ["language", "gram"]).drop("language")
-    return blocked.cogroup(by_block(answers)).applyInArrow(
+    scores = blocked.cogroup(by_block(answers)).applyInArrow(
         lambda rows, known: _score(rows, known, order),
         "language long, digest binary, perplexity double",
     )
+    return scores.groupBy("language", "digest").agg(F.min("perplexity").alias("perplexity"))
 
 
 def _grams(texts: list[bytes], order: int) -> np.ndarray:
@@ -199,10 +201,13 @@ def _discounts() -> Column:
     return F.array(*discounts).alias("discounts")
 
 
-def _pack_symbols(texts: pa.Array) -> pa.Array:
-    """Prose shrinks much more with entropy coding than with a shuffle's own compression."""
+def _pack_symbols(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's symbols, once per block, so that a row which repeats overloads none."""
+    # Prose shrinks much more with entropy coding than with a shuffle's own compression.
     compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([compress(symbols(text)) for text in texts.to_pylist()], pa.binary())
+    for batch in without_repeats(batches, "block", "digest"):
+        packed = [compress(symbols(text)) for text in batch["text"].to_pylist()]
+        yield batch.drop_columns("text").append_column("packed", pa.array(packed, pa.binary()))
 
 
 def _unpack_symbols(block: pa.Table) -> list[bytes]:

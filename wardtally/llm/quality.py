@@ -18,7 +18,7 @@ from wardtally.llm.frames import (
 )
 from wardtally.llm.kneser_ney import LanguageModel, language_key, perplexities
 
-# Quantiles are read from a histogram of all documents, whose bins are a thousandth apart.
+# Quantiles are read from a histogram of all texts, whose bins are a thousandth apart.
 _BINS_PER_NAT = 1000
 # The length at which the margin applies twice over.
 _SHORT_BYTES = 25
@@ -40,10 +40,11 @@ def judge_quality(
 ) -> DataFrame:
     """Add ``perplexity``, the limits ``min_perplexity`` and ``max_perplexity``, and ``kept``.
 
-    The limits are two ``quantiles`` of all documents with the same ``lang``, each moved outward by
-    the factor ``margin``, so that a clean corpus loses nothing. A short text's perplexity varies
-    more by chance, and its margin is wider. With a margin of 1, fixed shares of each language go.
-    A task scores about ``block_bytes`` of text at a time.
+    The limits are two ``quantiles`` of all texts with the same ``lang``, each moved outward by the
+    factor ``margin``, so that a clean corpus loses nothing. A short text's perplexity varies more
+    by chance, and its margin is wider. With a margin of 1, fixed shares of each language go. Equal
+    texts count once, or a flood of one piece of junk would define what is usual. A task scores
+    about ``block_bytes`` of text at a time.
 
     A null language is a language of its own. A null or blank text has no perplexity and is not
     kept. Text in a language without any trusted text cannot be judged: it has no perplexity and is
@@ -52,11 +53,7 @@ def judge_quality(
     with scratch_space(documents.sparkSession) as scratch:
         scores = scratch.store(perplexities(documents, model, block_bytes).dropna())
         limits = scratch.store(_limits(scores, quantiles))
-        verdicts = store(
-            scores.groupBy("language", "digest")
-            .agg(F.min("perplexity").alias("perplexity"))
-            .join(broadcast_if_few(limits, 64), "language")
-        )
+        verdicts = store(scores.join(broadcast_if_few(limits, 64), "language"))
     name = unused_name(documents, "verdict")
     keys = {"language": language_key(), "digest": text_digest()}
     verdict = F.col(name)

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardtally.llm.arrays import is_among, list_array, scramble, starts_run
+from wardtally.llm.arrays import is_among, list_array, scramble, starts_run, without_repeats
 from wardtally.llm.frames import parts_of, shuffle_partitions
 from wardtally.llm.passages import cut_passages
 
@@ -21,7 +21,6 @@ from wardtally.llm.passages import cut_passages
 MAX_BUSY_ANCHORS = 4_000_000
 _DRAWS_PER_BUSY_ANCHOR = 16
 _BUCKET_ANCHORS = 640_000
-_REMEMBERED_TEXTS = 200_000
 
 
 def shared_passages(texts: DataFrame, window: int, passages: int, crowd: float) -> DataFrame:
@@ -65,7 +64,8 @@ def _deal(
     batches: Iterable[pa.RecordBatch], busy: Broadcast, window: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """For each batch and bucket, one row with the tags, keys and starts of its passages."""
-    for batch in _without_copies(batches):
+    # Copies of a text would only load its buckets.
+    for batch in without_repeats(batches, "digest"):
         parts = [
             (x.anchors, batch["key"].to_numpy()[x.rows], x.starts_in_text.astype(np.int32))
             for x in cut_passages(batch["text"], window)
@@ -84,18 +84,6 @@ def _deal(
         yield pa.record_batch([numbers, *packed], ["bucket", "tags", "keys", "starts"])
 
 
-def _without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows whose ``digest`` the task does not remember, so that copies load no bucket."""
-    seen: set[bytes] = set()
-    for batch in batches:
-        if len(seen) > _REMEMBERED_TEXTS:
-            seen.clear()
-        digests = batch["digest"].to_pylist()
-        if new := {digest: row for row, digest in enumerate(digests) if digest not in seen}:
-            seen.update(new)
-            yield batch.take(list(new.values()))
-
-
 def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The numbers between neighbouring bounds as one binary each, which Spark moves unread."""
     offsets = (bounds * values.itemsize).astype(np.int32)
