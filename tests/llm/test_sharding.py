@@ -54,6 +54,21 @@ def test_written_shards_follow_a_given_key(spark, tmp_path):
     assert_balanced(written, 3, tolerance=0)
 
 
+def test_a_row_that_repeats_as_a_third_of_the_corpus_is_parted(spark):
+    rng = random.Random(4)
+    rows = [(n, prose(rng, 30)) for n in range(2000)] + [(7, prose(rng, 30))] * 1000
+    assert_balanced(assign_shards(corpus(spark, rows), 8).collect(), 8)
+
+
+def test_a_hot_key_spans_shards_in_key_order(spark):
+    rng = random.Random(5)
+    rows = [(n, prose(rng, 20), "en", ("a", "ab", "b", None)[n % 4]) for n in range(1200)]
+    placed = assign_shards(corpus(spark, rows), 7, key=F.col("source")).collect()
+    assert_balanced(placed, 7)
+    sources = [row.source or "" for row in sorted(placed, key=lambda row: (row.shard, row.slot))]
+    assert sources == sorted(row[3] or "" for row in rows)
+
+
 def test_odd_rows(spark):
     documents = corpora.with_clashing_columns(corpus(spark, odd_rows()), "size", "shard", "slot")
     placed = assign_shards(documents, 8).collect()

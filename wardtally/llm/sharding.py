@@ -19,6 +19,7 @@ from wardtally.llm.frames import (
     parts_of,
     scratch_space,
     shuffle_partitions,
+    store,
     text_digest,
     unused_name,
 )
@@ -47,8 +48,9 @@ def assign_shards(
     a shard unless that would break the tolerance.
 
     The bytes before each shard miss their goal by at most ``tolerance`` times a shard's size, or by
-    half the largest row if that is more. Only rows with equal keys, which by default repeat both
-    ``doc_id`` and ``text``, are never parted; they take consecutive slots in any order. A null text
+    half the largest row if that is more. Rows with equal keys, which by default repeat both
+    ``doc_id`` and ``text``, follow each other in any order. Where they are too many for one task or
+    for the tolerance they are parted too, at the cost of writing the corpus once more. A null text
     has size 1. With too few rows, some shards stay empty.
     """
     if not 1 <= shards <= MAX_RANGES:
@@ -60,17 +62,24 @@ def assign_shards(
     else:
         digits = F.coalesce(F.hex(key.cast("binary")), F.lit(""))
     per_shard = min(parts_of(shuffle_partitions(spark), shards), MAX_RANGES // shards)
-    with scratch_space(spark) as scratch:
-        keys = scratch.store(documents.select(digits.alias("key"), size.alias("size")))
-        splitters, rows_before = find_splitters(keys, shards, per_shard, tolerance)
+    order, number, place = (unused_name(documents, name) for name in ("order", "range", "place"))
+
+    def split(rows: DataFrame) -> tuple[list[str], list[int]] | None:
+        with scratch_space(spark) as scratch:
+            keys = scratch.store(rows.select(F.col(order).alias("key"), size.alias("size")))
+            return find_splitters(keys, shards, per_shard, tolerance)
+
+    keyed = documents.withColumn(order, digits)
+    if (found := split(keyed)) is None:
+        keyed = _without_ties(keyed, order)
+        found = split(keyed)
+    splitters, rows_before = found
 
     places = [
         (number, number // per_shard, before - rows_before[number - number % per_shard])
         for number, before in enumerate(rows_before)
     ]
     places = spark.createDataFrame(places, "number int, shard int, first_slot long")
-    order, number, place = (unused_name(documents, name) for name in ("order", "range", "place"))
-    keyed = documents.withColumn(order, digits)
     cuts = F.split(F.lit(",".join(splitters)), ",")
     ranged = count_passed(keyed, cuts, len(splitters), F.col(order), number)
     within_range = F.row_number().over(Window.partitionBy(number).orderBy(order)) - 1
@@ -90,10 +99,11 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 def find_splitters(
     keys: DataFrame, shards: int, per_shard: int, tolerance: float
-) -> tuple[list[str], list[int]]:
+) -> tuple[list[str], list[int]] | None:
     """The first key of each range after the first, and the number of rows before each range.
 
-    ``keys`` has a ``key`` in upper-case hexadecimal digits and a ``size`` for each row.
+    ``keys`` has a ``key`` of upper-case hexadecimal digits and dashes, and a ``size`` for each row.
+    Returns ``None`` if a splitter would have to fall between rows with equal keys.
     """
     count = shards * per_shard
     *whole, largest = keys.agg(*_cell_figures(), F.max("size")).first()
@@ -109,10 +119,12 @@ def find_splitters(
         coarse = set()
         for goal, allowed in goals:
             around = cells[bisect_right(below, goal) - 1]
-            if abs(below[_nearest(below, goal)] - goal) > allowed and around.low != around.high:
+            if abs(below[_nearest(below, goal)] - goal) > allowed and around.rows > 1:
                 coarse.add(around)
         if not coarse:
             break
+        if any(cell.low == cell.high for cell in coarse):
+            return None
         cells = _refine(keys, cells, coarse)
     chosen = [_nearest(below, goal) for goal, _ in goals]
     firsts = [*(cell.low for cell in cells), cells[-1].high + "0"]
@@ -120,6 +132,13 @@ def find_splitters(
     return [firsts[at] for at in chosen], [0, *(rows_below[at] for at in chosen)]
 
 
+def _without_ties(rows: DataFrame, key: str) -> DataFrame:
+    """Append a serial number to each key, and store the rows so that no retry can change it."""
+    serial = F.lpad(F.hex(F.monotonically_increasing_id()), 16, "0")
+    # A dash sorts before every digit, so a key still precedes those that it is a prefix of.
+    return store(rows.withColumn(key, F.concat(key, F.lit("-"), serial)))
+
+
 def _cell_figures() -> list[Column]:
     return [F.min("key"), F.max("key"), F.sum("size"), F.count("*")]
 
