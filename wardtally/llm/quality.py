@@ -54,10 +54,10 @@ def judge_quality(
         scores = scratch.store(perplexities(documents, model, block_bytes).dropna())
         limits = scratch.store(_limits(scores, quantiles))
         verdicts = store(scores.join(broadcast_if_few(limits, 64), "language"))
-    name = unused_name(documents, "verdict")
+    name, size = unused_name(documents, "verdict"), unused_name(documents, "bytes")
     keys = {"language": language_key(), "digest": text_digest()}
     verdict = F.col(name)
-    widening = F.pow(F.lit(margin), 1 + F.sqrt(_SHORT_BYTES / (F.octet_length("text") + 1)))
+    widening = F.pow(F.lit(margin), 1 + F.sqrt(_SHORT_BYTES / (F.col(size) + 1)))
     figures = {
         "perplexity": verdict["perplexity"],
         "min_perplexity": verdict["low"] / widening,
@@ -65,10 +65,12 @@ def judge_quality(
     }
     is_usual = figures["perplexity"].between(figures["min_perplexity"], figures["max_perplexity"])
     has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    # Measured before the join, a text is shuffled only if the caller goes on to use it.
+    measured = documents.withColumns({"kept": has_words, size: F.octet_length("text")})
     return (
-        attach(documents.withColumn("kept", has_words), verdicts, name, **keys)
+        attach(measured, verdicts, name, **keys)
         .withColumns(figures | {"kept": F.coalesce(is_usual, "kept")})
-        .drop(name)
+        .drop(name, size)
     )
 
 
