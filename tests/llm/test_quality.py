@@ -115,6 +115,33 @@ def test_a_flood_of_one_junk_text_does_not_move_the_limits(spark):
     assert sorted(row.doc_id for row in kept) == list(range(100))
 
 
+def test_floods_of_different_junk_texts_go_and_prose_stays(spark):
+    rng = random.Random(20)
+    clean = [prose(rng, 150) for _ in range(100)]
+    # Text that is corrupted on purpose for this test. Each flood has a language to itself.
+    garbled = [" | ".join(prose(rng, 80).upper().split()) for _ in range(900)]
+    milder = " | ".join(prose(rng, 80).split())
+    floods = {
+        "a third near copies": [f"{garbled[0]} {prose(rng, 2)}" for _ in range(50)],
+        "a third distinct": garbled[:50],
+        "a third repetitive": [f"{prose(rng, 1)} " * (200 + n) for n in range(50)],
+        "nine tenths distinct": garbled,
+    }
+    rows = [(*x, lang) for lang in floods for x in enumerate([*clean, milder, *floods[lang]])]
+    good = [row for row in rows if row[0] < len(clean)]
+    model = train_language_model(corpus(spark, good[::2]))
+    kept = judge_quality(corpus(spark, rows), model).where("kept").collect()
+    assert {(row.doc_id, row.lang) for row in kept} == {(n, lang) for n, _, lang in good}
+
+
+def test_prose_stays_where_the_model_knows_its_few_texts_by_heart(spark):
+    rng = random.Random(21)
+    syllables = [first + second for first in "bdfgklmnprst" for second in "aeiou"]
+    clean = [(n, prose(rng, 150, syllables)) for n in range(40)]
+    model = train_language_model(corpus(spark, clean[::2]))
+    assert all(row.kept for row in judge_quality(corpus(spark, clean), model).collect())
+
+
 def test_no_rows(spark):
     documents = corpus(spark, [])
     assert judge_quality(documents, train_language_model(documents)).collect() == []

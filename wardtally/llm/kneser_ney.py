@@ -47,11 +47,12 @@ class LanguageModel:
     """Rows of ``language``, ``gram``, ``share`` and ``rest``.
 
     The chance of an n-gram's last byte is its ``share``, plus its context's ``rest`` times the
-    chance after a context that is one byte shorter.
+    chance after a context that is one byte shorter. ``trusted`` is what the model was trained on.
     """
 
     grams: DataFrame
     order: int
+    trusted: DataFrame
 
 
 def language_key() -> Column:
@@ -74,10 +75,14 @@ def train_language_model(trusted: DataFrame, order: int = 5) -> LanguageModel:
     """Count all n-grams of all rows of ``lang`` and ``text``. Null and blank texts have none."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 1 and {MAX_ORDER}")
+    return _train(trusted.select("lang", "text"), language_key(), order)
+
+
+def _train(trusted: DataFrame, language: Column, order: int) -> LanguageModel:
     prepare_workers(trusted.sparkSession)
     with scratch_space(trusted.sparkSession) as scratch:
         longest = scratch.store(
-            trusted.select(language_key().alias("language"), text_bytes().alias("text"))
+            trusted.select(language.alias("language"), text_bytes().alias("text"))
             .mapInArrow(partial(_count_grams, order=order), "language long, gram long, count long")
             .groupBy("language", "gram")
             .agg(F.sum("count").alias("count"))
@@ -104,7 +109,7 @@ def train_language_model(trusted: DataFrame, order: int = 5) -> LanguageModel:
             "language", F.col("context").alias("gram"), F.col("rest").cast("float")
         )
         grams = shares.join(rests, ["language", "gram"], "full").fillna({"share": 0, "rest": 1})
-        return LanguageModel(store(grams), order)
+        return LanguageModel(store(grams), order, trusted)
 
 
 def perplexities(
@@ -114,8 +119,30 @@ def perplexities(
 
     It is null for a null or blank text, and in a language that the model has never seen.
     """
+    return _perplexities(documents, language_key(), model, block_bytes)
+
+
+def held_out_perplexities(model: LanguageModel, block_bytes: int = 16 * 2**20) -> DataFrame:
+    """Like ``perplexities``, for every trusted text under a model that has not seen it.
+
+    Each language's texts are dealt into two halves, and a model of each half scores the other.
+    """
+
+    def half_key(language: Column, digest: Column, other: int) -> Column:
+        return language.bitwiseXOR((F.crc32(digest) + other) % 2)
+
+    own, opposite = (half_key(language_key(), text_digest(), other) for other in (0, 1))
+    halves = _train(model.trusted, own, model.order)
+    texts = model.trusted.withColumn("doc_id", F.lit(0))
+    scores = _perplexities(texts, opposite, halves, block_bytes)
+    return scores.withColumn("language", half_key(F.col("language"), F.col("digest"), 1))
+
+
+def _perplexities(
+    documents: DataFrame, language: Column, model: LanguageModel, block_bytes: int
+) -> DataFrame:
     prepare_workers(documents.sparkSession)
-    texts = documents.select(language_key().alias("language"), "doc_id", "text")
+    texts = documents.select(language.alias("language"), "doc_id", "text")
     # Each row counts as a few bytes more, so that a block's rows are bounded too.
     blocks = F.ceil(F.sum(F.length(text_bytes()) + 64) / block_bytes)
     counted = store(texts.groupBy("language").agg(blocks.alias("blocks"), F.lit(0).alias("all")))

@@ -1,10 +1,11 @@
 """Judging quality by the perplexity that a model of trusted text has on each document.
 
 Garbled text surprises the model, and mechanical repetition surprises it too little. What is usual
-differs by language, so each language gets its own limits from its own quantiles.
+differs by language, so each language gets its own limits from its own quantiles. Its trusted texts
+bound those limits, so that no amount of junk can make junk usual.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardtally.llm.frames import (
@@ -16,7 +17,12 @@ from wardtally.llm.frames import (
     text_digest,
     unused_name,
 )
-from wardtally.llm.kneser_ney import LanguageModel, language_key, perplexities
+from wardtally.llm.kneser_ney import (
+    LanguageModel,
+    held_out_perplexities,
+    language_key,
+    perplexities,
+)
 
 # Quantiles are read from a histogram of all texts, whose bins are a thousandth apart.
 _BINS_PER_NAT = 1000
@@ -43,8 +49,10 @@ def judge_quality(
     The limits are two ``quantiles`` of all texts with the same ``lang``, each moved outward by the
     factor ``margin``, so that a clean corpus loses nothing. A short text's perplexity varies more
     by chance, and its margin is wider. With a margin of 1, fixed shares of each language go. Equal
-    texts count once, or a flood of one piece of junk would define what is usual. A task scores
-    about ``block_bytes`` of text at a time.
+    texts count once. A task scores about ``block_bytes`` of text at a time.
+
+    A quantile that clean text would not have gives way to the same quantile of all the language's
+    trusted texts. Only with too few of them to hold any out is there no such bound.
 
     A null language is a language of its own. A null or blank text has no perplexity and is not
     kept. Text in a language without any trusted text cannot be judged: it has no perplexity and is
@@ -52,7 +60,8 @@ def judge_quality(
     """
     with scratch_space(documents.sparkSession) as scratch:
         scores = scratch.store(perplexities(documents, model, block_bytes).dropna())
-        limits = scratch.store(_limits(scores, quantiles))
+        held_out = scratch.store(held_out_perplexities(model, block_bytes).dropna())
+        limits = scratch.store(_limits(scores, held_out, quantiles))
         verdicts = store(scores.join(broadcast_if_few(limits, 64), "language"))
     name, size = unused_name(documents, "verdict"), unused_name(documents, "bytes")
     keys = {"language": language_key(), "digest": text_digest()}
@@ -74,10 +83,41 @@ def judge_quality(
     )
 
 
-def _limits(scores: DataFrame, quantiles: tuple[float, float]) -> DataFrame:
-    """Each language's quantiles. Spark's exact percentile keeps one count per distinct bin."""
-    bins = F.percentile(F.floor(F.log("perplexity") * _BINS_PER_NAT), list(map(float, quantiles)))
-    return scores.groupBy("language").agg(
+def _limits(scores: DataFrame, held_out: DataFrame, quantiles: tuple[float, float]) -> DataFrame:
+    """Each language's quantiles, bounded by those of its trusted texts.
+
+    A model is less surprised by what it has seen. Clean documents are partly seen and partly not,
+    so their quantiles lie between those of the trusted texts as documents and as held out. Any
+    other quantile is due to junk, and the outer of the two takes its place.
+    """
+    trusted = (
+        held_out.withColumnRenamed("perplexity", "unseen")
+        .join(scores, ["language", "digest"], "left")
+        .groupBy("language")
+        .agg(
+            _span(F.coalesce("perplexity", "unseen"), quantiles).alias("seen"),
+            _span(F.col("unseen"), quantiles).alias("unseen"),
+        )
+    )
+
+    def bounded(side: str) -> Column:
+        found, *bounds = (F.col(name)[side] for name in ("found", "seen", "unseen"))
+        least, most = F.least(*bounds), F.greatest(*bounds)
+        outer = least if side == "low" else most
+        return F.when(~found.between(least, most), outer).otherwise(found).alias(side)
+
+    return (
+        scores.groupBy("language")
+        .agg(_span(F.col("perplexity"), quantiles).alias("found"))
+        .join(trusted, "language", "left")
+        .select("language", bounded("low"), bounded("high"))
+    )
+
+
+def _span(perplexity: Column, quantiles: tuple[float, float]) -> Column:
+    """The ``low`` and ``high`` quantile. Spark's exact percentile keeps one count per bin."""
+    bins = F.percentile(F.floor(F.log(perplexity) * _BINS_PER_NAT), list(map(float, quantiles)))
+    return F.struct(
         F.exp(bins[0] / _BINS_PER_NAT).alias("low"),
         F.exp((bins[1] + 1) / _BINS_PER_NAT).alias("high"),
     )
