@@ -23,15 +23,35 @@ def chunks_of(data, block):
     return chunks
 
 
+def signature_of(data, block, limit=2**32):
+    merged, chunks = [b""], []
+    for chunk in chunks_of(data, block):
+        merged[-1] += chunk
+        if zlib.crc32(chunk) < limit:
+            merged.append(b"")
+    for chunk in filter(None, merged):
+        chunks.append(chunk)
+        runs = (n for n in range(1, len(chunks)) if chunks[-n:] == chunks[-2 * n : -n])
+        chunks = chunks[: len(chunks) - next(runs, 0)]
+    return "".join(BASE64[zlib.crc32(chunk) % 64] for chunk in chunks)
+
+
 def expected_fingerprint(text):
-    data, block = (text or "").encode(), 3
-    while block * 64 < len(data) or len(chunks_of(data, block)) > 128:
-        block *= 2
-    fine, coarse = (
-        "".join(BASE64[zlib.crc32(chunk) % 64] for chunk in chunks_of(data, size) if chunk)
-        for size in (block, 2 * block)
-    )
-    return f"{block}:{fine}:{coarse}"
+    data, blocks = (text or "").encode(), [3, 6]
+    while blocks[0] * 64 < len(data) or any(len(signature_of(data, x)) > 128 for x in blocks):
+        blocks = [2 * block for block in blocks]
+    block, signatures = blocks[0], [signature_of(data, block) for block in blocks]
+    while block > 3 and len(signatures[0]) < 32:
+        block //= 2
+        shrinking = (signature_of(data, block, 2**32 >> bits) for bits in range(34))
+        signatures.insert(0, next(x for x in shrinking if len(x) <= 128))
+    return ":".join([str(block), *signatures])
+
+
+def compared(spark, pairs):
+    both = add_fingerprint(add_fingerprint(spark.createDataFrame(pairs, ["text", "b"])), "b", "b")
+    score = likeness(F.col("fingerprint"), F.col("b"))
+    return both.select("fingerprint", score.alias("likeness")).collect()
 
 
 def test_fingerprints_match_a_plain_rolling_hash(spark):
@@ -64,6 +84,29 @@ def test_likeness_falls_as_more_is_changed(spark):
     assert all(0.3 < scores[name] < 0.7 for name in ("half", "twice as long", "half as long"))
 
 
+def test_a_repeated_word_gets_boundaries_and_a_short_fingerprint(spark):
+    texts = [f"{word} " * 3000 for word in ("For", "Der", "Ereror", "Ndrean")]
+    for row in compared(spark, [(text, text[:-1] + "#") for text in texts]):
+        assert 0.5 <= row.likeness < 1 and len(row.fingerprint) < 128
+    assert all(row.likeness < 0.5 for row in compared(spark, list(zip(texts, texts[1:]))))
+
+
+def test_megabytes_of_few_words_get_enough_chunks(spark):
+    rng = random.Random(6)
+    text = " ".join(rng.choices(prose(rng, 400).split(), k=450_000))
+    (row,) = compared(spark, [(text, text[:-1] + "#")])
+    assert 32 <= len(row.fingerprint.split(":")[1]) <= 128
+    assert 0.95 < row.likeness < 1
+
+
+def test_a_text_stays_comparable_after_its_block_is_halved(spark):
+    text = prose(random.Random(7), 2000)
+    mostly_repeats = (text[:1500] + " ba" * len(text))[: len(text)]
+    one_way, other_way = compared(spark, [(mostly_repeats, text), (text, mostly_repeats)])
+    assert one_way.fingerprint.count(":") > 3
+    assert one_way.likeness == other_way.likeness > 0.05
+
+
 def test_likeness_of_empty_and_null_fingerprints(spark):
     empty, null = F.lit("3::"), F.lit(None).cast("string")
     assert spark.range(1).select(likeness(empty, empty), likeness(empty, null)).first() == (1, None)

@@ -1,11 +1,15 @@
 """Document fingerprints by context-triggered piecewise hashing (Kornblum, 2006).
 
 A rolling hash of the last seven bytes decides where a chunk ends, so an edit moves no boundary
-beyond its own neighbourhood. Each chunk gives one character of a signature. A fingerprint reads
-``block:fine:coarse``: the mean chunk size, and the signatures at that size and at twice that size.
+beyond its own neighbourhood. Each chunk gives one character of a signature, but chunks that only
+repeat those right before them give none. A fingerprint reads ``block:fine:coarse``: the mean chunk
+size, and the signatures at that size and at twice that size. Where the size had to be halved to find
+enough chunks, the signatures of the larger sizes follow, so texts of like length stay comparable.
 """
 
 import zlib
+from functools import cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +32,8 @@ def add_fingerprint(
 ) -> DataFrame:
     """Add the column ``name``: the fingerprint of the whole of the column ``text``.
 
-    Equal texts have equal fingerprints. A null text is empty, and has the fingerprint ``3::``.
+    Equal texts have equal fingerprints, and so may texts that differ only in how often something
+    is repeated in a row. A null text is empty, and has the fingerprint ``3::``.
     """
     prepare_workers(documents.sparkSession)
 
@@ -47,35 +52,68 @@ def likeness(first: Column, second: Column) -> Column:
     """
     ours, theirs = F.split(first, ":"), F.split(second, ":")
     our_block, their_block = ours[0].cast("long"), theirs[0].cast("long")
+    block = F.greatest(our_block, their_block)
 
-    def alike(one: Column, other: Column) -> Column:
-        return 1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other), F.lit(1))
+    def signature(fields: Column, smallest: Column) -> Column:
+        return F.get(fields, 1 + F.round(F.log2(block / smallest)).cast("int"))
 
-    return (
-        F.when(our_block == their_block, alike(ours[1], theirs[1]))
-        .when(our_block == 2 * their_block, alike(ours[1], theirs[2]))
-        .when(2 * our_block == their_block, alike(ours[2], theirs[1]))
-        .when(first.isNotNull() & second.isNotNull(), 0.0)
-    )
+    one, other = signature(ours, our_block), signature(theirs, their_block)
+    alike = 1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other), F.lit(1))
+    return F.when(first.isNotNull() & second.isNotNull(), F.coalesce(alike, F.lit(0.0)))
 
 
 def _fingerprint(data: bytes) -> str:
     # Each window is read as a number in base 256, which rolls by shifting a byte in and one out.
     windows = words_at(bytes(_WINDOW - 1) + data)[: len(data)] >> 8 * (8 - _WINDOW)
     rolling = (windows + 1) * np.uint64(0x9E3779B97F4A7C15)
-    block = _SMALLEST_BLOCK
-    while block * _CHUNKS < len(data):
-        block *= 2
-    triggers = np.flatnonzero(rolling < 2**64 // block)
-    # Every trigger of a block size is also one of the smaller sizes.
-    while len(triggers) >= 2 * _CHUNKS:
-        block *= 2
-        triggers = triggers[rolling[triggers] < 2**64 // block]
-    coarse = triggers[rolling[triggers] < 2**64 // (2 * block)]
-    return f"{block}:{_signature(data, triggers)}:{_signature(data, coarse)}"
 
+    def triggers(block: int) -> np.ndarray:
+        return np.flatnonzero(rolling < 2**64 // block)
+
+    @cache
+    def signature(block: int) -> str | None:
+        return _signature(data, triggers(block))
 
-def _signature(data: bytes, triggers: np.ndarray) -> str:
-    bounds = [0, *(triggers + 1).tolist(), len(data)]
-    chunks = (data[start:stop] for start, stop in zip(bounds, bounds[1:]) if start < stop)
-    return "".join([_ALPHABET[zlib.crc32(chunk) % len(_ALPHABET)] for chunk in chunks])
+    def fits(block: int) -> bool:
+        return signature(block) is not None and signature(2 * block) is not None
+
+    block = _SMALLEST_BLOCK
+    while block * _CHUNKS < len(data) or not fits(block):
+        block *= 2
+    signatures = [signature(block), signature(2 * block)]
+    # A text with few different windows has fewer boundaries than its length suggests.
+    while block > _SMALLEST_BLOCK and len(signatures[0]) < _CHUNKS // 2:
+        block //= 2
+        signatures.insert(0, signature(block) or _merged_signature(data, triggers(block)))
+    return ":".join([str(block), *signatures])
+
+
+def _signature(data: bytes, triggers: np.ndarray) -> str | None:
+    """One character per chunk with runs collapsed, or None if the chunks are too many."""
+    chunks: list[int] = []
+    for start, stop in pairwise(chain([0], triggers + 1, [len(data)])):
+        if start < stop:
+            _append_unless_repeated(chunks, zlib.crc32(data[start:stop]))
+            if len(chunks) > 2 * _CHUNKS:
+                return None
+    return "".join([_ALPHABET[chunk % len(_ALPHABET)] for chunk in chunks])
+
+
+def _merged_signature(data: bytes, triggers: np.ndarray) -> str:
+    """Where a common window ends too many chunks, those with a high hash join the next one."""
+    bounds = pairwise(chain([0], triggers + 1))
+    hashes, limit = np.fromiter((zlib.crc32(data[a:b]) for a, b in bounds), np.int64), 2**31
+    while (signature := _signature(data, triggers[hashes < limit])) is None:
+        limit //= 2
+    return signature
+
+
+def _append_unless_repeated(chunks: list[int], chunk: int) -> None:
+    """Add a chunk's hash. If the list then ends in the same sequence twice, keep that once."""
+    is_known = chunk in chunks
+    chunks.append(chunk)
+    if is_known:
+        for period in range(1, len(chunks) // 2 + 1):
+            if chunks[-period - 1] == chunk and chunks[-period:] == chunks[-2 * period : -period]:
+                del chunks[-period:]
+                return
