@@ -34,7 +34,7 @@ def brute_force(rows, edits):
         kept = []
         for line in (text or "").split("\n"):
             bare = line.strip(" \t\r\x0b\x0c")
-            near = (is_within(bare, x, edits * (min(len(x), len(bare)) >= 20)) for x in seen)
+            near = (is_within(bare, x, edits * min(max(len(x), len(bare)), 20) // 20) for x in seen)
             if not bare or not any(near):
                 kept.append(line)
             seen.add(bare)
@@ -83,5 +83,20 @@ def test_odd_rows_and_a_crowd_cut_into_tiles(spark, as_if_large):
     corpora.assert_clashing_columns_kept(found)
 
 
+def test_short_lines_are_allowed_fewer_edits(spark):
+    near = [
+        ("Are is anwh reenen.", "Are, is anwh reenen."),
+        ("kermi ontu seldra.", "kermi, ontu seldra!."),
+        ("vonik, ulpe goranti!", "vonik ulpe goranti"),
+        ("tilo baker", "tilo bakér"),
+        ("dravo nik", "dravo, nik"),
+        ("gorul, sel", "gorul sel"),
+    ]
+    apart = [("pemi ulon", "pemi ulan"), ("antilo selba mikeru", "untilo selba mikera")]
+    pairs = [(n, "\n".join(pair)) for n, pair in enumerate(near + apart)]
+    found = remove_repeated_lines(corpus(spark, pairs)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [*(first for first, _ in near), *map("\n".join, apart)]
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(corpus(spark, [])).collect() == []

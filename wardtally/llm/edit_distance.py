@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 MAX_EDITS = 30
 
 
-def within_edits(first: Column, second: Column, edits: int) -> Column:
+def within_edits(first: Column, second: Column, edits: int, limit: Column | None = None) -> Column:
     """Whether so many insertions, deletions and substitutions of code points make two texts equal.
 
     One bigint holds the differences between neighbouring cells of the edit table, along a band
     around its diagonal. Each character of ``second`` moves the whole band on by one column.
+    ``limit`` lowers the number of edits for the rows where it is smaller.
     """
     if not 0 <= edits <= MAX_EDITS:
         raise ValueError(f"edits must be between 0 and {MAX_EDITS}")
     pair = F.struct(characters(first).alias("rows"), characters(second).alias("columns"))
+    most = F.lit(edits) if limit is None else F.least(F.lit(edits), limit)
     # The one-element array binds the split texts, so that they are computed once.
-    is_near = F.exists(F.array(pair), lambda x: _distance(x["rows"], x["columns"], edits) <= edits)
+    is_near = F.exists(F.array(pair), lambda x: _distance(x["rows"], x["columns"], edits) <= most)
     return (F.abs(F.length(first) - F.length(second)) <= edits) & is_near
 
 

@@ -8,6 +8,8 @@ verified by banded bit-parallel edit distance.
 Only built-in Spark functions are used. Equal lines are merged first, and no pairs are shuffled.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from wardtally.llm.frames import (
     Scratch,
     attach,
     broadcast_if_few,
+    parts_of,
     scratch_space,
     seniority,
     store,
@@ -33,9 +36,10 @@ def remove_repeated_lines(
 
     Lines end at line feeds, are ordered by ``doc_id`` and then by position, and are compared by
     code point without the ASCII white space around them. An earlier line counts even if it is
-    removed itself. Lines shorter than ``min_length`` match only if equal, and blank lines always
-    stay. ``lines_kept`` and ``lines_removed`` count the other lines. A task compares about
-    ``block_rows`` lines with as many at a time.
+    removed itself. If even the longer of two lines is shorter than ``min_length``, the edits shrink
+    in proportion to it: by default to one for 10 to 19 characters, and to none below that. Blank
+    lines always stay. ``lines_kept`` and ``lines_removed`` count the other lines. A task compares
+    about ``block_rows`` lines with as many at a time.
 
     A null text stays null. A null ``doc_id`` ranks last. Different texts with one id are ordered by
     their hash, and rows that repeat both id and text are one document and get the same result.
@@ -45,8 +49,8 @@ def remove_repeated_lines(
     identity = {"seniority": seniority(), "version": F.xxhash64("text")}
     with scratch_space(documents.sparkSession) as scratch:
         lines = scratch.store(_distinct_lines(documents, identity))
-        suspects = _suspects(lines.where(F.col("length") >= min_length), edits, scratch)
-        repeats = scratch.store(_near_repeats(suspects, edits, block_rows, scratch))
+        suspects = _suspects(lines, edits, min_length, scratch)
+        repeats = scratch.store(_near_repeats(suspects, edits, min_length, block_rows, scratch))
         survivors = store(
             lines.join(broadcast_if_few(repeats, 32), "node", "anti")
             .groupBy(*(F.col("place")[key].alias(key) for key in identity))
@@ -116,14 +120,24 @@ def _distinct_lines(documents: DataFrame, identity: dict[str, Column]) -> DataFr
     )
 
 
-def _suspects(lines: DataFrame, edits: int, scratch: Scratch) -> DataFrame:
+def _graded_entries(lines: DataFrame, edits: int, min_length: int) -> DataFrame:
+    """The entries for each number of edits: of the lines allowed so many, and of their partners."""
+    length = F.col("length")
+    grades = [segment_entries(lines.where(length >= min_length - edits), edits)]
+    for fewer in range(1, edits):
+        start, stop = (parts_of(min_length * x, edits) for x in (fewer, fewer + 1))
+        grades.append(segment_entries(lines.where(length.between(start - fewer, stop - 1)), fewer))
+    return reduce(DataFrame.union, grades)
+
+
+def _suspects(lines: DataFrame, edits: int, min_length: int, scratch: Scratch) -> DataFrame:
     """The lines that meet another in the index, with those ``buckets`` and two summaries.
 
     With the alphabet dealt into 2 * edits + 1 classes, near lines agree on all the characters of at
     least one: ``strands`` has a hash for each. And an edit flips at most four bits of ``parity``,
     in which each pair of neighbouring characters flips one.
     """
-    entries = segment_entries(lines, edits)
+    entries = _graded_entries(lines, edits, min_length)
     shared = scratch.store(
         entries.groupBy("bucket")
         .agg((F.max("is_indexed") & (F.min("node") < F.max("node"))).alias("is_hit"))
@@ -153,8 +167,10 @@ def _suspects(lines: DataFrame, edits: int, scratch: Scratch) -> DataFrame:
     )
 
 
-def _near_repeats(suspects: DataFrame, edits: int, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Each ``node`` that is within so many edits of an earlier one.
+def _near_repeats(
+    suspects: DataFrame, edits: int, min_length: int, block_rows: int, scratch: Scratch
+) -> DataFrame:
+    """Each ``node`` that is within the allowed edits of an earlier one.
 
     Strands break up the large buckets of lines that only share a template. A line is then compared
     with the earliest of its group, and only if that fails with the others.
@@ -170,7 +186,8 @@ def _near_repeats(suspects: DataFrame, edits: int, block_rows: int, scratch: Scr
 
     def repeats(other: Column) -> Column:
         is_alike = F.bit_count(entry["parity"].bitwiseXOR(other["parity"])) <= 4 * edits
-        is_near = within_edits(entry["line"], other["line"], edits)
+        longer = F.greatest(F.length(entry["line"]), F.length(other["line"])).cast("long")
+        is_near = within_edits(entry["line"], other["line"], edits, longer * edits / min_length)
         return (other["place"] < entry["place"]) & is_alike & is_near
 
     groups = members.groupBy("group").agg(F.count("*").alias("members"), F.min(entry).alias("head"))
