@@ -70,6 +70,7 @@ def test_perplexity_of_odd_rows_matches_the_textbook(spark, as_if_large, order):
         None: [prose(rng, 30, OTHER_SYLLABLES) for _ in range(3)],
     }
     models = {lang: TextbookModel(own, order) for lang, own in texts.items()}
+    pooled = TextbookModel([text for own in texts.values() for text in own], order)
     trusted = [(0, text, lang) for lang, own in texts.items() for text in [*own, None, " "]]
     model = train_language_model(corpus(spark, trusted), order)
     documents = corpora.with_clashing_columns(corpus(spark, trusted + odd_rows()), "perplexity")
@@ -78,10 +79,9 @@ def test_perplexity_of_odd_rows_matches_the_textbook(spark, as_if_large, order):
     for row in judged:
         if not (row.text or "").strip():
             assert (row.perplexity, row.kept) == (None, False)
-        elif row.lang not in models:
-            assert (row.perplexity, row.kept) == (None, True)
         else:
-            assert row.perplexity == pytest.approx(models[row.lang].perplexity(row.text), 1e-5)
+            textbook = models.get(row.lang, pooled)
+            assert row.perplexity == pytest.approx(textbook.perplexity(row.text), 1e-5)
             assert row.kept == (row.min_perplexity <= row.perplexity <= row.max_perplexity)
     corpora.assert_clashing_columns_kept(judged)
 
@@ -142,6 +142,20 @@ def test_prose_stays_where_the_model_knows_its_few_texts_by_heart(spark):
     assert all(row.kept for row in judge_quality(corpus(spark, clean), model).collect())
 
 
+def test_languages_without_trusted_text_lose_their_junk_only(spark):
+    rng = random.Random(22)
+    trusted = [(n, prose(rng, 150), "en") for n in range(60)]
+    syllables = {None: corpora.SYLLABLES, "eng": corpora.SYLLABLES, "de": OTHER_SYLLABLES}
+    clean = [(n, prose(rng, 150, own), lang) for lang, own in syllables.items() for n in range(20)]
+    # Text that is corrupted on purpose for this test.
+    garbled = [" | ".join(prose(rng, 80).upper().split()) for _ in range(10)]
+    junk = [(100, text, lang) for text in garbled for lang in (None, "eng")]
+    junk += [(101, "##%% ~~^^ " * 60, "de")]
+    model = train_language_model(corpus(spark, trusted))
+    kept = judge_quality(corpus(spark, trusted + clean + junk), model).where("kept").collect()
+    assert Counter(row[:3] for row in kept) == Counter(trusted + clean)
+
+
 def test_no_rows(spark):
     documents = corpus(spark, [])
     assert judge_quality(documents, train_language_model(documents)).collect() == []

@@ -138,6 +138,17 @@ def held_out_perplexities(model: LanguageModel, block_bytes: int = 16 * 2**20) -
     return scores.withColumn("language", half_key(F.col("language"), F.col("digest"), 1))
 
 
+def pooled_perplexities(
+    documents: DataFrame, model: LanguageModel, block_bytes: int = 16 * 2**20
+) -> DataFrame:
+    """Like ``perplexities``, under one model of the trusted texts of all languages."""
+    common = F.lit(0).cast("long")
+    pooled = _train(model.trusted, common, model.order)
+    scores = _perplexities(documents, common, pooled, block_bytes).drop("language")
+    texts = documents.select(language_key().alias("language"), text_digest().alias("digest"))
+    return texts.distinct().join(scores, "digest")
+
+
 def _perplexities(
     documents: DataFrame, language: Column, model: LanguageModel, block_bytes: int
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from wardtally.llm.kneser_ney import (
     held_out_perplexities,
     language_key,
     perplexities,
+    pooled_perplexities,
 )
 
 # Quantiles are read from a histogram of all texts, whose bins are a thousandth apart.
@@ -54,14 +55,27 @@ def judge_quality(
     A quantile that clean text would not have gives way to the same quantile of all the language's
     trusted texts. Only with too few of them to hold any out is there no such bound.
 
-    A null language is a language of its own. A null or blank text has no perplexity and is not
-    kept. Text in a language without any trusted text cannot be judged: it has no perplexity and is
-    kept. Equal texts of a language fare alike, whatever their ids, and a tie with a limit is kept.
+    A null language is a language of its own. One without trusted text is scored by a model of all
+    trusted text, against the widest limits of the others. If most of its texts lie above those, it
+    is taken to be foreign, and its own upper quantile holds.
+
+    A null or blank text has no perplexity and is not kept. Without any trusted text at all, every
+    other text is kept. Equal texts of a language fare alike, whatever their ids, and a tie with a
+    limit is kept.
     """
     with scratch_space(documents.sparkSession) as scratch:
-        scores = scratch.store(perplexities(documents, model, block_bytes).dropna())
+        attempts = scratch.store(perplexities(documents, model, block_bytes))
+        scores = attempts.dropna()
         held_out = scratch.store(held_out_perplexities(model, block_bytes).dropna())
         limits = scratch.store(_limits(scores, held_out, quantiles))
+        counted = attempts.groupBy("language").agg(F.count("perplexity").alias("scored"))
+        unknown = scratch.store(counted.where("scored = 0").select("language"))
+        if not unknown.isEmpty():
+            texts = documents.select("doc_id", "lang", "text", language_key().alias("language"))
+            strays = texts.join(broadcast_if_few(unknown, 32), "language", "semi")
+            pooled = scratch.store(pooled_perplexities(strays, model, block_bytes).dropna())
+            widest = _fallback_limits(pooled, limits, held_out, quantiles, margin)
+            scores, limits = scores.unionByName(pooled), scratch.store(limits.unionByName(widest))
         verdicts = store(scores.join(broadcast_if_few(limits, 64), "language"))
     name, size = unused_name(documents, "verdict"), unused_name(documents, "bytes")
     keys = {"language": language_key(), "digest": text_digest()}
@@ -114,6 +128,30 @@ def _limits(scores: DataFrame, held_out: DataFrame, quantiles: tuple[float, floa
     )
 
 
+def _fallback_limits(
+    scores: DataFrame,
+    known: DataFrame,
+    held_out: DataFrame,
+    quantiles: tuple[float, float],
+    margin: float,
+) -> DataFrame:
+    """The limits of languages without trusted text, wide enough for a mix of all the others."""
+    trusted = held_out.groupBy("language").agg(_span(F.col("perplexity"), quantiles).alias("span"))
+    widest = known.unionByName(trusted.select("language", "span.*")).agg(
+        F.min("low").alias("low"), F.max("high").alias("high")
+    )
+    own = scores.groupBy("language").agg(
+        _span(F.col("perplexity"), quantiles).alias("found"),
+        _span(F.col("perplexity"), (0.5, 0.5))["low"].alias("median"),
+    )
+    is_familiar = F.col("median") <= F.col("high") * margin
+    return own.crossJoin(widest).select(
+        "language",
+        F.coalesce("low", "found.low").alias("low"),
+        F.when(is_familiar, F.col("high")).otherwise(F.col("found.high")).alias("high"),
+    )
+
+
 def _span(perplexity: Column, quantiles: tuple[float, float]) -> Column:
     """The ``low`` and ``high`` quantile. Spark's exact percentile keeps one count per bin."""
     bins = F.percentile(F.floor(F.log(perplexity) * _BINS_PER_NAT), list(map(float, quantiles)))
