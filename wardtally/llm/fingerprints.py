@@ -3,8 +3,9 @@
 A rolling hash of the last seven bytes decides where a chunk ends, so an edit moves no boundary
 beyond its own neighbourhood. Each chunk gives one character of a signature, but chunks that only
 repeat those right before them give none. A fingerprint reads ``block:fine:coarse``: the mean chunk
-size, and the signatures at that size and at twice that size. Where the size had to be halved to find
-enough chunks, the signatures of the larger sizes follow, so texts of like length stay comparable.
+size, and the signatures at that size and at twice that size. Where the size had to be halved to
+find enough chunks, the signatures of the larger sizes follow, so texts of like length stay
+comparable.
 """
 
 import zlib
