files_to_dashboard: stop caching files that take only one pass

Symptom: Each batch of CSV exports was cached whole and counted, though only the topic's write uses it.
Evidence: On 10,000 files, 3 of 16 stages did nothing but fill and count a 36 MB cache of raw text, which stayed in memory until the batch ended.
Fix: Publish a table of exports straight from the source, after a look at its first row so that an empty batch is still skipped. Drop folders keep the cache, as long files take several passes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 463 -> 439 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 3.53 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1929 -> 1513 s, shuffle 3.41 -> 3.41 GB, spill 0.10 -> 0.00 GB, read 38.21 -> 21.17 GB, longest task 53 -> 43 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 480 -> 480 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 3.53 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -21,9 +21,14 @@ PIECE_LINES = 5000
 _FILE, _PIECE = ["file_id"], ["piece"]
 
 
+def may_hold_lines(exports: DataFrame) -> bool:
+    """Whether some rows may be lines of long files, which take passes of their own."""
+    return "block" in exports.columns
+
+
 def exports_to_messages(exports: DataFrame) -> DataFrame:
     """One message per record of a table of exports, or of what a ``CsvFolder`` has read."""
-    if "block" not in exports.columns:
+    if not may_hold_lines(exports):
         return chunks_to_messages(split_exports(exports))
     chunks = split_exports(exports.where("block IS NULL").drop("block", "file_name"))
     lines = exports.where("block IS NOT NULL")

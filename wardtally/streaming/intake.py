@@ -14,11 +14,11 @@ from wardtally.functions.times import HOUR
 from wardtally.jobs.dashboard import refresh_consumer_dashboard
 from wardtally.jobs.reports import save_window_report
 from wardtally.operators.dashboard import metrics_summary
-from wardtally.operators.long_exports import exports_to_messages
+from wardtally.operators.long_exports import exports_to_messages, may_hold_lines
 from wardtally.schemas import MESSAGES, TARGET_DEPARTMENTS
 from wardtally.sources.csv_files import CsvFolder
 from wardtally.streaming.consumer import Archiver, Consumer
-from wardtally.streaming.job import StreamJob
+from wardtally.streaming.job import StreamJob, has_rows
 
 
 class Intake(StreamJob):
@@ -32,6 +32,13 @@ class Intake(StreamJob):
     def plan(self, exports: DataFrame) -> DataFrame:
         return exports
 
+    def take(self, batch: DataFrame, label: str) -> None:
+        """Store a batch unless it is empty. Whole files take one pass, and so need no cache."""
+        if may_hold_lines(batch):
+            super().take(batch, label)
+        elif has_rows(batch):
+            self.store(batch, label)
+
     def store(self, batch: DataFrame, label: str) -> None:
         self.topic.append(exports_to_messages(batch), label)
         self.consumer.take(self.consumer.plan(self.topic.written(label)), label)

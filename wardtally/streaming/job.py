@@ -43,7 +43,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, label: str) -> None:
-        """Write one non-empty micro-batch of the query's output, which is cached meanwhile."""
+        """Write one non-empty micro-batch of the query's output, as ``take`` hands it over."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -90,6 +90,11 @@ def launch(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -
     return writer.trigger(processingTime=f"{micros(every)} microseconds").start()
 
 
+def has_rows(batch: DataFrame) -> bool:
+    """Whether a batch has a row. Stops at the first, where ``isEmpty`` opens every partition."""
+    return batch.select().first() is not None
+
+
 def time_span(batch: DataFrame, column: str) -> tuple[datetime, datetime]:
     """The earliest and the latest time in a batch, to read only the history near it."""
     first, last = batch.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
