@@ -5,19 +5,40 @@ All files and messages are made up for the tests, and some are deliberately malf
 
 from unittest import mock
 
-from tests.rows import deliver, tuples, utc
+from tests.rows import archived, deliver, message, sent, tuples, utc
 from wardtally.sources.csv_files import CsvFolder
 from wardtally.sources.dataset import Dataset
 from wardtally.streaming.consumer import Consumer
 from wardtally.streaming.intake import Intake
 
 NOON = utc("2024-02-01 12:00")
+BAD_AGE = sent(archived(1, NOON, age="forty"))
+ODD_MESSAGES = [
+    BAD_AGE,
+    BAD_AGE,
+    sent(archived(2, NOON, patient=None, department=None)),
+    message(3, NOON, "{}"),
+    message(4, NOON, None),
+    message(5, NOON, ""),
+]
 
 
 def export(number, text):
     return {"file_id": number, "file_name": f"{number}.csv", "loaded_at": NOON, "file_text": text}
 
 
+def jobs_to_take(job, messages):
+    """The number of Spark jobs in which a streaming job stores these messages as one batch."""
+    context = job.spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", job.folder)
+    try:
+        job.take(job.plan(messages), "only")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(job.folder))
+
+
 def test_files_are_cached_only_if_they_take_several_passes(spark, tmp_path):
     text, cached = "Patient Age\n40\n", []
     deliver(tmp_path, "arrival_files", [export(1, text)])
@@ -50,3 +71,29 @@ def test_intake_skips_an_empty_batch_and_counts_a_repeated_file_twice(spark, tmp
         ("None", 2, 0, 0, 0.0, 0.0, 2),
     ]
     assert intake.topic.read().count() == intake.consumer.archive.read().count() == 4
+
+
+def test_consumer_spends_no_pass_on_counting_a_batch(spark, tmp_path):
+    deliver(tmp_path, "arrival_messages", ODD_MESSAGES)
+    consumer = Consumer(spark, f"{tmp_path}/job")
+    # One job each for the first row, quarantine and warnings; two each for archive and counters.
+    assert jobs_to_take(consumer, Dataset(spark, str(tmp_path)).messages()) == 7
+
+
+def test_consumer_skips_an_empty_batch_and_keeps_null_and_repeated_messages(spark, tmp_path):
+    consumer = Consumer(spark, f"{tmp_path}/job")
+
+    def audit_after(messages):
+        deliver(tmp_path, "arrival_messages", messages)
+        consumer.catch_up(Dataset(spark, str(tmp_path)).message_stream())
+        return tuples(consumer.audited_result())
+
+    assert audit_after([]) == []
+    assert [path.name for path in (tmp_path / "job").iterdir()] == ["checkpoint"]
+    assert audit_after(ODD_MESSAGES) == [
+        ("None", 2, 2, 0, 0.0, 0.0, 2, 2),
+        ("Unknown", 2, 1, 0, 40.0, 10.0, 0, 2),
+    ]
+    assert tuples(consumer.warnings.read()) == [(1, "p", "forty", "10", True, False)] * 2
+    rejects = consumer.quarantine.read().select("message_id", "reason")
+    assert tuples(rejects) == [(4, "empty"), (5, "empty")]

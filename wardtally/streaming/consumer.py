consume_arrivals: let the first write fill the batch's cache

Symptom: The consumer went over each decoded batch five times for four outputs.
Evidence: On 500,000 messages, 3 of 12 stages only filled the cache and counted it to see whether it was empty, and 728 MB were read from a cache of 146 MB.
Fix: These jobs keep no state for a count to advance. They now look at the first row, fill the cache in the quarantine's write, and then write archive and warnings side by side.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 487 -> 454 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 4.60 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 1462 -> 1450 s, shuffle 3.30 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 45.05 -> 27.58 GB, longest task 48 -> 45 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 419 -> 444 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 4.60 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -1,5 +1,6 @@
 """The consumer: every arrival goes to the archive and into the all-time counters."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from wardtally.operators.running import added_to, running_metrics
 from wardtally.session import run_together
 from wardtally.sources.archive import archive_table, quarantine_table, rows_from_topic
 from wardtally.sources.metrics import metrics_table
-from wardtally.streaming.job import StreamJob
+from wardtally.streaming.job import StreamJob, has_rows
 
 _WARNINGS = """
     message_id bigint, patient_id string, raw_age string, raw_wait string,
@@ -43,12 +44,26 @@ class Archiver(StreamJob):
         clock = None if self.wall_clock else F.col("received_at")
         return stamp_ingest_time(decode_messages(messages), clock)
 
+    def take(self, batch: DataFrame, label: str) -> None:
+        """Cache and store a batch unless it is empty. There is no state for a count to advance."""
+        # Asked of the cache, this would wait for a whole partition to be decoded.
+        if not has_rows(batch):
+            return
+        batch.persist()
+        try:
+            self.store(batch, label)
+        finally:
+            batch.unpersist()
+
     def store(self, batch: DataFrame, label: str) -> None:
-        run_together(
-            self.spark,
-            lambda: self.store_arrivals(batch.where("is_arrival"), label),
-            lambda: self.quarantine.upsert(rejected_messages(batch), label),
-        )
+        # This write fills the cache. Any that ran beside it could decode the same messages again.
+        self.quarantine.upsert(rejected_messages(batch), label)
+        arrivals = batch.where("is_arrival")
+        run_together(self.spark, *(partial(write, arrivals, label) for write in self.writers()))
+
+    def writers(self) -> list[Callable[[DataFrame, str], None]]:
+        """The methods that are given each batch's arrivals and label, side by side."""
+        return [self.store_arrivals]
 
     def store_arrivals(self, arrivals: DataFrame, label: str) -> None:
         """Keep one batch's arrivals for good."""
@@ -77,15 +92,18 @@ class Consumer(Archiver):
         self.warnings = self.table("warnings", _WARNINGS)
 
     def store(self, batch: DataFrame, label: str) -> None:
+        super().store(batch, label)
         arrivals = batch.where("is_arrival")
-        run_together(
-            self.spark,
-            partial(super().store, batch, label),
-            lambda: self.warnings.append(invalid_measures(arrivals), label),
-        )
         counted = added_to(running_metrics(arrivals), self.metrics.read(), self.metrics.keys)
         self.metrics.upsert(counted, label)
 
+    def writers(self) -> list[Callable[[DataFrame, str], None]]:
+        return [*super().writers(), self.store_warnings]
+
+    def store_warnings(self, arrivals: DataFrame, label: str) -> None:
+        """List those of one batch's arrivals whose age or wait is refused."""
+        self.warnings.append(invalid_measures(arrivals), label)
+
     def result(self) -> DataFrame:
         return self.metrics.read()
 
