@@ -6,9 +6,10 @@ All files and messages are made up for the tests, and some are deliberately malf
 from unittest import mock
 
 from tests.rows import archived, deliver, message, sent, tuples, utc
+from wardtally.plans.intake import append_archive
 from wardtally.sources.csv_files import CsvFolder
 from wardtally.sources.dataset import Dataset
-from wardtally.streaming.consumer import Consumer
+from wardtally.streaming.consumer import Archiver, Consumer
 from wardtally.streaming.intake import Intake
 
 NOON = utc("2024-02-01 12:00")
@@ -97,3 +98,24 @@ def test_consumer_skips_an_empty_batch_and_keeps_null_and_repeated_messages(spar
     assert tuples(consumer.warnings.read()) == [(1, "p", "forty", "10", True, False)] * 2
     rejects = consumer.quarantine.read().select("message_id", "reason")
     assert tuples(rejects) == [(4, "empty"), (5, "empty")]
+
+
+def test_archiver_spends_no_pass_on_counting_a_batch(spark, tmp_path):
+    deliver(tmp_path, "arrival_messages", ODD_MESSAGES)
+    archiver = Archiver(spark, f"{tmp_path}/job")
+    # One job each for the first row and the quarantine; two for the archive.
+    assert jobs_to_take(archiver, Dataset(spark, str(tmp_path)).messages()) == 4
+
+
+def test_archive_is_written_only_once_the_quarantine_has_filled_the_cache(spark, tmp_path):
+    deliver(tmp_path, "arrival_messages", ODD_MESSAGES)
+    archiver, filled = Archiver(spark, f"{tmp_path}/job"), []
+    archiver.store_arrivals = lambda _, label: filled.append(label in archiver.quarantine.labels())
+    archiver.catch_up(Dataset(spark, str(tmp_path)).message_stream())
+    assert filled == [True]
+
+
+def test_archive_keeps_repeated_messages_and_null_fields(spark, tmp_path):
+    deliver(tmp_path, "arrival_messages", ODD_MESSAGES)
+    stored = append_archive(spark, str(tmp_path)).select("message_id", "patient_id", "patient_age")
+    assert tuples(stored) == [*[(1, "p", "forty")] * 2, (2, None, "40"), (3, None, None)]
